@@ -58,6 +58,16 @@ def to_block(batch: pa.RecordBatch | pa.Table) -> Block:
     return block
 
 
+def chosen_rows(block: Block, mask: np.ndarray) -> Block:
+    """The rows of a block for which ``mask`` is true."""
+    if mask.all():
+        return block
+    return {
+        name: (column[0][mask], column[1]) if isinstance(column, tuple) else column[mask]
+        for name, column in block.items()
+    }
+
+
 def input_matrix(inputs: Sequence[Input], block: Block) -> np.ndarray:
     """The input values of a block: one line per input, one column per applicant."""
     lines = []

@@ -9,6 +9,7 @@ from riskloom.functions.trees import sigmoid
 
 # A step this small is the last: convergence is quadratic, so the error left is near its square.
 FINAL_STEP = 1e-5
+MAX_ITERATIONS = 1_000
 
 
 def loss_sums(values: np.ndarray, target: np.ndarray, weight: np.ndarray, point: np.ndarray):
@@ -36,12 +37,15 @@ class NewtonSearch:
     def __init__(self, width: int, c: float):
         self.point = np.zeros(width + 1)
         self.converged = False
-        self._c = c
+        self._c, self._iterations = c, 0
         self._penalised = np.append(np.ones(width), 0.0)
         self._best_point, self._best_objective = self.point, np.inf
 
     def advance(self, sums: np.ndarray) -> None:
         """Move on, given :func:`loss_sums` at the current point over all rows."""
+        self._iterations += 1
+        if self._iterations > MAX_ITERATIONS or not np.isfinite(sums).all():
+            raise ArithmeticError("The logistic model does not converge on these rows.")
         size = len(self.point)
         loss, gradient, hessian = np.split(self._c * sums, [1, 1 + size])
         objective = loss[0] + self._penalised @ self.point**2 / 2

@@ -7,6 +7,7 @@ the same tree of ``Column`` objects takes thousands.
 import math
 import re
 from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,16 @@ def number(value: float | None) -> str:
     return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
 
 
+def whole(value: int | None) -> str:
+    """An int literal."""
+    return "int(NULL)" if value is None else f"int({value:d})"
+
+
+def day(value: date | None) -> str:
+    """A date literal."""
+    return "date(NULL)" if value is None else f"DATE'{value.isoformat()}'"
+
+
 def texts(values: Iterable[str]) -> str:
     """Comma-separated string literals."""
     return ", ".join(map(text, values))

@@ -1,49 +1,50 @@
 """Evaluation of models on a batch of applicants, one vector operation per tree node."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 
 import numpy as np
 
 from riskloom.model import Model, Tree
 
+# An input's position and a threshold.
+Split = tuple[int, float]
+
+# For a split, 1 for every row that goes to the yes side and 0 for the others.
+Outcomes = Callable[[Split], np.ndarray]
+
 
 def sigmoid(margin: np.ndarray) -> np.ndarray:
     """Probabilities for margins of any size."""
     return 1 / (1 + np.exp(-np.maximum(margin, -700)))
 
 
-def reached_leaves(
-    yes_node: Sequence, no_node: Sequence, splits: Sequence, goes_yes: Callable, rows: int
-) -> np.ndarray:
-    """The node at which each row ends. ``goes_yes(splits[node])`` gives 0 or 1 for every row.
+def split_outcomes(values: np.ndarray) -> Outcomes:
+    """The outcomes of splits on an input matrix. Each is computed once for all trees."""
+    return cache(lambda split: (values[split[0]] < split[1]).view(np.uint8))
 
-    Choosing between the subtrees by arithmetic on bytes avoids the unpredictable branch that
-    walking a tree row by row takes at every level.
-    """
-    node_type = np.min_scalar_type(len(splits)).type
 
-    def descend(node: int):
-        if yes_node[node] is None:
-            return node_type(node)
-        yes, no = descend(yes_node[node]), descend(no_node[node])
-        return no ^ (goes_yes(splits[node]) * (yes ^ no))
+def _descend(tree: Tree, node: int, goes_yes: Outcomes, node_type: type):
+    if tree.yes_node[node] is None:
+        return node_type(node)
+    yes = _descend(tree, tree.yes_node[node], goes_yes, node_type)
+    no = _descend(tree, tree.no_node[node], goes_yes, node_type)
+    return no ^ (goes_yes((tree.feature[node], tree.threshold[node])) * (yes ^ no))
 
-    return np.zeros(rows, np.intp) if yes_node[0] is None else descend(0).astype(np.intp)
 
+def reached_leaves(tree: Tree, goes_yes: Outcomes) -> np.ndarray:
+    """The node at which each row ends; a single 0 if the tree has no split.
 
-def split_outcomes(values: np.ndarray) -> Callable[[tuple[int, float]], np.ndarray]:
-    """A function from (input position, threshold) to 0 or 1 per row. Trees share its results."""
-    return cache(lambda split: (values[split[0]] < split[1]).view(np.uint8))
+    Choosing between the subtrees by arithmetic on bytes avoids the unpredictable branch that
+    walking a tree row by row takes at every level.
+    """
+    return _descend(tree, 0, goes_yes, np.min_scalar_type(len(tree.leaf)).type).astype(np.intp)
 
 
-def leaf_values(trees: Sequence[Tree], values: np.ndarray) -> Iterator[np.ndarray]:
+def leaf_values(trees: Iterable[Tree], goes_yes: Outcomes) -> Iterator[np.ndarray]:
     """For each tree in turn, what it adds to the margin of every row."""
-    goes_yes = split_outcomes(values)
     for tree in trees:
-        splits = list(zip(tree.feature, tree.threshold))
-        nodes = reached_leaves(tree.yes_node, tree.no_node, splits, goes_yes, values.shape[1])
-        yield np.array(tree.leaf, dtype=np.float64).take(nodes)
+        yield np.array(tree.leaf, dtype=np.float64).take(reached_leaves(tree, goes_yes))
 
 
 def margins(model: Model, values: np.ndarray) -> np.ndarray:
@@ -52,6 +53,6 @@ def margins(model: Model, values: np.ndarray) -> np.ndarray:
     for item, line in zip(model.inputs, values):
         if item.weight:
             total += item.weight * line
-    for leaves in leaf_values(model.trees, values):
+    for leaves in leaf_values(model.trees, split_outcomes(values)):
         total += leaves
     return total

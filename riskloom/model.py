@@ -1,7 +1,10 @@
 """The one description of a model that training, the registry, scoring and explaining share."""
 
+from dataclasses import dataclass
 from typing import NamedTuple
 
+SEED = 42
+
 LOGISTIC = "logistic"
 BOOSTED = "boosted"
 BOOSTED_TUNED = "boosted_tuned"
@@ -19,6 +22,11 @@ class Input(NamedTuple):
     weight: float = 0.0
 
 
+INPUT_SCHEMA = (
+    "feature string, field string, level string, mean double, scale double, weight double"
+)
+
+
 class Tree(NamedTuple):
     """A decision tree as lists with one entry per node, the root first.
 
@@ -47,3 +55,31 @@ class Model(NamedTuple):
     inputs: tuple[Input, ...]
     trees: tuple[Tree, ...] = ()
     version: int | None = None
+
+
+@dataclass(frozen=True)
+class BoostingSettings:
+    """How boosted trees are grown.
+
+    ``min_child_weight`` is the least sum of Hessians in a leaf. ``subsample`` and ``colsample``
+    are the shares of rows and inputs drawn for each tree. Trees with their own draws are grown
+    side by side while their learning rates add up to at most ``rate_per_pass``; with 0 every
+    tree's leaves are fitted to what all earlier trees left over.
+    """
+
+    n_estimators: int = 200
+    learning_rate: float = 0.05
+    max_depth: int = 4
+    min_child_weight: float = 3
+    subsample: float = 0.8
+    colsample: float = 0.8
+    reg_alpha: float = 0.0
+    reg_lambda: float = 1.0
+    rate_per_pass: float = 0.2
+    seed: int = SEED
+
+    def __post_init__(self):
+        if min(self.n_estimators, self.learning_rate, self.max_depth, self.min_child_weight) <= 0:
+            raise ValueError("Tree count, learning rate, depth and child weight must be positive.")
+        if not (0 < self.subsample <= 1 and 0 < self.colsample <= 1):
+            raise ValueError("The shares of rows and inputs must be above 0 and at most 1.")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from riskloom.functions.sql import aggregate, number
-from riskloom.operators.drift import DRIFT_DISTANCE, SMALL_BASELINE, divergence_term, z_score
+from riskloom.operators.drift import SMALL_BASELINE, divergence_term, is_distant, z_score
 from riskloom.operators.ordered import running_totals
 from riskloom.operators.values import IS_USABLE, SIDES, fill_grid, melt_sides, with_totals
 
@@ -87,7 +87,7 @@ def default_rate_shift(baseline: DataFrame, current: DataFrame, keys: Sequence[s
         f"+ {divergence_term('(1 - reference_rate)', '(1 - current_rate)')}"
     )
     if size > SMALL_BASELINE:
-        drifted = f"distance >= {number(DRIFT_DISTANCE)}"
+        drifted = is_distant("distance")
     else:
         drifted = f"abs(z) > {number(CRITICAL_Z)}"
     distances = rates.selectExpr("*", f"sqrt(greatest({divergence}, 0D)) AS distance")

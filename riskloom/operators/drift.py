@@ -5,15 +5,27 @@ Everything starts from value counts (``field``, ``value`` or ``level``, ``n_refe
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import date
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.functions.applicant import field_value
-from riskloom.functions.sql import aggregate, array, finite, number, text
+from riskloom.functions.sql import aggregate, array, day, finite, number, stack, text
 from riskloom.functions.tails import p_value
+from riskloom.model import INPUT_SCHEMA, Input
 from riskloom.operators.ordered import running_totals
-from riskloom.operators.values import IS_USABLE, SIDES, melt, melt_sides, with_totals
-from riskloom.runtime import collect_bounded, materialize
+from riskloom.operators.values import (
+    IS_USABLE,
+    SIDES,
+    count_values,
+    fill_grid,
+    melt_sides,
+    with_totals,
+)
+from riskloom.runtime import small_frame
 
 # With up to this many baseline values a field is judged by a p-value, with more by a distance.
 SMALL_BASELINE = 1_000
@@ -23,7 +35,7 @@ DRIFT_DISTANCE = 0.1
 FEW_VALUES = 5
 SMALLEST_DEVIATION = 0.001
 
-MAX_MONTHS = 12_000
+MONTHS_SIDE_BY_SIDE = 24
 
 # Snapping moves a value z deviations from the baseline mean by at most (1 + |z|) * GRID_STEP / 2,
 # which changes a normed Wasserstein distance W by at most (4 + W) * GRID_STEP / 2.
@@ -33,7 +45,15 @@ GRID_STEP = 0.004
 SKETCH_QUANTILES = 500
 SKETCH_ACCURACY = 2_000
 
+CELL = ("field", "value", "level")
+
 IS_CONTINUOUS = f"(is_numeric AND n_levels > {FEW_VALUES})"
+_IS_SIGNIFICANT = f"(p_value < {number(SIGNIFICANCE)})"
+
+
+def is_distant(distance: str) -> str:
+    """True where a distance is large enough to count as drift."""
+    return f"({distance} >= {number(DRIFT_DISTANCE)})"
 
 
 def divergence_term(p: str, q: str) -> str:
@@ -53,47 +73,52 @@ _LEVEL_Z = z_score("n_reference", "n_reference_total", "n_current", "n_current_t
 _HAS_BOTH_SIDES = "n_reference_total > 0 AND n_current_total > 0"
 
 
-def two_sample_statistics(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Per group and field with usable values on both sides, every statistic that a test needs.
-
-    ``wasserstein`` is normed by the baseline's deviation. It and ``ks`` mean nothing for codes.
-    """
-    group = [*keys, "field"]
+def _running_counts(counts: DataFrame, group: Sequence[str], currents: Sequence[str]) -> DataFrame:
     # Codes need no order; a hash spreads a field with very many of them over the value ranges.
     placed = counts.where(IS_USABLE).selectExpr(
         "* EXCEPT (level)",
         "coalesce(value, double(xxhash64(level))) AS place",
         "value * n_reference AS mass",
     )
-    shares = (
-        running_totals(placed, group, "place", ["n_reference", "n_current", "mass"])
-        .where(_HAS_BOTH_SIDES)
-        .selectExpr(
-            "*",
-            "n_reference / n_reference_total AS p",
-            "n_current / n_current_total AS q",
-            "abs(n_reference_before / n_reference_total - n_current_before / n_current_total) AS gap",
-            "value - mass_total / n_reference_total AS centred",
-        )
+    return running_totals(placed, group, "place", ["n_reference", "mass", *currents])
+
+
+def _statistics(running: DataFrame, group: Sequence[str]) -> DataFrame:
+    shares = running.where(_HAS_BOTH_SIDES).selectExpr(
+        "*",
+        "n_reference / n_reference_total AS p",
+        "n_current / n_current_total AS q",
+        "abs(n_reference_before / n_reference_total - n_current_before / n_current_total) AS gap",
+        "value - mass_total / n_reference_total AS centred",
     )
     deviation = f"greatest(sqrt(sum(p * centred * centred)), {number(SMALLEST_DEVIATION)})"
+    surplus = "n_current_total * (q - p) * (q - p) / p"
     return aggregate(
         shares,
         group,
         "sum(n_reference) AS n_reference",
         "sum(n_current) AS n_current",
         "count(value) > 0 AS is_numeric",
-        "count(*) AS n_levels",
-        "count_if(p = 0) AS n_new",
+        "count_if(p + q > 0) AS n_levels",
+        "count_if(p = 0 AND q > 0) AS n_new",
         "max(gap) AS ks",
         f"coalesce(sum(gap * (value - previous)), 0D) / {deviation} AS wasserstein",
         f"sqrt(greatest(sum({divergence_term('p', 'q')}), 0D)) AS jensen_shannon",
-        "sum(IF(p = 0, double('inf'), n_current_total * (q - p) * (q - p) / p)) AS chi_square",
+        f"sum(CASE WHEN p > 0 THEN {surplus} WHEN q > 0 THEN double('inf') END) AS chi_square",
         f"max(abs({_LEVEL_Z})) AS z",
     )
 
 
-def with_p_value(statistics: DataFrame, test: str) -> DataFrame:
+def two_sample_statistics(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per group and field with usable values on both sides, every statistic that a test needs.
+
+    ``wasserstein`` is normed by the baseline's deviation. It and ``ks`` mean nothing for codes.
+    """
+    group = [*keys, "field"]
+    return _statistics(_running_counts(counts, group, ["n_current"]), group)
+
+
+def _with_p_value(statistics: DataFrame, test: str) -> DataFrame:
     """Add the ``p_value`` of the test that the expression ``test`` names; null for other names."""
     statistic = (
         f"CASE {test} WHEN 'ks' THEN ks * sqrt(n_reference / (n_reference + n_current) * n_current) "
@@ -102,13 +127,18 @@ def with_p_value(statistics: DataFrame, test: str) -> DataFrame:
     return statistics.withColumn("p_value", p_value(test, statistic, "n_levels - 1"))
 
 
+def judge_by_test(statistics: DataFrame, test: str) -> DataFrame:
+    """Add ``p_value`` and ``drifted`` from the test 'ks', 'chi_square' or 'z'."""
+    return _with_p_value(statistics, text(test)).selectExpr("*", f"{_IS_SIGNIFICANT} AS drifted")
+
+
 def judge_by_distance(statistics: DataFrame, is_continuous: str = IS_CONTINUOUS) -> DataFrame:
     """Add ``method``, ``score`` and ``drifted`` from a distance, whatever the sample sizes."""
     return statistics.selectExpr(
         "*",
         f"IF({is_continuous}, 'wasserstein', 'jensen_shannon') AS method",
         f"IF({is_continuous}, wasserstein, jensen_shannon) AS score",
-    ).selectExpr("*", f"score >= {number(DRIFT_DISTANCE)} AS drifted")
+    ).selectExpr("*", f"{is_distant('score')} AS drifted")
 
 
 def judge(statistics: DataFrame) -> DataFrame:
@@ -122,14 +152,19 @@ def judge(statistics: DataFrame) -> DataFrame:
         f"WHEN {IS_CONTINUOUS} THEN 'ks' WHEN n_levels > 2 THEN 'chi_square' ELSE 'z' END"
     )
     distance = f"IF({IS_CONTINUOUS}, wasserstein, jensen_shannon)"
-    return with_p_value(statistics.selectExpr("*", f"{method} AS method"), "method").selectExpr(
+    return _with_p_value(statistics.selectExpr("*", f"{method} AS method"), "method").selectExpr(
         "*",
         f"coalesce(p_value, {distance}) AS score",
-        f"coalesce(p_value < {number(SIGNIFICANCE)}, {distance} >= {number(DRIFT_DISTANCE)}) "
-        "AS drifted",
+        f"coalesce({_IS_SIGNIFICANT}, {is_distant(distance)}) AS drifted",
     )
 
 
+def judge_fields(counts: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """:func:`judge` for each of the fields. One that lacks values on a side has not drifted."""
+    judged = judge(two_sample_statistics(counts)).select("field", "method", "score", "drifted")
+    return fill_grid(judged, field=fields).fillna({"drifted": False})
+
+
 def level_tests(counts: DataFrame) -> DataFrame:
     """A two-proportion test for every level of every coded field."""
     levels = with_totals(counts.where(IS_USABLE), ["field"], ["n_reference", "n_current"])
@@ -143,47 +178,57 @@ def level_tests(counts: DataFrame) -> DataFrame:
             f"{_LEVEL_Z} AS z",
         )
         .withColumn("p_value", p_value("'z'", "z"))
-        .selectExpr("*", f"p_value < {number(SIGNIFICANCE)} AS drifted")
+        .selectExpr("*", f"{_IS_SIGNIFICANT} AS drifted")
     )
 
 
 def count_cells(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The value counts ``n`` of one side's cells."""
-    return aggregate(cells, [*keys, "field", "value", "level"], "count(*) AS n")
-
+    return aggregate(cells, [*keys, *CELL], "count(*) AS n")
 
-def list_months(rows: DataFrame) -> list:
-    """The distinct values of ``month`` in order. The calendar bounds them, and that is checked."""
-    months = collect_bounded(rows.selectExpr("month").distinct(), MAX_MONTHS, "months")
-    return sorted(row.month for row in months)
 
+def count_inputs(baseline: DataFrame, current: DataFrame, inputs: Sequence[Input]) -> DataFrame:
+    """The value counts of a model's inputs, with their names as ``field``.
 
-def month_array(months: Sequence) -> str:
-    """The months as an array literal."""
-    return f"CAST({array(text(str(month)) for month in months)} AS array<date>)"
-
+    The raw fields are counted and only the counts are encoded, never the rows.
+    """
+    fields = list(dict.fromkeys(item.field for item in inputs))
+    described = small_frame(baseline.sparkSession, inputs, INPUT_SCHEMA)
+    counts = count_values(baseline, current, fields).withColumnRenamed("level", "code")
+    encoded = "IF(level IS NULL, (value - mean) / scale, double(code <=> level)) AS value"
+    return aggregate(
+        counts.join(F.broadcast(described), "field"),
+        ["feature AS field", encoded, "string(NULL) AS level"],
+        *(f"sum(n_{side}) AS n_{side}" for side in SIDES),
+    )
 
-def pair_months(baseline_counts: DataFrame, monthly_counts: DataFrame, months: Sequence) -> DataFrame:
-    """Value counts of every month beside the whole baseline's.
 
-    The baseline's rows are counted once; only its counts are repeated per month.
-    """
-    cell = ["field", "value", "level"]
-    repeated = baseline_counts.selectExpr(
-        f"explode({month_array(months)}) AS month", *cell, "n AS n_reference", "0L AS n_current"
+def _some_months(counts: DataFrame, months: Sequence[date | None]) -> DataFrame:
+    labels = {f"n_{index}": day(month) for index, month in enumerate(months)}
+    wide = aggregate(
+        counts,
+        CELL,
+        "sum(IF(month IS NULL, n, 0)) AS n_reference",
+        *(f"sum(IF(month = {label}, n, 0)) AS {name}" for name, label in labels.items()),
     )
-    current = monthly_counts.selectExpr("month", *cell, "0L AS n_reference", "n AS n_current")
-    sums = (f"sum(n_{side}) AS n_{side}" for side in SIDES)
-    return aggregate(repeated.unionByName(current), ["month", *cell], *sums)
+    by_month = stack(
+        ((label, name, f"{name}_before", f"{name}_total") for name, label in labels.items()),
+        ["month", "n_current", "n_current_before", "n_current_total"],
+    )
+    running = _running_counts(wide, ["field"], list(labels)).selectExpr("*", by_month)
+    return _statistics(running, ["month", "field"])
 
 
 def monthly_statistics(
-    baseline: DataFrame, current: DataFrame, fields: Sequence[str], months: Sequence
+    baseline_counts: DataFrame, monthly_counts: DataFrame, months: Sequence[date]
 ) -> DataFrame:
-    """:func:`two_sample_statistics` of each ``month`` of ``current`` against the baseline."""
-    cells = melt(current, ["month", "1L AS n"], fields)
-    counts = pair_months(count_cells(melt(baseline, [], fields)), cells, months)
-    return two_sample_statistics(counts, ["month"])
+    """:func:`two_sample_statistics` of each month against the baseline, from counts ``n``.
+
+    Months are laid side by side as columns, so the baseline is not shuffled once per month.
+    """
+    counts = baseline_counts.unionByName(monthly_counts, allowMissingColumns=True)
+    groups = batched(months or [None], MONTHS_SIDE_BY_SIDE)
+    return reduce(DataFrame.unionByName, (_some_months(counts, group) for group in groups))
 
 
 def baseline_moments(baseline: DataFrame, fields: Sequence[str]) -> dict[str, tuple[float, float]]:
@@ -195,6 +240,24 @@ def baseline_moments(baseline: DataFrame, fields: Sequence[str]) -> dict[str, tu
     return {field: tuple(pair) for field, pair in zip(fields, moments) if pair[0] is not None}
 
 
+def continuous_moments(counts: DataFrame) -> DataFrame:
+    """From one side's value counts: mean and floored deviation of the fields with many values."""
+    totalled = with_totals(
+        counts.where("value IS NOT NULL").selectExpr("*", "value * n AS mass"),
+        ["field"],
+        ["n", "mass"],
+    )
+    variance = "sum(n * pow(value - mass_total / n_total, 2)) / sum(n)"
+    moments = aggregate(
+        totalled,
+        ["field"],
+        "sum(mass) / sum(n) AS mean",
+        f"greatest(sqrt({variance}), {number(SMALLEST_DEVIATION)}) AS deviation",
+        "count(*) AS n_levels",
+    )
+    return moments.where(f"n_levels > {FEW_VALUES}").drop("n_levels")
+
+
 def snap_to_grid(cells: DataFrame, moments: Mapping[str, tuple[float, float]]) -> DataFrame:
     """Move the values of the given fields to a grid that widens away from the baseline mean.
 

@@ -44,6 +44,17 @@ class Layout(NamedTuple):
         """Whether both classes are present."""
         return self.good > 0 and self.bad > 0
 
+    @property
+    def n_rows(self) -> int:
+        """How many training rows there are."""
+        return self.good + self.bad
+
+    def require_both_classes(self) -> "Layout":
+        """The layout itself, or an error if no model can be trained on its rows."""
+        if not self.can_train:
+            raise ValueError("Training needs both good and bad applications.")
+        return self
+
 
 def feature_statistics(
     rows: DataFrame, fields: Sequence[str], keys: Sequence[str] = ()
@@ -61,7 +72,7 @@ def feature_statistics(
     )
 
 
-def pool_statistics(statistics: DataFrame, key: str) -> DataFrame:
+def _pool_statistics(statistics: DataFrame, key: str) -> DataFrame:
     """Combine the :func:`feature_statistics` of a few disjoint cohorts per value of ``key``."""
     group = f"OVER (PARTITION BY {key}, field, level)"
     centred = statistics.selectExpr("*", f"total / n - sum(total) {group} / sum(n) {group} AS gap")
@@ -224,6 +235,13 @@ def fit_layout(rows: DataFrame, min_level_rows: int = 1) -> Layout:
     return to_layout(collect_bounded(statistics, MAX_MODEL_LEVELS, what))
 
 
+def pooled_layouts(statistics: DataFrame, key: str, n_layouts: int) -> list[Layout]:
+    """A layout for each ``key`` from 0, from the statistics of the disjoint parts of its rows."""
+    pooled = _pool_statistics(statistics, key)
+    rows = collect_bounded(pooled, n_layouts * MAX_MODEL_LEVELS, "levels to train on")
+    return [to_layout([row for row in rows if row[key] == index]) for index in range(n_layouts)]
+
+
 def stored_inputs(scaler: DataFrame, encoder: DataFrame) -> tuple[Input, ...]:
     """The model inputs that a stored scaler and encoder describe."""
     moments = {row.feature: row for row in scaler.take(len(NUMERIC_FEATURES))}

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.decisions import RISK_THRESHOLD, is_declined, surprise
 from riskloom.functions.sql import aggregate, ratio_or_zero, stack
+from riskloom.model import SEED
 from riskloom.operators.ordered import running_totals
-from riskloom.operators.sampling import SEED
 
 TRACKED_METRICS = ("roc_auc", "f1", "precision", "recall", "log_loss")
 
@@ -97,8 +97,8 @@ def confusion_table(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.selectExpr(*keys, stack(cells, ["actual", "predicted", "n_rows"]))
 
 
-def class_report(counts: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """From confusion counts: each class's precision, recall and F1, their means and the accuracy."""
+def class_report(counts: DataFrame, keys: Sequence[str], extras: Sequence[str] = ()) -> DataFrame:
+    """From confusion counts: each class's precision, recall and F1, their means, and accuracy."""
     good, bad = _class_figures("tn", "fn", "fp"), _class_figures("tp", "fp", "fn")
     total = "tp + fp + fn + tn"
     plain = (f"({good[name]} + {bad[name]}) / 2" for name in good)
@@ -110,7 +110,7 @@ def class_report(counts: DataFrame, keep: Sequence[str]) -> DataFrame:
         ("'macro avg'", *plain, total),
         ("'weighted avg'", *weighted, total),
     ]
-    return counts.selectExpr(*keep, stack(lines, ["label", *good, "support"]))
+    return counts.selectExpr(*keys, stack(lines, ["label", *good, "support"]), *extras)
 
 
 def _flagged(ranked: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -88,7 +88,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
 
 def _flatten(checked: DataFrame) -> DataFrame:
     """One row per accepted applicant, and one with a null position for a request without any."""
-    keep = ("request_id", "received_at", "status")
+    keep = ("request_id", "received_at", "status", "faults")
     listed = checked.selectExpr(*keep, "posexplode_outer(applicants) AS (position, applicant)")
     return listed.selectExpr(*keep, "position", "applicant.*")
 
@@ -101,7 +101,7 @@ def accepted_applicants(checked: DataFrame) -> DataFrame:
 
 def rejected_requests(checked: DataFrame) -> DataFrame:
     """The rejected requests with their status and faults."""
-    return checked.where(f"status != {ACCEPTED}").drop("applicants")
+    return checked.where(f"status != {ACCEPTED}").select("request_id", "status", "faults")
 
 
 def answer_requests(checked: DataFrame, model: Model, threshold: float) -> DataFrame:
@@ -114,12 +114,13 @@ def answer_requests(checked: DataFrame, model: Model, threshold: float) -> DataF
     placed = f"struct(position, struct({', '.join(DECISION_COLUMNS)}) AS decision)"
     gathered = aggregate(
         decided,
-        ["request_id", "status"],
+        ["request_id", "status", "faults"],
         f"sort_array(collect_set(IF(position IS NULL, NULL, {placed}))) AS placed",
     )
     return gathered.selectExpr(
         "request_id",
         "status",
+        "faults",
         f"IF(status = {ACCEPTED}, size(placed), NULL) AS total",
         f"IF(status = {ACCEPTED}, placed.decision, NULL) AS predictions",
     )

@@ -13,9 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 
 from riskloom.functions.sql import aggregate, number
+from riskloom.model import SEED
 from riskloom.operators.ordered import number_rows
 
-SEED = 42
 TEST_SHARE = 0.2
 FOLDS = 5
 
@@ -113,6 +113,12 @@ def with_split(
     return rows.selectExpr("*", f"IF({part} = 0, 'test', 'train') AS split")
 
 
+def train_and_test(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two parts of the default :func:`with_split`."""
+    dealt = with_split(rows)
+    return dealt.where("split = 'train'"), dealt.where("split = 'test'")
+
+
 def with_folds(
     rows: DataFrame, row_id: str = "app_id", folds: int = FOLDS, seed: int = SEED
 ) -> DataFrame:

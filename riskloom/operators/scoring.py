@@ -19,11 +19,18 @@ from riskloom.functions.decisions import (
     decision_columns,
     probability_of,
 )
-from riskloom.functions.inputs import Block, input_matrix, linear_margin, source_columns, to_block
+from riskloom.functions.inputs import (
+    Block,
+    chosen_rows,
+    input_matrix,
+    linear_margin,
+    source_columns,
+    to_block,
+)
 from riskloom.functions.sql import aggregate, array, number
-from riskloom.functions.trees import leaf_values, margins, sigmoid
-from riskloom.model import Model
-from riskloom.operators.sampling import SEED, normal_draw
+from riskloom.functions.trees import leaf_values, margins, sigmoid, split_outcomes
+from riskloom.model import SEED, Model
+from riskloom.operators.sampling import normal_draw
 
 # The stress scenario: these inputs rise by a normal draw, in units of their own scale.
 STRESSED_FIELDS = NUMERIC_FIELDS[:5]
@@ -73,16 +80,21 @@ def with_decision(
     return with_probability(rows, model, only_if).selectExpr("*", *decision_columns(threshold))
 
 
-def with_all_probabilities(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
-    """Add ``probabilities``, one from each model in turn."""
+def score_each_once(deliveries: DataFrame, model: Model, keep: Sequence[str] = ()) -> DataFrame:
+    """Id, ``keep`` and ``probability`` of each application. Scoring first keeps the shuffle narrow."""
+    return with_probability(deliveries, model).selectExpr("app_id", *keep, "probability").distinct()
+
+
+def all_probabilities(rows: DataFrame, models: Sequence[Model], keep: Sequence[str]) -> DataFrame:
+    """The columns in ``keep`` with ``probabilities``, one from each model in turn."""
 
     @F.arrow_udf(ArrayType(DoubleType()))
-    def all_probabilities(applicants: pa.Array) -> pa.Array:
+    def by_every_model(applicants: pa.Array) -> pa.Array:
         block = _block(applicants)
         by_model = [margins(model, input_matrix(model.inputs, block)) for model in models]
         return to_lists(sigmoid(np.array(by_model)))
 
-    return rows.withColumn("probabilities", all_probabilities(_applicant(models)))
+    return rows.select(*keep, by_every_model(_applicant(models)).alias("probabilities"))
 
 
 def with_chosen_probability(rows: DataFrame, models: Sequence[Model], choice: str) -> DataFrame:
@@ -95,7 +107,7 @@ def with_chosen_probability(rows: DataFrame, models: Sequence[Model], choice: st
         for position, model in enumerate(models):
             chosen = positions == position
             if chosen.any():
-                values = input_matrix(model.inputs, block).compress(chosen, axis=1)
+                values = input_matrix(model.inputs, chosen_rows(block, chosen))
                 result[chosen] = sigmoid(margins(model, values))
         return pa.array(result, from_pandas=True)
 
@@ -104,6 +116,17 @@ def with_chosen_probability(rows: DataFrame, models: Sequence[Model], choice: st
     return rows.withColumn("probability", chosen_probability(_applicant(models), F.expr(choice)))
 
 
+def stress_shift(
+    row_id: str,
+    field: str,
+    mean: float = STRESS_MEAN,
+    deviation: float = STRESS_DEVIATION,
+    seed: int = SEED,
+) -> str:
+    """The expression for a row's random shift of one field."""
+    return f"{number(mean)} + {number(deviation)} * {normal_draw(row_id, seed, field)}"
+
+
 def with_stress(
     rows: DataFrame,
     model: Model,
@@ -123,10 +146,7 @@ def with_stress(
                 line += shifts[:, STRESSED_FIELDS.index(item.field)]
         return to_lists(np.array([before, margins(model, values)]))
 
-    draws = array(
-        f"{number(mean)} + {number(deviation)} * {normal_draw('app_id', seed, field)}"
-        for field in STRESSED_FIELDS
-    )
+    draws = array(stress_shift("app_id", field, mean, deviation, seed) for field in STRESSED_FIELDS)
     return (
         rows.selectExpr("*", f"{draws} AS shifts")
         .withColumn("_margins", before_and_after(_applicant([model]), "shifts"))
@@ -147,7 +167,7 @@ def loss_by_tree(rows: DataFrame, model: Model) -> DataFrame:
             block = to_block(batch)
             values, sign = input_matrix(model.inputs, block), 2.0 * block["target"] - 1
             margin = margins(model._replace(trees=()), values)
-            for index, leaves in enumerate(leaf_values(model.trees, values)):
+            for index, leaves in enumerate(leaf_values(model.trees, split_outcomes(values))):
                 margin += leaves
                 given = sigmoid(sign * margin).clip(PROBABILITY_CLIP, 1 - PROBABILITY_CLIP)
                 losses[index] -= np.log(given).sum()

@@ -8,14 +8,31 @@ from riskloom.functions.applicant import (
     is_above,
     is_below,
     is_missing,
+    is_outside,
     is_valid,
+    missing_cells,
 )
 from riskloom.functions.sql import aggregate, stack, text
 
+LATE_AFTER_HOURS = 24
+
+# What one delivered application adds to each counter of the feed's quality.
+QUALITY_COUNTERS = {
+    "n_applications": "1",
+    "n_late": f"received_at > applied_at + INTERVAL {LATE_AFTER_HOURS} HOURS",
+    "n_missing_cells": missing_cells(),
+    "n_out_of_range": " OR ".join(
+        f"NOT {is_missing(field)} AND {is_outside(field)}" for field in NUMERIC_FIELDS
+    ),
+    "n_invalid": f"NOT {is_valid()}",
+}
+
 
 def quarantine(applications: DataFrame) -> DataFrame:
     """The invalid applications, with every rule that each breaks in ``reasons``."""
-    return applications.where(f"NOT {is_valid()}").selectExpr("*", f"{broken_rules()} AS reasons")
+    # Parquet statistics ignore NaN, so without naming it a scan could skip such rows.
+    invalid = applications.where(f"NOT {is_valid()} OR isnan(credit_amount)")
+    return invalid.selectExpr("*", f"{broken_rules()} AS reasons")
 
 
 def count_violations(applications: DataFrame) -> DataFrame:

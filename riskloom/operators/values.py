@@ -1,6 +1,7 @@
 """Long value tables: all fields of a table summarised in one scan and one shuffle."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,15 +26,19 @@ def melt(rows: DataFrame, keep: Sequence[str], fields: Sequence[str]) -> DataFra
     return rows.selectExpr(*keep, stack(cells, ["field", "value", "level"]))
 
 
+def stack_sides(baseline: DataFrame, current: DataFrame) -> DataFrame:
+    """The rows of two tables with the same columns, told apart by ``side``."""
+    first, second = (
+        rows.selectExpr(f"'{side}' AS side", "*") for side, rows in zip(SIDES, (baseline, current))
+    )
+    return first.unionByName(second)
+
+
 def melt_sides(
     baseline: DataFrame, current: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()
 ) -> DataFrame:
     """The cells of both tables, told apart by ``side``."""
-    first, second = (
-        melt(rows, [f"'{side}' AS side", *keep], fields)
-        for side, rows in zip(SIDES, (baseline, current))
-    )
-    return first.unionByName(second)
+    return stack_sides(melt(baseline, keep, fields), melt(current, keep, fields))
 
 
 def count_values(
@@ -47,6 +52,12 @@ def count_values(
     )
 
 
+def add_up(counts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Merge tables of counts by summing all other columns per key."""
+    sums = (f"sum({name}) AS {name}" for name in counts[0].columns if name not in keys)
+    return aggregate(reduce(DataFrame.unionByName, counts), keys, *sums)
+
+
 def with_totals(counts: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
     """Add ``<amount>_total`` per side or field. These are few, so the totals are broadcast."""
     if not set(keys) <= {"side", "field"}:

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -21,7 +22,8 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     builder = SparkSession.builder.appName("riskloom")
     if master:
         builder = builder.master(master)
-    return builder.config(map={"spark.sql.session.timeZone": "UTC", **(settings or {})}).getOrCreate()
+    settings = {"spark.sql.session.timeZone": "UTC", **(settings or {})}
+    return builder.config(map=settings).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,6 +50,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` on the executors while the block uses it more than once."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def collect_bounded(frame: DataFrame, bound: int, what: str) -> list[Row]:
     """Collect all rows, or fail without fetching the rest if there are more than ``bound``."""
     rows = frame.take(bound + 1)
@@ -56,21 +67,28 @@ def collect_bounded(frame: DataFrame, bound: int, what: str) -> list[Row]:
     return rows
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+def small_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """Turn a few Python rows into a frame that is scanned without starting Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def local_copy(frame: DataFrame, bound: int, what: str) -> DataFrame:
+    """Compute a table of at most ``bound`` rows once, for use in several places."""
+    return small_frame(frame.sparkSession, collect_bounded(frame, bound, what), frame.schema)
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Give all cores a share of a scan that is too small to do so; large scans stay as they are."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
     return frame.repartition(cores) if frame.rdd.getNumPartitions() < cores else frame
 
 
-def in_parallel(spark: SparkSession, actions: Iterable[Callable]) -> list:
+def in_parallel(spark: SparkSession, actions: Iterable[Callable], at_once: int = 8) -> list:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(max_workers=8) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -6,7 +6,7 @@ Nothing is overwritten or deleted; expiring old editions is left to the storage'
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial
@@ -82,6 +82,15 @@ def publish(spark: SparkSession, folder: str | None, **tables: DataFrame) -> Edi
     return edition
 
 
+def finished_or(spark: SparkSession, folder: str | None, build: Callable[[str], Edition]) -> Edition:
+    """The finished output in ``folder``, or else the one that ``build(folder)`` publishes."""
+    folder = output_folder(spark, folder)
+    if edition := latest_edition(spark, folder):
+        log.info("Keeping the finished output in %s", edition.path)
+        return edition
+    return build(folder)
+
+
 def append_unseen(rows: DataFrame, folder: str, name: str, key: str) -> None:
     """Append the rows whose key the table lacks, so that a rerun adds nothing twice."""
     spark, path = rows.sparkSession, table_path(folder, name)

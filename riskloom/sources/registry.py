@@ -107,7 +107,10 @@ def _node_records(model: Model, tree: Tree) -> list[dict]:
 
 
 def register_models(
-    spark: SparkSession, folder: str, by_run: Mapping[int, Model], earlier: Sequence[str] = ()
+    spark: SparkSession,
+    folder: str,
+    by_run: Sequence[tuple[int, Model]],
+    earlier: Sequence[str] = (),
 ) -> list[Model]:
     """Register each run's model as the next version of its name, and return the versions.
 
@@ -115,13 +118,15 @@ def register_models(
     are written last and together: a job that stops before that has registered nothing. A
     registry has one writer at a time.
     """
-    highest = highest_versions(spark, [folder, *earlier], [m.name for m in by_run.values()])
+    if not by_run:
+        return []
+    highest = highest_versions(spark, [folder, *earlier], [model.name for _, model in by_run])
     registered, version_rows, tree_rows = [], [], []
-    for run_id, model in by_run.items():
+    for run_id, model in by_run:
         highest[model.name] += 1
-        model_id, version = new_id(), highest[model.name]
+        model_id, version, now = new_id(), highest[model.name], utc_now()
         inputs = [item._asdict() for item in model.inputs]
-        version_rows.append((model_id, model.name, version, run_id, utc_now(), model.intercept, inputs))
+        version_rows.append((model_id, model.name, version, run_id, now, model.intercept, inputs))
         tree_rows += [(new_id(), model_id, t.number, _node_records(model, t)) for t in model.trees]
         registered.append(model._replace(version=version))
     append_rows(spark, folder, "model_trees", tree_rows)

@@ -1,8 +1,16 @@
 """The tables of a data folder. Each is ``<name>.parquet``, a file or a folder of files."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.applicant import FIELDS_SCHEMA, IS_LABELLED, is_valid
+from riskloom.functions.applicant import FIELDS, FIELDS_SCHEMA, IS_LABELLED, is_valid
+from riskloom.functions.sql import month_of
+from riskloom.runtime import collect_bounded
+
+MONTH = f"{month_of('applied_at')} AS month"
+MAX_MONTHS = 12_000
 
 SCHEMAS = {
     "application_lines": "line_id bigint, file_name string, line string",
@@ -65,14 +73,30 @@ def labelled_history(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "applications").where(IS_LABELLED)
 
 
+def valid_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Past applications that a model can score, whatever their target."""
+    return read_table(spark, folder, "applications").where(is_valid())
+
+
 def training_history(spark: SparkSession, folder: str) -> DataFrame:
     """Past applications that a model can learn from: labelled and valid."""
-    return labelled_history(spark, folder).where(is_valid())
+    return valid_history(spark, folder).where(IS_LABELLED)
+
+
+def unique_arrivals(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
+    """Id and ``columns`` of the production applications, each once however often delivered.
 
+    Repeats are exact copies, so ``distinct`` finds them, most of them before the shuffle.
+    """
+    return read_table(spark, folder, "arrivals").selectExpr("app_id", *columns).distinct()
 
-def unique_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    """Production applications, each once however often it was delivered."""
-    return read_table(spark, folder, "arrivals").dropDuplicates(["app_id"])
+
+def both_sides(
+    spark: SparkSession, folder: str, columns: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """These columns of the whole baseline and of production."""
+    baseline = read_table(spark, folder, "applications").selectExpr("app_id", *columns)
+    return baseline, unique_arrivals(spark, folder, columns)
 
 
 def valid_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,9 +104,20 @@ def valid_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "arrivals").where(is_valid())
 
 
-def valid_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid production applications, each once."""
-    return valid_deliveries(spark, folder).dropDuplicates(["app_id"])
+def valid_arrivals(spark: SparkSession, folder: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Id, fields and the columns in ``keep`` of the valid production applications, each once."""
+    return valid_deliveries(spark, folder).selectExpr("app_id", *FIELDS, *keep).distinct()
+
+
+def list_months(applications: DataFrame) -> list[date]:
+    """The months in which applications were made. The calendar bounds them, and that is checked."""
+    months = collect_bounded(applications.selectExpr(MONTH).distinct(), MAX_MONTHS, "months")
+    return sorted(row.month for row in months)
+
+
+def arrival_months(spark: SparkSession, folder: str) -> list[date]:
+    """The production months in order."""
+    return list_months(read_table(spark, folder, "arrivals"))
 
 
 def usable_scores(spark: SparkSession, folder: str) -> DataFrame:
