@@ -14,6 +14,9 @@ def probability_of(margin: str) -> str:
     return f"1 / (1 + exp(-({margin})))"
 
 
+PROBABILITY = f"{probability_of('margin')} AS probability"
+
+
 def is_declined(probability: str = "probability", threshold: float = RISK_THRESHOLD) -> str:
     """True from the threshold upwards."""
     return f"({probability} >= {number(threshold)})"

@@ -1,5 +1,6 @@
 """Model inputs, as SQL expressions and as NumPy matrices of an Arrow batch."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 import numpy as np
@@ -9,8 +10,10 @@ from riskloom.functions.applicant import field_value
 from riskloom.functions.sql import number, text
 from riskloom.model import Input, Model
 
-# A batch of rows by column name. Text columns are pairs of codes and a level-to-code lookup.
-Block = dict[str, np.ndarray | tuple[np.ndarray, dict]]
+# A batch of rows by column name.
+Block = dict[str, np.ndarray]
+
+BITS_PER_WORD = 63
 
 
 def input_value(item: Input) -> str:
@@ -37,44 +40,50 @@ def linear_margin(model: Model) -> str:
     return " + ".join(terms)
 
 
-def source_columns(inputs: Iterable[Input]) -> list[str]:
-    """The projection that a task needs in order to compute these inputs."""
-    fields = dict.fromkeys(item.field for item in inputs)
-    return [f"{field_value(field)} AS {field}" for field in fields]
-
-
 def to_block(batch: pa.RecordBatch | pa.Table) -> Block:
     """Convert an Arrow batch to NumPy columns."""
-    block = {}
-    for name, column in zip(batch.schema.names, batch.columns):
-        if isinstance(column, pa.ChunkedArray):
-            column = column.combine_chunks()
-        if pa.types.is_string(column.type) or pa.types.is_large_string(column.type):
-            coded = column.dictionary_encode(null_encoding="encode")
-            lookup = {level: code for code, level in enumerate(coded.dictionary.to_pylist())}
-            block[name] = coded.indices.to_numpy().astype(np.min_scalar_type(len(lookup))), lookup
-        else:
-            block[name] = column.to_numpy(zero_copy_only=False)
-    return block
+    return {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
 
 
 def chosen_rows(block: Block, mask: np.ndarray) -> Block:
     """The rows of a block for which ``mask`` is true."""
-    if mask.all():
-        return block
-    return {
-        name: (column[0][mask], column[1]) if isinstance(column, tuple) else column[mask]
-        for name, column in block.items()
-    }
-
-
-def input_matrix(inputs: Sequence[Input], block: Block) -> np.ndarray:
-    """The input values of a block: one line per input, one column per applicant."""
-    lines = []
-    for item in inputs:
+    return block if mask.all() else {name: column[mask] for name, column in block.items()}
+
+
+class Packing:
+    """How applicants reach a task that computes inputs: numbers as they are, indicators as bits.
+
+    Levels are matched in the projection, so no text crosses over to Python.
+    """
+
+    def __init__(self, inputs: Iterable[Input]):
+        # The SQL expression of each packed column.
+        self.expressions: dict[str, str] = {}
+        self._bits: dict[tuple[str, str], tuple[str, int]] = {}
+        cases = defaultdict(lambda: defaultdict(str))
+        for field, level in dict.fromkeys((item.field, item.level) for item in inputs):
+            if level is None:
+                self.expressions[field] = field_value(field)
+                continue
+            word, bit = divmod(len(self._bits), BITS_PER_WORD)
+            self._bits[field, level] = f"indicators_{word}", 1 << bit
+            cases[word][field_value(field)] += f"WHEN {text(level)} THEN {1 << bit}L "
+        for word, by_field in cases.items():
+            terms = (f"CASE {value} {branches}ELSE 0L END" for value, branches in by_field.items())
+            self.expressions[f"indicators_{word}"] = " | ".join(terms)
+
+    @property
+    def columns(self) -> list[str]:
+        """The projection that packs an applicant."""
+        return [f"{expression} AS {name}" for name, expression in self.expressions.items()]
+
+    def value(self, item: Input, block: Block) -> np.ndarray:
+        """One input of every row of a packed block."""
         if item.level is None:
-            lines.append((block[item.field] - item.mean) / item.scale)
-        else:
-            codes, lookup = block[item.field]
-            lines.append(codes == lookup.get(item.level, len(lookup)))
-    return np.array(lines, dtype=np.float64)
+            return (block[item.field] - item.mean) / item.scale
+        word, bit = self._bits[item.field, item.level]
+        return block[word] & bit != 0
+
+    def matrix(self, inputs: Sequence[Input], block: Block) -> np.ndarray:
+        """The input values of a packed block: one line per input, one column per applicant."""
+        return np.array([self.value(item, block) for item in inputs], dtype=np.float64)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.sql import computed_once
 
-PLAIN_INTEGER = r"r'^-?[0-9]+\z'"
 PLAIN_DECIMAL = r"r'^-?[0-9]+(\.[0-9]+)?\z'"
 
 
@@ -40,7 +39,11 @@ def json_number(value: str, allow_quoted: bool = False) -> str:
     return f"IF({accepted}, try_cast({value} AS double), NULL)"
 
 
-def json_integer(value: str, allow_quoted: bool = False) -> str:
-    """Like :func:`json_number`, for whole numbers that fit 32 bits."""
-    truncated = f"try_cast(try_cast({value} AS double) AS int)"
-    return f"IF({json_number(value, allow_quoted)} = {truncated}, {truncated}, NULL)"
+def exact_int(number: str) -> str:
+    """A double as an int if it is whole and fits 32 bits, else null."""
+    return f"IF({number} = try_cast({number} AS int), try_cast({number} AS int), NULL)"
+
+
+def json_integer(value: str) -> str:
+    """The variant as an int if it is a whole JSON number that fits 32 bits, else null."""
+    return exact_int(json_number(value))

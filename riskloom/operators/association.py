@@ -72,23 +72,21 @@ def cramers_v(baseline: DataFrame, current: DataFrame, fields: Sequence[str]) ->
     return fill_grid(figures, ["n_values", "n_levels"], side=SIDES, field=fields)
 
 
-def default_rate_shift(baseline: DataFrame, current: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group of ``current``, whether its default rate has left the baseline's."""
-    size, bad = baseline.selectExpr("count(*)", "count_if(target = 1)").first()
-    groups = aggregate(current, keys, "count(*) AS n_current", "sum(target) AS bad")
-    rates = groups.where(f"n_current > 0 AND {size} > 0").selectExpr(
-        "* EXCEPT (bad)",
-        f"{number(bad / size if size else None)} AS reference_rate",
-        "bad / n_current AS current_rate",
-        f"{z_score(f'{bad}L', f'{max(size, 1)}L', 'bad', 'n_current')} AS z",
+def default_rate_shift(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Whether the default rate has moved, from each side's rows (``n_``) and bad rows (``bad_``)."""
+    rates = counts.where("n_reference > 0 AND n_current > 0").selectExpr(
+        "*",
+        "bad_reference / n_reference AS reference_rate",
+        "bad_current / n_current AS current_rate",
+        f"{z_score('bad_reference', 'n_reference', 'bad_current', 'n_current')} AS z",
     )
     divergence = (
         f"{divergence_term('reference_rate', 'current_rate')} "
         f"+ {divergence_term('(1 - reference_rate)', '(1 - current_rate)')}"
     )
-    if size > SMALL_BASELINE:
-        drifted = is_distant("distance")
-    else:
-        drifted = f"abs(z) > {number(CRITICAL_Z)}"
-    distances = rates.selectExpr("*", f"sqrt(greatest({divergence}, 0D)) AS distance")
-    return distances.selectExpr("*", f"{drifted} AS drifted")
+    is_significant = f"abs(z) > {number(CRITICAL_Z)}"
+    return rates.selectExpr("*", f"sqrt(greatest({divergence}, 0D)) AS distance").selectExpr(
+        *keys,
+        *("n_current", "reference_rate", "current_rate", "z", "distance"),
+        f"IF(n_reference > {SMALL_BASELINE}, {is_distant('distance')}, {is_significant}) AS drifted",
+    )

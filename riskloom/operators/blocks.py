@@ -4,9 +4,10 @@ This is the one place where the library leaves DataFrames: a pass over a cached
 planning and no conversion of rows. Lost blocks are rebuilt from their lineage.
 """
 
+import gc
 import math
 import pickle
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from itertools import batched
 
@@ -27,13 +28,14 @@ MOST_ROWS_PER_CORE = 1_000_000
 FAN_IN = 16
 
 
-def cohort_columns(cohorts: Sequence[str]) -> list[str]:
-    """The projection that stores which of the given conditions each row meets."""
-    return [f"({condition}) AS cohort_{index}" for index, condition in enumerate(cohorts)]
+def label_columns(cohorts: Iterable[str]) -> list[str]:
+    """The projection that stores a row's ``target`` and which of the given conditions it meets."""
+    memberships = (f"({condition}) AS cohort_{index}" for index, condition in enumerate(cohorts))
+    return ["tinyint(target) AS target", *memberships]
 
 
 def in_cohort(block: Block, index: int) -> np.ndarray:
-    """The mask that :func:`cohort_columns` stored for the condition at ``index``."""
+    """The mask that :func:`label_columns` stored for the condition at ``index``."""
     return block[f"cohort_{index}"]
 
 
@@ -62,6 +64,13 @@ def sum_over(
     blocks: RDD, summarise: Callable[[Iterator[Block]], list[np.ndarray]]
 ) -> list[np.ndarray]:
     """One pass: every task turns its blocks into a list of arrays, and the lists are added up."""
+
+    def task(part: Iterator[Block]) -> Iterator[list[np.ndarray]]:
+        # A worker collects garbage after every task; this exempts the modules that it has loaded.
+        if not gc.get_freeze_count():
+            gc.freeze()
+        yield summarise(part)
+
     depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), FAN_IN)))
-    partial_sums = blocks.mapPartitions(lambda part: [summarise(part)])
+    partial_sums = blocks.mapPartitions(task)
     return partial_sums.treeReduce(lambda left, right: list(map(np.add, left, right)), depth)

@@ -13,16 +13,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.applicant import field_value
-from riskloom.functions.sql import aggregate, array, day, finite, number, stack, text
+from riskloom.functions.sql import aggregate, array, computed_once, day, finite, number, stack, text
 from riskloom.functions.tails import p_value
 from riskloom.model import INPUT_SCHEMA, Input
 from riskloom.operators.ordered import running_totals
 from riskloom.operators.values import (
+    CELL,
     IS_USABLE,
+    SIDE_COUNTS,
     SIDES,
     count_values,
     fill_grid,
     melt_sides,
+    stack_sides,
     with_totals,
 )
 from riskloom.runtime import small_frame
@@ -41,11 +44,9 @@ MONTHS_SIDE_BY_SIDE = 24
 # which changes a normed Wasserstein distance W by at most (4 + W) * GRID_STEP / 2.
 GRID_STEP = 0.004
 
-# A sample of 500 quantiles, each right to 1 / 2000 in rank, is within 0.0015 of the true shares.
-SKETCH_QUANTILES = 500
-SKETCH_ACCURACY = 2_000
-
-CELL = ("field", "value", "level")
+# A sample of 400 quantiles, each right to 1 / 1000 in rank, is within 0.0023 of the true shares.
+SKETCH_QUANTILES = 400
+SKETCH_ACCURACY = 1_000
 
 IS_CONTINUOUS = f"(is_numeric AND n_levels > {FEW_VALUES})"
 _IS_SIGNIFICANT = f"(p_value < {number(SIGNIFICANCE)})"
@@ -265,39 +266,46 @@ def snap_to_grid(cells: DataFrame, moments: Mapping[str, tuple[float, float]]) -
     """
     if not moments:
         return cells
-    mean, deviation = (
-        f"CASE field {' '.join(f'WHEN {text(f)} THEN {number(m[i])}' for f, m in moments.items())} END"
-        for i in (0, 1)
+    by_field = ", ".join(f"{text(f)}, {array(map(number, pair))}" for f, pair in moments.items())
+    step, mean, deviation = number(GRID_STEP), "_moments[0]", "_moments[1]"
+    distance = f"exp(rint(ln(1 + abs(value - {mean}) / {deviation}) / {step}) * {step}) - 1"
+    snapped = f"{mean} + IF(value < {mean}, -1, 1) * ({distance}) * {deviation}"
+    return computed_once(cells, "_moments", f"map({by_field})[field]").selectExpr(
+        "* EXCEPT (value, _moments)", f"coalesce({snapped}, value) AS value"
     )
-    step = number(GRID_STEP)
-    distance = f"expm1(rint(log1p(abs(value - _mean) / _deviation) / {step}) * {step})"
-    return cells.selectExpr("*", f"{mean} AS _mean", f"{deviation} AS _deviation").selectExpr(
-        "* EXCEPT (value, _mean, _deviation)",
-        f"coalesce(_mean + signum(value - _mean) * {distance} * _deviation, value) AS value",
+
+
+def _quantile_points(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    shares = array(number((k + 0.5) / SKETCH_QUANTILES) for k in range(SKETCH_QUANTILES))
+    sketches = (
+        f"percentile_approx({finite(field_value(field))}, {shares}, {SKETCH_ACCURACY}) AS {field}"
+        for field in fields
     )
+    by_field = rows.selectExpr(*sketches).unpivot([], list(fields), "field", "points")
+    return by_field.selectExpr("field", "explode(points) AS value")
 
 
-def sketched_statistics(baseline: DataFrame, current: DataFrame, fields: Sequence[str]) -> DataFrame:
+def sketched_statistics(
+    baseline: DataFrame, current: DataFrame, fields: Sequence[str]
+) -> DataFrame:
     """Estimates of ``ks`` and ``wasserstein`` per numeric field, from summaries of fixed size.
 
     KS is about ranks and comes from quantile sketches. Wasserstein is about distances, which
     rare extreme values can dominate, and comes from counts on the grid.
     """
     cells = melt_sides(baseline, current, fields).where(IS_USABLE)
-    shares = array(number((k + 0.5) / SKETCH_QUANTILES) for k in range(SKETCH_QUANTILES))
-    sketches = aggregate(
-        cells, ["side", "field"], f"percentile_approx(value, {shares}, {SKETCH_ACCURACY}) AS points"
-    )
-    ranks = sketches.selectExpr("'ranks' AS summary", "side", "field", "explode(points) AS value")
-    grid = snap_to_grid(cells, baseline_moments(baseline, fields))
-    counts = aggregate(
-        ranks.unionByName(grid.selectExpr("'grid' AS summary", "side", "field", "value")),
-        ["summary", "field", "value"],
-        *(f"sum(IF(side = '{side}', 1, 0)) AS n_{side}" for side in SIDES),
+    summaries = {
+        "ranks": stack_sides(_quantile_points(baseline, fields), _quantile_points(current, fields)),
+        "grid": snap_to_grid(cells, baseline_moments(baseline, fields)),
+    }
+    ranks, grid = (
+        aggregate(points, [f"'{kind}' AS summary", "field", "value"], *SIDE_COUNTS)
+        for kind, points in summaries.items()
     )
+    counts = ranks.union(grid).selectExpr("*", "string(NULL) AS level")
     sources = {"n_reference": "grid", "n_current": "grid", "ks": "ranks", "wasserstein": "grid"}
     return aggregate(
-        two_sample_statistics(counts.selectExpr("*", "string(NULL) AS level"), ["summary"]),
+        two_sample_statistics(counts, ["summary"]),
         ["field"],
         *(f"max(IF(summary = '{kind}', {name}, NULL)) AS {name}" for name, kind in sources.items()),
     )

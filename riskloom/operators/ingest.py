@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.applicant import FIELD_TYPES, FIELDS, NUMERIC_FIELDS
 from riskloom.functions.sql import aggregate, computed_once
-from riskloom.functions.strict_json import PLAIN_DECIMAL, PLAIN_INTEGER
 
 TALLY_COLUMNS = ("n_lines", "n_rejected", "n_good", "n_bad", "n_unlabelled")
 
-_NULL_TOKENS = "('', 'NA')"
+# An empty token and NA stand for null in any field.
+_NULL_TOKENS = "array('', 'NA')"
+_INTEGER_TOKEN = r"r'^(-?[0-9]+|NA|)\z'"
+_DECIMAL_TOKEN = r"r'^(-?[0-9]+(\.[0-9]+)?|NA|)\z'"
 
 # The files label good credit 1 and bad credit 2.
 _TARGET = f"CASE get(tokens, {len(FIELDS)}) WHEN '1' THEN 0 WHEN '2' THEN 1 END"
@@ -20,15 +22,21 @@ def _token(field: str) -> str:
 
 def _is_readable(field: str) -> str:
     token = _token(field)
-    if FIELD_TYPES[field] == "int":
-        is_number = f"{token} RLIKE {PLAIN_INTEGER} AND try_cast({token} AS int) IS NOT NULL"
-    else:
-        is_number = f"{token} RLIKE {PLAIN_DECIMAL}"
-    return f"({is_number} OR {token} IN {_NULL_TOKENS})"
+    if FIELD_TYPES[field] == "double":
+        return f"({token} RLIKE {_DECIMAL_TOKEN})"
+    fits = f"octet_length({token}) < 10 OR try_cast({token} AS int) IS NOT NULL"
+    return f"({token} RLIKE {_INTEGER_TOKEN} AND ({fits}))"
+
+
+def _typed(field: str) -> str:
+    token = _token(field)
+    if FIELD_TYPES[field] == "string":
+        return f"IF(array_contains({_NULL_TOKENS}, {token}), NULL, {token})"
+    return f"try_cast({token} AS {FIELD_TYPES[field]})"
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Split each line into ``tokens`` and say why it is malformed; ``reason`` is null if it is not."""
+    """Split each line into ``tokens`` and give a ``reason`` if it is malformed."""
     content = r"IF(endswith(line, '\r'), left(line, length(line) - 1), coalesce(line, ''))"
     unreadable = " ".join(f"WHEN NOT {_is_readable(name)} THEN '{name}'" for name in NUMERIC_FIELDS)
     expected = len(FIELDS) + 1
@@ -51,10 +59,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 def typed_rows(checked: DataFrame) -> DataFrame:
     """The well-formed lines as typed applicants with a 0/1 target."""
-    fields = (
-        f"try_cast(IF({_token(field)} IN {_NULL_TOKENS}, NULL, {_token(field)}) AS {kind}) AS {field}"
-        for field, kind in FIELD_TYPES.items()
-    )
+    fields = (f"{_typed(field)} AS {field}" for field in FIELDS)
     return checked.where("reason IS NULL").selectExpr("line_id", *fields, f"{_TARGET} AS target")
 
 

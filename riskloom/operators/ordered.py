@@ -3,13 +3,14 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import aggregate, array, number
 from riskloom.runtime import materialize
 
-ROWS_PER_RANGE = 200_000
+# A window task gets about this many rows times columns.
+CELLS_PER_RANGE = 1_000_000
 MAX_RANGES = 16_384
 
 _ROWS_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -25,11 +26,13 @@ def _sum_before(amount: str, keys: Sequence[str], order: str) -> str:
     return f"coalesce(sum({amount}) {_over(keys, order, _ROWS_BEFORE)}, 0)"
 
 
-def _range_index(value: str, edges: Sequence[float]) -> str:
-    """How many of the sorted edges are at or below the value, by binary search."""
-    strides = array(str(1 << bit) for bit in reversed(range(len(edges).bit_length())))
-    edge = f"get({array(map(number, edges))}, found + stride - 1)"
-    return f"aggregate({strides}, 0, (found, stride) -> IF({edge} <= {value}, found + stride, found))"
+def _with_range(rows: DataFrame, value: str, edges: Sequence[float]) -> DataFrame:
+    """Add ``_range``: how many of the sorted edges are at or below the value, by binary search."""
+    rows = rows.selectExpr("*", "0 AS _range")
+    for stride in (1 << bit for bit in reversed(range(len(edges).bit_length()))):
+        edge = f"get({array(map(number, edges))}, _range + {stride - 1})"
+        rows = rows.withColumn("_range", F.expr(f"_range + IF({edge} <= {value}, {stride}, 0)"))
+    return rows
 
 
 def running_totals(
@@ -43,21 +46,22 @@ def running_totals(
     equal size, each range is summed on its own, and the sums of the earlier ranges are added.
     The quantiles only balance the work: the result does not depend on them.
     """
-    counts = materialize(counts)
-    n_ranges = math.ceil(counts.count() / ROWS_PER_RANGE)
+    size = Observation()
+    counts = materialize(counts.observe(size, F.count("*").alias("rows")))
+    n_ranges = math.ceil(size.get["rows"] * (len(amounts) + 2) / CELLS_PER_RANGE)
+    cores = counts.sparkSession.sparkContext.defaultParallelism
     if n_ranges <= 1:
-        return counts.selectExpr(
+        return (counts.repartition(cores, *keys) if keys else counts).selectExpr(
             "*",
             *(f"{_sum_before(name, keys, order)} AS {name}_before" for name in amounts),
             *(f"sum({name}) {_over(keys, order, _ALL_ROWS)} AS {name}_total" for name in amounts),
             f"lag({order}) {_over(keys, order)} AS previous",
         )
 
-    cores = counts.sparkSession.sparkContext.defaultParallelism
     n_ranges = min(max(n_ranges, 2 * cores), MAX_RANGES)
     shares = [index / n_ranges for index in range(1, n_ranges)]
     edges = sorted(set(counts.approxQuantile(order, shares, 0.25 / n_ranges)))
-    ranged = counts.selectExpr("*", f"{_range_index(order, edges)} AS _range")
+    ranged = _with_range(counts, order, edges)
     within = [*keys, "_range"]
     sums = (f"sum({name}) AS {name}" for name in amounts)
     carried = aggregate(ranged, within, f"max({order}) AS _last", *sums).selectExpr(
@@ -66,11 +70,16 @@ def running_totals(
         *(f"sum({name}) {_over(keys, '_range', _ALL_ROWS)} AS {name}_total" for name in amounts),
         f"lag(_last) {_over(keys, '_range')} AS _previous",
     )
-    return ranged.join(carried, within).selectExpr(
+    local = ranged.repartition(n_ranges, *within).selectExpr(
+        "*",
+        *(f"{_sum_before(name, within, order)} AS _{name}_within" for name in amounts),
+        f"lag({order}) {_over(within, order)} AS _lag",
+    )
+    return local.join(carried, within).selectExpr(
         *counts.columns,
-        *(f"_{name} + {_sum_before(name, within, order)} AS {name}_before" for name in amounts),
+        *(f"_{name} + _{name}_within AS {name}_before" for name in amounts),
         *(f"{name}_total" for name in amounts),
-        f"coalesce(lag({order}) {_over(within, order)}, _previous) AS previous",
+        "coalesce(_lag, _previous) AS previous",
     )
 
 

@@ -104,14 +104,17 @@ def summarise_table(deliveries: DataFrame, ids_are_unique: bool = False) -> Data
     )
     applications = "count(*)" if ids_are_unique else "count(DISTINCT app_id)"
     applicants = aggregate(cleaned, FIELDS, f"{applications} AS n", "count(*) AS n_stored")
-    summary = applicants.selectExpr("*", f"{missing_cells()} AS gaps").selectExpr(
+    # A field is constant if its 64-bit hash is. Extremes of text would rule out hash aggregation.
+    hashes = {f"{f}_hash": f"IF({f} IS NULL, NULL, xxhash64({f})) AS {f}_hash" for f in FIELDS}
+    measured = applicants.selectExpr("*", f"{missing_cells()} AS gaps", *hashes.values())
+    summary = measured.selectExpr(
         "sum(n) AS n_rows",
         "sum(n_stored - n) AS n_redelivered",
         "sum(n * gaps) AS n_missing_cells",
         "sum(IF(gaps > 0, n, 0)) AS n_incomplete_rows",
         "sum(n - 1) AS n_duplicate_rows",
-        " + ".join(f"IF(min({f}) = max({f}), 1, 0)" for f in FIELDS) + " AS n_constant_fields",
-        " + ".join(f"IF(min({f}) IS NULL, 1, 0)" for f in FIELDS) + " AS n_empty_fields",
+        " + ".join(f"IF(min({h}) = max({h}), 1, 0)" for h in hashes) + " AS n_constant_fields",
+        " + ".join(f"IF(min({h}) IS NULL, 1, 0)" for h in hashes) + " AS n_empty_fields",
     )
     return summary.fillna(0)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from riskloom.functions.applicant import FIELD_TYPES, FIELDS, is_outside, is_valid
 from riskloom.functions.decisions import DECISION_COLUMNS
 from riskloom.functions.sql import aggregate, array, computed_once
-from riskloom.functions.strict_json import json_integer, json_number, json_string, with_document
+from riskloom.functions.strict_json import exact_int, json_number, json_string, with_document
 from riskloom.model import Model
 from riskloom.operators.scoring import with_decision
 
@@ -24,12 +24,16 @@ INVALID = 422
 _ENTRY_TYPE = f"struct<{', '.join(f'{field}: variant' for field in FIELDS)}>"
 
 
-def _typed(field: str) -> str:
-    """The field of ``entry`` in its own type, null if it is absent or has another JSON type."""
-    if FIELD_TYPES[field] == "string":
-        return json_string(f"entry.{field}")
-    read = json_integer if FIELD_TYPES[field] == "int" else json_number
-    return read(f"entry.{field}", allow_quoted=True)
+def _typed_applicants() -> str:
+    """The ``entries`` with fields of their own types, null where absent or of another JSON type."""
+    read, narrowed = [], []
+    for field, kind in FIELD_TYPES.items():
+        value = f"entry.{field}"
+        plain = json_string(value) if kind == "string" else json_number(value, allow_quoted=True)
+        read.append(f"{plain} AS {field}")
+        narrowed.append(f"{exact_int(value) if kind == 'int' else value} AS {field}")
+    texts_and_doubles = f"transform(entries, entry -> struct({', '.join(read)}))"
+    return f"transform({texts_and_doubles}, entry -> struct({', '.join(narrowed)}))"
 
 
 def _fault(position: str, field: str, error: str) -> str:
@@ -62,7 +66,6 @@ def check_requests(requests: DataFrame) -> DataFrame:
         f"IF({is_single}, array(try_cast(document AS {_ENTRY_TYPE})), "
         f"try_variant_get(document, '$.applicants', 'array<{_ENTRY_TYPE}>'))"
     )
-    applicant = ", ".join(f"'{field}', {_typed(field)}" for field in FIELDS)
     is_malformed = f"(entries IS NULL OR {is_single} AND get(entries, 0) IS NULL)"
     status = (
         f"CASE WHEN {is_malformed} OR exists(applicants, a -> NOT {is_valid('a.')}) THEN {INVALID} "
@@ -71,9 +74,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
     too_many, malformed = (_fault("-1", "body", error) for error in ("'too_many'", "'malformed'"))
 
     checked = computed_once(with_document(known), "entries", entries)
-    checked = checked.selectExpr(
-        "*", f"transform(entries, entry -> named_struct({applicant})) AS applicants"
-    )
+    checked = checked.selectExpr("*", f"{_typed_applicants()} AS applicants")
     return computed_once(checked, "status", status).selectExpr(
         "request_id",
         "received_at",

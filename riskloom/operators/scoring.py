@@ -4,13 +4,13 @@ A linear model is a plain SQL expression. An ensemble has thousands of compariso
 one generated method, and is evaluated on Arrow batches instead.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import ArrayType, DataType, DoubleType
 
 from riskloom.functions.applicant import NUMERIC_FIELDS
 from riskloom.functions.decisions import (
@@ -19,14 +19,7 @@ from riskloom.functions.decisions import (
     decision_columns,
     probability_of,
 )
-from riskloom.functions.inputs import (
-    Block,
-    chosen_rows,
-    input_matrix,
-    linear_margin,
-    source_columns,
-    to_block,
-)
+from riskloom.functions.inputs import Block, Packing, chosen_rows, linear_margin, to_block
 from riskloom.functions.sql import aggregate, array, number
 from riskloom.functions.trees import leaf_values, margins, sigmoid, split_outcomes
 from riskloom.model import SEED, Model
@@ -38,32 +31,36 @@ STRESS_MEAN = 1.5
 STRESS_DEVIATION = 0.5
 
 
-def _applicant(models: Sequence[Model]) -> Column:
-    columns = source_columns(item for model in models for item in model.inputs)
-    return F.expr(f"struct({', '.join(columns)})")
-
-
-def _block(applicants: pa.StructArray) -> Block:
-    return to_block(pa.RecordBatch.from_struct_array(applicants))
-
-
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
     """A matrix with one column per applicant as one Arrow list per applicant."""
     offsets = np.arange(matrix.shape[1] + 1, dtype=np.int32) * matrix.shape[0]
     return pa.ListArray.from_arrays(offsets, matrix.T.ravel())
 
 
+def _per_batch(
+    compute: Callable[[Block], pa.Array], result: DataType, packing: Packing, **extra: str
+) -> Column:
+    """A column that tasks compute from blocks of packed applicants and ``extra`` expressions."""
+    expressions = packing.expressions | extra
+
+    @F.arrow_udf(result)
+    def apply_model(*columns: pa.Array) -> pa.Array:
+        return compute(to_block(pa.record_batch(dict(zip(expressions, columns)))))
+
+    # The mark keeps the optimizer from evaluating the model again inside later filters.
+    return apply_model.asNondeterministic()(*map(F.expr, expressions.values()))
+
+
 def with_margin(rows: DataFrame, model: Model) -> DataFrame:
     """Add the model's ``margin``, the log odds of default."""
     if not model.trees:
         return rows.selectExpr("*", f"{linear_margin(model)} AS margin")
+    packing = Packing(model.inputs)
 
-    @F.arrow_udf(DoubleType())
-    def ensemble_margin(applicants: pa.Array) -> pa.Array:
-        return pa.array(margins(model, input_matrix(model.inputs, _block(applicants))))
+    def margin(block: Block) -> pa.Array:
+        return pa.array(margins(model, packing.matrix(model.inputs, block)))
 
-    # The mark keeps the optimizer from evaluating the ensemble again inside later filters.
-    return rows.withColumn("margin", ensemble_margin.asNondeterministic()(_applicant([model])))
+    return rows.withColumn("margin", _per_batch(margin, DoubleType(), packing))
 
 
 def with_probability(rows: DataFrame, model: Model, only_if: str = "true") -> DataFrame:
@@ -81,39 +78,36 @@ def with_decision(
 
 
 def score_each_once(deliveries: DataFrame, model: Model, keep: Sequence[str] = ()) -> DataFrame:
-    """Id, ``keep`` and ``probability`` of each application. Scoring first keeps the shuffle narrow."""
+    """Id, ``keep`` and ``probability`` of each application. Only these columns are shuffled."""
     return with_probability(deliveries, model).selectExpr("app_id", *keep, "probability").distinct()
 
 
 def all_probabilities(rows: DataFrame, models: Sequence[Model], keep: Sequence[str]) -> DataFrame:
     """The columns in ``keep`` with ``probabilities``, one from each model in turn."""
+    packing = Packing(item for model in models for item in model.inputs)
 
-    @F.arrow_udf(ArrayType(DoubleType()))
-    def by_every_model(applicants: pa.Array) -> pa.Array:
-        block = _block(applicants)
-        by_model = [margins(model, input_matrix(model.inputs, block)) for model in models]
+    def by_every_model(block: Block) -> pa.Array:
+        by_model = [margins(model, packing.matrix(model.inputs, block)) for model in models]
         return to_lists(sigmoid(np.array(by_model)))
 
-    return rows.select(*keep, by_every_model(_applicant(models)).alias("probabilities"))
+    probabilities = _per_batch(by_every_model, ArrayType(DoubleType()), packing)
+    return rows.select(*keep, probabilities.alias("probabilities"))
 
 
 def with_chosen_probability(rows: DataFrame, models: Sequence[Model], choice: str) -> DataFrame:
     """Add the ``probability`` of the model at position ``choice``; null if there is none."""
+    packing = Packing(item for model in models for item in model.inputs)
 
-    @F.arrow_udf(DoubleType())
-    def chosen_probability(applicants: pa.Array, choices: pa.Array) -> pa.Array:
-        block, positions = _block(applicants), choices.to_numpy(zero_copy_only=False)
-        result = np.full(len(positions), np.nan)
+    def by_own_model(block: Block) -> pa.Array:
+        result = np.full(len(block["choice"]), np.nan)
         for position, model in enumerate(models):
-            chosen = positions == position
-            if chosen.any():
-                values = input_matrix(model.inputs, chosen_rows(block, chosen))
-                result[chosen] = sigmoid(margins(model, values))
+            chosen = block["choice"] == position
+            values = packing.matrix(model.inputs, chosen_rows(block, chosen))
+            result[chosen] = sigmoid(margins(model, values))
         return pa.array(result, from_pandas=True)
 
-    if not models:
-        return rows.selectExpr("*", "double(NULL) AS probability")
-    return rows.withColumn("probability", chosen_probability(_applicant(models), F.expr(choice)))
+    probability = _per_batch(by_own_model, DoubleType(), packing, choice=choice)
+    return rows.withColumn("probability", probability)
 
 
 def stress_shift(
@@ -135,37 +129,35 @@ def with_stress(
     seed: int = SEED,
 ) -> DataFrame:
     """Add ``probability``, random upward ``shifts`` and the ``stressed_probability`` after them."""
+    packing = Packing(model.inputs)
+    shifts = {f"{f}_shift": stress_shift("app_id", f, mean, deviation, seed) for f in STRESSED_FIELDS}
 
-    @F.arrow_udf(ArrayType(DoubleType()))
-    def before_and_after(applicants: pa.Array, draws: pa.Array) -> pa.Array:
-        values = input_matrix(model.inputs, _block(applicants))
+    def before_and_after(block: Block) -> pa.Array:
+        values = packing.matrix(model.inputs, block)
         before = margins(model, values)
-        shifts = draws.flatten().to_numpy().reshape(-1, len(STRESSED_FIELDS))
         for line, item in zip(values, model.inputs):
             if item.level is None and item.field in STRESSED_FIELDS:
-                line += shifts[:, STRESSED_FIELDS.index(item.field)]
+                line += block[f"{item.field}_shift"]
         return to_lists(np.array([before, margins(model, values)]))
 
-    draws = array(stress_shift("app_id", field, mean, deviation, seed) for field in STRESSED_FIELDS)
-    return (
-        rows.selectExpr("*", f"{draws} AS shifts")
-        .withColumn("_margins", before_and_after(_applicant([model]), "shifts"))
-        .selectExpr(
-            "* EXCEPT (_margins)",
-            f"{probability_of('_margins[0]')} AS probability",
-            f"{probability_of('_margins[1]')} AS stressed_probability",
-        )
+    both = _per_batch(before_and_after, ArrayType(DoubleType()), packing, **shifts)
+    return rows.withColumn("_margins", both).selectExpr(
+        "* EXCEPT (_margins)",
+        f"{probability_of('_margins[0]')} AS probability",
+        f"{array(shifts.values())} AS shifts",
+        f"{probability_of('_margins[1]')} AS stressed_probability",
     )
 
 
 def loss_by_tree(rows: DataFrame, model: Model) -> DataFrame:
     """The mean log loss of labelled rows after each tree. Tasks emit one sum per tree."""
+    packing = Packing(model.inputs)
 
     def partial_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         losses, n_rows = np.zeros(len(model.trees)), 0
         for batch in batches:
             block = to_block(batch)
-            values, sign = input_matrix(model.inputs, block), 2.0 * block["target"] - 1
+            values, sign = packing.matrix(model.inputs, block), 2.0 * block["target"] - 1
             margin = margins(model._replace(trees=()), values)
             for index, leaves in enumerate(leaf_values(model.trees, split_outcomes(values))):
                 margin += leaves
@@ -177,7 +169,7 @@ def loss_by_tree(rows: DataFrame, model: Model) -> DataFrame:
             sizes = np.full(len(numbers), n_rows)
             yield pa.record_batch({"tree_no": numbers, "loss": losses, "n": sizes})
 
-    partial = rows.selectExpr("target", *source_columns(model.inputs)).mapInArrow(
+    partial = rows.selectExpr("target", *packing.columns).mapInArrow(
         partial_losses, "tree_no int, loss double, n bigint"
     )
     return aggregate(partial, ["tree_no"], "sum(loss) / sum(n) AS log_loss")

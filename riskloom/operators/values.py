@@ -7,23 +7,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.applicant import CODED_FEATURES, field_value
-from riskloom.functions.sql import aggregate, finite, stack, text, texts
+from riskloom.functions.sql import aggregate, array, finite, texts
 
 # The two sides of a comparison: the training baseline and production.
 SIDES = ("reference", "current")
+SIDE_COUNTS = tuple(f"count_if(side = '{side}') AS n_{side}" for side in SIDES)
 
+CELL = ("field", "value", "level")
 IS_USABLE = f"(level IS NOT NULL OR {finite('value')} IS NOT NULL)"
 
 
+def _listed(rows: DataFrame, keep: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    numbers = (f"double({field_value(f)})" for f in fields if f not in CODED_FEATURES)
+    codes = (f"{field_value(f)} AS _{f}" for f in fields if f in CODED_FEATURES)
+    return rows.selectExpr(*keep, f"CAST({array(numbers)} AS array<double>) AS _numbers", *codes)
+
+
+def _to_cells(listed: DataFrame, fields: Sequence[str]) -> DataFrame:
+    keep = listed.columns[: listed.columns.index("_numbers")]
+    numbers_first = sorted(fields, key=lambda field: field in CODED_FEATURES)
+    levels = array(f"_{f}" if f in CODED_FEATURES else "string(NULL)" for f in numbers_first)
+    return listed.selectExpr("*", f"posexplode({levels}) AS (_place, level)").selectExpr(
+        *keep,
+        f"array({texts(numbers_first)})[_place] AS field",
+        "get(_numbers, _place) AS value",
+        "level",
+    )
+
+
 def melt(rows: DataFrame, keep: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """One row per cell: ``field``, with numbers in ``value`` and codes in ``level``."""
-    cells = [
-        (text(field), "double(NULL)", field_value(field))
-        if field in CODED_FEATURES
-        else (text(field), f"double({field_value(field)})", "string(NULL)")
-        for field in fields
-    ]
-    return rows.selectExpr(*keep, stack(cells, ["field", "value", "level"]))
+    return _to_cells(_listed(rows, keep, fields), fields)
 
 
 def stack_sides(baseline: DataFrame, current: DataFrame) -> DataFrame:
@@ -38,18 +52,15 @@ def melt_sides(
     baseline: DataFrame, current: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()
 ) -> DataFrame:
     """The cells of both tables, told apart by ``side``."""
-    return stack_sides(melt(baseline, keep, fields), melt(current, keep, fields))
+    sides = (_listed(rows, keep, fields) for rows in (baseline, current))
+    return _to_cells(stack_sides(*sides), fields)
 
 
 def count_values(
     baseline: DataFrame, current: DataFrame, fields: Sequence[str], keys: Sequence[str] = ()
 ) -> DataFrame:
     """``n_reference`` and ``n_current`` for every value of every field, missing ones included."""
-    return aggregate(
-        melt_sides(baseline, current, fields, keys),
-        [*keys, "field", "value", "level"],
-        *(f"sum(IF(side = '{side}', 1, 0)) AS n_{side}" for side in SIDES),
-    )
+    return aggregate(melt_sides(baseline, current, fields, keys), [*keys, *CELL], *SIDE_COUNTS)
 
 
 def add_up(counts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

@@ -65,7 +65,8 @@ class Chain:
 
         def build(folder: str) -> Edition:
             usable = self.ingested().where(f"{IS_LABELLED} AND {is_valid()}")
-            return prepare(usable.withColumnRenamed("line_id", "app_id"), folder)
+            applicant = f"struct({', '.join(FIELDS)}) AS applicant"
+            return prepare(usable.withColumnRenamed("line_id", "app_id"), folder, keep=[applicant])
 
         return self._stage("prepare", build)
 

@@ -165,8 +165,11 @@ def score_drift(
 
 def target_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, whether the default rate has moved away from the baseline's."""
-    sides = labelled_sides(spark, data_dir, [tables.MONTH])
-    return association.default_rate_shift(*sides, ["month"])
+    baseline, current = labelled_sides(spark, data_dir, [tables.MONTH])
+    months = aggregate(current, ["month"], "count(*) AS n_current", "sum(target) AS bad_current")
+    whole = baseline.selectExpr("struct(count(*) AS n_reference, sum(target) AS bad_reference)")
+    counts = months.withColumn("baseline", whole.scalar()).select("*", "baseline.*")
+    return association.default_rate_shift(counts, ["month"])
 
 
 def target_by_level(spark: SparkSession, data_dir: str) -> DataFrame:

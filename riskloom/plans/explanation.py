@@ -7,6 +7,7 @@ from riskloom.functions.sql import number
 from riskloom.model import BOOSTED, LOGISTIC, SEED
 from riskloom.operators import attribution
 from riskloom.operators.sampling import uniform_draw
+from riskloom.operators.scoring import with_margin
 from riskloom.sources import tables
 from riskloom.sources.registry import load_model
 
@@ -97,7 +98,8 @@ def attribution_waterfall(
 ) -> DataFrame:
     """The steps from the base value to the scores of the riskiest and of the safest applicant."""
     explainer = _explainer(spark, data_dir, model_name)
-    return attribution.waterfalls(tables.valid_deliveries(spark, data_dir), explainer, steps)
+    rows = tables.valid_deliveries(spark, data_dir)
+    return attribution.waterfalls(rows, with_margin(rows, explainer.model), explainer, steps)
 
 
 def decline_reasons(

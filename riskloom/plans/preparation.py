@@ -1,11 +1,12 @@
 """From labelled applications to model-ready data: labels, splits, encoder and scaler."""
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.applicant import DERIVED_FIELDS, FIELDS
+from riskloom.functions.applicant import DERIVED_FIELDS, FIELDS, IS_LABELLED
 from riskloom.functions.inputs import input_value
 from riskloom.functions.sql import aggregate, array
 from riskloom.model import BOOSTED, SEED
@@ -38,11 +39,12 @@ def prepare(
     output_dir: str | None,
     test_share: float = sampling.TEST_SHARE,
     seed: int = SEED,
+    keep: Sequence[str] = (),
 ) -> Edition:
     """Split labelled rows and store ``train`` and ``test``, encoded by what ``train`` holds.
 
-    Both sets have the same columns and keep the raw fields in ``applicant``. Beside them go
-    ``scaler``, ``encoder``, ``feature_list`` and ``set_sizes``.
+    Both sets have the same columns in the same order, those in ``keep`` among them. Beside them
+    go ``scaler``, ``encoder``, ``feature_list`` and ``set_sizes``.
     """
     spark = labelled.sparkSession
     rows = sampling.with_split(labelled, test_share=test_share, seed=seed)
@@ -62,9 +64,8 @@ def prepare(
             partial(edition.write, scaler=encoding.fit_scaler(train), set_sizes=sizes),
         ]
         in_parallel(spark, fits)
-        keep = ["split", "target", f"struct({', '.join(FIELDS)}) AS applicant"]
-        encoder = edition.read("encoder")
-        encoded = encoding.encode(rows, edition.read("scaler"), encoder, keep).drop("unseen")
+        scaler, encoder = edition.read("scaler"), edition.read("encoder")
+        encoded = encoding.encode(rows, scaler, encoder, ["split", "target", *keep]).drop("unseen")
         edition.write(
             train=encoded.where("split = 'train'"),
             test=encoded.where("split = 'test'"),
@@ -136,7 +137,8 @@ def serving_features(spark: SparkSession, data_dir: str, *, model_name: str = BO
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.labelled_history(spark, data_dir).select("app_id", "target")
+    history = tables.read_table(spark, data_dir, "applications")
+    return history.where(IS_LABELLED).select("app_id", "target")
 
 
 def stratified_split(

@@ -47,7 +47,7 @@ def model_in_force(
 
 
 def _checked(spark: SparkSession, data_dir: str, endpoint: str | None = None) -> DataFrame:
-    received = tables.read_table(spark, data_dir, "score_requests")
+    received = tables.read_spread(spark, data_dir, "score_requests")
     if endpoint:
         received = received.where(f"endpoint = {text(endpoint)}")
     return requests.check_requests(received)

@@ -12,6 +12,12 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Training runs many short Python tasks, and each starts sooner without TCP.
+    "spark.python.unix.domain.socket.enabled": "true",
+}
+
 
 class TooManyRows(ValueError):
     """A table that has to fit into one process is larger than its stated bound."""
@@ -22,8 +28,7 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     builder = SparkSession.builder.appName("riskloom")
     if master:
         builder = builder.master(master)
-    settings = {"spark.sql.session.timeZone": "UTC", **(settings or {})}
-    return builder.config(map=settings).getOrCreate()
+    return builder.config(map=SESSION_SETTINGS | (settings or {})).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -81,12 +86,6 @@ def local_copy(frame: DataFrame, bound: int, what: str) -> DataFrame:
     return small_frame(frame.sparkSession, collect_bounded(frame, bound, what), frame.schema)
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Give all cores a share of a scan that is too small to do so; large scans stay as they are."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if frame.rdd.getNumPartitions() < cores else frame
-
-
 def in_parallel(spark: SparkSession, actions: Iterable[Callable], at_once: int = 8) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(at_once) as pool:

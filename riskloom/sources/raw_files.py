@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.applicant import FIELDS_SCHEMA
 from riskloom.sources import files
-from riskloom.sources.tables import read_table, table_path
+from riskloom.sources.tables import read_spread, table_path
 
 INGESTED_SCHEMA = f"line_id bigint, {FIELDS_SCHEMA}, target int"
 
@@ -30,7 +30,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_application_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's ``application_lines`` table or, if it has none, its files read as raw text."""
     if files.exists(spark, table_path(folder, "application_lines")):
-        return read_table(spark, folder, "application_lines")
+        return read_spread(spark, folder, "application_lines")
     return read_text_lines(spark, folder)
 
 

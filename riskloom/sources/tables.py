@@ -61,6 +61,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table for costly work on every row.
+
+    A table so small that its file splits leave most cores idle is dealt out by its id, which
+    later steps on that id reuse. Larger tables are not shuffled.
+    """
+    table, cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
+    is_small = 4 * table.select().rdd.getNumPartitions() <= cores
+    return table.repartition(cores, table.columns[0]) if is_small else table
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
     """Read a table's files as a stream, against its declared schema."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
@@ -75,12 +86,12 @@ def labelled_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def valid_history(spark: SparkSession, folder: str) -> DataFrame:
     """Past applications that a model can score, whatever their target."""
-    return read_table(spark, folder, "applications").where(is_valid())
+    return read_spread(spark, folder, "applications").where(is_valid())
 
 
 def training_history(spark: SparkSession, folder: str) -> DataFrame:
     """Past applications that a model can learn from: labelled and valid."""
-    return valid_history(spark, folder).where(IS_LABELLED)
+    return labelled_history(spark, folder).where(is_valid())
 
 
 def unique_arrivals(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
@@ -88,20 +99,20 @@ def unique_arrivals(spark: SparkSession, folder: str, columns: Sequence[str]) ->
 
     Repeats are exact copies, so ``distinct`` finds them, most of them before the shuffle.
     """
-    return read_table(spark, folder, "arrivals").selectExpr("app_id", *columns).distinct()
+    return read_spread(spark, folder, "arrivals").selectExpr("app_id", *columns).distinct()
 
 
 def both_sides(
     spark: SparkSession, folder: str, columns: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """These columns of the whole baseline and of production."""
-    baseline = read_table(spark, folder, "applications").selectExpr("app_id", *columns)
+    baseline = read_spread(spark, folder, "applications").selectExpr("app_id", *columns)
     return baseline, unique_arrivals(spark, folder, columns)
 
 
 def valid_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Valid production applications, repeats included, for jobs that drop repeats afterwards."""
-    return read_table(spark, folder, "arrivals").where(is_valid())
+    return read_spread(spark, folder, "arrivals").where(is_valid())
 
 
 def valid_arrivals(spark: SparkSession, folder: str, keep: Sequence[str] = ()) -> DataFrame:

@@ -7,10 +7,10 @@ batch that Spark replays after a stop therefore replaces its own edition with an
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructType
 
 from riskloom.runtime import output_folder, small_frame
 from riskloom.sources.editions import Edition, complete_editions, new_edition
@@ -21,8 +21,14 @@ FILES_PER_BATCH = 1_000
 # An upserted table is stored whole in every so-manieth edition, and as changed rows in between.
 BATCHES_PER_SNAPSHOT = 16
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# The keys seen so far outgrow the heap, so they are kept in RocksDB.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 Schema = str | StructType
 Merge = Callable[[DataFrame], DataFrame]
@@ -69,24 +75,24 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     Tasks drop the repeats that they see themselves, so a flood of copies never meets in one task.
     """
 
-    def drop_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+    @F.arrow_udf(BooleanType())
+    def is_first_nearby(keys: pa.Array) -> pa.Array:
+        return pa.array(~keys.to_pandas().duplicated())
 
-    return stream.mapInArrow(drop_nearby_repeats, stream.schema).dropDuplicates([key])
+    return stream.where(is_first_nearby.asNondeterministic()(key)).dropDuplicates([key])
 
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let a query that starts within the block keep state in RocksDB, unless a store was chosen."""
-    is_open = spark.conf.get(_STATE_STORE, None) is None
-    if is_open:
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
+    """Give a query that starts within the block those state settings that the session lacks."""
+    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, STATE_SETTINGS[name])
     try:
         yield
     finally:
-        if is_open:
-            spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def run_stream(

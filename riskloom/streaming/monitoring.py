@@ -12,7 +12,7 @@ from riskloom.operators import alerts, drift
 from riskloom.operators.labels import HAS_VERDICT, VERDICT
 from riskloom.operators.scoring import with_probability
 from riskloom.operators.validation import QUALITY_COUNTERS
-from riskloom.operators.values import IS_USABLE, add_up, melt
+from riskloom.operators.values import CELL, IS_USABLE, add_up, melt
 from riskloom.plans.serving import model_in_force
 from riskloom.runtime import cached, collect_bounded, local_copy, output_folder
 from riskloom.sources.editions import Edition, finished_or, new_edition
@@ -37,7 +37,7 @@ def _summarise_baseline(baseline: DataFrame, folder: str) -> Edition:
     with cached(exact), new_edition(baseline.sparkSession, folder) as edition:
         grids = local_copy(drift.continuous_moments(exact), len(NUMERIC_FIELDS), "fields")
         snapped = drift.snap_to_grid(exact, {field: rest for field, *rest in grids.collect()})
-        edition.write(grids=grids, counts=add_up([snapped], drift.CELL))
+        edition.write(grids=grids, counts=add_up([snapped], CELL))
     return edition
 
 
@@ -65,7 +65,7 @@ def stream_drift(
         cells = melt(batch, [MONTH], FIELDS).where(IS_USABLE)
         added = drift.count_cells(drift.snap_to_grid(cells, grids), ["month"])
         before = earlier.current("counts", added.schema)
-        edition.write(counts=add_up([before, added], ["month", *drift.CELL]))
+        edition.write(counts=add_up([before, added], ["month", *CELL]))
         counts = edition.read("counts")
         months = collect_bounded(counts.select("month").distinct(), MAX_MONTHS, "months")
         statistics = drift.monthly_statistics(

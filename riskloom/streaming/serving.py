@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.applicant import is_valid
-from riskloom.functions.decisions import DECISION_COLUMNS, RISK_THRESHOLD
+from riskloom.functions.applicant import FIELDS, broken_rules, is_valid
+from riskloom.functions.decisions import DECISION_COLUMNS, RISK_THRESHOLD, decision_columns
 from riskloom.functions.sql import whole
 from riskloom.model import BOOSTED
 from riskloom.operators import requests
-from riskloom.operators.scoring import with_decision
-from riskloom.operators.validation import quarantine
+from riskloom.operators.scoring import with_decision, with_probability
 from riskloom.plans.serving import model_in_force
 from riskloom.runtime import cached
 from riskloom.sources.editions import Edition
@@ -63,18 +62,31 @@ def stream_score_arrivals(
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
-    """Score applications as they arrive, each once, into ``scores`` or else into ``quarantine``."""
+    """Score applications as they arrive, each once, into ``scores``.
+
+    Invalid ones go to ``quarantine`` with their reasons, and with their fields as JSON.
+    """
     model = model_in_force(spark, data_dir, model_name, registry_dir)
 
     def store(batch: DataFrame, earlier: Outputs, edition: Edition) -> None:
         with cached(batch):
-            scores = with_decision(batch.where(is_valid()), model, threshold).selectExpr(
-                "app_id", "branch_id", f"{whole(model.version)} AS version", *DECISION_COLUMNS
+            version = f"{whole(model.version)} AS version"
+            edition.write(
+                scores=batch.where("reasons IS NULL").selectExpr(
+                    "app_id", "branch_id", version, *decision_columns(threshold)
+                ),
+                quarantine=batch.where("reasons IS NOT NULL").drop("probability"),
             )
-            edition.write(scores=scores, quarantine=quarantine(batch))
 
     deliveries = stream_table(spark, data_dir, "arrivals", files_per_batch)
-    outputs = run_stream(first_deliveries(deliveries, "app_id"), store, output_dir, every)
+    judged = with_probability(deliveries, model, only_if=is_valid()).selectExpr(
+        "app_id",
+        "branch_id",
+        "probability",
+        f"IF(probability IS NULL, {broken_rules()}, NULL) AS reasons",
+        f"IF(probability IS NULL, to_json(struct({', '.join(FIELDS)})), NULL) AS applicant",
+    )
+    outputs = run_stream(first_deliveries(judged, "app_id"), store, output_dir, every)
     scored = outputs.appended("scores", f"app_id bigint, {_DECISION_SCHEMA}")
     invalid = outputs.appended("quarantine", "app_id bigint")
     return scored.selectExpr("app_id", "'scored' AS status", *DECISION_COLUMNS).unionByName(
