@@ -21,19 +21,29 @@ ACCEPTED = 200
 TOO_LARGE = 400
 INVALID = 422
 
+_IS_SINGLE = f"endpoint = '{SINGLE_ENDPOINT}'"
 _ENTRY_TYPE = f"struct<{', '.join(f'{field}: variant' for field in FIELDS)}>"
 
+# A request's entries with their raw values. An entry that is no object is null.
+_ENTRIES = (
+    f"IF({_IS_SINGLE}, array(try_cast(document AS {_ENTRY_TYPE})), "
+    f"try_variant_get(document, '$.applicants', 'array<{_ENTRY_TYPE}>'))"
+)
+
+
+def _each_entry(entries: str, fields: list[str]) -> str:
+    return f"transform({entries}, entry -> IF(entry IS NULL, NULL, struct({', '.join(fields)})))"
+
 
 def _typed_applicants() -> str:
-    """The ``entries`` with fields of their own types, null where absent or of another JSON type."""
+    """The entries with fields of their own types, null where absent or of another JSON type."""
     read, narrowed = [], []
     for field, kind in FIELD_TYPES.items():
         value = f"entry.{field}"
         plain = json_string(value) if kind == "string" else json_number(value, allow_quoted=True)
         read.append(f"{plain} AS {field}")
         narrowed.append(f"{exact_int(value) if kind == 'int' else value} AS {field}")
-    texts_and_doubles = f"transform(entries, entry -> struct({', '.join(read)}))"
-    return f"transform({texts_and_doubles}, entry -> struct({', '.join(narrowed)}))"
+    return _each_entry(_each_entry(_ENTRIES, read), narrowed)
 
 
 def _fault(position: str, field: str, error: str) -> str:
@@ -61,29 +71,19 @@ def check_requests(requests: DataFrame) -> DataFrame:
     One faulty applicant rejects the whole batch, and that goes before the size limit.
     """
     known = requests.where(f"endpoint IN ('{SINGLE_ENDPOINT}', '{BATCH_ENDPOINT}')")
-    is_single = f"endpoint = '{SINGLE_ENDPOINT}'"
-    entries = (
-        f"IF({is_single}, array(try_cast(document AS {_ENTRY_TYPE})), "
-        f"try_variant_get(document, '$.applicants', 'array<{_ENTRY_TYPE}>'))"
-    )
-    is_malformed = f"(entries IS NULL OR {is_single} AND get(entries, 0) IS NULL)"
+    is_malformed = f"(applicants IS NULL OR {_IS_SINGLE} AND get(applicants, 0) IS NULL)"
     status = (
         f"CASE WHEN {is_malformed} OR exists(applicants, a -> NOT {is_valid('a.')}) THEN {INVALID} "
         f"WHEN size(applicants) > {MAX_BATCH_SIZE} THEN {TOO_LARGE} ELSE {ACCEPTED} END"
     )
     too_many, malformed = (_fault("-1", "body", error) for error in ("'too_many'", "'malformed'"))
-
-    checked = computed_once(with_document(known), "entries", entries)
-    checked = checked.selectExpr("*", f"{_typed_applicants()} AS applicants")
-    return computed_once(checked, "status", status).selectExpr(
-        "request_id",
-        "received_at",
-        "endpoint",
-        "status",
+    typed = computed_once(with_document(known), "applicants", _typed_applicants())
+    return computed_once(typed, "status", status).selectExpr(
+        "* EXCEPT (body, document, applicants)",
         f"IF(status = {ACCEPTED}, applicants, NULL) AS applicants",
         f"CASE WHEN status = {ACCEPTED} THEN NULL WHEN status = {TOO_LARGE} THEN array({too_many}) "
         f"WHEN {is_malformed} THEN array({malformed}) "
-        f"ELSE flatten(transform(entries, (entry, place) -> {_entry_faults()})) END AS faults",
+        f"ELSE flatten(transform({_ENTRIES}, (entry, place) -> {_entry_faults()})) END AS faults",
     )
 
 
@@ -106,17 +106,16 @@ def rejected_requests(checked: DataFrame) -> DataFrame:
 
 
 def answer_requests(checked: DataFrame, model: Model, threshold: float) -> DataFrame:
-    """One answer per request id: ``status``, ``total`` and ``predictions`` in request order.
+    """Answer distinct requests: ``status``, and ``faults`` or ``total`` and ``predictions``.
 
-    Only decisions are shuffled. Gathering them as a set drops retries in the same step and keeps
-    every group within the batch limit.
+    Only decisions are shuffled, and the batch limit bounds each request's group.
     """
     decided = with_decision(_flatten(checked), model, threshold, only_if="position IS NOT NULL")
     placed = f"struct(position, struct({', '.join(DECISION_COLUMNS)}) AS decision)"
     gathered = aggregate(
         decided,
         ["request_id", "status", "faults"],
-        f"sort_array(collect_set(IF(position IS NULL, NULL, {placed}))) AS placed",
+        f"sort_array(collect_list(IF(position IS NULL, NULL, {placed}))) AS placed",
     )
     return gathered.selectExpr(
         "request_id",

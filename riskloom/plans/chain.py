@@ -75,14 +75,15 @@ class Chain:
 
         def build(folder: str) -> Edition:
             prepared = self.prepared()
-            sizes = prepared.read("set_sizes").where("split = 'train'").first()
+            sizes = prepared.read("set_sizes").where("split = 'train'")
+            good, bad = sizes.select("n_good", "n_bad").first() or (0, 0)
             inputs = stored_inputs(prepared.read("scaler"), prepared.read("encoder"))
             with new_edition(self._spark, folder) as edition:
                 contest = hold_contest(
                     Experiment.start(self._spark, edition.path),
                     self._applicants("train"),
                     self._applicants("test"),
-                    Layout(inputs, sizes.n_good, sizes.n_bad),
+                    Layout(inputs, good, bad),
                 )
                 results = [
                     (model.name, model.version, area, position == contest.winner)

@@ -173,11 +173,14 @@ def merge_outcomes(
 
     The merged ``applications`` are stored with all fields, so the edition can serve as
     ``history_dir`` of the next merge. Merging the same outcomes again changes none of its rows.
+    Returns ``actions``, the stored record of what this run did to each application.
     """
-    merged = upsert_labels(
+    merge = partial(
+        upsert_labels,
         tables.read_table(spark, history_dir or data_dir, "applications"),
         tables.read_table(spark, data_dir, "arrivals"),
         tables.read_table(spark, data_dir, "outcomes"),
     )
-    stored = publish(spark, output_dir, applications=merged).read("applications")
-    return stored.select("app_id", "branch_id", "applied_at", "target", "action")
+    identity = ["app_id", "branch_id", "applied_at"]
+    merged = merge([*identity, *FIELDS]).drop("action")
+    return publish(spark, output_dir, applications=merged, actions=merge(identity)).read("actions")

@@ -47,10 +47,11 @@ def model_in_force(
 
 
 def _checked(spark: SparkSession, data_dir: str, endpoint: str | None = None) -> DataFrame:
-    received = tables.read_spread(spark, data_dir, "score_requests")
+    """Each request once, checked. Retries are dropped first, as parsing costs more than a shuffle."""
+    received = tables.read_table(spark, data_dir, "score_requests").drop("branch_id")
     if endpoint:
         received = received.where(f"endpoint = {text(endpoint)}")
-    return requests.check_requests(received)
+    return requests.check_requests(aggregate(received, received.columns, "count(*) AS n_attempts"))
 
 
 def _respond(
@@ -109,31 +110,25 @@ def score_batch_requests(
 
 def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applicants of all accepted requests as typed rows, for monitoring and later training."""
-    return requests.accepted_applicants(_checked(spark, data_dir)).distinct()
+    return requests.accepted_applicants(_checked(spark, data_dir))
 
 
 def request_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fault of every rejected request: which applicant, which field and what is wrong."""
-    return _checked(spark, data_dir).selectExpr("request_id", "inline(faults)").distinct()
+    return _checked(spark, data_dir).selectExpr("request_id", "inline(faults)")
 
 
 def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and endpoint, how many requests were accepted, invalid, too large or retried."""
-    attempts = aggregate(
-        _checked(spark, data_dir),
-        ["request_id", "date(received_at) AS day", "endpoint", "status"],
-        "count(*) AS n_attempts",
-        "max(size(applicants)) AS n_applicants",
-    )
     return aggregate(
-        attempts,
-        ["day", "endpoint"],
+        _checked(spark, data_dir),
+        ["date(received_at) AS day", "endpoint"],
         "count(*) AS n_requests",
         "sum(n_attempts - 1) AS n_retries",
         f"count_if(status = {requests.ACCEPTED}) AS n_accepted",
         f"count_if(status = {requests.INVALID}) AS n_invalid",
         f"count_if(status = {requests.TOO_LARGE}) AS n_too_large",
-        "coalesce(sum(n_applicants), 0) AS n_applicants",
+        "coalesce(sum(array_size(applicants)), 0) AS n_applicants",
     )
 
 

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Training runs many short Python tasks, and each starts sooner without TCP.
     "spark.python.unix.domain.socket.enabled": "true",
 }
@@ -32,15 +34,15 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This session's folder below ``spark.checkpoint.dir``, which every executor can reach."""
+    """This application's folder below ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None:
-            if context.master.partition("[")[0] != "local":
-                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-            folder = tempfile.mkdtemp(prefix="riskloom-")
-        context.setCheckpointDir(folder)
+    named, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if named and not (in_use and urlparse(named).path in in_use):
+        context.setCheckpointDir(named)
+    elif not in_use:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="riskloom-"))
     return context.getCheckpointDir()
 
 

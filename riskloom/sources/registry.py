@@ -4,6 +4,7 @@ import secrets
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Row, SparkSession
 
 from riskloom.functions.applicant import CODED_FEATURES, NUMERIC_FEATURES
@@ -77,10 +78,16 @@ def load_model(spark: SparkSession, folder: str, name: str, version: int | None
     versions = read_table(spark, folder, "model_versions").where(f"model_name = {text(name)}")
     if version is not None:
         versions = versions.where(f"version = {version:d}")
-    found = versions.orderBy("version", "model_id", ascending=False).take(1)
-    if not found:
+    try:
+        found = versions.orderBy("version", "model_id", ascending=False).take(1)
+        models = _with_trees(spark, folder, found)
+    except Py4JJavaError as error:
+        if "FAILED_READ_FILE" not in str(error):
+            raise
+        raise ModelNotFound(f"The registry in {folder} cannot be read.") from error
+    if not models:
         raise ModelNotFound(f"The registry in {folder} has no such version of '{name}'.")
-    return _with_trees(spark, folder, found)[0]
+    return models[0]
 
 
 def load_all_models(spark: SparkSession, folder: str) -> list[Model]:

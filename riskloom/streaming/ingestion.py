@@ -16,6 +16,11 @@ TALLY_SCHEMA = "file_name string, " + ", ".join(f"{name} bigint" for name in ing
 LABELS_SCHEMA = "app_id bigint, target int, outcome_id bigint, reported_at timestamp_ntz"
 
 
+def add_tallies(tallies: DataFrame) -> DataFrame:
+    """One tally per file, from those of several batches."""
+    return add_up([tallies], ["file_name"])
+
+
 def stream_ingest(
     spark: SparkSession,
     data_dir: str,
@@ -31,15 +36,14 @@ def stream_ingest(
 
     def store(batch: DataFrame, earlier: Outputs, edition: Edition) -> None:
         with cached(ingest.check_lines(batch)) as checked:
-            tallies = earlier.current("tally", TALLY_SCHEMA), ingest.tally_files(checked)
             edition.write(
                 applications=ingest.typed_rows(checked),
                 quarantine=ingest.rejected_lines(checked),
-                tally=add_up(tallies, ["file_name"]),
+                tally=earlier.to_upsert("tally", ingest.tally_files(checked), add_tallies),
             )
 
     lines = stream_table(spark, data_dir, "application_lines", files_per_batch)
-    return run_stream(lines, store, output_dir, every).current("tally", TALLY_SCHEMA)
+    return run_stream(lines, store, output_dir, every).upserted("tally", TALLY_SCHEMA, add_tallies)
 
 
 def stream_outcome_upsert(
