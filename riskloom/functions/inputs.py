@@ -1,7 +1,7 @@
 """Model inputs, as SQL expressions and as NumPy matrices of an Arrow batch."""
 
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -24,19 +24,22 @@ def input_value(item: Input) -> str:
     return f"double({value} <=> {text(item.level)})"
 
 
+def _lookup(field: str, by_level: Mapping[str, str]) -> str:
+    """What a field's level maps to, or 0. The generated code does not grow with the levels."""
+    entries = ", ".join(f"{text(level)}, {value}" for level, value in by_level.items())
+    return f"coalesce(map({entries})[{field_value(field)}], 0)"
+
+
 def linear_margin(model: Model) -> str:
     """The SQL expression for intercept plus weighted inputs, with one lookup per coded field."""
-    terms = [number(model.intercept)]
-    level_weights: dict[str, dict[str, float]] = {}
+    terms, level_weights = [number(model.intercept)], defaultdict(Counter)
     for item in model.inputs:
         if item.level is None:
             terms.append(f"{number(item.weight)} * {input_value(item)}")
         else:
-            weights = level_weights.setdefault(item.field, {})
-            weights[item.level] = weights.get(item.level, 0.0) + item.weight
+            level_weights[item.field][item.level] += item.weight
     for field, weights in level_weights.items():
-        cases = (f"WHEN {text(level)} THEN {number(weight)}" for level, weight in weights.items())
-        terms.append(f"CASE {field_value(field)} {' '.join(cases)} ELSE 0D END")
+        terms.append(_lookup(field, {level: number(weight) for level, weight in weights.items()}))
     return " + ".join(terms)
 
 
@@ -60,16 +63,16 @@ class Packing:
         # The SQL expression of each packed column.
         self.expressions: dict[str, str] = {}
         self._bits: dict[tuple[str, str], tuple[str, int]] = {}
-        cases = defaultdict(lambda: defaultdict(str))
+        words = defaultdict(lambda: defaultdict(dict))
         for field, level in dict.fromkeys((item.field, item.level) for item in inputs):
             if level is None:
                 self.expressions[field] = field_value(field)
                 continue
             word, bit = divmod(len(self._bits), BITS_PER_WORD)
             self._bits[field, level] = f"indicators_{word}", 1 << bit
-            cases[word][field_value(field)] += f"WHEN {text(level)} THEN {1 << bit}L "
-        for word, by_field in cases.items():
-            terms = (f"CASE {value} {branches}ELSE 0L END" for value, branches in by_field.items())
+            words[word][field][level] = f"{1 << bit}L"
+        for word, by_field in words.items():
+            terms = (_lookup(field, bits) for field, bits in by_field.items())
             self.expressions[f"indicators_{word}"] = " | ".join(terms)
 
     @property
@@ -86,4 +89,7 @@ class Packing:
 
     def matrix(self, inputs: Sequence[Input], block: Block) -> np.ndarray:
         """The input values of a packed block: one line per input, one column per applicant."""
-        return np.array([self.value(item, block) for item in inputs], dtype=np.float64)
+        values = np.empty((len(inputs), len(next(iter(block.values())))))
+        for line, item in zip(values, inputs):
+            line[:] = self.value(item, block)
+        return values

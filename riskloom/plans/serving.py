@@ -14,7 +14,7 @@ from riskloom.operators.boosting import fit_boosted
 from riskloom.operators.encoding import fit_layout
 from riskloom.operators.labels import with_labels
 from riskloom.operators.validation import quarantine
-from riskloom.runtime import cached
+from riskloom.runtime import materialize
 from riskloom.sources import tables
 from riskloom.sources.editions import publish
 from riskloom.sources.registry import ModelNotFound, load_model
@@ -61,13 +61,13 @@ def _respond(
     output_dir: str | None,
     response: Sequence[str],
 ) -> DataFrame:
-    with cached(requests.answer_requests(checked, model, threshold)) as answers:
-        edition = publish(
-            checked.sparkSession,
-            output_dir,
-            responses=answers.selectExpr("request_id", "status", *response),
-            rejected=requests.rejected_requests(answers),
-        )
+    answers = materialize(requests.answer_requests(checked, model, threshold))
+    edition = publish(
+        checked.sparkSession,
+        output_dir,
+        responses=answers.selectExpr("request_id", "status", *response),
+        rejected=requests.rejected_requests(answers),
+    )
     return edition.read("responses")
 
 
