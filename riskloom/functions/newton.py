@@ -17,13 +17,15 @@ def loss_sums(values: np.ndarray, target: np.ndarray, weight: np.ndarray, point:
 
     ``values`` has a line per input. ``point`` holds their coefficients, then the intercept.
     """
-    design = np.vstack([values, np.ones(len(target))])
-    margin = point @ design
+    margin = point[:-1] @ values + point[-1]
     probability = sigmoid(margin)
     loss = weight @ (np.logaddexp(0, margin) - target * margin)
-    gradient = design @ (weight * (probability - target))
-    design *= np.sqrt(weight * probability * (1 - probability))
-    return np.concatenate([[loss], gradient, (design @ design.T).ravel()])
+    residual = weight * (probability - target)
+    design = np.empty((len(point), len(target)))
+    design[-1] = np.sqrt(weight * probability * (1 - probability))
+    np.multiply(values, design[-1], out=design[:-1])
+    hessian = design @ design.T
+    return np.concatenate([[loss], values @ residual, [residual.sum()], hessian.ravel()])
 
 
 def balanced_weights(good: int, bad: int) -> np.ndarray:

@@ -73,7 +73,7 @@ def cramers_v(baseline: DataFrame, current: DataFrame, fields: Sequence[str]) ->
 
 
 def default_rate_shift(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Whether the default rate has moved, from each side's rows (``n_``) and bad rows (``bad_``)."""
+    """Whether the default rate has moved, from the counts ``n_<side>`` and ``bad_<side>``."""
     rates = counts.where("n_reference > 0 AND n_current > 0").selectExpr(
         "*",
         "bad_reference / n_reference AS reference_rate",
@@ -85,8 +85,13 @@ def default_rate_shift(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
         f"+ {divergence_term('(1 - reference_rate)', '(1 - current_rate)')}"
     )
     is_significant = f"abs(z) > {number(CRITICAL_Z)}"
+    drifted = f"IF(n_reference > {SMALL_BASELINE}, {is_distant('distance')}, {is_significant})"
     return rates.selectExpr("*", f"sqrt(greatest({divergence}, 0D)) AS distance").selectExpr(
         *keys,
-        *("n_current", "reference_rate", "current_rate", "z", "distance"),
-        f"IF(n_reference > {SMALL_BASELINE}, {is_distant('distance')}, {is_significant}) AS drifted",
+        "n_current",
+        "reference_rate",
+        "current_rate",
+        "z",
+        "distance",
+        f"{drifted} AS drifted",
     )

@@ -4,7 +4,7 @@ Everything starts from value counts (``field``, ``value`` or ``level``, ``n_refe
 ``n_current``). They add up on the map side, and one pass over them gives all statistics exactly.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 from itertools import batched
@@ -12,22 +12,11 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.applicant import field_value
-from riskloom.functions.sql import aggregate, array, computed_once, day, finite, number, stack, text
+from riskloom.functions.sql import aggregate, day, number, stack, text
 from riskloom.functions.tails import p_value
 from riskloom.model import INPUT_SCHEMA, Input
 from riskloom.operators.ordered import running_totals
-from riskloom.operators.values import (
-    CELL,
-    IS_USABLE,
-    SIDE_COUNTS,
-    SIDES,
-    count_values,
-    fill_grid,
-    melt_sides,
-    stack_sides,
-    with_totals,
-)
+from riskloom.operators.values import CELL, IS_USABLE, SIDES, count_values, fill_grid, with_totals
 from riskloom.runtime import small_frame
 
 # With up to this many baseline values a field is judged by a p-value, with more by a distance.
@@ -40,14 +29,6 @@ SMALLEST_DEVIATION = 0.001
 
 MONTHS_SIDE_BY_SIDE = 24
 
-# Snapping moves a value z deviations from the baseline mean by at most (1 + |z|) * GRID_STEP / 2,
-# which changes a normed Wasserstein distance W by at most (4 + W) * GRID_STEP / 2.
-GRID_STEP = 0.004
-
-# A sample of 400 quantiles, each right to 1 / 1000 in rank, is within 0.0023 of the true shares.
-SKETCH_QUANTILES = 400
-SKETCH_ACCURACY = 1_000
-
 IS_CONTINUOUS = f"(is_numeric AND n_levels > {FEW_VALUES})"
 _IS_SIGNIFICANT = f"(p_value < {number(SIGNIFICANCE)})"
 
@@ -122,7 +103,8 @@ def two_sample_statistics(counts: DataFrame, keys: Sequence[str] = ()) -> DataFr
 def _with_p_value(statistics: DataFrame, test: str) -> DataFrame:
     """Add the ``p_value`` of the test that the expression ``test`` names; null for other names."""
     statistic = (
-        f"CASE {test} WHEN 'ks' THEN ks * sqrt(n_reference / (n_reference + n_current) * n_current) "
+        f"CASE {test} "
+        "WHEN 'ks' THEN ks * sqrt(n_reference / (n_reference + n_current) * n_current) "
         "WHEN 'chi_square' THEN chi_square WHEN 'z' THEN z END"
     )
     return statistics.withColumn("p_value", p_value(test, statistic, "n_levels - 1"))
@@ -183,11 +165,6 @@ def level_tests(counts: DataFrame) -> DataFrame:
     )
 
 
-def count_cells(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The value counts ``n`` of one side's cells."""
-    return aggregate(cells, [*keys, *CELL], "count(*) AS n")
-
-
 def count_inputs(baseline: DataFrame, current: DataFrame, inputs: Sequence[Input]) -> DataFrame:
     """The value counts of a model's inputs, with their names as ``field``.
 
@@ -230,82 +207,3 @@ def monthly_statistics(
     counts = baseline_counts.unionByName(monthly_counts, allowMissingColumns=True)
     groups = batched(months or [None], MONTHS_SIDE_BY_SIDE)
     return reduce(DataFrame.unionByName, (_some_months(counts, group) for group in groups))
-
-
-def baseline_moments(baseline: DataFrame, fields: Sequence[str]) -> dict[str, tuple[float, float]]:
-    """Mean and floored population deviation of each numeric field that has values."""
-    values = [finite(field_value(field)) for field in fields]
-    floor = number(SMALLEST_DEVIATION)
-    pairs = (f"array(avg({value}), greatest(stddev_pop({value}), {floor}))" for value in values)
-    moments = baseline.selectExpr(*pairs).first()
-    return {field: tuple(pair) for field, pair in zip(fields, moments) if pair[0] is not None}
-
-
-def continuous_moments(counts: DataFrame) -> DataFrame:
-    """From one side's value counts: mean and floored deviation of the fields with many values."""
-    totalled = with_totals(
-        counts.where("value IS NOT NULL").selectExpr("*", "value * n AS mass"),
-        ["field"],
-        ["n", "mass"],
-    )
-    variance = "sum(n * pow(value - mass_total / n_total, 2)) / sum(n)"
-    moments = aggregate(
-        totalled,
-        ["field"],
-        "sum(mass) / sum(n) AS mean",
-        f"greatest(sqrt({variance}), {number(SMALLEST_DEVIATION)}) AS deviation",
-        "count(*) AS n_levels",
-    )
-    return moments.where(f"n_levels > {FEW_VALUES}").drop("n_levels")
-
-
-def snap_to_grid(cells: DataFrame, moments: Mapping[str, tuple[float, float]]) -> DataFrame:
-    """Move the values of the given fields to a grid that widens away from the baseline mean.
-
-    Counts of snapped values can be merged and stay a few thousand per field at any data size.
-    """
-    if not moments:
-        return cells
-    by_field = ", ".join(f"{text(f)}, {array(map(number, pair))}" for f, pair in moments.items())
-    step, mean, deviation = number(GRID_STEP), "_moments[0]", "_moments[1]"
-    distance = f"exp(rint(ln(1 + abs(value - {mean}) / {deviation}) / {step}) * {step}) - 1"
-    snapped = f"{mean} + IF(value < {mean}, -1, 1) * ({distance}) * {deviation}"
-    return computed_once(cells, "_moments", f"map({by_field})[field]").selectExpr(
-        "* EXCEPT (value, _moments)", f"coalesce({snapped}, value) AS value"
-    )
-
-
-def _quantile_points(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    shares = array(number((k + 0.5) / SKETCH_QUANTILES) for k in range(SKETCH_QUANTILES))
-    sketches = (
-        f"percentile_approx({finite(field_value(field))}, {shares}, {SKETCH_ACCURACY}) AS {field}"
-        for field in fields
-    )
-    by_field = rows.selectExpr(*sketches).unpivot([], list(fields), "field", "points")
-    return by_field.selectExpr("field", "explode(points) AS value")
-
-
-def sketched_statistics(
-    baseline: DataFrame, current: DataFrame, fields: Sequence[str]
-) -> DataFrame:
-    """Estimates of ``ks`` and ``wasserstein`` per numeric field, from summaries of fixed size.
-
-    KS is about ranks and comes from quantile sketches. Wasserstein is about distances, which
-    rare extreme values can dominate, and comes from counts on the grid.
-    """
-    cells = melt_sides(baseline, current, fields).where(IS_USABLE)
-    summaries = {
-        "ranks": stack_sides(_quantile_points(baseline, fields), _quantile_points(current, fields)),
-        "grid": snap_to_grid(cells, baseline_moments(baseline, fields)),
-    }
-    ranks, grid = (
-        aggregate(points, [f"'{kind}' AS summary", "field", "value"], *SIDE_COUNTS)
-        for kind, points in summaries.items()
-    )
-    counts = ranks.union(grid).selectExpr("*", "string(NULL) AS level")
-    sources = {"n_reference": "grid", "n_current": "grid", "ks": "ranks", "wasserstein": "grid"}
-    return aggregate(
-        two_sample_statistics(counts, ["summary"]),
-        ["field"],
-        *(f"max(IF(summary = '{kind}', {name}, NULL)) AS {name}" for name, kind in sources.items()),
-    )

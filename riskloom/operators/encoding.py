@@ -21,8 +21,8 @@ from riskloom.functions.applicant import (
 from riskloom.functions.sql import aggregate, array, finite, number, text, texts
 from riskloom.model import Input
 from riskloom.operators.ordered import number_rows
-from riskloom.operators.values import fill_grid, melt
-from riskloom.runtime import collect_bounded
+from riskloom.operators.values import add_up, melt
+from riskloom.runtime import collect_bounded, materialize, small_frame
 
 # Up to this many levels, of up to this many bytes, are matched by expression; others by a join.
 INLINE_LEVELS = 1_024
@@ -31,6 +31,8 @@ INLINE_LEVEL_BYTES = 4_096
 # Training works on dense matrices with a line per level.
 MAX_MODEL_LEVELS = 2_048
 
+_LEVEL = ("field", "level")
+
 
 class Layout(NamedTuple):
     """The model inputs that fit a set of training rows, and the sizes of its classes."""
@@ -56,24 +58,25 @@ class Layout(NamedTuple):
         return self
 
 
-def feature_statistics(
-    rows: DataFrame, fields: Sequence[str], keys: Sequence[str] = ()
-) -> DataFrame:
-    """In one scan: the row count of every level, and the moments of every numeric field."""
-    cells = melt(rows, keys, fields).selectExpr(*keys, "field", "level", f"{finite('value')} AS x")
-    return aggregate(
-        cells.where("level IS NOT NULL OR x IS NOT NULL"),
-        [*keys, "field", "level"],
-        "count(*) AS n",
-        "sum(x) AS total",
-        "var_pop(x) AS variance",
-        "min(x) AS low",
-        "max(x) AS high",
+def _moments(rows: DataFrame, fields: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """Per group and numeric field: count, total, variance and extremes of the finite values."""
+    values = rows.selectExpr(*keys, *(f"{finite(field_value(f))} AS {f}" for f in fields))
+    figures = (
+        f"struct(count({f}) AS n, sum({f}) AS total, var_pop({f}) AS variance, "
+        f"min({f}) AS low, max({f}) AS high) AS {f}"
+        for f in fields
     )
+    by_field = aggregate(values, keys, *figures).unpivot(list(keys), list(fields), "field", "all")
+    return by_field.select(*keys, "field", "all.*")
+
+
+def _level_counts(rows: DataFrame, fields: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    cells = melt(rows, keys, fields).where("level IS NOT NULL")
+    return aggregate(cells, [*keys, "field", "level"], "count(*) AS n")
 
 
 def _pool_statistics(statistics: DataFrame, key: str) -> DataFrame:
-    """Combine the :func:`feature_statistics` of a few disjoint cohorts per value of ``key``."""
+    """Combine the :func:`layout_statistics` of a few disjoint cohorts per value of ``key``."""
     group = f"OVER (PARTITION BY {key}, field, level)"
     centred = statistics.selectExpr("*", f"total / n - sum(total) {group} / sum(n) {group} AS gap")
     return aggregate(
@@ -89,48 +92,51 @@ def _pool_statistics(statistics: DataFrame, key: str) -> DataFrame:
 
 def fit_scaler(rows: DataFrame) -> DataFrame:
     """Mean and population deviation of each numeric feature. A constant one gets scale 1."""
-    scaler = feature_statistics(rows, NUMERIC_FEATURES).selectExpr(
+    return _moments(rows, NUMERIC_FEATURES).selectExpr(
         "field AS feature",
         "n AS n_values",
-        "total / n AS mean",
+        "try_divide(total, n) AS mean",
         "IF(low = high OR variance = 0, 1D, sqrt(variance)) AS scale",
     )
-    return fill_grid(scaler, ["n_values"], feature=NUMERIC_FEATURES)
+
+
+def fit_levels(rows: DataFrame) -> DataFrame:
+    """Every level with its ``n_rows``. Each field's first is ``dropped``: it gets no indicator."""
+    age_groups = small_frame(
+        rows.sparkSession,
+        [("age_group", group, 0) for group in AGE_GROUPS],
+        "field string, level string, n bigint",
+    )
+    levels = materialize(add_up([_level_counts(rows, CODED_FEATURES), age_groups], _LEVEL))
+    first = f"IF(field = 'age_group', {text(next(iter(AGE_GROUPS)))}, min(level)) AS first_level"
+    # There is one first level per field.
+    return levels.join(F.broadcast(aggregate(levels, ["field"], first)), "field").selectExpr(
+        *_LEVEL, "n AS n_rows", "level = first_level AS dropped"
+    )
 
 
 def fit_encoder(rows: DataFrame) -> DataFrame:
-    """Every level with its indicator's name and position. Each field's first level has none.
+    """:func:`fit_levels` with each indicator's ``feature`` name and ``position``.
 
     The table is numbered across tasks, so free text in a coded field cannot overload one.
     """
-    age_groups = f"array({texts(AGE_GROUPS)})"
-    seen = melt(rows, ["1L AS n"], CODED_FEATURES).where("level IS NOT NULL").drop("value")
-    fixed = rows.sparkSession.range(0, 1, 1, 1).selectExpr(
-        "0L AS n", "'age_group' AS field", f"explode({age_groups}) AS level"
-    )
-    levels = aggregate(seen.unionByName(fixed), ["field", "level"], "sum(n) AS n_rows")
-    field_number = f"array_position(array({texts(CODED_FEATURES)}), field)"
-    age_order = f"IF(field = 'age_group', array_position({age_groups}, level), 0)"
-    numbered = number_rows(levels, [], [field_number, age_order, "level"], "place")
-    per_field = aggregate(numbered, ["field"], "min(place) AS first_place").selectExpr(
-        "*", "rank() OVER (ORDER BY first_place) AS dropped_so_far"
-    )
-    position = f"int({len(NUMERIC_FEATURES)} + place - dropped_so_far)"
-    return numbered.join(F.broadcast(per_field), "field").selectExpr(
-        "field",
+    order = [
+        "dropped",
+        f"array_position(array({texts(CODED_FEATURES)}), field)",
+        f"IF(field = 'age_group', array_position(array({texts(AGE_GROUPS)}), level), 0)",
         "level",
-        "n_rows",
-        "place = first_place AS dropped",
-        "IF(place = first_place, NULL, concat(field, '_', level)) AS feature",
-        f"IF(place = first_place, NULL, {position}) AS position",
+    ]
+    return number_rows(fit_levels(rows), [], order, "place").selectExpr(
+        "* EXCEPT (place)",
+        "IF(dropped, NULL, concat(field, '_', level)) AS feature",
+        f"IF(dropped, NULL, int({len(NUMERIC_FEATURES)} + place)) AS position",
     )
 
 
 def feature_list(encoder: DataFrame) -> DataFrame:
     """All model features with their positions: the numeric ones, then the indicators."""
-    numeric = encoder.sparkSession.range(0, 1, 1, 1).selectExpr(
-        f"posexplode(array({texts(NUMERIC_FEATURES)})) AS (position, feature)"
-    )
+    schema = "position int, feature string"
+    numeric = small_frame(encoder.sparkSession, enumerate(NUMERIC_FEATURES), schema)
     return numeric.unionByName(encoder.where("NOT dropped").selectExpr("position", "feature"))
 
 
@@ -147,6 +153,21 @@ def _with_rare_matches(rows: DataFrame, encoder: DataFrame, common: dict, row_id
     return rows.join(aggregate(cells, [row_id], "collect_set(field) AS _matched"), row_id, "left")
 
 
+def _frequent_levels(encoder: DataFrame) -> tuple[dict, dict, bool]:
+    """By field, the levels to match in a projection and the dropped ones; and if that is all."""
+    limit = INLINE_LEVELS + len(CODED_FEATURES)
+    if_short = f"IF(dropped OR octet_length(level) <= {INLINE_LEVEL_BYTES}, level, NULL) AS level"
+    ranked = encoder.orderBy("dropped", "n_rows", ascending=False)
+    frequent = ranked.selectExpr("field", if_short, "dropped").take(limit)
+    common, dropped = defaultdict(list), defaultdict(list)
+    for field, level, is_dropped in frequent:
+        if level is not None:
+            common[field].append(level)
+        if is_dropped:
+            dropped[field].append(level)
+    return common, dropped, sum(map(len, common.values())) == len(frequent) < limit
+
+
 def encode(
     rows: DataFrame,
     scaler: DataFrame,
@@ -159,21 +180,9 @@ def encode(
     The most frequent levels are matched in the projection. Only if the encoder has more are the
     remaining cells joined to it, so the frequent levels, which would skew a join, never enter one.
     """
-    is_short = f"octet_length(level) <= {INLINE_LEVEL_BYTES}"
-    frequent = (
-        encoder.orderBy("dropped", "n_rows", ascending=False)
-        .selectExpr("field", f"IF(dropped OR {is_short}, level, NULL) AS level", "dropped")
-        .take(INLINE_LEVELS + len(CODED_FEATURES))
-    )
-    common, dropped = defaultdict(list), defaultdict(list)
-    for field, level, is_dropped in frequent:
-        if level is not None:
-            common[field].append(level)
-        if is_dropped:
-            dropped[field].append(level)
+    common, dropped, is_complete = _frequent_levels(encoder)
     is_fitted = {field: _is_one_of(field, common[field]) for field in CODED_FIELDS}
-    is_cut_off = len(frequent) == INLINE_LEVELS + len(CODED_FEATURES)
-    if is_cut_off or any(row.level is None for row in frequent):
+    if not is_complete:
         rows = _with_rare_matches(rows, encoder, common, row_id)
         for field in CODED_FIELDS:
             is_fitted[field] += f" OR coalesce(array_contains(_matched, '{field}'), false)"
@@ -190,7 +199,8 @@ def encode(
         for field in sorted(CODED_FEATURES)
     )
     unseen = array(
-        f"IF({field} IS NULL OR {is_fitted[field]}, NULL, '{field}')" for field in sorted(CODED_FIELDS)
+        f"IF({field} IS NULL OR {is_fitted[field]}, NULL, '{field}')"
+        for field in sorted(CODED_FIELDS)
     )
     return rows.selectExpr(
         row_id,
@@ -202,8 +212,9 @@ def encode(
 
 
 def layout_statistics(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The :func:`feature_statistics` from which :func:`to_layout` builds a layout."""
-    return feature_statistics(rows, [*NUMERIC_FEATURES, *CODED_FIELDS, "target"], keys)
+    """The moments and level counts from which :func:`to_layout` builds a layout."""
+    moments = _moments(rows, [*NUMERIC_FEATURES, "target"], keys).where("n > 0")
+    return moments.unionByName(_level_counts(rows, CODED_FIELDS, keys), allowMissingColumns=True)
 
 
 def to_layout(statistics: Sequence[Row]) -> Layout:

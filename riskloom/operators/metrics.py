@@ -1,4 +1,4 @@
-"""Quality of predicted probabilities, per group of rows with ``probability`` and a 0/1 ``target``."""
+"""Quality of predictions, per group of rows with ``probability`` and a 0/1 ``target``."""
 
 import zlib
 from collections.abc import Sequence
@@ -189,8 +189,9 @@ def bootstrap_auc(
     Drawing n rows with replacement is one multinomial draw over cells of neighbouring scores,
     so the resamples work on some two thousand counts per group instead of on copies of the rows.
     """
-    progress = " + ".join(ratio_or_zero(f"{name}_before", f"{name}_total") for name in ("good", "bad"))
-    own_share = " + ".join(ratio_or_zero(name, f"{name}_total") for name in ("good", "bad"))
+    classes = ("good", "bad")
+    progress = " + ".join(ratio_or_zero(f"{name}_before", f"{name}_total") for name in classes)
+    own_share = " + ".join(ratio_or_zero(name, f"{name}_total") for name in classes)
     # A heavy tie, which can only end a stretch, becomes a cell of its own.
     cell = (
         f"2 * floor(({progress}) * {RESAMPLED_STRETCHES}) "
@@ -250,7 +251,7 @@ def compare_models(scores: DataFrame, threshold: float = RISK_THRESHOLD) -> Data
     )
     verdict = "struct(model_name, latest.probability AS probability, latest.target AS target)"
     cases = aggregate(latest, ["case_id"], f"sort_array(collect_list({verdict})) AS verdicts")
-    differ = f"{is_declined('a.probability', threshold)} != {is_declined('b.probability', threshold)}"
+    differ = " != ".join(is_declined(f"{side}.probability", threshold) for side in ("a", "b"))
     sides = [("'a'", "a.probability", "a.target"), ("'b'", "b.probability", "b.target")]
     scored = (
         cases.selectExpr("verdicts", "posexplode(verdicts) AS (place, a)")

@@ -12,6 +12,7 @@ from riskloom.runtime import materialize
 # A window task gets about this many rows times columns.
 CELLS_PER_RANGE = 1_000_000
 MAX_RANGES = 16_384
+SAMPLES_PER_RANGE = 64
 
 _ROWS_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -26,13 +27,39 @@ def _sum_before(amount: str, keys: Sequence[str], order: str) -> str:
     return f"coalesce(sum({amount}) {_over(keys, order, _ROWS_BEFORE)}, 0)"
 
 
-def _with_range(rows: DataFrame, value: str, edges: Sequence[float]) -> DataFrame:
-    """Add ``_range``: how many of the sorted edges are at or below the value, by binary search."""
-    rows = rows.selectExpr("*", "0 AS _range")
+def _windows(keys: Sequence[str], order: str, amounts: Sequence[str]) -> list[str]:
+    return [
+        *(f"{_sum_before(name, keys, order)} AS {name}_before" for name in amounts),
+        *(f"sum({name}) {_over(keys, order, _ALL_ROWS)} AS {name}_total" for name in amounts),
+        f"lag({order}) {_over(keys, order)} AS previous",
+    ]
+
+
+def _cut_large_groups(
+    counts: DataFrame, keys: Sequence[str], order: str, n_rows: int, n_ranges: int, largest: float
+) -> DataFrame | None:
+    """Add ``_range``, which cuts the groups of over ``largest`` rows; None if there are none.
+
+    Group sizes and borders are estimated from a sample of bounded size. They only balance the
+    work: no result depends on them.
+    """
+    group = f"xxhash64({', '.join(keys) or 0})"
+    share = min(1.0, SAMPLES_PER_RANGE * n_ranges / n_rows)
+    drawn = counts.sample(share, seed=0).selectExpr(f"{group} AS owner", f"{order} AS x")
+    sample = drawn.toArrow().to_pandas()
+    sizes = sample.owner.value_counts()
+    large = sizes.index[sizes > max(largest * share, SAMPLES_PER_RANGE)].tolist()
+    if not large:
+        return None
+    edges = sample.x[sample.owner.isin(large)].sort_values().iloc[::SAMPLES_PER_RANGE].unique()
+
+    # A binary search counts the edges at or below each value.
+    ranged = counts.selectExpr("*", "0 AS _range")
     for stride in (1 << bit for bit in reversed(range(len(edges).bit_length()))):
         edge = f"get({array(map(number, edges))}, _range + {stride - 1})"
-        rows = rows.withColumn("_range", F.expr(f"_range + IF({edge} <= {value}, {stride}, 0)"))
-    return rows
+        ranged = ranged.withColumn("_range", F.expr(f"_range + IF({edge} <= {order}, {stride}, 0)"))
+    is_large = f"{group} IN ({', '.join(map(str, large))})"
+    return ranged.withColumn("_range", F.expr(f"IF({is_large}, _range, 0)"))
 
 
 def running_totals(
@@ -42,44 +69,36 @@ def running_totals(
 
     ``counts`` has one row per group and value of the numeric column ``order``, so ties are
     already collapsed; keys are not null. A window over a group would put the group in one task.
-    So unless the whole table is small, the value axis is cut at its quantiles into ranges of
-    equal size, each range is summed on its own, and the sums of the earlier ranges are added.
-    The quantiles only balance the work: the result does not depend on them.
+    So large groups are cut along the value axis into ranges of equal size, each range is summed
+    on its own, and the sums of the earlier ranges are added.
     """
     size = Observation()
     counts = materialize(counts.observe(size, F.count("*").alias("rows")))
-    n_ranges = math.ceil(size.get["rows"] * (len(amounts) + 2) / CELLS_PER_RANGE)
+    n_rows = size.get["rows"]
+    rows_per_task = CELLS_PER_RANGE / (len(amounts) + 2)
     cores = counts.sparkSession.sparkContext.defaultParallelism
-    if n_ranges <= 1:
-        return (counts.repartition(cores, *keys) if keys else counts).selectExpr(
-            "*",
-            *(f"{_sum_before(name, keys, order)} AS {name}_before" for name in amounts),
-            *(f"sum({name}) {_over(keys, order, _ALL_ROWS)} AS {name}_total" for name in amounts),
-            f"lag({order}) {_over(keys, order)} AS previous",
-        )
-
-    n_ranges = min(max(n_ranges, 2 * cores), MAX_RANGES)
-    shares = [index / n_ranges for index in range(1, n_ranges)]
-    edges = sorted(set(counts.approxQuantile(order, shares, 0.25 / n_ranges)))
-    ranged = _with_range(counts, order, edges)
+    n_tasks, ranged = cores, None
+    if n_rows > rows_per_task:
+        n_tasks = min(max(math.ceil(n_rows / rows_per_task), 2 * cores), MAX_RANGES)
+        ranged = _cut_large_groups(counts, keys, order, n_rows, n_tasks, rows_per_task)
+    if ranged is None:
+        grouped = counts.repartition(n_tasks, *keys) if keys else counts
+        return grouped.selectExpr("*", *_windows(keys, order, amounts))
+
     within = [*keys, "_range"]
     sums = (f"sum({name}) AS {name}" for name in amounts)
-    carried = aggregate(ranged, within, f"max({order}) AS _last", *sums).selectExpr(
-        *within,
-        *(f"{_sum_before(name, keys, '_range')} AS _{name}" for name in amounts),
-        *(f"sum({name}) {_over(keys, '_range', _ALL_ROWS)} AS {name}_total" for name in amounts),
-        f"lag(_last) {_over(keys, '_range')} AS _previous",
-    )
-    local = ranged.repartition(n_ranges, *within).selectExpr(
+    by_range = aggregate(ranged, within, f"max({order}) AS {order}", *sums)
+    carried = by_range.selectExpr(*within, *_windows(keys, order, amounts))
+    local = ranged.repartition(n_tasks, *within).selectExpr(
         "*",
         *(f"{_sum_before(name, within, order)} AS _{name}_within" for name in amounts),
         f"lag({order}) {_over(within, order)} AS _lag",
     )
     return local.join(carried, within).selectExpr(
         *counts.columns,
-        *(f"_{name} + _{name}_within AS {name}_before" for name in amounts),
+        *(f"{name}_before + _{name}_within AS {name}_before" for name in amounts),
         *(f"{name}_total" for name in amounts),
-        "coalesce(_lag, _previous) AS previous",
+        "coalesce(_lag, previous) AS previous",
     )
 
 

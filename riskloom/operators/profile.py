@@ -6,17 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.applicant import FIELDS, IS_LABELLED, is_missing, missing_cells
-from riskloom.functions.sql import aggregate, array, finite, number, stack, texts
+from riskloom.functions.sql import aggregate, finite, number, stack, texts
 from riskloom.operators.ordered import running_totals
 from riskloom.operators.values import IS_USABLE, SIDES, fill_grid, melt, melt_sides
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 HISTOGRAM_BINS = 30
 
-# Sketch sizes: distinct counts have a standard error of 0.8%, quartiles a rank error of 0.1%.
-DISTINCT_SKETCH_BITS = 14
-QUARTILE_ACCURACY = 1_000
-
 
 def _by_side(counts: DataFrame, fields: Sequence[str]) -> DataFrame:
     sides = stack(((f"'{side}'", f"n_{side}") for side in SIDES), ["side", "n"])
@@ -80,23 +76,6 @@ def profile_codes(counts: DataFrame, fields: Sequence[str]) -> DataFrame:
     return fill_grid(profile, zeros, side=SIDES, field=fields)
 
 
-def sketch_numbers(baseline: DataFrame, current: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Estimated distinct counts and quartiles. Only sketches are shuffled, never values."""
-    quartiles = array(map(number, QUARTILES.values()))
-    sketches = aggregate(
-        melt_sides(baseline, current, fields).where(IS_USABLE),
-        ["side", "field"],
-        "count(*) AS n_values",
-        f"hll_sketch_estimate(hll_sketch_agg(xxhash64(value), {DISTINCT_SKETCH_BITS})) "
-        "AS distinct_estimate",
-        f"percentile_approx(value, {quartiles}, {QUARTILE_ACCURACY}) AS quartiles",
-    ).selectExpr(
-        "* EXCEPT (quartiles)",
-        *(f"quartiles[{index}] AS {name}" for index, name in enumerate(QUARTILES)),
-    )
-    return fill_grid(sketches, ["n_values", "distinct_estimate"], side=SIDES, field=fields)
-
-
 def summarise_table(deliveries: DataFrame, ids_are_unique: bool = False) -> DataFrame:
     """One row on a table's health: size, repeats, missing cells, double entries, idle fields."""
     cleaned = deliveries.selectExpr(
@@ -165,10 +144,11 @@ def histograms_by_class(
     keys = ["field", "target"]
     cells = melt(rows.where(IS_LABELLED), ["target"], fields).where(IS_USABLE)
     padding = "IF(min(value) = max(value), 0.5D, 0D)"
-    ranges = aggregate(cells, keys, f"min(value) - {padding} AS lo", f"max(value) + {padding} AS hi")
-    place = f"int(least(floor(try_divide({bins} * (value - lo), hi - lo)), {bins - 1})) AS bin"
+    ends = f"min(value) - {padding} AS lo", f"max(value) + {padding} AS hi"
     # There are two ranges per field.
-    counts = aggregate(cells.join(F.broadcast(ranges), keys), [*keys, "lo", "hi", place], "count(*) AS n")
+    ranged = cells.join(F.broadcast(aggregate(cells, keys, *ends)), keys)
+    place = f"int(least(floor(try_divide({bins} * (value - lo), hi - lo)), {bins - 1})) AS bin"
+    counts = aggregate(ranged, [*keys, "lo", "hi", place], "count(*) AS n")
     gathered = aggregate(
         counts, [*keys, "lo", "hi"], "map_from_entries(collect_list(struct(bin, n))) AS counts"
     )

@@ -75,10 +75,11 @@ def winning_runs(runs: DataFrame, run_metrics: DataFrame) -> DataFrame:
     Spark applies the top-two filter before the shuffle, so a large experiment is no bottleneck.
     """
     order = f"roc_auc DESC, run_name = '{LOGISTIC}' DESC, run_id"
+    place = f"row_number() OVER (PARTITION BY experiment_id ORDER BY {order}) AS place"
     podium = (
         runs.where(_IS_FINISHED_MODEL)
         .join(final_metrics(run_metrics, ["roc_auc"]), "run_id")
-        .selectExpr("*", f"row_number() OVER (PARTITION BY experiment_id ORDER BY {order}) AS place")
+        .selectExpr("*", place)
         .where("place <= 2")
     )
     return aggregate(
@@ -117,7 +118,9 @@ def merge_versions(registry: DataFrame, runs: DataFrame) -> DataFrame:
         .join(known, "run_id", "left_anti")
         .selectExpr("run_name AS model_name", "run_id", "ended_at")
     )
-    queued = number_rows(pending, ["model_name"], ["ended_at IS NULL", "ended_at", "run_id"], "place")
+    order = ["ended_at IS NULL", "ended_at", "run_id"]
+    queued = number_rows(pending, ["model_name"], order, "place")
+    # There is at most one row for each of the few model names.
     named = known.where(f"model_name IN ({texts(MODEL_NAMES)})")
     highest = aggregate(named, ["model_name"], "max(version) AS highest")
     added = queued.join(F.broadcast(highest), "model_name", "left").selectExpr(

@@ -97,9 +97,9 @@ def _deal(rows: DataFrame, key: str, part_sizes: Callable[[Counter], Mapping]) -
 def with_split(
     rows: DataFrame, row_id: str = "app_id", test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
-    """Add ``split``: 'test' for exactly ceil(n * test_share) rows in class proportion, else 'train'.
+    """Add ``split``: 'test' for exactly ceil(n * test_share) rows, else 'train'.
 
-    ``rows`` have unique ids and a target of 0 or 1.
+    Both parts keep the class proportions. ``rows`` have unique ids and a target of 0 or 1.
     """
     if not 0 < test_share < 1:
         raise ValueError("The test share must lie between 0 and 1.")
@@ -138,7 +138,7 @@ def with_folds(
 def draw_with_replacement(
     rows: DataFrame, size: int | None = None, row_id: str = "app_id", seed: int = SEED
 ) -> DataFrame:
-    """Exactly ``size`` independent draws (by default as many as there are rows), from ``draw`` 0."""
+    """Exactly ``size`` numbered, independent draws; by default as many as there are rows."""
     population = rows.count()
     n_draws = population if size is None or not population else size
     draws = rows.sparkSession.range(n_draws).selectExpr(

@@ -1,4 +1,4 @@
-"""Applying models to valid applicants. Nothing here shuffles, so all of it works on streams.
+"""Applying models to valid applicants. Adding a score needs no shuffle and works on streams too.
 
 A linear model is a plain SQL expression. An ensemble has thousands of comparisons, too many for
 one generated method, and is evaluated on Arrow batches instead.
@@ -130,7 +130,10 @@ def with_stress(
 ) -> DataFrame:
     """Add ``probability``, random upward ``shifts`` and the ``stressed_probability`` after them."""
     packing = Packing(model.inputs)
-    shifts = {f"{f}_shift": stress_shift("app_id", f, mean, deviation, seed) for f in STRESSED_FIELDS}
+    shifts = {
+        f"{field}_shift": stress_shift("app_id", field, mean, deviation, seed)
+        for field in STRESSED_FIELDS
+    }
 
     def before_and_after(block: Block) -> pa.Array:
         values = packing.matrix(model.inputs, block)

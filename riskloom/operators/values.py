@@ -56,6 +56,11 @@ def melt_sides(
     return _to_cells(stack_sides(*sides), fields)
 
 
+def count_cells(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The value counts ``n`` of one table's cells."""
+    return aggregate(cells, [*keys, *CELL], "count(*) AS n")
+
+
 def count_values(
     baseline: DataFrame, current: DataFrame, fields: Sequence[str], keys: Sequence[str] = ()
 ) -> DataFrame:
@@ -80,7 +85,7 @@ def with_totals(counts: DataFrame, keys: Sequence[str], amounts: Sequence[str])
 def fill_grid(figures: DataFrame, zeros: Sequence[str] = (), **axes: Sequence[str]) -> DataFrame:
     """Give a table keyed by the named axes a row for every combination of their labels.
 
-    Added rows have 0 in the columns ``zeros`` and null elsewhere.
+    Added rows have 0 in the columns ``zeros`` and null elsewhere. The grid bounds the table's size.
     """
     grid = figures.sparkSession.range(0, 1, 1, 1)
     for name, labels in axes.items():

@@ -14,10 +14,10 @@ from riskloom.functions.applicant import (
 from riskloom.functions.decisions import RISK_THRESHOLD, is_declined
 from riskloom.functions.sql import aggregate
 from riskloom.model import BOOSTED
-from riskloom.operators import association, drift
+from riskloom.operators import association, drift, sketches
 from riskloom.operators.labels import with_labels
 from riskloom.operators.scoring import score_each_once, with_probability
-from riskloom.operators.values import count_values, melt
+from riskloom.operators.values import count_cells, count_values, melt
 from riskloom.runtime import local_copy, materialize
 from riskloom.sources import tables
 from riskloom.sources.registry import load_model
@@ -96,7 +96,7 @@ def drift_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drift distances of the numeric features, from summaries that do not grow with the data."""
     sides = tables.both_sides(spark, data_dir, NUMERIC_FIELDS)
-    statistics = drift.sketched_statistics(*sides, NUMERIC_FEATURES)
+    statistics = sketches.sketched_statistics(*sides, NUMERIC_FEATURES)
     return statistics.selectExpr("*", f"{drift.is_distant('wasserstein')} AS drifted")
 
 
@@ -112,18 +112,22 @@ def drift_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each field's distance from the baseline in every production month: when drift began."""
     baseline, current = tables.both_sides(spark, data_dir, [tables.MONTH, *FIELDS])
     statistics = drift.monthly_statistics(
-        drift.count_cells(melt(baseline, [], FIELDS)),
-        drift.count_cells(melt(current, ["month"], FIELDS), ["month"]),
+        count_cells(melt(baseline, [], FIELDS)),
+        count_cells(melt(current, ["month"], FIELDS), ["month"]),
         tables.arrival_months(spark, data_dir),
     )
     return drift.judge_by_distance(statistics).select("month", "field", "n_current", *_VERDICT)
 
 
 def drift_model_inputs(
-    spark: SparkSession, data_dir: str, *, model_name: str = BOOSTED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    registry_dir: str | None = None,
+    model_name: str = BOOSTED,
 ) -> DataFrame:
     """Drift of the encoded and scaled values that the model sees, one result per input."""
-    inputs = load_model(spark, data_dir, model_name).inputs
+    inputs = load_model(spark, registry_dir or data_dir, model_name).inputs
     sides = tables.valid_history(spark, data_dir), tables.valid_arrivals(spark, data_dir)
     statistics = drift.two_sample_statistics(drift.count_inputs(*sides, inputs))
     # The window holds one row per input.
@@ -136,11 +140,12 @@ def score_drift(
     spark: SparkSession,
     data_dir: str,
     *,
+    registry_dir: str | None = None,
     model_name: str = BOOSTED,
     threshold: float = RISK_THRESHOLD,
 ) -> DataFrame:
     """The model's output month by month against the baseline's: a warning long before outcomes."""
-    model = load_model(spark, data_dir, model_name)
+    model = load_model(spark, registry_dir or data_dir, model_name)
     baseline = with_probability(tables.valid_history(spark, data_dir), model)
     deliveries = tables.valid_deliveries(spark, data_dir)
     current = materialize(score_each_once(deliveries, model, [tables.MONTH]))

@@ -26,22 +26,34 @@ __all__ = [
 ESTIMATE_APPLICANTS = 50_000
 
 
-def _explainer(spark: SparkSession, data_dir: str, model_name: str) -> attribution.Explainer:
-    model = load_model(spark, data_dir, model_name)
+def _explainer(
+    spark: SparkSession, data_dir: str, model_name: str, registry_dir: str | None
+) -> attribution.Explainer:
+    model = load_model(spark, registry_dir or data_dir, model_name)
     return attribution.Explainer.of(model, tables.valid_history(spark, data_dir))
 
 
-def tree_attributions(spark: SparkSession, data_dir: str, *, model_name: str = BOOSTED) -> DataFrame:
+def tree_attributions(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    registry_dir: str | None = None,
+    model_name: str = BOOSTED,
+) -> DataFrame:
     """Each input's exact Shapley contribution to every production score of the boosted model."""
-    explainer = _explainer(spark, data_dir, model_name)
+    explainer = _explainer(spark, data_dir, model_name, registry_dir)
     return attribution.explain(tables.valid_arrivals(spark, data_dir), explainer)
 
 
 def linear_attributions(
-    spark: SparkSession, data_dir: str, *, model_name: str = LOGISTIC
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    registry_dir: str | None = None,
+    model_name: str = LOGISTIC,
 ) -> DataFrame:
-    """Each input's contribution to every score of the logistic model, against the history's mean."""
-    explainer = _explainer(spark, data_dir, model_name)
+    """Each input's contribution to every logistic score, measured against the history's mean."""
+    explainer = _explainer(spark, data_dir, model_name, registry_dir)
     return attribution.explain_linear(tables.valid_arrivals(spark, data_dir), explainer)
 
 
@@ -49,11 +61,12 @@ def attribution_importance(
     spark: SparkSession,
     data_dir: str,
     *,
+    registry_dir: str | None = None,
     model_name: str = BOOSTED,
     top: int = attribution.RANKED_FEATURES,
 ) -> DataFrame:
     """The features that move production scores most, by mean absolute attribution."""
-    explainer = _explainer(spark, data_dir, model_name)
+    explainer = _explainer(spark, data_dir, model_name, registry_dir)
     ranking = attribution.rank_features(tables.valid_arrivals(spark, data_dir), explainer)
     return attribution.leading_features(ranking, top)
 
@@ -62,6 +75,7 @@ def approx_attribution_importance(
     spark: SparkSession,
     data_dir: str,
     *,
+    registry_dir: str | None = None,
     model_name: str = BOOSTED,
     applicants: int = ESTIMATE_APPLICANTS,
     seed: int = SEED,
@@ -72,7 +86,8 @@ def approx_attribution_importance(
     share = number(applicants / max(population, 1))
     drawn = f"{uniform_draw('app_id', seed, 'importance')} < {share}"
     sample = tables.valid_arrivals(spark, data_dir).where(drawn)
-    ranking = attribution.rank_features(sample, _explainer(spark, data_dir, model_name))
+    explainer = _explainer(spark, data_dir, model_name, registry_dir)
+    ranking = attribution.rank_features(sample, explainer)
     return ranking.select("feature", "importance", "rank")
 
 
@@ -80,11 +95,13 @@ def attribution_summary(
     spark: SparkSession,
     data_dir: str,
     *,
+    registry_dir: str | None = None,
     model_name: str = BOOSTED,
     top: int = attribution.SUMMARY_FEATURES,
 ) -> DataFrame:
     """For the leading features, every applicant's contribution beside how high the value is."""
-    rows, explainer = tables.valid_arrivals(spark, data_dir), _explainer(spark, data_dir, model_name)
+    explainer = _explainer(spark, data_dir, model_name, registry_dir)
+    rows = tables.valid_arrivals(spark, data_dir)
     ranking = attribution.rank_features(rows, explainer)
     return attribution.summary_points(rows, explainer, ranking, top)
 
@@ -93,11 +110,12 @@ def attribution_waterfall(
     spark: SparkSession,
     data_dir: str,
     *,
+    registry_dir: str | None = None,
     model_name: str = BOOSTED,
     steps: int = attribution.WATERFALL_STEPS,
 ) -> DataFrame:
     """The steps from the base value to the scores of the riskiest and of the safest applicant."""
-    explainer = _explainer(spark, data_dir, model_name)
+    explainer = _explainer(spark, data_dir, model_name, registry_dir)
     rows = tables.valid_deliveries(spark, data_dir)
     return attribution.waterfalls(rows, with_margin(rows, explainer.model), explainer, steps)
 
@@ -106,10 +124,12 @@ def decline_reasons(
     spark: SparkSession,
     data_dir: str,
     *,
+    registry_dir: str | None = None,
     model_name: str = BOOSTED,
     threshold: float = RISK_THRESHOLD,
     top: int = attribution.DECLINE_REASONS,
 ) -> DataFrame:
     """For every declined applicant, the fields that pushed the score most towards bad."""
-    rows, explainer = tables.valid_arrivals(spark, data_dir), _explainer(spark, data_dir, model_name)
+    explainer = _explainer(spark, data_dir, model_name, registry_dir)
+    rows = tables.valid_arrivals(spark, data_dir)
     return attribution.reasons_for_decline(rows, explainer, threshold, top)

@@ -11,8 +11,8 @@ from riskloom.functions.inputs import input_value
 from riskloom.functions.sql import aggregate, array
 from riskloom.model import BOOSTED, SEED
 from riskloom.operators import encoding, sampling
-from riskloom.operators.labels import upsert_labels
-from riskloom.runtime import in_parallel
+from riskloom.operators.labels import standing_verdicts, upsert_labels
+from riskloom.runtime import in_parallel, materialize
 from riskloom.sources import tables
 from riskloom.sources.editions import Edition, finished_or, new_edition, publish
 from riskloom.sources.registry import load_model
@@ -89,7 +89,7 @@ def prepare_features(
     Nothing about the test rows reaches the fit. A rerun replaces the earlier output.
     """
     edition = prepare(tables.labelled_history(spark, data_dir), output_dir, test_share, seed)
-    return edition.read("train").unionByName(edition.read("test")).drop("applicant")
+    return edition.read("train").unionByName(edition.read("test"))
 
 
 def load_split(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -127,12 +127,19 @@ def encode_new_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode production rows with what the history teaches, so that they line up with training."""
     history = tables.labelled_history(spark, data_dir)
     arrivals = tables.unique_arrivals(spark, data_dir, FIELDS)
-    return encoding.encode(arrivals, encoding.fit_scaler(history), encoding.fit_encoder(history))
+    return encoding.encode(arrivals, encoding.fit_scaler(history), encoding.fit_levels(history))
 
 
-def serving_features(spark: SparkSession, data_dir: str, *, model_name: str = BOOSTED) -> DataFrame:
+def serving_features(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    registry_dir: str | None = None,
+    model_name: str = BOOSTED,
+) -> DataFrame:
     """The exact input vector that the registered model sees for each valid applicant."""
-    values = array(map(input_value, load_model(spark, data_dir, model_name).inputs))
+    model = load_model(spark, registry_dir or data_dir, model_name)
+    values = array(map(input_value, model.inputs))
     return tables.valid_arrivals(spark, data_dir).selectExpr("app_id", f"{values} AS features")
 
 
@@ -175,11 +182,12 @@ def merge_outcomes(
     ``history_dir`` of the next merge. Merging the same outcomes again changes none of its rows.
     Returns ``actions``, the stored record of what this run did to each application.
     """
+    verdicts = standing_verdicts(tables.read_table(spark, data_dir, "outcomes"))
     merge = partial(
         upsert_labels,
         tables.read_table(spark, history_dir or data_dir, "applications"),
         tables.read_table(spark, data_dir, "arrivals"),
-        tables.read_table(spark, data_dir, "outcomes"),
+        materialize(verdicts.select("app_id", "target")),
     )
     identity = ["app_id", "branch_id", "applied_at"]
     merged = merge([*identity, *FIELDS]).drop("action")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.applicant import CODED_FIELDS, NUMERIC_FEATURES, NUMERIC_FIELDS, is_valid
-from riskloom.operators import profile
+from riskloom.operators import profile, sketches
 from riskloom.operators.validation import count_violations, quarantine
 from riskloom.operators.values import count_values, stack_sides
 from riskloom.sources import tables
@@ -53,12 +53,13 @@ def coded_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched distinct counts and quartiles, for tables too large to profile exactly."""
     sides = tables.both_sides(spark, data_dir, NUMERIC_FIELDS)
-    return profile.sketch_numbers(*sides, NUMERIC_FEATURES)
+    return sketches.sketch_numbers(*sides, NUMERIC_FEATURES)
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-table health: size, missing cells, duplicate applicants, constant and empty fields."""
-    history, arrivals = (tables.read_table(spark, data_dir, t) for t in ("applications", "arrivals"))
+    history = tables.read_table(spark, data_dir, "applications")
+    arrivals = tables.read_table(spark, data_dir, "arrivals")
     return stack_sides(
         profile.summarise_table(history, ids_are_unique=True), profile.summarise_table(arrivals)
     )

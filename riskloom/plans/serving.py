@@ -47,7 +47,7 @@ def model_in_force(
 
 
 def _checked(spark: SparkSession, data_dir: str, endpoint: str | None = None) -> DataFrame:
-    """Each request once, checked. Retries are dropped first, as parsing costs more than a shuffle."""
+    """Each request once, checked. Retries go first, since parsing costs more than a shuffle."""
     received = tables.read_table(spark, data_dir, "score_requests").drop("branch_id")
     if endpoint:
         received = received.where(f"endpoint = {text(endpoint)}")
@@ -154,9 +154,15 @@ def score_portfolio(
     return publish(spark, output_dir, scores=scores, quarantine=invalid).read("scores")
 
 
-def score_bands(spark: SparkSession, data_dir: str, *, model_name: str = BOOSTED) -> DataFrame:
+def score_bands(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    registry_dir: str | None = None,
+    model_name: str = BOOSTED,
+) -> DataFrame:
     """Volume, exposure, and expected and observed default rate per 100-point band of the score."""
-    model = load_model(spark, data_dir, model_name)
+    model = load_model(spark, registry_dir or data_dir, model_name)
     deliveries = tables.valid_deliveries(spark, data_dir)
     scored = scoring.score_each_once(deliveries, model, ["credit_amount"])
     labelled = with_labels(scored, tables.read_table(spark, data_dir, "outcomes"), "left")
@@ -173,10 +179,14 @@ def score_bands(spark: SparkSession, data_dir: str, *, model_name: str = BOOSTED
 
 
 def extreme_applicants(
-    spark: SparkSession, data_dir: str, *, model_name: str = BOOSTED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    registry_dir: str | None = None,
+    model_name: str = BOOSTED,
 ) -> DataFrame:
     """Each branch's riskiest and safest production applicant, for a manual check."""
-    model = load_model(spark, data_dir, model_name)
+    model = load_model(spark, registry_dir or data_dir, model_name)
     scored = scoring.with_probability(tables.valid_deliveries(spark, data_dir), model)
     return extremes(scored, ["branch_id"], "probability")
 
@@ -185,13 +195,14 @@ def stress_scores(
     spark: SparkSession,
     data_dir: str,
     *,
+    registry_dir: str | None = None,
     model_name: str = BOOSTED,
     mean: float = scoring.STRESS_MEAN,
     deviation: float = scoring.STRESS_DEVIATION,
     seed: int = SEED,
 ) -> DataFrame:
     """Stress-test the portfolio: shift five numeric inputs upward at random and score again."""
-    model = load_model(spark, data_dir, model_name)
+    model = load_model(spark, registry_dir or data_dir, model_name)
     stressed = scoring.with_stress(
         tables.valid_arrivals(spark, data_dir), model, mean, deviation, seed
     )

@@ -13,7 +13,8 @@ SELECT side, count(*) AS n_rows,
     sum(gaps)::BIGINT AS n_missing_cells,
     count(*) FILTER (gaps > 0) AS n_incomplete_rows,
     n_rows - count(DISTINCT content) AS n_duplicate_rows,
-    (SELECT count(*) FROM by_field WHERE side = r.side AND n_distinct = 1)::INT AS n_constant_fields,
+    (SELECT count(*) FROM by_field WHERE side = r.side AND n_distinct = 1)::INT
+        AS n_constant_fields,
     (SELECT count(*) FROM by_field WHERE side = r.side AND n_distinct = 0)::INT AS n_empty_fields
 FROM by_row r
 GROUP BY side

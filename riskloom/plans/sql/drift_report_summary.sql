@@ -7,7 +7,8 @@ WITH entries AS (
     SELECT report_id,
         json_extract(verdict, '$.result.dataset_drift')::VARCHAR = 'true' AS flag,
         [try_cast(json_extract(verdict, '$.result.' || key)::VARCHAR AS DOUBLE)
-            FOR key IN ['number_of_drifted_columns', 'number_of_columns', 'share_of_drifted_columns']
+            FOR key IN [
+                'number_of_drifted_columns', 'number_of_columns', 'share_of_drifted_columns']
         ] AS numbers,
         [CASE WHEN x = try_cast(x AS INT) THEN x::INT ELSE 0 END FOR x IN numbers] AS wholes
     FROM entries

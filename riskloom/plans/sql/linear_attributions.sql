@@ -6,7 +6,8 @@ WITH backgrounds AS (
     GROUP BY ALL
 )
 SELECT app_id, feature, input_value, weight * (input_value - background) AS attribution,
-    (SELECT intercept FROM models) + (SELECT sum(weight * background) FROM backgrounds) AS base_value,
+    (SELECT intercept FROM models) + (SELECT sum(weight * background) FROM backgrounds)
+        AS base_value,
     probability
 FROM input_values JOIN scores USING (row_id) LEFT JOIN backgrounds USING (feature, weight)
 WHERE side = 'current'

@@ -1,4 +1,4 @@
--- The leaf that each of the "subjects" reaches in each tree of the "models", up to nine levels deep.
+-- The leaf that each of the "subjects" reaches in each tree of the "models", to depth nine.
 -- uses: input_values
 SELECT row_id, model_id, tree_no, leaves[list_reduce(range(9), lambda node, level: coalesce(
     CASE WHEN x[places[node]] < thresholds[node] THEN yes_nodes[node] ELSE no_nodes[node] END, node

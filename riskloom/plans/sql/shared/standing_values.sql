@@ -2,4 +2,5 @@
 SELECT run_id, metric, step, value
 FROM run_metrics
 WHERE isfinite(value)
-QUALIFY row_number() OVER (PARTITION BY run_id, metric, step ORDER BY logged_at DESC, value DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY run_id, metric, step ORDER BY logged_at DESC, value DESC) = 1

@@ -16,8 +16,6 @@ from pyspark.sql.types import StructType
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Training runs many short Python tasks, and each starts sooner without TCP.
-    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 

@@ -82,7 +82,9 @@ def publish(spark: SparkSession, folder: str | None, **tables: DataFrame) -> Edi
     return edition
 
 
-def finished_or(spark: SparkSession, folder: str | None, build: Callable[[str], Edition]) -> Edition:
+def finished_or(
+    spark: SparkSession, folder: str | None, build: Callable[[str], Edition]
+) -> Edition:
     """The finished output in ``folder``, or else the one that ``build(folder)`` publishes."""
     folder = output_folder(spark, folder)
     if edition := latest_edition(spark, folder):

@@ -41,6 +41,5 @@ def write_ingested(rows: DataFrame, folder: str) -> None:
 
 def read_ingested(spark: SparkSession, folder: str) -> DataFrame:
     """Read what :func:`write_ingested` wrote."""
-    return spark.read.csv(
-        f"{folder}/applications.csv", INGESTED_SCHEMA, multiLine=True, mode="FAILFAST", **_CSV_FORMAT
-    )
+    reader = spark.read.schema(INGESTED_SCHEMA).options(multiLine=True, mode="FAILFAST")
+    return reader.csv(f"{folder}/applications.csv", **_CSV_FORMAT)

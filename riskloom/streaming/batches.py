@@ -44,7 +44,8 @@ class Outputs:
     def _read(self, editions: Sequence[Edition], name: str, schema: Schema) -> DataFrame:
         if not editions:
             return small_frame(self._spark, [], schema)
-        return self._spark.read.schema(schema).parquet(*(table_path(e.path, name) for e in editions))
+        paths = (table_path(edition.path, name) for edition in editions)
+        return self._spark.read.schema(schema).parquet(*paths)
 
     def appended(self, name: str, schema: Schema) -> DataFrame:
         """A table to which every batch adds rows."""
@@ -54,11 +55,18 @@ class Outputs:
         """A table that every batch replaces."""
         return self._read(self._editions[-1:], name, schema)
 
-    def upserted(self, name: str, schema: Schema, merge: Merge) -> DataFrame:
-        """A table with one row per key. ``merge`` reduces several rows of a key to that one."""
+    def upserted(
+        self, name: str, schema: Schema, merge: Merge, keys: DataFrame | None = None
+    ) -> DataFrame:
+        """A table with one row per key, or its rows for ``keys``.
+
+        ``merge`` reduces several rows of a key to one.
+        """
         last = len(self._editions) - 1
         recent = self._editions[last - last % BATCHES_PER_SNAPSHOT :]
         rows = self._read(recent, name, schema)
+        if keys is not None:
+            rows = rows.join(keys, keys.columns, "left_semi")
         return merge(rows) if len(recent) > 1 else rows
 
     def to_upsert(self, name: str, changes: DataFrame, merge: Merge) -> DataFrame:

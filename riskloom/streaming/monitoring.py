@@ -8,11 +8,11 @@ from riskloom.functions.applicant import FIELDS, NUMERIC_FIELDS, is_valid
 from riskloom.functions.decisions import RISK_THRESHOLD, is_declined
 from riskloom.functions.sql import aggregate, texts
 from riskloom.model import BOOSTED
-from riskloom.operators import alerts, drift
+from riskloom.operators import alerts, drift, sketches
 from riskloom.operators.labels import HAS_VERDICT, VERDICT
 from riskloom.operators.scoring import with_probability
 from riskloom.operators.validation import QUALITY_COUNTERS
-from riskloom.operators.values import CELL, IS_USABLE, add_up, melt
+from riskloom.operators.values import CELL, IS_USABLE, add_up, count_cells, melt
 from riskloom.plans.serving import model_in_force
 from riskloom.runtime import cached, collect_bounded, local_copy, output_folder
 from riskloom.sources.editions import Edition, finished_or, new_edition
@@ -33,10 +33,10 @@ CONFUSION_SCHEMA = "month date, n_scored bigint, tp bigint, fp bigint, fn bigint
 
 def _summarise_baseline(baseline: DataFrame, folder: str) -> Edition:
     """Store the ``grids`` of the continuous fields, and the baseline's ``counts`` on them."""
-    exact = drift.count_cells(melt(baseline, [], FIELDS).where(IS_USABLE))
+    exact = count_cells(melt(baseline, [], FIELDS).where(IS_USABLE))
     with cached(exact), new_edition(baseline.sparkSession, folder) as edition:
-        grids = local_copy(drift.continuous_moments(exact), len(NUMERIC_FIELDS), "fields")
-        snapped = drift.snap_to_grid(exact, {field: rest for field, *rest in grids.collect()})
+        grids = local_copy(sketches.continuous_moments(exact), len(NUMERIC_FIELDS), "fields")
+        snapped = sketches.snap_to_grid(exact, {field: rest for field, *rest in grids.collect()})
         edition.write(grids=grids, counts=add_up([snapped], CELL))
     return edition
 
@@ -63,7 +63,7 @@ def stream_drift(
 
     def store(batch: DataFrame, earlier: Outputs, edition: Edition) -> None:
         cells = melt(batch, [MONTH], FIELDS).where(IS_USABLE)
-        added = drift.count_cells(drift.snap_to_grid(cells, grids), ["month"])
+        added = count_cells(sketches.snap_to_grid(cells, grids), ["month"])
         before = earlier.current("counts", added.schema)
         edition.write(counts=add_up([before, added], ["month", *CELL]))
         counts = edition.read("counts")
@@ -98,7 +98,8 @@ def stream_quality(
     """Keep daily ``counters`` of the feed: repeats, late rows, missing and invalid values."""
 
     def store(batch: DataFrame, earlier: Outputs, edition: Edition) -> None:
-        edition.write(counters=add_up([earlier.current("counters", QUALITY_SCHEMA), batch], ["day"]))
+        before = earlier.current("counters", QUALITY_SCHEMA)
+        edition.write(counters=add_up([before, batch], ["day"]))
 
     deliveries = stream_table(spark, data_dir, "arrivals", files_per_batch).selectExpr(
         "app_id",
@@ -151,13 +152,12 @@ def stream_live_performance(
 
     def store(batch: DataFrame, earlier: Outputs, edition: Edition) -> None:
         with cached(_merge_cases(batch)) as news:
-            known = earlier.upserted("cases", news.schema, _merge_cases)
-            before = known.join(news.select("app_id"), "app_id", "left_semi")
+            before = earlier.upserted("cases", news.schema, _merge_cases, news.select("app_id"))
             after = _merge_cases(before.unionByName(news))
-            moves = _confusion(before, -1), _confusion(after, 1)
+            counts = earlier.current("confusion", CONFUSION_SCHEMA)
             edition.write(
                 cases=earlier.to_upsert("cases", news, _merge_cases),
-                confusion=add_up([earlier.current("confusion", CONFUSION_SCHEMA), *moves], ["month"]),
+                confusion=add_up([counts, _confusion(before, -1), _confusion(after, 1)], ["month"]),
             )
 
     valid = stream_table(spark, data_dir, "arrivals", files_per_batch).where(is_valid())

@@ -39,10 +39,9 @@ def stream_score_requests(
     def store(batch: DataFrame, earlier: Outputs, edition: Edition) -> None:
         with cached(requests.check_requests(batch)) as checked:
             decided = with_decision(requests.accepted_applicants(checked), model, threshold)
+            version = f"{whole(model.version)} AS version"
             edition.write(
-                responses=decided.selectExpr(
-                    "request_id", "position", f"{whole(model.version)} AS version", *DECISION_COLUMNS
-                ),
+                responses=decided.selectExpr("request_id", "position", version, *DECISION_COLUMNS),
                 quarantine=requests.rejected_requests(checked),
             )
 

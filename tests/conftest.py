@@ -26,6 +26,7 @@ ODD_VALUES = [
 @pytest.fixture(scope="session")
 def spark():
     settings = {
+        "spark.python.unix.domain.socket.enabled": "true",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -60,16 +61,17 @@ def _odd_applications(first_id, when):
 
 @pytest.fixture(scope="session")
 def awkward(spark, small, tmp_path_factory):
-    """The small tables with a short history, odd rows, and one row copied into a third of a table."""
+    """The small tables with a short history, odd rows, and keys that hold a third of a table."""
     history = read_rows(small, "applications")[:900] + _odd_applications(-1, datetime(2023, 5, 1))
     *odd, blank = _odd_applications(-100, datetime(2024, 2, 29, 23, 59, 59, 999999))
     also_in_history = odd[4] | {"app_id": history[0]["app_id"]}
     odd += [blank | {"applied_at": datetime(2025, 3, 1)}, also_in_history]
+    june = datetime(2024, 6, 1)
     reports = [
         {"outcome_id": -3 * i - n, "app_id": row["app_id"], "outcome": code, "reported_at": when}
         for i, row in enumerate(odd)
         for n, (code, when) in enumerate(
-            [(1, datetime(2024, 6, 1)), (2, datetime(2024, 6, 1 + i % 2)), (9, datetime(2025, 1, 1))]
+            [(1, june), (2, june.replace(day=1 + i % 2)), (9, june.replace(year=2025))]
         )
     ]
     tables = {

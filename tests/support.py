@@ -103,7 +103,7 @@ def _exact_part(value):
 
 def _is_close(actual, expected):
     if isinstance(expected, dict) and isinstance(actual, dict):
-        return list(actual) == list(expected) and _is_close([*actual.values()], [*expected.values()])
+        return _is_close(*([*row, *row.values()] for row in (actual, expected)))
     if isinstance(expected, list) and isinstance(actual, list):
         return len(actual) == len(expected) and all(map(_is_close, actual, expected))
     if isinstance(expected, float) and isinstance(actual, float):

@@ -91,8 +91,8 @@ def ranking(explained):
     means = Counter()
     for rows in explained.values():
         means.update({row["feature"]: abs(row["attribution"]) / len(explained) for row in rows})
-    ordered = sorted(means, key=lambda name: (-means[name], name))
-    return [{"feature": f, "rank": rank, "importance": means[f]} for rank, f in enumerate(ordered, 1)]
+    ranked = enumerate(sorted(means, key=lambda name: (-means[name], name)), 1)
+    return [{"feature": name, "rank": rank, "importance": means[name]} for rank, name in ranked]
 
 
 def margin(rows):
@@ -159,7 +159,8 @@ def test_waterfalls_lead_to_the_extreme_margins(spark, awkward, explained):
         rows = sorted(explained[app_id], key=lambda row: (-abs(row["attribution"]), row["feature"]))
         own = [steps[example, step] for step in range(1, 16)]
         assert {step["app_id"] for step in own} == {app_id}
-        assert [step["feature"] for step in own] == [row["feature"] for row in rows[:14]] + ["other"]
+        shown = [row["feature"] for row in rows[:14]]
+        assert [step["feature"] for step in own] == [*shown, "other"]
         expected = [margin(rows[:count]) for count in (*range(1, 15), len(rows))]
         assert [step["running_margin"] for step in own] == pytest.approx(expected)
 

@@ -34,7 +34,8 @@ def replay(model, folder):
     weight, margin = np.where(target, (1 - target).sum() / target.sum(), 1), np.zeros(len(rows))
     for tree in model.trees:
         probability = 1 / (1 + np.exp(-margin))
-        yield tree, values, weight * (probability - target), weight * probability * (1 - probability)
+        hessian = weight * probability * (1 - probability)
+        yield tree, values, weight * (probability - target), hessian
         margin += [tree.leaf[support.walk(tree, row)] for row in values]
 
 

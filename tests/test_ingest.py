@@ -18,7 +18,8 @@ def folder_of(tmp_path, lines):
 
 
 # Unusual and corrupted lines, made up for the tests.
-ODD_CODES = ["a,b", '"', '""', 'x"y', "\\", '\\"', "\tx\t", "#", "é\U0001f600", "a\rb", "a\nb", "\0"]
+ODD_CODES = ["a,b", '"', '""', 'x"y', "\\", '\\"', "\tx\t", "#"]
+ODD_CODES += ["é\U0001f600", "a\rb", "a\nb", "\0"]
 ACCEPTED = [
     (line() + "\r", {}),
     (line("2"), {"target": 1}),

@@ -64,7 +64,8 @@ def test_sketched_distances_stay_within_their_bounds(spark, request, data):
     for field in NUMERIC_FEATURES:
         row, a, b = estimates[field], baseline[field], current[field]
         points = np.union1d(a, b)
-        gaps = abs(a.searchsorted(points, "right") / len(a) - b.searchsorted(points, "right") / len(b))
+        shares = [side.searchsorted(points, "right") / len(side) for side in (a, b)]
+        gaps = abs(shares[0] - shares[1])
         distance = gaps[:-1] @ np.diff(points) / max(a.std(), 0.001)
         assert (row["n_reference"], row["n_current"]) == (len(a), len(b))
         assert row["ks"] == pytest.approx(gaps.max(), abs=0.01)
@@ -82,7 +83,8 @@ def test_sketched_profiles_stay_within_their_bounds(spark, request, data):
             assert row["n_values"] == len(values)
             assert row["distinct_estimate"] == pytest.approx(len(set(values)), rel=0.05, abs=1)
             for name, share in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75)):
-                assert np.mean(values < row[name]) - 0.01 <= share <= np.mean(values <= row[name]) + 0.01
+                assert np.mean(values < row[name]) <= share + 0.01
+                assert np.mean(values <= row[name]) >= share - 0.01
 
 
 def test_the_alert_rule_and_its_wording(spark):
@@ -107,6 +109,7 @@ def test_summaries_of_faulty_reports(spark):
     # Faulty reports, made up for the test.
     absent, defaults = (False, None, None, None, None), (True, False, 0, 0, 0.0)
     wrong = {"dataset_drift": "true", "number_of_columns": 2.5, "share_of_drifted_columns": "0.9"}
+    loose = {"number_of_columns": 20.0, "share_of_drifted_columns": 1}
     expected = {
         None: absent,
         report(): absent,
@@ -115,7 +118,7 @@ def test_summaries_of_faulty_reports(spark):
         report(None): defaults,
         report(wrong | {"number_of_drifted_columns": True}): defaults,
         report({"drift_share": 0.5}, {"dataset_drift": True}): defaults,
-        report({"number_of_columns": 20.0, "share_of_drifted_columns": 1}): (True, False, 0, 20, 1.0),
+        report(loose): (True, False, 0, 20, 1.0),
     }
     reports = small_frame(spark, [(body, body) for body in expected], "id string, body string")
     assert {row.id: row[1:] for row in alerts.read_summaries(reports).collect()} == expected
@@ -135,7 +138,8 @@ def test_reports_are_kept_and_an_alert_is_appended_when_the_rule_fires(spark, sm
     ]
     assert [verdict.alert for verdict in verdicts] == [False, True]
     first, second = complete_editions(spark, str(tmp_path))
-    sizes = {"drift": 21, "summary": 1, "numeric_quality": 14, "coded_quality": 26, "target_drift": 1}
+    sizes = {"drift": 21, "summary": 1, "target_drift": 1}
+    sizes |= {"numeric_quality": 14, "coded_quality": 26}
     assert {name: first.read(name).count() for name in sizes} == sizes
     assert first.read("drift").first().report_ts < second.read("drift").first().report_ts
     assert read_rows(tmp_path, "alerts") == rows_of(second.read("summary"))

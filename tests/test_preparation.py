@@ -9,7 +9,7 @@ from riskloom.plans import preparation
 from riskloom.runtime import TooManyRows
 from riskloom.sources.editions import latest_edition
 from tests import support
-from tests.support import APPLICANT, by_key, make_folder, rows_of, table_frame
+from tests.support import APPLICANT, by_key, make_folder, table_frame
 
 
 def history(*changes):
@@ -78,7 +78,8 @@ def test_prepared_sets_are_encoded_by_the_training_rows_alone(spark, awkward):
 def test_loaded_sets_line_up_with_the_feature_list_of_the_latest_run(spark, small, tmp_path):
     output = str(tmp_path)
     preparation.prepare_features(spark, small, output_dir=output)
-    prepared = by_key(preparation.prepare_features(spark, small, output_dir=output, seed=7), "app_id")
+    rerun = preparation.prepare_features(spark, small, output_dir=output, seed=7)
+    prepared = by_key(rerun, "app_id")
     stored = latest_edition(spark, output)
     assert stored.read("train").schema == stored.read("test").schema
     names = [row.feature for row in sorted(stored.read("feature_list").collect())]

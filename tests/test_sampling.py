@@ -45,7 +45,8 @@ def test_only_ids_and_seed_decide(spark, monkeypatch, deal):
 
 
 def test_the_split_and_the_folds_ignore_the_order_of_ids(spark, medium):
-    split = [row.split == "test" for row in sorted(preparation.stratified_split(spark, medium).collect())]
+    dealt = sorted(preparation.stratified_split(spark, medium).collect())
+    split = [row.split == "test" for row in dealt]
     folds = [row.fold for row in sorted(preparation.stratified_folds(spark, medium).collect())]
     series = [split, folds, range(len(split)), np.roll(split, 1), np.roll(folds, 1)]
     assert np.corrcoef(series) == pytest.approx(np.eye(5), abs=4 / math.sqrt(len(split)))

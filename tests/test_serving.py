@@ -93,8 +93,11 @@ def test_an_applicant_scores_the_same_alone_and_in_a_batch(spark, requests, tmp_
 
     def decision(**changes):
         p = support.probability_of(model, APPLICANT | changes)
-        label = "bad" if p >= 0.5 else "good"
-        return {"risk_label": label, "probability_bad": round(p, 4), "risk_score": round(1e3 - p * 1e3)}
+        return {
+            "risk_label": "bad" if p >= 0.5 else "good",
+            "probability_bad": round(p, 4),
+            "risk_score": round((1 - p) * 1000),
+        }
 
     singles = by_key(serving.score_single_requests(spark, requests), "request_id")
     assert singles[0] == {"request_id": 0, "status": 200, **decision()}
@@ -123,7 +126,8 @@ def test_label_and_score_at_the_edges(spark):
         None: (None, None, None),
     }
     frame = small_frame(spark, [[p] for p in expected], "probability double")
-    assert {row[0]: row[1:] for row in frame.selectExpr("*", *decision_columns()).collect()} == expected
+    decided = frame.selectExpr("*", *decision_columns()).collect()
+    assert {row[0]: row[1:] for row in decided} == expected
 
 
 def test_model_and_threshold_are_options_and_a_rerun_replaces_the_scores(spark, small, tmp_path):
@@ -175,4 +179,5 @@ def test_stress_shifts_are_normal_repeatable_and_applied_exactly(spark, small, a
     assert draws.mean(axis=0) == pytest.approx(1.5, abs=2.5 * error)
     assert draws.std(axis=0) == pytest.approx(0.5, abs=2 * error)
     assert np.corrcoef(draws.T) == pytest.approx(np.eye(5), abs=4 * error)
-    assert all(row == stressed[row["app_id"]] for row in rows_of(serving.stress_scores(spark, small)))
+    among_other_rows = rows_of(serving.stress_scores(spark, small))
+    assert all(row == stressed[row["app_id"]] for row in among_other_rows)

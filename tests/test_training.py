@@ -20,7 +20,8 @@ def test_both_models_are_logged_registered_and_compared(spark, medium, tmp_path)
     history = {row["app_id"]: row for row in support.training_rows(medium)}
     board, held_out = by_key(tracking.run_leaderboard(spark, folder), "run_name"), []
     for name in ("logistic", "boosted"):
-        rows, model = [r for r in scored if r["model_name"] == name], load_model(spark, folder, name)
+        rows = [row for row in scored if row["model_name"] == name]
+        model = load_model(spark, folder, name)
         held_out.append({row["app_id"] for row in rows})
         assert model.version == load_model(spark, medium, name).version + 1
         verdicts = {(row["roc_auc"], row["is_winner"], row["version"]) for row in rows}
@@ -95,7 +96,8 @@ def test_cross_validation_reports_the_areas_of_its_own_rows(spark, small):
     assert {app_id: row["target"] for app_id, row in scored.items()} == targets
     areas = [roc_area([row for row in scored.values() if row["fold"] == f]) for f in range(5)]
     for row in scored.values():
-        assert [row["fold_auc"], row["mean_auc"]] == pytest.approx([areas[row["fold"]], np.mean(areas)])
+        assert row["fold_auc"] == pytest.approx(areas[row["fold"]])
+        assert row["mean_auc"] == pytest.approx(np.mean(areas))
     assert 0.7 < np.mean(areas) < 0.85
 
 
@@ -119,21 +121,25 @@ def test_the_best_trial_is_refitted_and_registered(spark, small, tmp_path, monke
     monkeypatch.setattr(tuning, "search", note_and_search)
     trials = rows_of(training.tune_briefly_and_register(spark, small, tracking_dir=folder))
     assert searched == [len(support.training_rows(small)) * 4 // 5]
-    best, model = max(trials, key=lambda row: row["mean_auc"]), load_model(spark, folder, "boosted_tuned")
+    best = max(trials, key=lambda row: row["mean_auc"])
+    model = load_model(spark, folder, "boosted_tuned")
     for row in trials:
         assert len(row["fold_aucs"]) == 5
         assert row["mean_auc"] == pytest.approx(np.mean(row["fold_aucs"]))
-        assert row["is_best"] == (row is best) == (row["test_auc"] is not None) == bool(row["version"])
+        assert row["is_best"] == (row is best)
+        assert row["is_best"] == (row["test_auc"] is not None) == (row["version"] is not None)
     assert best["test_auc"] > 0.6 and len(model.trees) == best["n_estimators"]
     assert best["version"] == model.version == load_model(spark, small, "boosted_tuned").version + 1
     assert tracking.best_trial(spark, folder).first().mean_auc == pytest.approx(best["mean_auc"])
-    assert tracking.best_run(spark, folder).first().run_id == read_rows(folder, "winners")[0]["run_id"]
+    (winner,) = read_rows(folder, "winners")
+    assert tracking.best_run(spark, folder).first().run_id == winner["run_id"]
 
 
 def test_alerts_bring_challengers_and_only_winners_are_promoted(spark, medium, tmp_path):
     folder = str(tmp_path)
     months = sorted(retraining.retrain_on_drift(spark, medium, tracking_dir=folder).collect())
-    serving, n_history = load_model(spark, medium, "boosted").version, len(support.training_rows(medium))
+    serving = load_model(spark, medium, "boosted").version
+    n_history = len(support.training_rows(medium))
     assert {row.alert for row in months} == {row.promoted for row in months} == {False, True}
     for row in months:
         assert row.alert == (row.challenger_version is not None)
