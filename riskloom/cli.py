@@ -13,6 +13,33 @@ from pyspark.sql import DataFrame
 from riskloom import plans, streaming
 from riskloom.runtime import build_session
 
+OPTION_HELP = {
+    "alert_threshold": "the share of drifted fields above which the alert fires",
+    "applicants": "about how many applicants to explain",
+    "bins": "bins per histogram",
+    "deviation": "the deviation of a shift, in units of the input's scale",
+    "every": "keep running with this trigger interval, such as '1 minute'",
+    "files_per_batch": "the most files of a table in one micro-batch",
+    "folds": "the number of folds",
+    "history_dir": "the folder with the applications to merge into, if not the data folder",
+    "inject": "whether to shift the resampled rows",
+    "max_delay": "bound the state: take rows received longer ago, such as '2 days', for repeats",
+    "mean": "the mean shift, in units of the input's scale",
+    "min_level_rows": "levels with fewer training rows get no indicator",
+    "model_name": "the registered model whose latest version is used",
+    "output_dir": "where to store the outputs, if not in a new folder below spark.checkpoint.dir",
+    "registry_dir": "the folder with the registry, if not the data folder",
+    "resamples": "the number of bootstrap resamples",
+    "seed": "the seed of all draws",
+    "size": "the number of draws, if not as many as there are rows",
+    "steps": "steps per waterfall",
+    "test_share": "the share of rows held out",
+    "threshold": "the probability from which an applicant counts as bad",
+    "top": "how many features or fields to list",
+    "tracking_dir": "where to log runs and register models, if not in a new folder",
+    "trials": "how many settings to try",
+}
+
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """All batch and streaming jobs by name: whatever their modules list in ``__all__``."""
@@ -28,7 +55,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
     reading = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
     flag = f"--{parameter.name.replace('_', '-')}"
-    command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
+    meaning = OPTION_HELP[parameter.name]
+    if parameter.default is not None:
+        meaning += " (default: %(default)s)"
+    command.add_argument(flag, default=parameter.default, help=meaning, **reading)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -36,7 +66,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("riskloom", description="Credit scoring and drift monitoring.")
     commands = parser.add_subparsers(metavar="job", required=True)
     for name, job in sorted(find_jobs().items()):
-        purpose = inspect.getdoc(job)
+        purpose = inspect.getdoc(job).replace("``", "'")
         headline = purpose.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=headline, description=purpose)
         command.set_defaults(job=job)

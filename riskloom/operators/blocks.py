@@ -20,9 +20,10 @@ from riskloom.functions.inputs import Block, to_block
 
 BATCHES_PER_BLOCK = 3
 
-# Tables with fewer than the most rows per core are dealt out evenly, at least the fewest to a task.
-FEWEST_ROWS_PER_TASK = 20_000
-MOST_ROWS_PER_CORE = 1_000_000
+# A table with under this many rows per core has too few file splits to balance the tasks. It is
+# dealt out evenly instead, though not in tiny shares.
+DEALT_ROWS_PER_CORE = 4_000_000
+FEWEST_ROWS_PER_TASK = 5_000
 
 # How many partial sums meet in one place.
 FAN_IN = 16
@@ -51,7 +52,7 @@ def cached_blocks(
             yield pa.record_batch({"block": [pickle.dumps(block)]})
 
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if n_rows < cores * MOST_ROWS_PER_CORE:
+    if n_rows < cores * DEALT_ROWS_PER_CORE:
         rows = rows.repartition(min(cores, max(1, round(n_rows / FEWEST_ROWS_PER_TASK))))
     blocks = rows.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
     try:

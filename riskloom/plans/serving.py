@@ -48,7 +48,7 @@ def model_in_force(
 
 def _checked(spark: SparkSession, data_dir: str, endpoint: str | None = None) -> DataFrame:
     """Each request once, checked. Retries go first, since parsing costs more than a shuffle."""
-    received = tables.read_table(spark, data_dir, "score_requests").drop("branch_id")
+    received = tables.read_spread(spark, data_dir, "score_requests").drop("branch_id")
     if endpoint:
         received = received.where(f"endpoint = {text(endpoint)}")
     return requests.check_requests(aggregate(received, received.columns, "count(*) AS n_attempts"))

@@ -35,23 +35,31 @@ Merge = Callable[[DataFrame], DataFrame]
 
 
 class Outputs:
-    """The tables that some micro-batches have stored. Before the first batch all are empty."""
+    """The tables that some micro-batches have stored.
 
-    def __init__(self, spark: SparkSession, folder: str, before: int | None = None):
+    Before the first batch all are empty, and can be read only with a ``schema``.
+    """
+
+    def __init__(self, spark: SparkSession, editions: Sequence[Edition]):
         self._spark = spark
-        self._editions = complete_editions(spark, folder)[:before]
+        self._editions = editions
 
-    def _read(self, editions: Sequence[Edition], name: str, schema: Schema) -> DataFrame:
-        if not editions:
+    @classmethod
+    def of(cls, spark: SparkSession, output_dir: str) -> "Outputs":
+        """What a stream has stored so far. It may still be running."""
+        return cls(spark, complete_editions(spark, output_dir))
+
+    def _read(self, editions: Sequence[Edition], name: str, schema: Schema | None) -> DataFrame:
+        if schema and not editions:
             return small_frame(self._spark, [], schema)
-        paths = (table_path(edition.path, name) for edition in editions)
-        return self._spark.read.schema(schema).parquet(*paths)
+        reader = self._spark.read.schema(schema) if schema else self._spark.read
+        return reader.parquet(*(table_path(edition.path, name) for edition in editions))
 
-    def appended(self, name: str, schema: Schema) -> DataFrame:
+    def appended(self, name: str, schema: Schema | None = None) -> DataFrame:
         """A table to which every batch adds rows."""
         return self._read(self._editions, name, schema)
 
-    def current(self, name: str, schema: Schema) -> DataFrame:
+    def current(self, name: str, schema: Schema | None = None) -> DataFrame:
         """A table that every batch replaces."""
         return self._read(self._editions[-1:], name, schema)
 
@@ -77,9 +85,12 @@ class Outputs:
         return merge(earlier.unionByName(changes))
 
 
-def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+def first_deliveries(stream: DataFrame, key: str, max_delay: str | None = None) -> DataFrame:
     """Each key's first row. Repeats may come any time later, so the state keeps every key.
 
+    If first deliveries are known to trail the newest ``received_at`` by at most ``max_delay``,
+    such as '2 days', older keys are forgotten and older rows are taken for repeats.
+
     Tasks drop the repeats that they see themselves, so a flood of copies never meets in one task.
     """
 
@@ -87,7 +98,11 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     def is_first_nearby(keys: pa.Array) -> pa.Array:
         return pa.array(~keys.to_pandas().duplicated())
 
-    return stream.where(is_first_nearby.asNondeterministic()(key)).dropDuplicates([key])
+    thinned = stream.where(is_first_nearby.asNondeterministic()(key))
+    if max_delay is None:
+        return thinned.dropDuplicates([key])
+    timed = thinned.selectExpr("*", "timestamp(received_at) AS _at").withWatermark("_at", max_delay)
+    return timed.dropDuplicates([key, "_at"]).drop("_at")
 
 
 @contextmanager
@@ -116,10 +131,12 @@ def run_stream(
     """
     spark = stream.sparkSession
     folder = output_folder(spark, output_dir)
+    editions = complete_editions(spark, folder)
 
     def store_batch(batch: DataFrame, number: int) -> None:
         with new_edition(batch.sparkSession, folder, number) as edition:
-            store(batch, Outputs(batch.sparkSession, folder, before=number), edition)
+            store(batch, Outputs(batch.sparkSession, editions[:number]), edition)
+        editions[number:] = [edition]
 
     writer = (
         stream.writeStream.foreachBatch(store_batch)
@@ -132,4 +149,4 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
-    return Outputs(spark, folder)
+    return Outputs(spark, editions)

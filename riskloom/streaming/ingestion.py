@@ -16,11 +16,20 @@ TALLY_SCHEMA = "file_name string, " + ", ".join(f"{name} bigint" for name in ing
 LABELS_SCHEMA = "app_id bigint, target int, outcome_id bigint, reported_at timestamp_ntz"
 
 
-def add_tallies(tallies: DataFrame) -> DataFrame:
-    """One tally per file, from those of several batches."""
+def _add_tallies(tallies: DataFrame) -> DataFrame:
     return add_up([tallies], ["file_name"])
 
 
+def read_tally(outputs: Outputs) -> DataFrame:
+    """The table that :func:`stream_ingest` keeps: one row per file."""
+    return outputs.upserted("tally", TALLY_SCHEMA, _add_tallies)
+
+
+def read_labels(outputs: Outputs) -> DataFrame:
+    """The table that :func:`stream_outcome_upsert` keeps: one row per application."""
+    return outputs.upserted("labels", LABELS_SCHEMA, latest_verdicts)
+
+
 def stream_ingest(
     spark: SparkSession,
     data_dir: str,
@@ -39,11 +48,11 @@ def stream_ingest(
             edition.write(
                 applications=ingest.typed_rows(checked),
                 quarantine=ingest.rejected_lines(checked),
-                tally=earlier.to_upsert("tally", ingest.tally_files(checked), add_tallies),
+                tally=earlier.to_upsert("tally", ingest.tally_files(checked), _add_tallies),
             )
 
     lines = stream_table(spark, data_dir, "application_lines", files_per_batch)
-    return run_stream(lines, store, output_dir, every).upserted("tally", TALLY_SCHEMA, add_tallies)
+    return read_tally(run_stream(lines, store, output_dir, every))
 
 
 def stream_outcome_upsert(
@@ -60,5 +69,4 @@ def stream_outcome_upsert(
         edition.write(labels=earlier.to_upsert("labels", standing_verdicts(batch), latest_verdicts))
 
     reports = stream_table(spark, data_dir, "outcomes", files_per_batch)
-    outputs = run_stream(reports, store, output_dir, every)
-    return outputs.upserted("labels", LABELS_SCHEMA, latest_verdicts)
+    return read_labels(run_stream(reports, store, output_dir, every))

@@ -49,6 +49,7 @@ def stream_drift(
     alert_threshold: float = alerts.ALERT_THRESHOLD,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
+    max_delay: str | None = None,
 ) -> DataFrame:
     """Keep each month's ``drift`` from the baseline, and its line in ``alerts``, up to date.
 
@@ -83,7 +84,7 @@ def stream_drift(
         )
 
     deliveries = stream_table(spark, data_dir, "arrivals", files_per_batch)
-    arrivals = first_deliveries(deliveries.select("app_id", "applied_at", *FIELDS), "app_id")
+    arrivals = first_deliveries(deliveries.drop("branch_id"), "app_id", max_delay)
     return run_stream(arrivals, store, folder, every).current("drift", DRIFT_SCHEMA)
 
 
@@ -94,6 +95,7 @@ def stream_quality(
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
+    max_delay: str | None = None,
 ) -> DataFrame:
     """Keep daily ``counters`` of the feed: repeats, late rows, missing and invalid values."""
 
@@ -103,11 +105,13 @@ def stream_quality(
 
     deliveries = stream_table(spark, data_dir, "arrivals", files_per_batch).selectExpr(
         "app_id",
+        "received_at",
         "date(applied_at) AS day",
         *(f"bigint({counter}) AS {name}" for name, counter in QUALITY_COUNTERS.items()),
     )
+    applications = first_deliveries(deliveries, "app_id", max_delay)
     increments = deliveries.selectExpr("day", "1L AS n_deliveries").unionByName(
-        first_deliveries(deliveries, "app_id").drop("app_id"), allowMissingColumns=True
+        applications.select("day", *QUALITY_COUNTERS), allowMissingColumns=True
     )
     outputs = run_stream(increments.fillna(0), store, output_dir, every)
     return outputs.current("counters", QUALITY_SCHEMA)

@@ -29,6 +29,7 @@ def stream_score_requests(
     threshold: float = RISK_THRESHOLD,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
+    max_delay: str | None = None,
 ) -> DataFrame:
     """Answer single and batch requests as they arrive, each once despite retries.
 
@@ -46,7 +47,8 @@ def stream_score_requests(
             )
 
     received = stream_table(spark, data_dir, "score_requests", files_per_batch)
-    outputs = run_stream(first_deliveries(received, "request_id"), store, output_dir, every)
+    distinct = first_deliveries(received, "request_id", max_delay)
+    outputs = run_stream(distinct, store, output_dir, every)
     return outputs.appended("responses", f"request_id bigint, position int, {_DECISION_SCHEMA}")
 
 
@@ -60,6 +62,7 @@ def stream_score_arrivals(
     threshold: float = RISK_THRESHOLD,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
+    max_delay: str | None = None,
 ) -> DataFrame:
     """Score applications as they arrive, each once, into ``scores``.
 
@@ -81,11 +84,12 @@ def stream_score_arrivals(
     judged = with_probability(deliveries, model, only_if=is_valid()).selectExpr(
         "app_id",
         "branch_id",
+        "received_at",
         "probability",
         f"IF(probability IS NULL, {broken_rules()}, NULL) AS reasons",
         f"IF(probability IS NULL, to_json(struct({', '.join(FIELDS)})), NULL) AS applicant",
     )
-    outputs = run_stream(first_deliveries(judged, "app_id"), store, output_dir, every)
+    outputs = run_stream(first_deliveries(judged, "app_id", max_delay), store, output_dir, every)
     scored = outputs.appended("scores", f"app_id bigint, {_DECISION_SCHEMA}")
     invalid = outputs.appended("quarantine", "app_id bigint")
     return scored.selectExpr("app_id", "'scored' AS status", *DECISION_COLUMNS).unionByName(

@@ -65,12 +65,13 @@ def read_rows(folder, name):
 
 
 def add_file(folder, name, rows):
-    """Add one Parquet file to a table of a data folder."""
+    """Add one Parquet file to a table. A stream does not see it before it is whole."""
     table = Path(table_path(folder, name))
     table.mkdir(parents=True, exist_ok=True)
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
     number = len(list(table.iterdir()))
-    pq.write_table(pa.Table.from_pylist(rows, schema), table / f"part-{number}.parquet")
+    pq.write_table(pa.Table.from_pylist(rows, schema), table / "_unfinished")
+    (table / "_unfinished").rename(table / f"part-{number}.parquet")
 
 
 def make_folder(folder, source=None, **tables):
