@@ -2,6 +2,7 @@
 
 They live in the ``sql`` folders beside the jobs and read the tables as views of the same names.
 A line ``-- uses: a, b AS c`` makes other files available as common table expressions.
+Where a table has no usable rows, they leave out the fixed rows that a report still shows.
 """
 
 import re

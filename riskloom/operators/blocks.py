@@ -22,7 +22,7 @@ BATCHES_PER_BLOCK = 3
 
 # A table with under this many rows per core has too few file splits to balance the tasks. It is
 # dealt out evenly instead, though not in tiny shares.
-DEALT_ROWS_PER_CORE = 4_000_000
+DEALT_ROWS_PER_CORE = 1_000_000
 FEWEST_ROWS_PER_TASK = 5_000
 
 # How many partial sums meet in one place.

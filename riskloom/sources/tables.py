@@ -11,6 +11,7 @@ from riskloom.runtime import collect_bounded
 
 MONTH = f"{month_of('applied_at')} AS month"
 MAX_MONTHS = 12_000
+MAX_SPREAD_TASKS = 32
 
 SCHEMAS = {
     "application_lines": "line_id bigint, file_name string, line string",
@@ -64,12 +65,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table for costly work on every row.
 
-    A table so small that its file splits leave most cores idle is dealt out by its id, which
-    later steps on that id reuse. Larger tables are not shuffled.
+    A table of one or two file splits would leave the other cores idle. It is dealt out by its id,
+    which later steps on that id reuse. Larger tables, where a hot id could hurt, stay as they are.
     """
-    table, cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
-    is_small = 4 * table.select().rdd.getNumPartitions() <= cores
-    return table.repartition(cores, table.columns[0]) if is_small else table
+    table = read_table(spark, folder, name)
+    if table.select().rdd.getNumPartitions() > 2:
+        return table
+    n_tasks = min(spark.sparkContext.defaultParallelism, MAX_SPREAD_TASKS)
+    return table.repartition(n_tasks, table.columns[0])
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:

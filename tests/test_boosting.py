@@ -82,8 +82,9 @@ def test_trees_do_not_depend_on_partitions_caching_or_checkpoints(rows, layout,
     monkeypatch.setattr(blocks, "FEWEST_ROWS_PER_TASK", 100)
     monkeypatch.setattr(blocks, "FAN_IN", 2)
     monkeypatch.setattr(boosting, "PENDING_NODES", 1)
-    monkeypatch.setattr(boosting, "FOLDINGS_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "REFRESHES_PER_CHECKPOINT", 2)
     assert boosting.fit_boosted(rows, layout, BRIEF) == expected
+    assert not rows.sparkSession.sparkContext._jsc.getPersistentRDDs()
 
 
 def test_training_survives_the_loss_of_all_cached_blocks(spark, rows, layout, monkeypatch):

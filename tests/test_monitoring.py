@@ -147,13 +147,13 @@ def test_reports_are_kept_and_an_alert_is_appended_when_the_rule_fires(spark, sm
     assert first.read("target_drift").first().distance == pytest.approx(on_target)
 
 
-def test_the_published_document_holds_the_report_and_can_be_summarised(spark, small, tmp_path):
+def test_the_published_document_holds_the_report_and_can_be_summarised(spark, awkward, tmp_path):
     documents = [
-        monitoring.monitor_report_document(spark, small, output_dir=str(tmp_path)).first()
+        monitoring.monitor_report_document(spark, awkward, output_dir=str(tmp_path)).first()
         for _ in range(2)
     ]
     assert documents[0] == documents[1]
-    report = by_key(monitoring.monitor_drift(spark, small), "field")
+    report = by_key(monitoring.monitor_drift(spark, awkward), "field")
     drifted = sum(row["drifted"] for row in report.values())
     assert monitoring.drift_report_summary(spark, str(tmp_path)).collect() == [
         (documents[0].report_id, True, drifted > 10, drifted, 21, drifted / 21)

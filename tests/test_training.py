@@ -154,9 +154,9 @@ def test_alerts_bring_challengers_and_only_winners_are_promoted(spark, medium, t
     assert load_model(spark, folder, "boosted") == winner._replace(name="boosted", version=serving)
 
 
-def test_the_study_is_complete_and_consistent(spark, small, tmp_path):
+def test_the_study_is_complete_and_consistent(spark, awkward, tmp_path):
     output, folder = str(tmp_path / "study"), str(tmp_path / "runs")
-    result = study.explore_and_compare(spark, small, output_dir=output, tracking_dir=folder)
+    result = study.explore_and_compare(spark, awkward, output_dir=output, tracking_dir=folder)
     figures = by_key(result, "section", "series", "item", "figure")
     sizes = Counter(section for section, *_ in figures)
     assert sizes.pop("roc_curves") > 100
