@@ -79,7 +79,8 @@ def with_decision(
 
 def score_each_once(deliveries: DataFrame, model: Model, keep: Sequence[str] = ()) -> DataFrame:
     """Id, ``keep`` and ``probability`` of each application. Only these columns are shuffled."""
-    return with_probability(deliveries, model).selectExpr("app_id", *keep, "probability").distinct()
+    scored = with_probability(deliveries, model).selectExpr("app_id", *keep, "probability")
+    return scored.dropDuplicates(["app_id"])
 
 
 def all_probabilities(rows: DataFrame, models: Sequence[Model], keep: Sequence[str]) -> DataFrame:
