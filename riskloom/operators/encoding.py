@@ -3,9 +3,11 @@
 Applying never looks at other rows, so an applicant encodes the same alone and in a batch.
 """
 
+import itertools
 import math
-from collections import defaultdict
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -22,7 +24,7 @@ from riskloom.functions.sql import aggregate, array, finite, number, text, texts
 from riskloom.model import Input
 from riskloom.operators.ordered import number_rows
 from riskloom.operators.values import add_up, melt
-from riskloom.runtime import collect_bounded, materialize, small_frame
+from riskloom.runtime import collect_bounded, in_parallel, local_copy, materialize, small_frame
 
 # Up to this many levels, of up to this many bytes, are matched by expression; others by a join.
 INLINE_LEVELS = 1_024
@@ -31,7 +33,9 @@ INLINE_LEVEL_BYTES = 4_096
 # Training works on dense matrices with a line per level.
 MAX_MODEL_LEVELS = 2_048
 
-_LEVEL = ("field", "level")
+_ENCODER_SCHEMA = (
+    "field string, level string, n_rows bigint, dropped boolean, feature string, position int"
+)
 
 
 class Layout(NamedTuple):
@@ -95,44 +99,67 @@ def fit_scaler(rows: DataFrame) -> DataFrame:
     return _moments(rows, NUMERIC_FEATURES).selectExpr(
         "field AS feature",
         "n AS n_values",
-        "try_divide(total, n) AS mean",
+        "IF(low = high, low, try_divide(total, n)) AS mean",
         "IF(low = high OR variance = 0, 1D, sqrt(variance)) AS scale",
     )
 
 
-def fit_levels(rows: DataFrame) -> DataFrame:
-    """Every level with its ``n_rows``. Each field's first is ``dropped``: it gets no indicator."""
-    age_groups = small_frame(
-        rows.sparkSession,
-        [("age_group", group, 0) for group in AGE_GROUPS],
-        "field string, level string, n bigint",
-    )
-    levels = materialize(add_up([_level_counts(rows, CODED_FEATURES), age_groups], _LEVEL))
-    first = f"IF(field = 'age_group', {text(next(iter(AGE_GROUPS)))}, min(level)) AS first_level"
-    # There is one first level per field.
-    return levels.join(F.broadcast(aggregate(levels, ["field"], first)), "field").selectExpr(
-        *_LEVEL, "n AS n_rows", "level = first_level AS dropped"
-    )
+def _levels_in_order(counts: Sequence[Row]) -> dict[str, list[str]]:
+    levels = {f: sorted(row.level for row in counts if row.field == f) for f in CODED_FIELDS}
+    return levels | {"age_group": list(AGE_GROUPS)}
 
 
-def fit_encoder(rows: DataFrame) -> DataFrame:
-    """:func:`fit_levels` with each indicator's ``feature`` name and ``position``.
+def _number_few_levels(counts: Sequence[Row]) -> Iterator[tuple]:
+    sizes = Counter({(row.field, row.level): row.n for row in counts})
+    positions = itertools.count(len(NUMERIC_FEATURES))
+    for field, levels in _levels_in_order(counts).items():
+        for level in levels[:1]:
+            yield field, level, sizes[field, level], True, None, None
+        for level in levels[1:]:
+            yield field, level, sizes[field, level], False, f"{field}_{level}", next(positions)
 
-    The table is numbered across tasks, so free text in a coded field cannot overload one.
-    """
+
+def _number_many_levels(counts: DataFrame) -> DataFrame:
+    fixed = [("age_group", group, 0) for group in AGE_GROUPS]
+    age_groups = small_frame(counts.sparkSession, fixed, counts.schema)
+    levels = materialize(add_up([counts, age_groups], ["field", "level"]))
+    first = f"IF(field = 'age_group', {text(next(iter(AGE_GROUPS)))}, min(level)) AS first_level"
+    # There is one first level per field.
+    marked = levels.join(F.broadcast(aggregate(levels, ["field"], first)), "field").selectExpr(
+        "field", "level", "n AS n_rows", "level = first_level AS dropped"
+    )
     order = [
         "dropped",
         f"array_position(array({texts(CODED_FEATURES)}), field)",
         f"IF(field = 'age_group', array_position(array({texts(AGE_GROUPS)}), level), 0)",
         "level",
     ]
-    return number_rows(fit_levels(rows), [], order, "place").selectExpr(
+    return number_rows(marked, [], order, "place").selectExpr(
         "* EXCEPT (place)",
         "IF(dropped, NULL, concat(field, '_', level)) AS feature",
         f"IF(dropped, NULL, int({len(NUMERIC_FEATURES)} + place)) AS position",
     )
 
 
+def fit_encoder(rows: DataFrame) -> DataFrame:
+    """Every level with its indicator's name and position. Each field's first level has none.
+
+    The usual few levels are numbered in place. If free text in a coded field makes them many,
+    they are numbered across tasks.
+    """
+    counts = _level_counts(rows, CODED_FEATURES)
+    collected = counts.take(INLINE_LEVELS + 1)
+    if len(collected) > INLINE_LEVELS:
+        return _number_many_levels(counts)
+    return small_frame(rows.sparkSession, _number_few_levels(collected), _ENCODER_SCHEMA)
+
+
+def fit_scaler_and_encoder(rows: DataFrame) -> list[DataFrame]:
+    """Both fits, computed side by side. They read different columns."""
+    scaler = partial(local_copy, fit_scaler(rows), len(NUMERIC_FEATURES), "features")
+    return in_parallel(rows.sparkSession, [scaler, partial(fit_encoder, rows)])
+
+
 def feature_list(encoder: DataFrame) -> DataFrame:
     """All model features with their positions: the numeric ones, then the indicators."""
     schema = "position int, feature string"
@@ -225,11 +252,9 @@ def to_layout(statistics: Sequence[Row]) -> Layout:
     inputs = []
     for name in NUMERIC_FEATURES:
         row = numeric[name]
-        scale = 1.0 if row.low == row.high else math.sqrt(row.variance) or 1.0
-        inputs.append(Input(name, name, mean=row.total / row.n, scale=scale))
-    for field in CODED_FEATURES:
-        seen = sorted(row.level for row in statistics if row.field == field)
-        levels = list(AGE_GROUPS) if field == "age_group" else seen
+        mean, variance = (row.low, 0) if row.low == row.high else (row.total / row.n, row.variance)
+        inputs.append(Input(name, name, mean=mean, scale=math.sqrt(variance) or 1.0))
+    for field, levels in _levels_in_order(statistics).items():
         inputs += [Input(f"{field}_{level}", field, level) for level in levels[1:]]
     bad = round(numeric["target"].total)
     return Layout(tuple(inputs), numeric["target"].n - bad, bad)
@@ -265,14 +290,11 @@ def stored_inputs(scaler: DataFrame, encoder: DataFrame) -> tuple[Input, ...]:
 
 
 def feature_matrix(encoded: DataFrame, inputs: Sequence[Input], keep: Sequence[str]) -> DataFrame:
-    """Line encoded rows up with a feature list as a dense ``features`` array.
+    """Line encoded rows up with a feature list, numeric ones first, as dense ``features``.
 
     Indicators that a row lacks become 0, and those that the list lacks are left out.
     """
-    values = array(
-        item.field
-        if item.level is None
-        else f"double(array_contains(indicators, {text(item.feature)}))"
-        for item in inputs
-    )
-    return encoded.selectExpr(*keep, f"{values} AS features")
+    numbers = array(item.field for item in inputs if item.level is None)
+    names = array(text(item.feature) for item in inputs if item.level is not None)
+    indicators = f"transform({names}, name -> double(array_contains(indicators, name)))"
+    return encoded.selectExpr(*keep, f"concat({numbers}, {indicators}) AS features")

@@ -12,9 +12,9 @@ from riskloom.functions.sql import aggregate, array
 from riskloom.model import BOOSTED, SEED
 from riskloom.operators import encoding, sampling
 from riskloom.operators.labels import standing_verdicts, upsert_labels
-from riskloom.runtime import in_parallel, materialize
+from riskloom.runtime import materialize
 from riskloom.sources import tables
-from riskloom.sources.editions import Edition, finished_or, new_edition, publish
+from riskloom.sources.editions import Edition, finished_or, publish
 from riskloom.sources.registry import load_model
 
 __all__ = [
@@ -46,9 +46,7 @@ def prepare(
     Both sets have the same columns in the same order, those in ``keep`` among them. Beside them
     go ``scaler``, ``encoder``, ``feature_list`` and ``set_sizes``.
     """
-    spark = labelled.sparkSession
     rows = sampling.with_split(labelled, test_share=test_share, seed=seed)
-    train = rows.where("split = 'train'")
     sizes = aggregate(
         rows,
         ["split"],
@@ -58,19 +56,18 @@ def prepare(
         "avg(1 - target) AS good_share",
         "avg(target) AS bad_share",
     )
-    with new_edition(spark, output_dir) as edition:
-        fits = [
-            lambda: edition.write(encoder=encoding.fit_encoder(train)),
-            partial(edition.write, scaler=encoding.fit_scaler(train), set_sizes=sizes),
-        ]
-        in_parallel(spark, fits)
-        scaler, encoder = edition.read("scaler"), edition.read("encoder")
-        encoded = encoding.encode(rows, scaler, encoder, ["split", "target", *keep]).drop("unseen")
-        edition.write(
-            train=encoded.where("split = 'train'"),
-            test=encoded.where("split = 'test'"),
-            feature_list=encoding.feature_list(encoder),
-        )
+    scaler, encoder = encoding.fit_scaler_and_encoder(rows.where("split = 'train'"))
+    encoded = encoding.encode(rows, scaler, encoder, ["split", "target", *keep]).drop("unseen")
+    edition = publish(
+        labelled.sparkSession,
+        output_dir,
+        train=encoded.where("split = 'train'"),
+        test=encoded.where("split = 'test'"),
+        scaler=scaler,
+        encoder=encoder,
+        feature_list=encoding.feature_list(encoder),
+        set_sizes=sizes,
+    )
     for size in edition.read("set_sizes").collect():
         log.info("The %s set has %d rows: %d good and %d bad, shares %.3f and %.3f", *size)
     return edition
@@ -125,9 +122,8 @@ def scaler_fit(spark: SparkSession, data_dir: str, *, output_dir: str | None = N
 
 def encode_new_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode production rows with what the history teaches, so that they line up with training."""
-    history = tables.labelled_history(spark, data_dir)
-    arrivals = tables.unique_arrivals(spark, data_dir, FIELDS)
-    return encoding.encode(arrivals, encoding.fit_scaler(history), encoding.fit_levels(history))
+    scaler, encoder = encoding.fit_scaler_and_encoder(tables.labelled_history(spark, data_dir))
+    return encoding.encode(tables.unique_arrivals(spark, data_dir, FIELDS), scaler, encoder)
 
 
 def serving_features(

@@ -40,11 +40,19 @@ def test_levels_sort_by_code_point_and_constants_get_scale_one(spark):
     assert encoding.stored_inputs(encoding.fit_scaler(rows), encoding.fit_encoder(rows)) == inputs
 
 
-def test_rare_and_long_levels_are_matched_by_a_join(spark, awkward, monkeypatch):
+@pytest.mark.parametrize("job", [preparation.encoder_fit, preparation.encode_new_applicants])
+def test_many_and_long_levels_are_handled_across_tasks(spark, awkward, monkeypatch, job):
     monkeypatch.setattr(encoding, "INLINE_LEVELS", 20)
     monkeypatch.setattr(encoding, "INLINE_LEVEL_BYTES", 3)
-    encoded = preparation.encode_new_applicants(spark, awkward)
-    support.assert_matches_definition(encoded, "encode_new_applicants", awkward)
+    support.assert_matches_definition(job(spark, awkward), job.__name__, awkward)
+
+
+def test_thousands_of_free_text_levels_are_encoded_whole(spark, tmp_path):
+    notes = history(*({"purpose": f"note {i % 3000}", "job": f"j{i % 700}"} for i in range(5000)))
+    arrivals = [row | {"purpose": f"note {row['app_id']}"} for row in notes]
+    folder = make_folder(tmp_path, applications=notes, arrivals=arrivals)
+    encoded = preparation.encode_new_applicants(spark, folder)
+    support.assert_matches_definition(encoded, "encode_new_applicants", folder)
 
 
 def test_free_text_levels_stop_training_until_rare_ones_are_left_out(spark):
