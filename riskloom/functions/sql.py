@@ -76,5 +76,5 @@ def aggregate(frame: DataFrame, keys: Sequence[str], *measures: str) -> DataFram
 
 
 def computed_once(frame: DataFrame, name: str, expression: str) -> DataFrame:
-    """Add a costly column behind a generator, so that later filters do not recompute it."""
+    """Add a costly column behind a generator, so that later steps do not compute it again."""
     return frame.selectExpr("*", f"explode(array({expression})) AS {name}")

@@ -20,7 +20,7 @@ from riskloom.functions.decisions import (
     probability_of,
 )
 from riskloom.functions.inputs import Block, Packing, chosen_rows, linear_margin, to_block
-from riskloom.functions.sql import aggregate, array, number
+from riskloom.functions.sql import aggregate, array, computed_once, number
 from riskloom.functions.trees import leaf_values, margins, sigmoid, split_outcomes
 from riskloom.model import SEED, Model
 from riskloom.operators.sampling import normal_draw
@@ -131,10 +131,8 @@ def with_stress(
 ) -> DataFrame:
     """Add ``probability``, random upward ``shifts`` and the ``stressed_probability`` after them."""
     packing = Packing(model.inputs)
-    shifts = {
-        f"{field}_shift": stress_shift("app_id", field, mean, deviation, seed)
-        for field in STRESSED_FIELDS
-    }
+    draws = array(stress_shift("app_id", field, mean, deviation, seed) for field in STRESSED_FIELDS)
+    shifts = {f"{field}_shift": f"shifts[{place}]" for place, field in enumerate(STRESSED_FIELDS)}
 
     def before_and_after(block: Block) -> pa.Array:
         values = packing.matrix(model.inputs, block)
@@ -145,10 +143,10 @@ def with_stress(
         return to_lists(np.array([before, margins(model, values)]))
 
     both = _per_batch(before_and_after, ArrayType(DoubleType()), packing, **shifts)
-    return rows.withColumn("_margins", both).selectExpr(
+    shifted = computed_once(rows, "shifts", draws)
+    return shifted.withColumn("_margins", both).selectExpr(
         "* EXCEPT (_margins)",
         f"{probability_of('_margins[0]')} AS probability",
-        f"{array(shifts.values())} AS shifts",
         f"{probability_of('_margins[1]')} AS stressed_probability",
     )
 

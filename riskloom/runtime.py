@@ -57,9 +57,13 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` on the executors while the block uses it more than once."""
+    """Keep ``frame`` on the executors while the block uses it more than once.
+
+    It is computed first, so that uses side by side do not each run a stream's stateful step.
+    """
     try:
-        yield frame.persist()
+        frame.persist().count()
+        yield frame
     finally:
         frame.unpersist()
 

@@ -28,10 +28,11 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_application_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's ``application_lines`` table or, if it has none, its files read as raw text."""
+    """The ``application_lines`` table, or else text files in ``raw`` or in the folder itself."""
     if files.exists(spark, table_path(folder, "application_lines")):
         return read_spread(spark, folder, "application_lines")
-    return read_text_lines(spark, folder)
+    raw = f"{folder}/raw"
+    return read_text_lines(spark, raw if files.exists(spark, raw) else folder)
 
 
 def write_ingested(rows: DataFrame, folder: str) -> None:

@@ -1,11 +1,19 @@
 """How jobs run: their plans, their use of the shared folder and the command line."""
 
 import re
+import subprocess
+import sys
+from functools import partial
+from types import SimpleNamespace
 
+import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from riskloom import cli, runtime
+from riskloom.functions.trees import margins
 from riskloom.plans import evaluation, explanation, preparation, serving
+from riskloom.sources.registry import load_model
 
 
 def plan_of(frame, capsys):
@@ -35,11 +43,28 @@ def test_linear_models_and_requests_stay_in_the_jvm(spark, small, capsys, job):
     assert not re.search("Python|Arrow", plan_of(job(spark, small), capsys))
 
 
+def test_task_code_runs_where_the_package_is_missing(spark, small):
+    model = load_model(spark, small, "boosted")
+    task = partial(margins, model, np.ones((len(model.inputs), 1)))
+    script = (
+        "import pickle, sys; sys.modules['riskloom'] = None; "
+        "print(pickle.load(sys.stdin.buffer)()[0])"
+    )
+    printed = subprocess.check_output([sys.executable, "-c", script], input=cloudpickle.dumps(task))
+    assert float(printed) == task()[0]
+
+
 def test_outputs_default_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or runtime.shared_folder(spark)
     assert shared in runtime.output_folder(spark, None) != runtime.output_folder(spark, None)
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_a_collect_beyond_its_bound_fails_instead_of_dropping_rows(spark):
     assert len(runtime.collect_bounded(spark.range(5), 5, "numbers")) == 5
     with pytest.raises(runtime.TooManyRows, match="More than 4 numbers"):

@@ -61,9 +61,11 @@ def test_every_line_is_read_back_unchanged_or_rejected_with_its_reason(spark, tm
     ]
 
 
-def test_a_folder_of_text_files_is_ingested(spark, tmp_path, caplog):
-    (tmp_path / "one.txt").write_text(f"{line()}\r\n{line('2')}\ncut short\n")
-    (tmp_path / "two.txt").write_text(line("2"))
+@pytest.mark.parametrize("subfolder", ["", "raw"])
+def test_a_folder_of_text_files_is_ingested(spark, tmp_path, caplog, subfolder):
+    (tmp_path / subfolder).mkdir(exist_ok=True)
+    (tmp_path / subfolder / "one.txt").write_text(f"{line()}\r\n{line('2')}\ncut short\n")
+    (tmp_path / subfolder / "two.txt").write_text(line("2"))
     with caplog.at_level(logging.INFO, "riskloom"):
         ingested = ingestion.ingest_raw_lines(spark, str(tmp_path))
     assert sorted(row["target"] for row in by_key(ingested, "line_id").values()) == [0, 1, 1]
