@@ -28,5 +28,7 @@ def _gather(statement: str, parts: dict[str, str]) -> dict[str, str]:
 def definition(name: str) -> str:
     """The self-contained statement for a job."""
     statement = _read(name)
-    parts = ",\n".join(f"{alias} AS (\n{used})" for alias, used in _gather(statement, {}).items())
+    used = _gather(statement, {})
+    # Inlined parts now and then trip an internal assertion in the operator cache of DuckDB 2.0.
+    parts = ",\n".join(f"{alias} AS MATERIALIZED (\n{body})" for alias, body in used.items())
     return f"WITH {parts}\nSELECT * FROM (\n{statement})" if parts else statement
