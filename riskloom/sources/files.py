@@ -14,6 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of ``path``, with the file system that Spark takes it to be on."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern."""
     system, location = _locate(spark, pattern)
