@@ -30,6 +30,12 @@ def whole_text(column: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column), F.lit("")))
 
 
+def identified_texts(rows: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Just the id and the whole ``text`` of the rows that have an id."""
+    narrow = rows.select(F.col(key).cast("bigint").alias(key), whole_text("text").alias("text"))
+    return narrow.where(F.col(key).isNotNull())
+
+
 def ascii_lower(text: Column) -> Column:
     """A-Z in lower case, and every other character as it is."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
@@ -70,6 +76,14 @@ def annotate(
     return rows.withColumn(spare, computed).withColumns(added).drop(spare)
 
 
+def keep_where(
+    docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: Column
+) -> DataFrame:
+    """Filter on the columns that ``judge`` adds to ``text``, whatever the rows' own are called."""
+    wrapped = docs.select("text", F.struct("*").alias("row"))
+    return judge(wrapped).where(condition).select("row.*")
+
+
 def combined(counts: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Add up the column ``n`` of a task's partial counts by ``keys``, in bounded memory."""
 
@@ -101,5 +115,5 @@ def stored(frame: DataFrame, path: str | None = None) -> DataFrame:
 def filter_by_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """Semi or anti join wide rows with one column of ids, broadcast if its count allows."""
     is_small = ids.count() <= MAX_BROADCAST_IDS
-    joined = rows.join(F.broadcast(ids) if is_small else ids, ids.columns, how)
-    return joined.select(rows["*"])
+    (key,), wanted = ids.columns, ids.toDF("wanted")
+    return rows.join(F.broadcast(wanted) if is_small else wanted, rows[key] == wanted.wanted, how)

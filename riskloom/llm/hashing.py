@@ -30,6 +30,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """What ``np.unique`` returns, by sorting, which is much faster than its hash table."""
+    values = np.sort(values)
+    return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
+
+
 def word_bounds(texts: Ragged, separators: bytes = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Where each run of other bytes than ``separators`` starts and ends. None spans two texts."""
     table = bytes(byte not in separators for byte in range(256))

@@ -49,6 +49,16 @@ class Ragged(NamedTuple):
         sizes = lists.value_lengths().fill_null(0).to_numpy()
         return cls(lists.flatten().to_numpy(zero_copy_only=False), offsets_of(sizes))
 
+    @classmethod
+    def of_one(cls, values: np.ndarray) -> "Ragged":
+        """A single list."""
+        return cls(values, np.array([0, len(values)]))
+
+    @classmethod
+    def of_rows(cls, matrix: np.ndarray) -> "Ragged":
+        """The rows of a matrix."""
+        return cls(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
     @classmethod
     def joined(cls, parts: list["Ragged"]) -> "Ragged":
         """The lists of all parts in order."""

@@ -16,11 +16,10 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from riskloom.llm.dac import CHUNK_WIDTHS, DacReader, check_widths, encode_file
-from riskloom.llm.frames import chunks, whole_text
+from riskloom.llm.frames import chunks, identified_texts
 from riskloom.llm.presplit import ENCODING_BYTES, TextEncoder, WordSplitter
 from riskloom.llm.ragged import Ragged, offsets_of
 from riskloom.llm.vocabulary import byte_characters, parse_vocabulary
@@ -102,8 +101,7 @@ def write_tokens(
             listed = place, name, doc_ids[0], len(doc_ids), len(tokens.values)
             yield pa.record_batch([[value] for value in listed], _WRITTEN.split()[::2])
 
-    rows = docs.select(F.col("doc_id").cast("bigint"), whole_text("text").alias("text"))
-    ordered = rows.where("doc_id IS NOT NULL").repartitionByRange("doc_id")
+    ordered = identified_texts(docs).repartitionByRange("doc_id")
     written = ordered.sortWithinPartitions("doc_id", "text").mapInArrow(write, _WRITTEN)
     manifest = running_totals(written, [], "place", ["n_tokens"]).selectExpr(
         "file", "first_doc_id", "n_docs", "n_tokens_before AS start", "n_tokens"
