@@ -3,12 +3,33 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import bpe, token_store
+from riskloom.functions.sql import aggregate
+from riskloom.llm import (
+    bpe,
+    decontamination,
+    embeddings,
+    html_text,
+    jaccard,
+    language,
+    language_model,
+    token_store,
+    toxicity,
+    urls,
+)
 from riskloom.llm.vocabulary import parse_vocabulary, read_tokenizer
 from riskloom.runtime import output_folder
 from riskloom.sources.tables import table_path
 
 END_ID = 2
+TOXIC_SCORE = 0.3
+
+URL_RULES = (
+    urls.Rule("allow", "com", "/"),
+    urls.Rule("block", "example.com", "/en/"),
+    urls.Rule("allow", "www.example.com", "/en/"),
+    urls.Rule("block", "net", "/es/"),
+    urls.Rule("block", "net", "/fr/"),
+)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,3 +69,78 @@ def token_files(
     return token_store.read_tokens(spark, folder, packed=True).selectExpr(
         "doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32"
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from three quarters of the labels, and score every document."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = toxicity.fit_toxicity(toxicity.labelled_sample(docs, labels.where(~is_held_out(4))))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        is_held_out(4).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose five-word shingles are at least 80% alike."""
+    groups = jaccard.jaccard_groups(read_corpus_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the hidden Markov language model on six sevenths of the documents, and score all."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    corpus = language_model.encode_corpus(docs, ~is_held_out(7))
+    scored = language_model.score_corpus(corpus, language_model.train_states(corpus))
+    return scored.selectExpr(
+        "doc_id", "NOT is_training AS held_out", "* EXCEPT (doc_id, is_training)"
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages from three quarters of the documents, and predict that of each."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = language.fit_language_filter(docs.where(~is_held_out(4)))
+    return language.identify_languages(docs, model).select(
+        "doc_id", is_held_out(4).alias("held_out"), "lang_pred", "score"
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document whether it holds benchmark items, and which one most fully."""
+    docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    found = aggregate(
+        decontamination.find_leaks(docs, items),
+        ["doc_id"],
+        "count(DISTINCT item_id) AS n_items",
+        "min_by(item_id, struct(-containment, item_id)) AS item_id",
+        "max(containment) AS containment",
+    )
+    return docs.join(found, "doc_id", "left").select(
+        "doc_id",
+        found.n_items.isNotNull().alias("contaminated"),
+        F.coalesce(found.n_items, F.lit(0)).alias("n_items"),
+        found.item_id,
+        found.containment,
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render the visible text of every web page."""
+    pages = html_text.extract_text(read_corpus_table(spark, data_dir, "pages"))
+    return pages.selectExpr("page_id", "text", "bigint(length(text)) AS n_chars")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link the embeddings of one label whose cosine is at least 0.93, and keep one per group."""
+    return embeddings.embedding_groups(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block the URL of every page, by rule or else by what the rules taught the models."""
+    judged = urls.judge_urls(read_corpus_table(spark, data_dir, "pages"), URL_RULES)
+    return judged.select(
+        "page_id", "host", "path", "rule", "verdict", "log_ratio", "block_probability"
+    )
