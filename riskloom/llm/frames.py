@@ -3,7 +3,6 @@
 import string
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +12,13 @@ from pyspark.sql.types import StructType
 from riskloom.llm.ragged import Ragged, spans
 from riskloom.runtime import output_folder
 
+# Spark's own limit for an Arrow batch is 64 MB, of which a task holds several copies off the heap.
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+# Work that gains from seeing many texts together takes a whole batch, which may run a little over.
+BLOCK_BYTES = 9 << 20
+
 # A task works on this much text at once, or on one longer text. The arrays then stay in cache.
 CHUNK_BYTES = 1 << 17
 
@@ -30,10 +36,17 @@ def whole_text(column: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column), F.lit("")))
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows, after limiting the session's Arrow batches unless it has a limit of its own."""
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    return rows
+
+
 def identified_texts(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     """Just the id and the whole ``text`` of the rows that have an id."""
     narrow = rows.select(F.col(key).cast("bigint").alias(key), whole_text("text").alias("text"))
-    return narrow.where(F.col(key).isNotNull())
+    return in_small_batches(narrow.where(F.col(key).isNotNull()))
 
 
 def ascii_lower(text: Column) -> Column:
@@ -73,7 +86,7 @@ def annotate(
     computed = F.arrow_udf(compute, results).asNondeterministic()(source)
     spare = "_" * (1 + max(map(len, rows.columns)))
     added = {name: F.col(spare)[name] for name in results.names}
-    return rows.withColumn(spare, computed).withColumns(added).drop(spare)
+    return in_small_batches(rows).withColumn(spare, computed).withColumns(added).drop(spare)
 
 
 def keep_where(

@@ -5,6 +5,7 @@
 3. Sets that share a signature are compared in rounds. In each, a few of a bucket's members meet
    those that they are not yet connected with, and then leave it. A bucket closes when its rest is
    connected. So no link that matters is skipped, yet a large group takes few comparisons a member.
+   A pair's sets are shuffled only if their parity bitmaps, a bit per shingle, cannot rule it out.
 
 Shingles are 64-bit hashes, and fingerprints 128 bits.
 """
@@ -19,15 +20,12 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.sql import aggregate
 from riskloom.llm.components import connected_components, with_root
-from riskloom.llm.frames import chunks, filter_by_ids, identified_texts
+from riskloom.llm.frames import BLOCK_BYTES, chunks, filter_by_ids, identified_texts, stored
 from riskloom.llm.hashing import SHINGLE_WORDS, as_sets, mix, shingles, word_hashes
 from riskloom.llm.partenum import PartEnum
-from riskloom.llm.ragged import Ragged
+from riskloom.llm.ragged import Ragged, offsets_of
 from riskloom.runtime import materialize
 
-# Within this much text, a task finds recurring shingles and gives copies no signatures.
-BLOCK_BYTES = 8 << 20
-
 # How many of the commonest shingles are put last in the order of signatures. No result depends on it.
 COMMON_SHINGLES = 1 << 18
 _COMMONNESS_CELLS = 1 << 23
@@ -38,6 +36,7 @@ FIRST_LEADERS = 4
 LEADER_GROWTH = 16
 
 _FINGERPRINT = ["size", "sum", "mixed_sum"]
+_SETS = "doc_id long, parities array<long>, shingles array<long>"
 _SURVEY = (
     "doc_id array<long>, size array<long>, sum array<long>, mixed_sum array<long>, "
     "cell array<int>, n array<int>"
@@ -80,7 +79,10 @@ def _by_shard(shard: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
 def _sign(
     scheme: PartEnum, width: int, common: pa.Table, n_shards: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Signatures by shard. Common ones, which may be hot, go to negative shards by document."""
+    """The signatures of each block's distinct sets, by shard.
+
+    Common ones, which may be hot, are spread over the negative shards by document.
+    """
     commonness = np.zeros(_COMMONNESS_CELLS, np.uint8)
     commonness[common["cell"].to_numpy()] = np.log2(common["n"].to_numpy())
     for block in chunks(batches, budget=BLOCK_BYTES):
@@ -124,15 +126,24 @@ def _bucket_members(rows: DataFrame, survey: DataFrame, scheme: PartEnum, width:
     return signed.groupBy("shard").applyInArrow(_shared, "bucket long, doc_id long")
 
 
+def _parities(sets: Ragged) -> Ragged:
+    """For a power of two of hash classes, whether each set has an odd number of elements in it."""
+    n_bits = np.maximum(1 << np.frexp(sets.sizes)[1].astype(int), 64)
+    starts = offsets_of(n_bits)
+    bit = sets.values.view(int) & np.repeat(n_bits - 1, sets.sizes)
+    counts = np.bincount(bit + np.repeat(starts[:-1], sets.sizes), minlength=starts[-1])
+    return Ragged(np.packbits(counts & 1).view(np.int64), starts // 64)
+
+
 def _sets_of(rows: DataFrame, ids: DataFrame, width: int) -> DataFrame:
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            values, offsets = _shingle_sets(chunk, width)
-            held = Ragged(values.view(np.int64), offsets).to_lists()
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "shingles": held})
+            sets = _shingle_sets(chunk, width)
+            lists = _parities(sets), Ragged(sets.values.view(np.int64), sets.offsets)
+            columns = chunk["doc_id"], *(part.to_lists() for part in lists)
+            yield pa.record_batch(list(columns), _SETS.split()[::2])
 
-    wanted = filter_by_ids(rows, ids, "left_semi")
-    return materialize(wanted.mapInArrow(listed, "doc_id long, shingles array<long>"))
+    return stored(filter_by_ids(rows, ids, "left_semi").mapInArrow(listed, _SETS))
 
 
 def _open_buckets(members: DataFrame, n_leaders: int) -> DataFrame:
@@ -154,6 +165,10 @@ def _open_buckets(members: DataFrame, n_leaders: int) -> DataFrame:
     )
 
 
+def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    return pairs.join(values.toDF("a", "x"), "a").join(values.toDF("b", "y"), "b")
+
+
 def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs of a leader and a member of another component that are similar enough."""
     leaders = members.where("leads").selectExpr("bucket", "struct(doc_id, size, root) AS leader")
@@ -161,13 +176,24 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     pairs = (
         members.join(leaders, "bucket")
         .where(f"root != leader.root AND {may_link}")
-        .selectExpr("least(doc_id, leader.doc_id) AS a", "greatest(doc_id, leader.doc_id) AS b")
+        .selectExpr(
+            "least(doc_id, leader.doc_id) AS a",
+            "greatest(doc_id, leader.doc_id) AS b",
+            f"(size + leader.size) * {100 - percent} DIV {100 + percent} AS most_differences",
+        )
         .distinct()
     )
+    # Folded to one length, the bitmaps differ in no more bits than the sets do in elements.
+    n_words = "least(size(x), size(y))"
+    folded = f"""aggregate(sequence(i, greatest(size(x), size(y)) - 1, {n_words}), 0L,
+        (word, j) -> word ^ coalesce(get(x, j), 0L) ^ coalesce(get(y, j), 0L))"""
+    odd_bits = f"aggregate(sequence(0, {n_words} - 1), 0L, (n, i) -> n + bit_count({folded}))"
+    close = _with_both(pairs, sets.select("doc_id", "parities"))
+    close = materialize(close.where(f"{odd_bits} <= most_differences").select("a", "b"))
+    needed = filter_by_ids(sets, close.selectExpr("explode(array(a, b)) AS doc_id"), "left_semi")
     # This is 100 * intersection >= percent * union, with the intersection computed once.
     is_link = f"{100 + percent}L * size(array_intersect(x, y)) >= {percent}L * (size(x) + size(y))"
-    both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-    return both.where(is_link).select("a", "b")
+    return _with_both(close, needed.select("doc_id", "shingles")).where(is_link).select("a", "b")
 
 
 def jaccard_groups(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import aggregate
-from riskloom.llm.frames import annotate, chunks, combined, whole_text
+from riskloom.llm.frames import annotate, chunks, combined, in_small_batches, whole_text
 from riskloom.llm.hashing import character_grams, fold, letter_table
 from riskloom.llm.ragged import Ragged
 from riskloom.runtime import collect_bounded, materialize
@@ -100,7 +100,7 @@ def _set_bits(counts: DataFrame) -> pa.Table:
 def fit_language_filter(docs: DataFrame, label: str = "lang", text: str = "text") -> LanguageFilter:
     """Learn each language's n-grams from all rows with a label. Repeated rows count each time."""
     labelled = docs.select(F.col(label).cast("string").alias("name"), whole_text(text).alias("text"))
-    labelled = labelled.where("name IS NOT NULL")
+    labelled = in_small_batches(labelled.where("name IS NOT NULL"))
     sizes = collect_bounded(labelled.groupBy("name").count(), MAX_LANGUAGES, "languages")
     languages = tuple(name for name, _ in sorted(sizes, key=lambda row: (-row[1], row[0])))
     masks = np.zeros((-(-len(languages) // 8), _CELLS), np.uint8)

@@ -20,7 +20,7 @@ from pyspark.sql.types import IntegerType, StructType
 
 from riskloom.functions.sql import aggregate
 from riskloom.functions.trees import sigmoid
-from riskloom.llm.frames import annotate, chunks, combined, stored, whole_text
+from riskloom.llm.frames import annotate, chunks, combined, in_small_batches, stored, whole_text
 from riskloom.llm.hashing import character_grams, fold, letter_table, sorted_distinct
 from riskloom.llm.ragged import Ragged
 from riskloom.runtime import materialize
@@ -136,7 +136,7 @@ def fit_toxicity(
     ``penalty`` weighs against the summed log loss. Without both classes, or without any n-gram,
     there is nothing to tell apart, and every text gets the share of toxic rows, 0 if there is none.
     """
-    usable = examples.where("label IN (0, 1)")
+    usable = in_small_batches(examples.where("label IN (0, 1)"))
     examples = stored(usable.select(F.col("label").cast("int"), whole_text("text").alias("text")))
     n_rows, n_toxic = examples.selectExpr("count(*)", "count_if(label = 1)").first()
     buckets, ratios = _log_count_ratios(examples, max_features)
