@@ -36,11 +36,21 @@ class HiddenMarkovModel(NamedTuple):
         return cls(*(np.ascontiguousarray(p / p.sum(axis=1, keepdims=True)) for p in parts))
 
     @classmethod
-    def at_random(cls, frequencies: np.ndarray, n_states: int, seed: int) -> "HiddenMarkovModel":
-        """A start for training: states that tend to last, each with jittered symbol frequencies."""
-        jitter = np.random.default_rng(seed).gamma(2.0, size=(len(frequencies), n_states))
-        moves = 1 + 2 * n_states * np.eye(n_states)
-        return cls.from_counts(np.vstack([np.ones((2, n_states)), moves, frequencies[:, None] * jitter]))
+    def at_random(
+        cls, frequencies: np.ndarray, n_states: int, seed: int, stickiness: float = 0
+    ) -> "HiddenMarkovModel":
+        """A start for training, with jittered symbol frequencies and these odds of staying put."""
+        draw = np.random.default_rng(seed).exponential
+        moves = draw(size=(n_states, n_states)) + stickiness * n_states * np.eye(n_states)
+        emitted = frequencies[:, None] * draw(size=(len(frequencies), n_states))
+        return cls.from_counts(np.vstack([np.ones((2, n_states)), moves, emitted]))
+
+    def fitted(self, sequences: Ragged, iterations: int) -> "HiddenMarkovModel":
+        """The model after some iterations of Baum-Welch on sequences that one process holds."""
+        model = self
+        for _ in range(iterations):
+            model = self.from_counts(model.expected_counts(sequences))
+        return model
 
     def _forward(
         self, symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray, entries: np.ndarray

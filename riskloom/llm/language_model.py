@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import aggregate, number
-from riskloom.llm.frames import annotate, chunks, stored, whole_text
+from riskloom.llm.frames import BLOCK_BYTES, annotate, chunks, in_small_batches, stored, whole_text
 from riskloom.llm.hashing import WHITE_SPACE, word_bounds
 from riskloom.llm.hmm import WINDOW, HiddenMarkovModel
 from riskloom.llm.ragged import Ragged, offsets_of
@@ -31,9 +31,9 @@ PASSES = 3
 
 # The passes over all texts start from a model that was fitted on this many windows.
 SEED_WINDOWS = 1_000
-SEED_ITERATIONS = 30
-
-BLOCK_BYTES = 8 << 20
+SEED_ITERATIONS = 25
+# From restless states Baum-Welch finds word order, and from sticky ones languages and topics.
+SEED_STICKINESS = (0, 2)
 
 # Class 0 is the end of a text; then come the classes of endings, then those of frequent words.
 ENDING_CLASSES = 1 << 10
@@ -52,7 +52,7 @@ _SEQUENCE = (
 
 
 class Corpus(NamedTuple):
-    """Texts as sequences of classes, with the training tokens per class and their distinct words."""
+    """Texts as sequences of classes, with the training tokens per class and the distinct words."""
 
     sequences: DataFrame
     class_tokens: np.ndarray
@@ -70,7 +70,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Ragged(letters, offsets_of(np.insert(ends - starts, offsets[1:], 0)))
         coded, n_tokens = words.to_binary().dictionary_encode(), np.diff(offsets) + 1
         slots, is_training = coded.indices.to_numpy(), np.array(block["is_training"])
-        counts = np.bincount(slots[np.repeat(is_training, n_tokens)], minlength=len(coded.dictionary))
+        counted = slots[np.repeat(is_training, n_tokens)]
+        counts = np.bincount(counted, minlength=len(coded.dictionary))
         columns = [
             *(Ragged.of_one(x).to_lists() for x in (block["doc_id"], is_training, n_tokens)),
             Ragged.of_one(slots).to_binary(),
@@ -101,19 +102,19 @@ def _count_words(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _sequences(class_mass: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in (row for batch in batches for row in batch.to_struct_array()):
-        entries = block["entries"].values.sort(by="slot")
-        total, word_class = (entries.field(name).to_numpy() for name in ("total", "class"))
-        slots = np.frombuffer(block["slots"].as_buffer(), np.int32).astype(int)
-        tokens = Ragged(slots, offsets_of(block["n_tokens"].values.to_numpy()))
-        by_slot = total > 0, np.log10(total + 1), np.log10((total + 1) / class_mass[word_class])
-        columns = [
-            *(block[name].values for name in ("doc_id", "is_training", "n_tokens")),
-            *(tokens.sums(figure[slots]) for figure in by_slot),
-            tokens._replace(values=word_class.astype("<u2")[slots]).to_binary(),
-        ]
-        yield pa.record_batch(columns, _SEQUENCE.split()[::2])
+def _sequences(class_mass: np.ndarray, block: pa.Table, entries: pa.Table) -> pa.Table:
+    """A block's texts as classes, each with the sums that follow from its words' counts."""
+    entries = entries.sort_by("slot")
+    total, word_class = (entries[name].to_numpy() for name in ("total", "class"))
+    slots = np.frombuffer(block["slots"][0].as_buffer(), np.int32)
+    tokens = Ragged(slots, offsets_of(block["n_tokens"][0].values.to_numpy()))
+    by_slot = total > 0, np.log10(total + 1), np.log10((total + 1) / class_mass[word_class])
+    columns = [
+        *(block[name][0].values for name in ("doc_id", "is_training", "n_tokens")),
+        *(tokens.sums(figure[slots]) for figure in by_slot),
+        tokens._replace(values=word_class.astype("<u2")[slots]).to_binary(),
+    ]
+    return pa.table(columns, _SEQUENCE.split()[::2])
 
 
 def encode_corpus(docs: DataFrame, is_training: Column) -> Corpus:
@@ -123,7 +124,7 @@ def encode_corpus(docs: DataFrame, is_training: Column) -> Corpus:
     or empty text is just the end. Where ``is_training`` is null it is false. Every row counts and
     is scored, repeats and rows without an id too. Other columns are ignored.
     """
-    rows = docs.select(
+    rows = in_small_batches(docs).select(
         F.col("doc_id").cast("long"),
         F.coalesce(is_training, F.lit(False)).alias("is_training"),
         whole_text("text").alias("text"),
@@ -138,10 +139,9 @@ def encode_corpus(docs: DataFrame, is_training: Column) -> Corpus:
     has_unknown = np.isin(np.arange(N_CLASSES), np.arange(1, 1 + ENDING_CLASSES))
     class_mass = np.maximum(n_tokens + n_words + has_unknown, 1)
 
-    # The block size bounds each list.
-    entries = aggregate(slots, ["block"], "collect_list(struct(slot, total, class)) AS entries")
-    joined = blocks.drop("word", "n").join(entries, "block")
-    sequences = stored(joined.mapInArrow(partial(_sequences, class_mass), _SEQUENCE))
+    entries = slots.select("block", "slot", "total", "class").groupBy("block")
+    both = blocks.drop("word", "n").groupBy("block").cogroup(entries)
+    sequences = stored(both.applyInArrow(lambda a, b: _sequences(class_mass, a, b), _SEQUENCE))
     return Corpus(sequences, n_tokens, int(n_words.sum()))
 
 
@@ -174,16 +174,18 @@ def train_states(
     """Train the latent states in ``passes`` passes over every token of the training texts.
 
     The first iterations of Baum-Welch only break the symmetry between the states, so the passes
-    start from a model fitted on a small sample. Without training texts, all classes are as likely.
+    start from the better of two models fitted on a small sample. Without training texts, all
+    classes are as likely.
     """
     training = corpus.sequences.where("is_training")
-    model = HiddenMarkovModel.at_random(corpus.class_tokens, n_states, seed)
+    start = partial(HiddenMarkovModel.at_random, corpus.class_tokens, n_states, seed)
+    model = start()
     windows = training.select(F.substring("classes", 1, 2 * WINDOW).alias("classes"))
     sample = windows.orderBy(F.xxhash64("classes", F.lit(seed))).limit(SEED_WINDOWS).toArrow()
     if len(sample):
         drawn = _classes(sample["classes"].unique())
-        for _ in range(SEED_ITERATIONS):
-            model = HiddenMarkovModel.from_counts(model.expected_counts(drawn))
+        rivals = (start(odds).fitted(drawn, SEED_ITERATIONS) for odds in SEED_STICKINESS)
+        model = max(rivals, key=lambda rival: rival.log10_likelihoods(drawn).sum())
     for _ in range(passes):
         model = baum_welch_pass(training, model)
     return model
@@ -200,7 +202,9 @@ def score_corpus(corpus: Corpus, model: HiddenMarkovModel) -> DataFrame:
 
     n_tokens = int(corpus.class_tokens.sum())
     per_token = number(math.log10(n_tokens + corpus.n_words + 1))
-    scored = annotate(corpus.sequences, F.col("classes"), likelihoods, "class_score double", 1 << 25)
+    scored = annotate(
+        corpus.sequences, F.col("classes"), likelihoods, "class_score double", BLOCK_BYTES
+    )
     return scored.selectExpr(
         "doc_id",
         "is_training",
