@@ -1,6 +1,7 @@
 """The command line: one subcommand per job, with the job's keyword arguments as its options."""
 
 import argparse
+import dataclasses
 import inspect
 import logging
 import pkgutil
@@ -17,26 +18,35 @@ OPTION_HELP = {
     "alert_threshold": "the share of drifted fields above which the alert fires",
     "applicants": "about how many applicants to explain",
     "bins": "bins per histogram",
+    "colsample": "the share of inputs drawn for each tree",
     "deviation": "the deviation of a shift, in units of the input's scale",
     "every": "keep running with this trigger interval, such as '1 minute'",
     "files_per_batch": "the most files of a table in one micro-batch",
     "folds": "the number of folds",
     "history_dir": "the folder with the applications to merge into, if not the data folder",
     "inject": "whether to shift the resampled rows",
-    "max_delay": "bound the state: take rows received longer ago, such as '2 days', for repeats",
+    "learning_rate": "the share of each tree's step that is taken",
+    "max_bins": "the most bins of a numeric feature in boosting",
+    "max_depth": "the most levels of a tree",
+    "max_levels": "fail if a model would get more levels than this",
     "mean": "the mean shift, in units of the input's scale",
+    "min_child_weight": "the least sum of Hessians in a leaf",
     "min_level_rows": "levels with fewer training rows get no indicator",
     "model_name": "the registered model whose latest version is used",
+    "n_estimators": "the number of trees",
     "output_dir": "where to store the outputs, if not in a new folder below spark.checkpoint.dir",
+    "reg_alpha": "the L1 penalty on leaf values",
+    "reg_lambda": "the L2 penalty on leaf values",
     "registry_dir": "the folder with the registry, if not the data folder",
     "resamples": "the number of bootstrap resamples",
     "seed": "the seed of all draws",
     "size": "the number of draws, if not as many as there are rows",
     "steps": "steps per waterfall",
+    "subsample": "the share of rows drawn for each tree",
     "test_share": "the share of rows held out",
     "threshold": "the probability from which an applicant counts as bad",
     "top": "how many features or fields to list",
-    "tracking_dir": "where to log runs and register models, if not in a new folder",
+    "tracking_dir": "where to log runs and register models",
     "trials": "how many settings to try",
 }
 
@@ -51,14 +61,31 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     return {name: getattr(m, name) for m in modules for name in getattr(m, "__all__", ())}
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
+def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
+    """Add a keyword argument as an option, or a group of settings as one option for each."""
+    if dataclasses.is_dataclass(default):
+        for field in dataclasses.fields(default):
+            _add_option(command, field.name, field.type, getattr(default, field.name))
+        command.set_defaults(**{name: default})
+        return
+    kind = (get_args(kind) or [kind])[0]
     reading = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
-    flag = f"--{parameter.name.replace('_', '-')}"
-    meaning = OPTION_HELP[parameter.name]
-    if parameter.default is not None:
-        meaning += " (default: %(default)s)"
-    command.add_argument(flag, default=parameter.default, help=meaning, **reading)
+    command.add_argument(
+        f"--{name.replace('_', '-')}",
+        default=default,
+        required=name == "tracking_dir",
+        help=OPTION_HELP[name] + ("" if default is None else " (default: %(default)s)"),
+        **reading,
+    )
+
+
+def _gather_groups(options: dict) -> dict:
+    """Put the options that belong to a group of settings back into it."""
+    for name, group in list(options.items()):
+        if dataclasses.is_dataclass(group):
+            given = {field.name: options.pop(field.name) for field in dataclasses.fields(group)}
+            options[name] = dataclasses.replace(group, **given)
+    return options
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -73,7 +100,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder with the input tables")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
-                _add_option(command, parameter)
+                _add_option(command, parameter.name, parameter.annotation, parameter.default)
         command.add_argument("--save", metavar="PATH", help="write the whole result as Parquet")
         command.add_argument("--show", metavar="ROWS", type=int, default=25, help="rows to print")
     return parser
@@ -86,7 +113,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
     spark = build_session()
-    result = job(spark, **options)
+    result = job(spark, **_gather_groups(options))
     if save:
         result.write.parquet(save)
         result = spark.read.parquet(save)

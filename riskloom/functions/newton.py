@@ -3,6 +3,8 @@
 The sums over rows add up across tasks. The step needs only their total.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 
 from riskloom.functions.trees import sigmoid
@@ -33,31 +35,33 @@ def balanced_weights(good: int, bad: int) -> np.ndarray:
     return (good + bad) / (2 * np.array([good, bad], dtype=np.float64))
 
 
-class NewtonSearch:
+class NewtonSearch(NamedTuple):
     """Minimises ``0.5 * |coefficients|^2 + c * loss``, halving any step that overshoots."""
 
-    def __init__(self, width: int, c: float):
-        self.point = np.zeros(width + 1)
-        self.converged = False
-        self._c, self._iterations = c, 0
-        self._penalised = np.append(np.ones(width), 0.0)
-        self._best_point, self._best_objective = self.point, np.inf
-
-    def advance(self, sums: np.ndarray) -> None:
-        """Move on, given :func:`loss_sums` at the current point over all rows."""
-        self._iterations += 1
-        if self._iterations > MAX_ITERATIONS or not np.isfinite(sums).all():
+    c: float
+    point: np.ndarray
+    best_point: np.ndarray
+    best_objective: float = np.inf
+    iterations: int = 0
+    converged: bool = False
+
+    @classmethod
+    def start(cls, width: int, c: float) -> "NewtonSearch":
+        """A search for so many coefficients and an intercept, from zero."""
+        return cls(c, np.zeros(width + 1), np.zeros(width + 1))
+
+    def advanced(self, sums: np.ndarray) -> "NewtonSearch":
+        """The search one step on, given :func:`loss_sums` at its point over all rows."""
+        if self.iterations >= MAX_ITERATIONS or not np.isfinite(sums).all():
             raise ArithmeticError("The logistic model does not converge on these rows.")
-        size = len(self.point)
-        loss, gradient, hessian = np.split(self._c * sums, [1, 1 + size])
-        objective = loss[0] + self._penalised @ self.point**2 / 2
-        if objective > self._best_objective * (1 + 1e-10):
-            self.point = (self.point + self._best_point) / 2
-            return
-        self._best_point, self._best_objective = self.point, objective
+        size, iterations = len(self.point), self.iterations + 1
+        penalised = np.append(np.ones(size - 1), 0.0)
+        loss, gradient, hessian = np.split(self.c * sums, [1, 1 + size])
+        objective = loss[0] + penalised @ self.point**2 / 2
+        if objective > self.best_objective * (1 + 1e-10):
+            return self._replace(point=(self.point + self.best_point) / 2, iterations=iterations)
         step = np.linalg.solve(
-            hessian.reshape(size, size) + np.diag(self._penalised),
-            gradient + self._penalised * self.point,
+            hessian.reshape(size, size) + np.diag(penalised), gradient + penalised * self.point
         )
-        self.point = self.point - step
-        self.converged = bool(np.abs(step).max() < FINAL_STEP)
+        converged = bool(np.abs(step).max() < FINAL_STEP)
+        return NewtonSearch(self.c, self.point - step, self.point, objective, iterations, converged)

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 SEED = 42
+MAX_BINS = 64
 
 LOGISTIC = "logistic"
 BOOSTED = "boosted"
@@ -45,7 +46,7 @@ class Tree(NamedTuple):
 
 
 class Model(NamedTuple):
-    """A model with its encoder and scaler. ``version`` is None until it is registered.
+    """A model with its encoder and scaler. Only a registered one has a version and a run.
 
     Its margin is the intercept, plus the weighted inputs, plus one leaf of every tree.
     """
@@ -55,6 +56,7 @@ class Model(NamedTuple):
     inputs: tuple[Input, ...]
     trees: tuple[Tree, ...] = ()
     version: int | None = None
+    run_id: int | None = None
 
 
 @dataclass(frozen=True)
@@ -62,9 +64,8 @@ class BoostingSettings:
     """How boosted trees are grown.
 
     ``min_child_weight`` is the least sum of Hessians in a leaf. ``subsample`` and ``colsample``
-    are the shares of rows and inputs drawn for each tree. Trees with their own draws are grown
-    side by side while their learning rates add up to at most ``rate_per_pass``; with 0 every
-    tree's leaves are fitted to what all earlier trees left over.
+    are the shares of rows and inputs drawn for each tree. A numeric feature can be split at the
+    borders of up to ``max_bins`` bins.
     """
 
     n_estimators: int = 200
@@ -75,7 +76,7 @@ class BoostingSettings:
     colsample: float = 0.8
     reg_alpha: float = 0.0
     reg_lambda: float = 1.0
-    rate_per_pass: float = 0.2
+    max_bins: int = MAX_BINS
     seed: int = SEED
 
     def __post_init__(self):
@@ -83,3 +84,5 @@ class BoostingSettings:
             raise ValueError("Tree count, learning rate, depth and child weight must be positive.")
         if not (0 < self.subsample <= 1 and 0 < self.colsample <= 1):
             raise ValueError("The shares of rows and inputs must be above 0 and at most 1.")
+        if self.max_bins < 2:
+            raise ValueError("A numeric feature needs at least two bins.")

@@ -42,7 +42,7 @@ def in_cohort(block: Block, index: int) -> np.ndarray:
 
 @contextmanager
 def cached_blocks(
-    rows: DataFrame, n_rows: int, prepare: Callable[[Block], Block] = dict
+    rows: DataFrame, n_rows: int, prepare: Callable[[Block], object] = dict
 ) -> Iterator[RDD]:
     """Keep about ``n_rows`` rows on the executors as blocks, each passed through ``prepare``."""
 

@@ -7,6 +7,7 @@ import itertools
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -30,14 +31,30 @@ from riskloom.runtime import collect_bounded, in_parallel, local_copy, materiali
 INLINE_LEVELS = 1_024
 INLINE_LEVEL_BYTES = 4_096
 
-# Training works on dense matrices with a line per level.
-MAX_MODEL_LEVELS = 2_048
-
 _ENCODER_SCHEMA = (
     "field string, level string, n_rows bigint, dropped boolean, feature string, position int"
 )
 
 
+@dataclass(frozen=True)
+class LevelRules:
+    """Which levels of the coded fields get an indicator in a model. By default all do.
+
+    A model travels to every task, and a logistic fit needs memory for the square of its width. So
+    training fails, rather than leave any out, if more than ``max_levels`` levels have at least
+    ``min_level_rows`` rows. If free text in a coded field causes that, raise either.
+    """
+
+    min_level_rows: int = 1
+    max_levels: int = 4_096
+
+    def collect(self, statistics: DataFrame, n_layouts: int = 1) -> list[Row]:
+        """The rows of :func:`layout_statistics` for the numeric features and the chosen levels."""
+        chosen = statistics.where(f"level IS NULL OR n >= {self.min_level_rows:d}")
+        bound = n_layouts * (self.max_levels + len(NUMERIC_FEATURES) + 1)
+        return collect_bounded(chosen, bound, "features; raise max_levels or min_level_rows")
+
+
 class Layout(NamedTuple):
     """The model inputs that fit a set of training rows, and the sizes of its classes."""
 
@@ -244,6 +261,11 @@ def layout_statistics(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return moments.unionByName(_level_counts(rows, CODED_FIELDS, keys), allowMissingColumns=True)
 
 
+def _indicators(counts: Sequence[Row]) -> Iterator[Input]:
+    for field, levels in _levels_in_order(counts).items():
+        yield from (Input(f"{field}_{level}", field, level) for level in levels[1:])
+
+
 def to_layout(statistics: Sequence[Row]) -> Layout:
     """Build the layout of valid, labelled rows from their collected statistics."""
     if not statistics:
@@ -254,47 +276,45 @@ def to_layout(statistics: Sequence[Row]) -> Layout:
         row = numeric[name]
         mean, variance = (row.low, 0) if row.low == row.high else (row.total / row.n, row.variance)
         inputs.append(Input(name, name, mean=mean, scale=math.sqrt(variance) or 1.0))
-    for field, levels in _levels_in_order(statistics).items():
-        inputs += [Input(f"{field}_{level}", field, level) for level in levels[1:]]
     bad = round(numeric["target"].total)
-    return Layout(tuple(inputs), numeric["target"].n - bad, bad)
-
+    return Layout((*inputs, *_indicators(statistics)), numeric["target"].n - bad, bad)
 
-def fit_layout(rows: DataFrame, min_level_rows: int = 1) -> Layout:
-    """Fit scaler and encoder for training on valid, labelled rows.
 
-    Levels with fewer than ``min_level_rows`` rows get no indicator. Raise it if free text in a
-    coded field gives more levels than a model can hold.
-    """
-    statistics = layout_statistics(rows).where(f"level IS NULL OR n >= {min_level_rows:d}")
-    what = "levels to train on; raise min_level_rows"
-    return to_layout(collect_bounded(statistics, MAX_MODEL_LEVELS, what))
+def fit_layout(rows: DataFrame, levels: LevelRules = LevelRules()) -> Layout:
+    """Fit scaler and encoder for training on valid, labelled rows."""
+    return to_layout(levels.collect(layout_statistics(rows)))
 
 
-def pooled_layouts(statistics: DataFrame, key: str, n_layouts: int) -> list[Layout]:
+def pooled_layouts(
+    statistics: DataFrame, key: str, n_layouts: int, levels: LevelRules = LevelRules()
+) -> list[Layout]:
     """A layout for each ``key`` from 0, from the statistics of the disjoint parts of its rows."""
-    pooled = _pool_statistics(statistics, key)
-    rows = collect_bounded(pooled, n_layouts * MAX_MODEL_LEVELS, "levels to train on")
-    return [to_layout([row for row in rows if row[key] == index]) for index in range(n_layouts)]
+    by_key = defaultdict(list)
+    for row in levels.collect(_pool_statistics(statistics, key), n_layouts):
+        by_key[row[key]].append(row)
+    return [to_layout(by_key[index]) for index in range(n_layouts)]
 
 
-def stored_inputs(scaler: DataFrame, encoder: DataFrame) -> tuple[Input, ...]:
-    """The model inputs that a stored scaler and encoder describe."""
+def stored_inputs(
+    scaler: DataFrame, encoder: DataFrame, levels: LevelRules = LevelRules()
+) -> tuple[Input, ...]:
+    """The inputs of a model on the rows that a stored scaler and encoder describe."""
     moments = {row.feature: row for row in scaler.take(len(NUMERIC_FEATURES))}
-    kept = collect_bounded(encoder.where("NOT dropped"), MAX_MODEL_LEVELS, "levels to train on")
-    kept.sort(key=lambda row: row.position)
+    counts = encoder.where("field != 'age_group'").selectExpr("field", "level", "n_rows AS n")
     return (
         *(Input(f, f, mean=moments[f].mean, scale=moments[f].scale) for f in NUMERIC_FEATURES),
-        *(Input(row.feature, row.field, row.level) for row in kept),
+        *_indicators(levels.collect(counts)),
     )
 
 
-def feature_matrix(encoded: DataFrame, inputs: Sequence[Input], keep: Sequence[str]) -> DataFrame:
-    """Line encoded rows up with a feature list, numeric ones first, as dense ``features``.
+def feature_matrix(encoded: DataFrame, features: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Line encoded rows up with a :func:`feature_list` of any length, as dense ``features``.
 
-    Indicators that a row lacks become 0, and those that the list lacks are left out.
+    Indicators that a row lacks become 0, and those that the list lacks are left out. The list of
+    names that reaches the tasks is no longer than each row of the result.
     """
-    numbers = array(item.field for item in inputs if item.level is None)
-    names = array(text(item.feature) for item in inputs if item.level is not None)
-    indicators = f"transform({names}, name -> double(array_contains(indicators, name)))"
-    return encoded.selectExpr(*keep, f"concat({numbers}, {indicators}) AS features")
+    in_order = "sort_array(collect_list(struct(position, feature))).feature"
+    names = features.where(f"position >= {len(NUMERIC_FEATURES)}").selectExpr(in_order).scalar()
+    indicators = "transform(_names, name -> double(array_contains(indicators, name)))"
+    dense = f"concat({array(NUMERIC_FEATURES)}, {indicators}) AS features"
+    return encoded.withColumn("_names", names).selectExpr(*keep, dense)

@@ -63,13 +63,7 @@ def _narrow(cut: _Cut, histogram: Sequence[Row], new_bits: int) -> _Cut:
     raise RuntimeError("The table changed while it was being split.")
 
 
-def _deal(rows: DataFrame, key: str, part_sizes: Callable[[Counter], Mapping]) -> str:
-    """An expression that deals each class, in order of ``key``, into parts of exact sizes.
-
-    Instead of sorting the rows, this finds the key at each border between parts by radix
-    selection on small histograms. The rows themselves are never shuffled.
-    """
-    keyed = rows.selectExpr("target", f"{key} AS key")
+def _find_cuts(keyed: DataFrame, part_sizes: Callable[[Counter], Mapping]) -> list[_Cut]:
     shift = 64 - BITS_PER_SCAN
     histogram = _histogram(keyed, shift)
     class_sizes = Counter()
@@ -90,6 +84,20 @@ def _deal(rows: DataFrame, key: str, part_sizes: Callable[[Counter], Mapping]) -
         shift -= new_bits
         histogram = _histogram(keyed.where(near), shift)
         cuts = [_narrow(cut, histogram, new_bits) for cut in cuts]
+    return cuts
+
+
+def _deal(rows: DataFrame, key: str, part_sizes: Callable[[Counter], Mapping]) -> str:
+    """An expression that deals each class, in order of ``key``, into parts of exact sizes.
+
+    Instead of sorting the rows, this finds the key at each border between parts by radix
+    selection on small histograms. The rows themselves are read once and never shuffled.
+    """
+    keyed = rows.selectExpr("tinyint(target) AS target", f"{key} AS key").persist()
+    try:
+        cuts = _find_cuts(keyed, part_sizes)
+    finally:
+        keyed.unpersist()
     passed = [f"int(target = {cut.target} AND {key} >= {cut.prefix})" for cut in cuts]
     return " + ".join(passed) or "0"
 

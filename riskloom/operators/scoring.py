@@ -175,3 +175,9 @@ def loss_by_tree(rows: DataFrame, model: Model) -> DataFrame:
         partial_losses, "tree_no int, loss double, n bigint"
     )
     return aggregate(partial, ["tree_no"], "sum(loss) / sum(n) AS log_loss")
+
+
+def mark_best_tree(losses: DataFrame) -> DataFrame:
+    """Add ``is_best`` for the tree after which the loss is lowest, the earliest of equals."""
+    # The window holds one row per tree.
+    return losses.selectExpr("*", "row_number() OVER (ORDER BY log_loss, tree_no) = 1 AS is_best")

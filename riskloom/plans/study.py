@@ -5,8 +5,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.sql import stack, text, texts
+from riskloom.model import BoostingSettings
 from riskloom.operators import metrics, profile
-from riskloom.operators.encoding import fit_layout
+from riskloom.operators.encoding import LevelRules, fit_layout
 from riskloom.operators.sampling import train_and_test
 from riskloom.plans.training import WITHOUT_SAMPLING, hold_contest, importance_table
 from riskloom.sources import tables
@@ -60,6 +61,8 @@ def explore_and_compare(
     *,
     output_dir: str | None = None,
     tracking_dir: str | None = None,
+    settings: BoostingSettings = WITHOUT_SAMPLING,
+    levels: LevelRules = LevelRules(),
 ) -> DataFrame:
     """The whole study: balance, histograms, split, both models tracked, curves and importances.
 
@@ -67,7 +70,7 @@ def explore_and_compare(
     """
     experiment = Experiment.start(spark, tracking_dir)
     train, test = train_and_test(tables.training_history(spark, data_dir))
-    contest = hold_contest(experiment, train, test, fit_layout(train), WITHOUT_SAMPLING)
+    contest = hold_contest(experiment, train, test, fit_layout(train, levels), settings)
     name = f"array({texts(model.name for model in contest.models)})[position] AS model_name"
     sizes = (
         profile.balance_of_classes(rows).selectExpr(f"'{split}' AS split", "*")

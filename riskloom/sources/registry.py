@@ -55,7 +55,8 @@ def _assemble(version: Row, tree_rows: Sequence[Row]) -> Model:
     )
     if version.model_name.startswith("boosted") and not trees:
         raise ModelNotFound(f"{label} has no trees.")
-    return Model(version.model_name, version.intercept, inputs, trees, version.version)
+    identity = version.version, version.run_id
+    return Model(version.model_name, version.intercept, inputs, trees, *identity)
 
 
 def _with_trees(spark: SparkSession, folder: str, versions: Sequence[Row]) -> list[Model]:
@@ -96,6 +97,15 @@ def load_all_models(spark: SparkSession, folder: str) -> list[Model]:
     return _with_trees(spark, folder, collect_bounded(versions, MAX_VERSIONS, "model versions"))
 
 
+def load_history(spark: SparkSession, folder: str, name: str) -> list[tuple[datetime, Model]]:
+    """Every version of a model in ascending order, with the time of its registration."""
+    named = read_table(spark, folder, "model_versions").where(f"model_name = {text(name)}")
+    versions = collect_bounded(named.orderBy("version", "model_id"), MAX_VERSIONS, "model versions")
+    if not versions:
+        raise ModelNotFound(f"The registry in {folder} has no version of '{name}'.")
+    return list(zip((row.registered_at for row in versions), _with_trees(spark, folder, versions)))
+
+
 def highest_versions(spark: SparkSession, folders: Sequence[str], names: Sequence[str]) -> dict:
     """The highest version of each name in any of the registries, 0 if there is none."""
     highest = dict.fromkeys(names, 0)
@@ -135,7 +145,7 @@ def register_models(
         inputs = [item._asdict() for item in model.inputs]
         version_rows.append((model_id, model.name, version, run_id, now, model.intercept, inputs))
         tree_rows += [(new_id(), model_id, t.number, _node_records(model, t)) for t in model.trees]
-        registered.append(model._replace(version=version))
+        registered.append(model._replace(version=version, run_id=run_id))
     append_rows(spark, folder, "model_trees", tree_rows)
     append_rows(spark, folder, "model_versions", version_rows)
     return registered

@@ -2,19 +2,25 @@
 
 import math
 import os
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskloom.definitions import definition
+from riskloom.model import BoostingSettings
 from riskloom.runtime import small_frame
 from riskloom.sources.tables import SCHEMAS, table_path
 
+# For tests of what happens around training, a few trees with large steps will do.
+QUICK = BoostingSettings(n_estimators=12, learning_rate=0.3, max_depth=3)
+
 # An applicant made up for the tests.
 APPLICANT = {
     "checking_account": "A12",
@@ -38,12 +44,34 @@ APPLICANT = {
     "telephone": "A191",
     "foreign_worker": "A201",
 }
+AGES = range(1, 101)
+CODED = [field for field, value in APPLICANT.items() if isinstance(value, str)]
+NUMERIC = [field for field in APPLICANT if field not in CODED]
 
 
 def sample_folder(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
+def work_done(spark, action):
+    """The rows that the tasks of an action read from files, wrote to files and shuffled."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    work = Counter()
+    for number in range(first, context.dagScheduler().nextStageId()):
+        stage = context.statusStore().lastStageAttempt(number)
+        work.update(
+            read=stage.inputRecords(),
+            written=stage.outputRecords(),
+            shuffled=stage.shuffleWriteRecords(),
+        )
+    return work
+
+
 def rows_of(frame):
     return frame.toArrow().to_pylist()
 
@@ -122,6 +150,22 @@ def assert_same_rows(actual, expected):
         assert _is_close(got, wanted), f"{got} != {wanted}"
 
 
+def assert_returns(frame, expected):
+    """The frame has just these rows, given as values in the order of its columns."""
+    plain = ([v.item() if isinstance(v, np.generic) else v for v in row] for row in expected)
+    rows = [dict(zip(frame.columns, row, strict=True)) for row in plain]
+    assert rows
+    assert_same_rows(rows_of(frame), rows)
+
+
+def assert_same_model(actual, expected):
+    """Equal inputs and trees, up to the rounding of sums."""
+    for got, wanted in zip(
+        actual.inputs + actual.trees, expected.inputs + expected.trees, strict=True
+    ):
+        assert _is_close(list(got), list(wanted)), f"{got} != {wanted}"
+
+
 def assert_matches_definition(frame, name, folder):
     assert_same_rows(rows_of(frame), run_sql(folder, definition(name)))
 
@@ -144,6 +188,42 @@ def valid_arrivals(folder):
     return {row["app_id"]: row for row in read_rows(folder, "arrivals") if is_valid(row)}
 
 
+def both_sides(folder, labelled=False):
+    """Baseline and production rows by side, repeats once; or only those with a label."""
+    history = read_rows(folder, "applications")
+    arrivals = list({row["app_id"]: row for row in read_rows(folder, "arrivals")}.values())
+    if labelled:
+        labels = reported_labels(read_rows(folder, "outcomes"))
+        history = [row for row in history if row["target"] in (0, 1)]
+        arrivals = [r | {"target": labels[r["app_id"]]} for r in arrivals if r["app_id"] in labels]
+    return {"reference": history, "current": arrivals}
+
+
+def value_of(row, field):
+    """A stored or derived field of any row; None if it is null, NaN or infinite."""
+    if field == "age_group":
+        return with_derived(APPLICANT | {"age": row["age"]})[field] if row["age"] in AGES else None
+    if field == "credit_per_month":
+        parts = value_of(row, "credit_amount"), row["duration"]
+        return None if None in parts else parts[0] / max(parts[1], 1)
+    return row[field] if not isinstance(row[field], float) or math.isfinite(row[field]) else None
+
+
+def values_of(rows, field):
+    return [value for row in rows if (value := value_of(row, field)) is not None]
+
+
+def grouped(rows, key):
+    groups = defaultdict(list)
+    for row in rows:
+        groups[key(row) if callable(key) else row[key]].append(row)
+    return groups
+
+
+def month_of(row):
+    return row["applied_at"].date().replace(day=1)
+
+
 def reported_labels(outcomes):
     ordered = sorted(outcomes, key=lambda row: (row["reported_at"], row["outcome_id"]))
     return {row["app_id"]: row["outcome"] - 1 for row in ordered if row["outcome"] in (1, 2)}

@@ -3,12 +3,12 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from riskloom.functions.splits import drawn_rows
+from riskloom.functions.splits import drawn_inputs, drawn_rows
 from riskloom.model import BoostingSettings
-from riskloom.operators import blocks, boosting, metrics
+from riskloom.operators import blocks, boosting, metrics, tuning
 from riskloom.operators.encoding import fit_layout
-from riskloom.operators.sampling import train_and_test, with_folds
-from riskloom.operators.scoring import with_probability
+from riskloom.operators.sampling import train_and_test
+from riskloom.operators.scoring import with_chosen_probability, with_probability
 from riskloom.sources.tables import training_history
 from tests import support
 from tests.support import APPLICANT, by_key, table_frame
@@ -39,35 +39,50 @@ def replay(model, folder):
         margin += [tree.leaf[support.walk(tree, row)] for row in values]
 
 
-def test_every_split_of_the_first_tree_has_the_greatest_gain(awkward, rows, layout):
-    settings = BoostingSettings(n_estimators=1, subsample=1, colsample=1, min_child_weight=5)
-    ((tree, values, g, h),) = replay(boosting.fit_boosted(rows, layout, settings), awkward)
-    cuts = boosting.fit_cuts(rows)
-    candidates = [
-        values[:, position] < threshold
+def test_every_split_of_every_tree_is_the_best_for_what_earlier_trees_left(awkward, rows, layout):
+    settings = BoostingSettings(n_estimators=24, learning_rate=0.2, min_child_weight=5, max_bins=24)
+    model = boosting.fit_boosted(rows, layout, settings)
+    (cuts,) = boosting.fit_cuts(rows, ["true"], settings.max_bins)
+    assert max(map(len, cuts.values())) == 23
+    splits = [
+        (position, threshold)
         for position, i in enumerate(layout.inputs)
         for threshold in ([0.5] if i.mean is None else (np.array(cuts[i.field]) - i.mean) / i.scale)
     ]
-
-    def gain(here, yes):
-        sides = here & yes, here & ~yes, here
-        worth = [g[side].sum() ** 2 / (h[side].sum() + 1) for side in sides]
-        return (worth[0] + worth[1] - worth[2]) * all(h[side].sum() >= 5 for side in sides)
-
-    members = {0: np.ones(len(g), bool)}
-    for node, feature in enumerate(tree.feature):
-        here = members[node]
-        assert tree.cover[node] == pytest.approx(h[here].sum(), rel=1e-4)
-        if feature is not None:
+    key_of = dict(rows.selectExpr("app_id", "hash(app_id)").collect())
+    keys = np.array([key_of[row["app_id"]] for row in support.training_rows(awkward)]).astype("u4")
+
+    for tree, values, g, h in replay(model, awkward):
+        allowed = drawn_inputs(len(layout.inputs), tree.number, settings)
+        candidates = np.array(
+            [values[:, at] < threshold for at, threshold in splits if allowed[at]]
+        )
+
+        def gain(here, yes):
+            sides = here & yes, here & ~yes, here
+            worth = [(side @ g) ** 2 / (side @ h + 1) for side in sides]
+            return (worth[0] + worth[1] - worth[2]) * (np.minimum(sides[0] @ h, sides[1] @ h) >= 5)
+
+        members = {0: (drawn_rows(keys, tree.number, settings), 0)}
+        for node, feature in enumerate(tree.feature):
+            here, depth = members[node]
+            best = gain(here, candidates).max()
+            assert tree.cover[node] == pytest.approx(h[here].sum(), rel=1e-4)
+            if feature is None:
+                assert depth == settings.max_depth or best < 1e-4
+                continue
             yes = values[:, feature] < tree.threshold[node]
-            best = max(gain(here, candidate) for candidate in candidates)
-            assert [tree.gain[node], gain(here, yes)] == pytest.approx([best, best], rel=1e-3)
-            members |= {tree.yes_node[node]: here & yes, tree.no_node[node]: here & ~yes}
-    assert 15 < len(members) <= 31
+            assert allowed[feature] and depth < settings.max_depth
+            assert [
+                tree.gain[node], gain(here, yes)
+            ] == pytest.approx([best] * 2, rel=1e-3, abs=1e-3)
+            members[tree.yes_node[node]] = here & yes, depth + 1
+            members[tree.no_node[node]] = here & ~yes, depth + 1
+    assert len(model.trees) == 24 and sum(len(tree.leaf) for tree in model.trees) > 24 * 15
 
 
 def test_leaves_are_penalised_newton_steps_on_what_earlier_trees_left(awkward, rows, layout):
-    settings = replace(BRIEF, subsample=1, reg_alpha=0.5, reg_lambda=4, rate_per_pass=0)
+    settings = replace(BRIEF, subsample=1, reg_alpha=0.5, reg_lambda=4)
     for tree, values, g, h in replay(boosting.fit_boosted(rows, layout, settings), awkward):
         reached = np.array([support.walk(tree, row) for row in values])
         for node in set(reached):
@@ -107,14 +122,27 @@ def test_each_tree_draws_its_own_rows():
     assert shares == pytest.approx([0.8, 0.8, 0.64], abs=0.01)
 
 
-def test_a_fold_is_scored_by_the_model_of_the_other_folds(rows, layout, monkeypatch):
-    folded, cuts = with_folds(rows), boosting.fit_cuts(rows)
-    with boosting.training_set(folded, layout, boosting.fold_cohorts(5)) as training:
-        scored = boosting.out_of_fold(training, BRIEF).where("fold = 3")
-    monkeypatch.setattr(boosting, "fit_cuts", lambda rows: cuts)
-    model = boosting.fit_boosted(folded.where("fold != 3"), layout, BRIEF)
-    expected = with_probability(folded.where("fold = 3"), model).select(scored.columns)
-    assert by_key(scored, "app_id") == by_key(expected, "app_id")
+def test_a_fold_is_scored_by_the_model_of_the_other_folds_alone(rows):
+    with tuning.stratified_folds(rows) as folds:
+        scored = folds.validate(BRIEF)[1].where("fold = 3")
+    others = folds.rows.where("fold != 3")
+    model = boosting.fit_boosted(others, fit_layout(others), BRIEF)
+    expected = with_chosen_probability(folds.rows.where("fold = 3"), [model], "0")
+    assert by_key(scored, "app_id") == by_key(expected.select(scored.columns), "app_id")
+
+
+def test_changing_held_out_rows_leaves_their_folds_model_as_it_was(rows):
+    with tuning.stratified_folds(rows) as folds:
+        before = folds.models(BRIEF)
+    changed = folds.rows.selectExpr(
+        "* EXCEPT (credit_amount, purpose, fold)",
+        "IF(fold = 0, 7 * credit_amount, credit_amount) AS credit_amount",
+        "IF(fold = 0, 'A0', purpose) AS purpose",
+    )
+    with tuning.stratified_folds(changed) as folds:
+        after = folds.models(BRIEF)
+    support.assert_same_model(after[0], before[0])
+    assert len(after[1].inputs) == len(before[1].inputs) + 1
 
 
 def test_an_interaction_among_many_levels_is_learned(spark):
@@ -133,17 +161,9 @@ def test_an_interaction_among_many_levels_is_learned(spark):
     assert set(sorted(shares, key=shares.get)[-2:]) == {"age", "job_J2"}
 
 
-def test_trees_grown_side_by_side_predict_as_well_as_trees_grown_in_turn(spark, medium):
-    train, test = train_and_test(training_history(spark, medium))
-    layout, figures = fit_layout(train), []
-    for settings in (BoostingSettings(), BoostingSettings(rate_per_pass=0)):
-        scored = with_probability(test, boosting.fit_boosted(train, layout, settings))
-        figures.append(tuple(metrics.measure(scored, []).select("roc_auc", "log_loss").first()))
-    assert figures[0][0] > 0.8
-    assert figures[0] == pytest.approx(figures[1], abs=0.005)
-
-
-@pytest.mark.parametrize("faulty", [{"n_estimators": 0}, {"subsample": 0}, {"colsample": 1.5}])
+@pytest.mark.parametrize(
+    "faulty", [{"n_estimators": 0}, {"subsample": 0}, {"colsample": 1.5}, {"max_bins": 1}]
+)
 def test_faulty_settings_are_refused(faulty):
     with pytest.raises(ValueError):
         BoostingSettings(**faulty)

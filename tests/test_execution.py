@@ -80,3 +80,12 @@ def test_the_command_line_passes_options_and_saves_the_result(spark, small, tmp_
 
 def test_the_help_lists_every_job():
     assert set(cli.find_jobs()) < set(cli.build_parser().format_help().split())
+
+
+def test_the_command_line_builds_settings_and_needs_a_tracking_folder(spark, small, tmp_path):
+    command = ["train_boosted", small, "--n-estimators", "2", "--min-level-rows", "100"]
+    with pytest.raises(SystemExit):
+        cli.main(command)
+    cli.main([*command, "--tracking-dir", str(tmp_path)])
+    model = load_model(spark, str(tmp_path), "boosted")
+    assert len(model.trees) == 2 and len(model.inputs) < 50

@@ -1,17 +1,20 @@
 import math
 from collections import Counter
 from dataclasses import replace
+from datetime import datetime
 
 import numpy as np
 import pytest
 
 from riskloom.operators import tuning
+from riskloom.operators.encoding import LevelRules
 from riskloom.plans import retraining, study, tracking, training
+from riskloom.runtime import TooManyRows
 from riskloom.sources import registry as model_registry
 from riskloom.sources.editions import latest_edition
 from riskloom.sources.registry import ModelNotFound, load_model, register_models
 from tests import support
-from tests.support import by_key, read_rows, roc_area, rows_of
+from tests.support import QUICK, by_key, read_rows, roc_area, rows_of
 
 
 def test_both_models_are_logged_registered_and_compared(spark, medium, tmp_path):
@@ -35,6 +38,42 @@ def test_both_models_are_logged_registered_and_compared(spark, medium, tmp_path)
     assert [row["run_id"] for row in read_rows(folder, "winners")] == [board["boosted"]["run_id"]]
     assert sum(row["n_rows"] for row in read_rows(folder, "confusion_matrices")) == len(scored)
     assert len({row["run_id"] for row in read_rows(folder, "roc_points")}) == 2
+    logged = [row for row in read_rows(folder, "run_metrics") if row["metric"] == "test_log_loss"]
+    losses = {row["step"]: row["value"] for row in logged if row["run_id"] == model.run_id}
+    assert len(logged) == 200 and 0.47 < losses[200] < losses[50] < losses[10] < losses[1]
+    assert losses[200] == pytest.approx(board["boosted"]["log_loss"])
+
+
+def test_the_held_out_loss_is_logged_after_every_tree(spark, small, tmp_path):
+    options = {"tracking_dir": str(tmp_path), "settings": QUICK}
+    scored = training.train_and_register(spark, small, **options).where("model_name = 'boosted'")
+    held_out, model = by_key(scored, "app_id"), load_model(spark, str(tmp_path), "boosted")
+    history = support.training_rows(small)
+    test = [row for row in history if row["app_id"] in held_out]
+
+    def loss(n_trees):
+        so_far = model._replace(trees=model.trees[:n_trees])
+        given = [abs(1 - row["target"] - support.probability_of(so_far, row)) for row in test]
+        return -np.log(given).mean()
+
+    losses = {n: loss(n) for n in range(1, QUICK.n_estimators + 1)}
+    sizes = len(history) - len(test), len(test)
+    assert sorted(map(tuple, training.log_training_loss(spark, small, **options).collect())) == [
+        (n, *sizes, pytest.approx(value), value == min(losses.values()))
+        for n, value in losses.items()
+    ]
+
+
+def test_three_thousand_free_text_codes_all_become_inputs(spark, small, tmp_path):
+    usual = support.training_rows(small)
+    rows = usual + [usual[i % 1000] | {"app_id": -i, "purpose": f"note {i}"} for i in range(3000)]
+    folder = support.make_folder(tmp_path / "in", small, applications=rows)
+    features = by_key(training.train_logistic(spark, folder), "feature")
+    assert sum(name.startswith("purpose_note") for name in features) == 3000
+    with pytest.raises(TooManyRows, match="max_levels"):
+        training.train_boosted(spark, folder, levels=LevelRules(max_levels=100))
+    training.train_boosted(spark, folder, tracking_dir=str(tmp_path), settings=QUICK)
+    assert len(load_model(spark, str(tmp_path), "boosted").inputs) == len(features) - 1
 
 
 def test_a_stop_while_registering_leaves_no_version(spark, small, tmp_path, monkeypatch):
@@ -51,7 +90,7 @@ def test_a_stop_while_registering_leaves_no_version(spark, small, tmp_path, monk
     with pytest.raises(ModelNotFound):
         load_model(spark, folder, "boosted")
     assert [m.version for m in register_models(spark, folder, [(1, model), (2, model)])] == [1, 2]
-    assert load_model(spark, folder, "boosted", version=1) == model
+    assert load_model(spark, folder, "boosted", version=1) == model._replace(run_id=1)
 
 
 def test_an_unreadable_registry_counts_as_having_no_model(spark, tmp_path):
@@ -111,7 +150,35 @@ def test_a_full_search_covers_the_space_and_extends_a_short_one():
     assert replace(tuning.draw_settings(3, seed=1)[0], seed=42) != drawn[0]
 
 
-def test_the_best_trial_is_refitted_and_registered(spark, small, tmp_path, monkeypatch):
+def test_even_the_first_trial_draws_from_the_whole_space():
+    firsts = [tuning.draw_settings(3, seed)[0] for seed in range(300)]
+    assert {settings.max_depth for settings in firsts} == set(range(3, 10))
+    sizes = sorted(settings.n_estimators for settings in firsts)
+    assert sizes[0] < 110 and sizes[-1] > 590 and 300 < sizes[150] < 400
+
+
+@pytest.fixture
+def few_trees(monkeypatch):
+    monkeypatch.setitem(tuning.SEARCH_SPACE, "n_estimators", (5, 9, "whole"))
+
+
+def test_a_stopped_search_has_logged_its_finished_trials(
+    spark, small, tmp_path, monkeypatch, few_trees
+):
+    validate, last = tuning.Folds.validate, tuning.draw_settings(3)[-1]
+
+    def validate_or_stop(folds, settings):
+        if settings == last:
+            raise InterruptedError
+        return validate(folds, settings)
+
+    monkeypatch.setattr(tuning.Folds, "validate", validate_or_stop)
+    with pytest.raises(InterruptedError):
+        training.train_tuned_and_register(spark, small, trials=3, tracking_dir=str(tmp_path))
+    assert [row["run_name"] for row in read_rows(tmp_path, "runs")] == ["trial", "trial"]
+
+
+def test_the_best_trial_is_refitted_and_registered(spark, small, tmp_path, monkeypatch, few_trees):
     folder, search, searched = str(tmp_path), tuning.search, []
 
     def note_and_search(rows, *arguments):
@@ -119,7 +186,7 @@ def test_the_best_trial_is_refitted_and_registered(spark, small, tmp_path, monke
         return search(rows, *arguments)
 
     monkeypatch.setattr(tuning, "search", note_and_search)
-    trials = rows_of(training.tune_briefly_and_register(spark, small, tracking_dir=folder))
+    trials = rows_of(training.train_tuned_and_register(spark, small, trials=3, tracking_dir=folder))
     assert searched == [len(support.training_rows(small)) * 4 // 5]
     best = max(trials, key=lambda row: row["mean_auc"])
     model = load_model(spark, folder, "boosted_tuned")
@@ -137,7 +204,9 @@ def test_the_best_trial_is_refitted_and_registered(spark, small, tmp_path, monke
 
 def test_alerts_bring_challengers_and_only_winners_are_promoted(spark, medium, tmp_path):
     folder = str(tmp_path)
-    months = sorted(retraining.retrain_on_drift(spark, medium, tracking_dir=folder).collect())
+    settings = replace(QUICK, n_estimators=50, learning_rate=0.2, max_depth=4)
+    months = retraining.retrain_on_drift(spark, medium, tracking_dir=folder, settings=settings)
+    months = sorted(months.collect())
     serving = load_model(spark, medium, "boosted").version
     n_history = len(support.training_rows(medium))
     assert {row.alert for row in months} == {row.promoted for row in months} == {False, True}
@@ -154,9 +223,30 @@ def test_alerts_bring_challengers_and_only_winners_are_promoted(spark, medium, t
     assert load_model(spark, folder, "boosted") == winner._replace(name="boosted", version=serving)
 
 
+def test_later_months_leave_earlier_challengers_as_they_were(spark, small, tmp_path):
+    arrivals, october = read_rows(small, "arrivals"), datetime(2024, 10, 1)
+    early = [row for row in arrivals if row["applied_at"] < october]
+    # The later months bring a new level and far greater amounts.
+    late = [
+        row | {"job": "A0", "credit_amount": 9e5}
+        for row in arrivals
+        if row["applied_at"] >= october
+    ]
+    firsts = []
+    for name, rows in (("early", early), ("all", early + late)):
+        folder, runs = support.make_folder(
+            tmp_path / name, small, arrivals=rows
+        ), f"{tmp_path}/{name}-runs"
+        retraining.retrain_on_drift(spark, folder, tracking_dir=runs, settings=QUICK)
+        firsts.append(load_model(spark, runs, "boosted_challenger", version=1))
+    support.assert_same_model(*firsts)
+
+
 def test_the_study_is_complete_and_consistent(spark, awkward, tmp_path):
     output, folder = str(tmp_path / "study"), str(tmp_path / "runs")
-    result = study.explore_and_compare(spark, awkward, output_dir=output, tracking_dir=folder)
+    result = study.explore_and_compare(
+        spark, awkward, output_dir=output, tracking_dir=folder, settings=QUICK
+    )
     figures = by_key(result, "section", "series", "item", "figure")
     sizes = Counter(section for section, *_ in figures)
     assert sizes.pop("roc_curves") > 100
