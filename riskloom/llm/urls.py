@@ -111,7 +111,9 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fit_markov_models(examples: DataFrame) -> UrlModel | None:
-    partial = examples.mapInArrow(lambda p: combined(_count_grams(p), ["gram"]), "gram long, n long")
+    partial = examples.mapInArrow(
+        lambda p: combined(_count_grams(p), ["gram"]), "gram long, n long"
+    )
     # The window holds one row per byte value.
     context = "OVER (PARTITION BY gram >> 8)"
     counts = aggregate(partial, ["gram"], "sum(n) AS n").selectExpr(
@@ -146,9 +148,9 @@ def _calibrate(examples: DataFrame, model: UrlModel) -> UrlModel:
     if not (n_allowed and n_blocked):
         return model
     target = np.where(label, (n_blocked + 1) / (n_blocked + 2), 1 / (n_allowed + 2))
-    search = NewtonSearch(1, c=100.0)
+    search = NewtonSearch.start(1, c=100.0)
     while not search.converged:
-        search.advance(loss_sums(ratio[None], target, n, search.point))
+        search = search.advanced(loss_sums(ratio[None], target, n, search.point))
     return model._replace(slope=search.point[0], offset=search.point[1])
 
 
