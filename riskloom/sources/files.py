@@ -1,5 +1,7 @@
 """Listing and marking on whatever file system a path names (HDFS, an object store, local)."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -30,3 +32,17 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file that must not exist yet."""
     system, location = _locate(spark, path)
     system.create(location, False).close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that must not exist yet."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()

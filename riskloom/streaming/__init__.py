@@ -3,5 +3,4 @@
 A job works off the files that are there and returns its stored result; with ``every`` it keeps
 running. Started again on the same ``output_dir``, it resumes where it stopped. No row is dropped
 for being late, so a result does not depend on the order of the rows or on the batch borders.
-For ``max_delay``, which gives that up to bound the state, see ``batches.first_deliveries``.
 """

@@ -4,23 +4,20 @@ Micro-batch n stores edition n, computed only from the batch and from the editio
 batch that Spark replays after a stop therefore replaces its own edition with an equal one.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import BooleanType
 
-from riskloom.runtime import output_folder, small_frame
-from riskloom.sources.editions import Edition, complete_editions, new_edition
-from riskloom.sources.tables import table_path
+from riskloom.runtime import output_folder
+from riskloom.sources.editions import Edition, new_edition
+from riskloom.streaming.outputs import Merge, Outputs, shelf_of
 
 FILES_PER_BATCH = 1_000
 
-# An upserted table is stored whole in every so-manieth edition, and as changed rows in between.
-BATCHES_PER_SNAPSHOT = 16
-
 # The keys seen so far outgrow the heap, so they are kept in RocksDB.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -30,67 +27,10 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-Schema = str | StructType
-Merge = Callable[[DataFrame], DataFrame]
-
-
-class Outputs:
-    """The tables that some micro-batches have stored.
 
-    Before the first batch all are empty, and can be read only with a ``schema``.
-    """
-
-    def __init__(self, spark: SparkSession, editions: Sequence[Edition]):
-        self._spark = spark
-        self._editions = editions
-
-    @classmethod
-    def of(cls, spark: SparkSession, output_dir: str) -> "Outputs":
-        """What a stream has stored so far. It may still be running."""
-        return cls(spark, complete_editions(spark, output_dir))
-
-    def _read(self, editions: Sequence[Edition], name: str, schema: Schema | None) -> DataFrame:
-        if schema and not editions:
-            return small_frame(self._spark, [], schema)
-        reader = self._spark.read.schema(schema) if schema else self._spark.read
-        return reader.parquet(*(table_path(edition.path, name) for edition in editions))
-
-    def appended(self, name: str, schema: Schema | None = None) -> DataFrame:
-        """A table to which every batch adds rows."""
-        return self._read(self._editions, name, schema)
-
-    def current(self, name: str, schema: Schema | None = None) -> DataFrame:
-        """A table that every batch replaces."""
-        return self._read(self._editions[-1:], name, schema)
-
-    def upserted(
-        self, name: str, schema: Schema, merge: Merge, keys: DataFrame | None = None
-    ) -> DataFrame:
-        """A table with one row per key, or its rows for ``keys``.
-
-        ``merge`` reduces several rows of a key to one.
-        """
-        last = len(self._editions) - 1
-        recent = self._editions[last - last % BATCHES_PER_SNAPSHOT :]
-        rows = self._read(recent, name, schema)
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
-        return merge(rows) if len(recent) > 1 else rows
-
-    def to_upsert(self, name: str, changes: DataFrame, merge: Merge) -> DataFrame:
-        """What the next edition has to store so that :meth:`upserted` includes ``changes``."""
-        if not self._editions or len(self._editions) % BATCHES_PER_SNAPSHOT:
-            return changes
-        earlier = self._read(self._editions[-BATCHES_PER_SNAPSHOT:], name, changes.schema)
-        return merge(earlier.unionByName(changes))
-
-
-def first_deliveries(stream: DataFrame, key: str, max_delay: str | None = None) -> DataFrame:
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     """Each key's first row. Repeats may come any time later, so the state keeps every key.
 
-    If first deliveries are known to trail the newest ``received_at`` by at most ``max_delay``,
-    such as '2 days', older keys are forgotten and older rows are taken for repeats.
-
     Tasks drop the repeats that they see themselves, so a flood of copies never meets in one task.
     """
 
@@ -98,11 +38,7 @@ def first_deliveries(stream: DataFrame, key: str, max_delay: str | None = None)
     def is_first_nearby(keys: pa.Array) -> pa.Array:
         return pa.array(~keys.to_pandas().duplicated())
 
-    thinned = stream.where(is_first_nearby.asNondeterministic()(key))
-    if max_delay is None:
-        return thinned.dropDuplicates([key])
-    timed = thinned.selectExpr("*", "timestamp(received_at) AS _at").withWatermark("_at", max_delay)
-    return timed.dropDuplicates([key, "_at"]).drop("_at")
+    return stream.where(is_first_nearby.asNondeterministic()(key)).dropDuplicates([key])
 
 
 @contextmanager
@@ -123,20 +59,24 @@ def run_stream(
     store: Callable[[DataFrame, Outputs, Edition], None],
     output_dir: str | None,
     every: str | None,
+    growing: Mapping[str, Merge | None] | None = None,
 ) -> Outputs:
     """Call ``store(batch, earlier outputs, new edition)`` for each micro-batch.
 
     ``every`` is a trigger interval such as '1 minute'. Without it the stream ends once it has
-    caught up.
+    caught up. Of the tables in ``growing``, ``store`` writes only the batch's own rows.
     """
     spark = stream.sparkSession
     folder = output_folder(spark, output_dir)
-    editions = complete_editions(spark, folder)
+    outputs = Outputs.of(spark, folder)
 
     def store_batch(batch: DataFrame, number: int) -> None:
-        with new_edition(batch.sparkSession, folder, number) as edition:
-            store(batch, Outputs(batch.sparkSession, editions[:number]), edition)
-        editions[number:] = [edition]
+        nonlocal outputs
+        earlier = outputs if outputs.n_batches == number else Outputs.of(spark, folder, number)
+        with new_edition(batch.sparkSession, shelf_of(folder, number), number) as edition:
+            store(batch, earlier._replace(spark=batch.sparkSession), edition)
+            extended = earlier.extended(edition, growing or {})
+        outputs = extended
 
     writer = (
         stream.writeStream.foreachBatch(store_batch)
@@ -149,4 +89,4 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
-    return Outputs(spark, editions)
+    return outputs

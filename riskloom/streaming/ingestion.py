@@ -8,7 +8,8 @@ from riskloom.operators.values import add_up
 from riskloom.runtime import cached
 from riskloom.sources.editions import Edition
 from riskloom.sources.tables import stream_table
-from riskloom.streaming.batches import FILES_PER_BATCH, Outputs, run_stream
+from riskloom.streaming.batches import FILES_PER_BATCH, run_stream
+from riskloom.streaming.outputs import Outputs
 
 __all__ = ["stream_ingest", "stream_outcome_upsert"]
 
@@ -48,11 +49,12 @@ def stream_ingest(
             edition.write(
                 applications=ingest.typed_rows(checked),
                 quarantine=ingest.rejected_lines(checked),
-                tally=earlier.to_upsert("tally", ingest.tally_files(checked), _add_tallies),
+                tally=ingest.tally_files(checked),
             )
 
     lines = stream_table(spark, data_dir, "application_lines", files_per_batch)
-    return read_tally(run_stream(lines, store, output_dir, every))
+    growing = {"applications": None, "quarantine": None, "tally": _add_tallies}
+    return read_tally(run_stream(lines, store, output_dir, every, growing))
 
 
 def stream_outcome_upsert(
@@ -66,7 +68,7 @@ def stream_outcome_upsert(
     """Keep the ``labels`` table current: a correction replaces a verdict only if it is newer."""
 
     def store(batch: DataFrame, earlier: Outputs, edition: Edition) -> None:
-        edition.write(labels=earlier.to_upsert("labels", standing_verdicts(batch), latest_verdicts))
+        edition.write(labels=standing_verdicts(batch))
 
     reports = stream_table(spark, data_dir, "outcomes", files_per_batch)
-    return read_labels(run_stream(reports, store, output_dir, every))
+    return read_labels(run_stream(reports, store, output_dir, every, {"labels": latest_verdicts}))

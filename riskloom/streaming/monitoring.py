@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.applicant import FIELDS, NUMERIC_FIELDS, is_valid
 from riskloom.functions.decisions import RISK_THRESHOLD, is_declined
-from riskloom.functions.sql import aggregate, texts
+from riskloom.functions.sql import texts
 from riskloom.model import BOOSTED
 from riskloom.operators import alerts, drift, sketches
-from riskloom.operators.labels import HAS_VERDICT, VERDICT
+from riskloom.operators.labels import all_verdicts
 from riskloom.operators.scoring import with_probability
 from riskloom.operators.validation import QUALITY_COUNTERS
 from riskloom.operators.values import CELL, IS_USABLE, add_up, count_cells, melt
-from riskloom.plans.serving import model_in_force
 from riskloom.runtime import cached, collect_bounded, local_copy, output_folder
 from riskloom.sources.editions import Edition, finished_or, new_edition
+from riskloom.sources.registry import load_model
 from riskloom.sources.tables import MAX_MONTHS, MONTH, read_table, stream_table
-from riskloom.streaming.batches import FILES_PER_BATCH, Outputs, first_deliveries, run_stream
+from riskloom.streaming.batches import FILES_PER_BATCH, first_deliveries, run_stream
+from riskloom.streaming.cases import confusion_changes
+from riskloom.streaming.outputs import Outputs
 
 __all__ = ["stream_drift", "stream_live_performance", "stream_quality"]
 
@@ -49,7 +51,6 @@ def stream_drift(
     alert_threshold: float = alerts.ALERT_THRESHOLD,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
-    max_delay: str | None = None,
 ) -> DataFrame:
     """Keep each month's ``drift`` from the baseline, and its line in ``alerts``, up to date.
 
@@ -84,7 +85,7 @@ def stream_drift(
         )
 
     deliveries = stream_table(spark, data_dir, "arrivals", files_per_batch)
-    arrivals = first_deliveries(deliveries.drop("branch_id"), "app_id", max_delay)
+    arrivals = first_deliveries(deliveries.drop("branch_id", "received_at"), "app_id")
     return run_stream(arrivals, store, folder, every).current("drift", DRIFT_SCHEMA)
 
 
@@ -95,7 +96,6 @@ def stream_quality(
     output_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
-    max_delay: str | None = None,
 ) -> DataFrame:
     """Keep daily ``counters`` of the feed: repeats, late rows, missing and invalid values."""
 
@@ -105,11 +105,10 @@ def stream_quality(
 
     deliveries = stream_table(spark, data_dir, "arrivals", files_per_batch).selectExpr(
         "app_id",
-        "received_at",
         "date(applied_at) AS day",
         *(f"bigint({counter}) AS {name}" for name, counter in QUALITY_COUNTERS.items()),
     )
-    applications = first_deliveries(deliveries, "app_id", max_delay)
+    applications = first_deliveries(deliveries, "app_id")
     increments = deliveries.selectExpr("day", "1L AS n_deliveries").unionByName(
         applications.select("day", *QUALITY_COUNTERS), allowMissingColumns=True
     )
@@ -117,25 +116,6 @@ def stream_quality(
     return outputs.current("counters", QUALITY_SCHEMA)
 
 
-def _merge_cases(news: DataFrame) -> DataFrame:
-    """One row per application, with its decision and its standing verdict as far as known."""
-    latest = (f"max({name}) AS {name}" for name in ("month", "declined", "verdict"))
-    return aggregate(news, ["app_id"], *latest)
-
-
-def _confusion(cases: DataFrame, sign: int) -> DataFrame:
-    cells = {
-        "n_scored": "true",
-        "tp": "verdict.target = 1 AND declined",
-        "fp": "verdict.target = 0 AND declined",
-        "fn": "verdict.target = 1 AND NOT declined",
-        "tn": "verdict.target = 0 AND NOT declined",
-    }
-    return cases.where("month IS NOT NULL").selectExpr(
-        "month", *(f"IF({condition}, {sign}L, 0L) AS {name}" for name, condition in cells.items())
-    )
-
-
 def stream_live_performance(
     spark: SparkSession,
     data_dir: str,
@@ -149,26 +129,18 @@ def stream_live_performance(
 ) -> DataFrame:
     """Match decisions with outcomes as both arrive, and keep each month's ``confusion`` counts.
 
-    Either may come first, any time apart, so they meet in the upserted table ``cases``. A case
-    that a batch touches is taken out of its old cell and put into its new one.
+    Either may come first, any time apart, so they meet in keyed state that is never dropped.
     """
-    model = model_in_force(spark, data_dir, model_name, registry_dir)
+    model = load_model(spark, registry_dir or data_dir, model_name)
 
     def store(batch: DataFrame, earlier: Outputs, edition: Edition) -> None:
-        with cached(_merge_cases(batch)) as news:
-            before = earlier.upserted("cases", news.schema, _merge_cases, news.select("app_id"))
-            after = _merge_cases(before.unionByName(news))
-            counts = earlier.current("confusion", CONFUSION_SCHEMA)
-            edition.write(
-                cases=earlier.to_upsert("cases", news, _merge_cases),
-                confusion=add_up([counts, _confusion(before, -1), _confusion(after, 1)], ["month"]),
-            )
+        before = earlier.current("confusion", CONFUSION_SCHEMA)
+        edition.write(confusion=add_up([before, batch], ["month"]))
 
     valid = stream_table(spark, data_dir, "arrivals", files_per_batch).where(is_valid())
     decisions = with_probability(valid, model).selectExpr(
         "app_id", MONTH, f"{is_declined(threshold=threshold)} AS declined"
     )
-    reports = stream_table(spark, data_dir, "outcomes", files_per_batch).where(HAS_VERDICT)
-    verdicts = reports.selectExpr("app_id", f"{VERDICT} AS verdict")
-    both = decisions.unionByName(verdicts, allowMissingColumns=True)
-    return run_stream(both, store, output_dir, every).current("confusion", CONFUSION_SCHEMA)
+    verdicts = all_verdicts(stream_table(spark, data_dir, "outcomes", files_per_batch))
+    changes = confusion_changes(decisions, verdicts)
+    return run_stream(changes, store, output_dir, every).current("confusion", CONFUSION_SCHEMA)

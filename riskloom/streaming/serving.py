@@ -1,4 +1,4 @@
-"""Continuous scoring of requests and applications, with the model that is in force at the start."""
+"""Continuous scoring of requests and applications, with the model that is latest at the start."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,11 +8,12 @@ from riskloom.functions.sql import whole
 from riskloom.model import BOOSTED
 from riskloom.operators import requests
 from riskloom.operators.scoring import with_decision, with_probability
-from riskloom.plans.serving import model_in_force
 from riskloom.runtime import cached
 from riskloom.sources.editions import Edition
+from riskloom.sources.registry import load_model
 from riskloom.sources.tables import stream_table
-from riskloom.streaming.batches import FILES_PER_BATCH, Outputs, first_deliveries, run_stream
+from riskloom.streaming.batches import FILES_PER_BATCH, first_deliveries, run_stream
+from riskloom.streaming.outputs import Outputs
 
 __all__ = ["stream_score_arrivals", "stream_score_requests"]
 
@@ -29,13 +30,12 @@ def stream_score_requests(
     threshold: float = RISK_THRESHOLD,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
-    max_delay: str | None = None,
 ) -> DataFrame:
     """Answer single and batch requests as they arrive, each once despite retries.
 
     ``responses`` gets a row per applicant, and ``quarantine`` one per rejected request.
     """
-    model = model_in_force(spark, data_dir, model_name, registry_dir)
+    model = load_model(spark, registry_dir or data_dir, model_name)
 
     def store(batch: DataFrame, earlier: Outputs, edition: Edition) -> None:
         with cached(requests.check_requests(batch)) as checked:
@@ -47,8 +47,9 @@ def stream_score_requests(
             )
 
     received = stream_table(spark, data_dir, "score_requests", files_per_batch)
-    distinct = first_deliveries(received, "request_id", max_delay)
-    outputs = run_stream(distinct, store, output_dir, every)
+    distinct = first_deliveries(received, "request_id")
+    appended = dict.fromkeys(["responses", "quarantine"])
+    outputs = run_stream(distinct, store, output_dir, every, appended)
     return outputs.appended("responses", f"request_id bigint, position int, {_DECISION_SCHEMA}")
 
 
@@ -62,13 +63,12 @@ def stream_score_arrivals(
     threshold: float = RISK_THRESHOLD,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
-    max_delay: str | None = None,
 ) -> DataFrame:
     """Score applications as they arrive, each once, into ``scores``.
 
     Invalid ones go to ``quarantine`` with their reasons, and with their fields as JSON.
     """
-    model = model_in_force(spark, data_dir, model_name, registry_dir)
+    model = load_model(spark, registry_dir or data_dir, model_name)
 
     def store(batch: DataFrame, earlier: Outputs, edition: Edition) -> None:
         with cached(batch):
@@ -84,12 +84,12 @@ def stream_score_arrivals(
     judged = with_probability(deliveries, model, only_if=is_valid()).selectExpr(
         "app_id",
         "branch_id",
-        "received_at",
         "probability",
         f"IF(probability IS NULL, {broken_rules()}, NULL) AS reasons",
         f"IF(probability IS NULL, to_json(struct({', '.join(FIELDS)})), NULL) AS applicant",
     )
-    outputs = run_stream(first_deliveries(judged, "app_id", max_delay), store, output_dir, every)
+    appended = dict.fromkeys(["scores", "quarantine"])
+    outputs = run_stream(first_deliveries(judged, "app_id"), store, output_dir, every, appended)
     scored = outputs.appended("scores", f"app_id bigint, {_DECISION_SCHEMA}")
     invalid = outputs.appended("quarantine", "app_id bigint")
     return scored.selectExpr("app_id", "'scored' AS status", *DECISION_COLUMNS).unionByName(
