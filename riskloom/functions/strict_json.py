@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from riskloom.functions.sql import computed_once
 
 PLAIN_DECIMAL = r"r'^-?[0-9]+(\.[0-9]+)?\z'"
+_HAS_FRACTION = r"r'\.0*[1-9][0-9]*\z'"
 
 
 def with_document(frame: DataFrame, body: str = "body") -> DataFrame:
@@ -39,11 +40,17 @@ def json_number(value: str, allow_quoted: bool = False) -> str:
     return f"IF({accepted}, try_cast({value} AS double), NULL)"
 
 
-def exact_int(number: str) -> str:
-    """A double as an int if it is whole and fits 32 bits, else null."""
-    return f"IF({number} = try_cast({number} AS int), try_cast({number} AS int), NULL)"
+def exact_int(number: str, value: str) -> str:
+    """The double of a variant as an int if it is whole and fits 32 bits, else null.
+
+    The variant's own digits tell, since a double drops a tiny fraction.
+    """
+    is_whole = f"{number} = try_cast({number} AS int)"
+    has_fraction = f"try_cast({value} AS string) RLIKE {_HAS_FRACTION}"
+    is_plain = f"schema_of_variant({value}) = 'BIGINT' OR NOT {has_fraction}"
+    return f"IF({is_whole} AND ({is_plain}), try_cast({number} AS int), NULL)"
 
 
 def json_integer(value: str) -> str:
     """The variant as an int if it is a whole JSON number that fits 32 bits, else null."""
-    return exact_int(json_number(value))
+    return exact_int(json_number(value), value)

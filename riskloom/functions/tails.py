@@ -1,4 +1,4 @@
-"""Upper tails of the test distributions. Spark SQL has no error or gamma function for them."""
+"""Upper tails of the test distributions, on whole arrays. Spark SQL has no gamma function."""
 
 import math
 
@@ -10,52 +10,72 @@ from pyspark.sql.types import DoubleType
 
 SMALLEST_P_VALUE = 1e-9
 
+_PRECISION = 1e-15
 
-def normal_tails(z: float) -> float:
+
+def _gamma_series(a: np.ndarray, x: np.ndarray) -> np.ndarray:
+    term, step = 1 / a, 0
+    total = term.copy()
+    while (term > _PRECISION * total).any():
+        step += 1
+        term *= x / (a + step)
+        total += term
+    return total
+
+
+def _gamma_fraction(a: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Legendre's continued fraction, summed as the differences of its convergents."""
+    ratio = change = total = 1 / (x + 1 - a)
+    step = 0
+    while (np.abs(change) > _PRECISION * total).any():
+        step += 1
+        carried = step * (a - step) * ratio
+        ratio = 1 / (x + 2 * step + 1 - a + carried)
+        change = -change * carried * ratio
+        total = total + change
+    return total
+
+
+def chi_square_tail(statistic: np.ndarray, degrees: np.ndarray) -> np.ndarray:
+    """The upper tail of chi-square distributions, by the incomplete gamma function."""
+    x, a = np.broadcast_arrays(np.divide(statistic, 2), np.divide(degrees, 2))
+    tail, is_open = np.ones(x.shape), (x > 0) & (a > 0)
+    x, a = x[is_open], a[is_open]
+    shapes, which = np.unique(a, return_inverse=True)
+    found = np.exp(a * np.log(x) - x - np.array([math.lgamma(shape) for shape in shapes])[which])
+    is_low = x < a + 1
+    found[is_low] = 1 - found[is_low] * _gamma_series(a[is_low], x[is_low])
+    found[~is_low] *= _gamma_fraction(a[~is_low], x[~is_low])
+    tail[is_open] = found
+    return tail
+
+
+def normal_tails(z: np.ndarray) -> np.ndarray:
     """The chance that a standard normal value is further from 0 than ``z``."""
-    return math.erfc(abs(z) / math.sqrt(2))
+    return chi_square_tail(np.square(z), 1)
 
 
-def kolmogorov_tail(x: float) -> float:
+def kolmogorov_tail(x: np.ndarray) -> np.ndarray:
     """The upper tail of the limiting Kolmogorov distribution, by the series that suits ``x``."""
-    if x < 0.1:
-        return 1.0
-    if x < 1:
-        terms = (math.exp(-((k * math.pi / x) ** 2) / 8) for k in range(1, 12, 2))
-        return 1 - math.sqrt(2 * math.pi) / x * math.fsum(terms)
-    return 2 * math.fsum((-1) ** (k - 1) * math.exp(-2 * (k * x) ** 2) for k in range(1, 8))
-
-
-def chi_square_tail(statistic: float, degrees: int) -> float:
-    """The upper tail of a chi-square distribution, as a finite sum of Poisson terms."""
-    if degrees < 1 or statistic <= 0:
-        return 1.0
-    half = statistic / 2
-    reach = 40 + 12 * math.sqrt(half)
-    first, stop = max(0, int(half - reach)), min(degrees // 2, int(half + reach))
-    orders = np.arange(min(first, stop), stop) + degrees % 2 / 2
-    terms = (math.exp(k * math.log(half) - half - math.lgamma(k + 1)) for k in orders)
-    return min(1.0, math.fsum(terms) + degrees % 2 * math.erfc(math.sqrt(half)))
-
-
-def _p_value(test: str | None, statistic: float | None, degrees: int | None) -> float | None:
-    if statistic is None:
-        return None
-    if math.isinf(statistic):
-        return 0.0
-    if test == "chi_square":
-        tail = chi_square_tail(statistic, degrees)
-    else:
-        tail = kolmogorov_tail(statistic) if test == "ks" else normal_tails(statistic)
-    return tail if tail >= SMALLEST_P_VALUE else 0.0
+    x = np.maximum(x, 0.1)
+    below = sum(np.exp(-((k * math.pi / x) ** 2) / 8) for k in range(1, 12, 2))
+    above = sum((-1) ** (k - 1) * np.exp(-2 * (k * x) ** 2) for k in range(1, 8))
+    return np.where(x < 1, 1 - math.sqrt(2 * math.pi) / x * below, 2 * above)
 
 
 def p_value(test: str, statistic: str, degrees: str = "0") -> Column:
     """The p-value of test 'ks', 'chi_square' or 'z', for tables with one row per test."""
 
     @F.arrow_udf(DoubleType())
-    def upper_tail(tests: pa.Array, statistics: pa.Array, freedoms: pa.Array) -> pa.Array:
-        columns = tests.to_pylist(), statistics.to_pylist(), freedoms.to_pylist()
-        return pa.array(map(_p_value, *columns), pa.float64())
+    def upper_tail(statistics: pa.Array, freedoms: pa.Array) -> pa.Array:
+        x, freedom = (column.to_numpy(zero_copy_only=False) for column in (statistics, freedoms))
+        finite = np.where(np.isfinite(x), x, 0)
+        is_ks = np.isnan(freedom)
+        tail = np.where(is_ks, kolmogorov_tail(finite), chi_square_tail(finite, freedom))
+        return pa.array(tail * (np.isfinite(x) & (tail >= SMALLEST_P_VALUE)), mask=np.isnan(x))
 
-    return upper_tail(F.expr(test), F.expr(statistic), F.expr(degrees))
+    # A squared z has one degree of freedom. The Kolmogorov test has none.
+    return upper_tail(
+        F.expr(f"pow({statistic}, IF({test} = 'z', 2, 1))"),
+        F.expr(f"double(CASE {test} WHEN 'z' THEN 1 WHEN 'chi_square' THEN {degrees} END)"),
+    )

@@ -17,7 +17,7 @@ from riskloom.functions.tails import p_value
 from riskloom.model import INPUT_SCHEMA, Input
 from riskloom.operators.ordered import running_totals
 from riskloom.operators.values import CELL, IS_USABLE, SIDES, count_values, fill_grid, with_totals
-from riskloom.runtime import small_frame
+from riskloom.runtime import materialize, small_frame
 
 # With up to this many baseline values a field is judged by a p-value, with more by a distance.
 SMALL_BASELINE = 1_000
@@ -205,5 +205,7 @@ def monthly_statistics(
     Months are laid side by side as columns, so the baseline is not shuffled once per month.
     """
     counts = baseline_counts.unionByName(monthly_counts, allowMissingColumns=True)
+    if len(months) > MONTHS_SIDE_BY_SIDE:
+        counts = materialize(counts)
     groups = batched(months or [None], MONTHS_SIDE_BY_SIDE)
     return reduce(DataFrame.unionByName, (_some_months(counts, group) for group in groups))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from riskloom.functions.applicant import FIELD_TYPES, FIELDS, NUMERIC_FIELDS
 from riskloom.functions.sql import aggregate, computed_once
 
+REJECT_COLUMNS = ("line_id", "file_name", "reason", "n_tokens", "field")
 TALLY_COLUMNS = ("n_lines", "n_rejected", "n_good", "n_bad", "n_unlabelled")
 
 # An empty token and NA stand for null in any field.
@@ -63,10 +64,19 @@ def typed_rows(checked: DataFrame) -> DataFrame:
     return checked.where("reason IS NULL").selectExpr("line_id", *fields, f"{_TARGET} AS target")
 
 
+def typed_or_rejected(checked: DataFrame) -> DataFrame:
+    """The rows of :func:`typed_rows` and of :func:`rejected_lines`, told apart by ``accepted``."""
+    values = {field: _typed(field) for field in FIELDS} | {"target": _TARGET}
+    return checked.selectExpr(
+        "reason IS NULL AS accepted",
+        *REJECT_COLUMNS,
+        *(f"IF(reason IS NULL, {value}, NULL) AS {name}" for name, value in values.items()),
+    )
+
+
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """The malformed lines with the first reason that applies."""
-    rejected = checked.where("reason IS NOT NULL")
-    return rejected.selectExpr("line_id", "file_name", "reason", "n_tokens", "field")
+    return checked.where("reason IS NOT NULL").select(*REJECT_COLUMNS)
 
 
 def tally_files(checked: DataFrame) -> DataFrame:

@@ -6,11 +6,13 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.functions.decisions import RISK_THRESHOLD, is_declined, surprise
-from riskloom.functions.sql import aggregate, ratio_or_zero, stack
+from riskloom.functions.sql import aggregate, array, number, ratio_or_zero, stack
 from riskloom.model import SEED
-from riskloom.operators.ordered import running_totals
+from riskloom.operators.ordered import running_totals, with_range
+from riskloom.runtime import materialize
 
 TRACKED_METRICS = ("roc_auc", "f1", "precision", "recall", "log_loss")
 
@@ -18,6 +20,12 @@ TRACKED_METRICS = ("roc_auc", "f1", "precision", "recall", "log_loss")
 # at most (1 / 240)^2 / 8 of area, so the whole area is off by 0.0011 at most.
 CURVE_STRETCHES = 240
 
+# Between two borders lies at most 1 / 1,023 + 2 / 5,000 of either class, so counting the scores
+# there as ties moves the area by 0.0007 at most.
+CURVE_QUANTILES = 1_023
+QUANTILE_ACCURACY = 5_000
+MAX_BROADCAST_CURVES = 2_000
+
 RESAMPLES = 1_000
 RESAMPLED_STRETCHES = 1_024
 
@@ -59,6 +67,24 @@ def rank_scores(scored: DataFrame, keys: Sequence[str], sums: Sequence[str] = ()
     return running_totals(counts, keys, "probability", ["good", "bad"])
 
 
+def rank_cells(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like :func:`rank_scores`, with cells of neighbouring scores in place of distinct ones.
+
+    The borders are quantiles of each class. A score that equals one, as every heavy tie does, is a
+    cell of its own. Only sketches and some thousand counts per group and task are shuffled.
+    """
+    shares = array(number(step / CURVE_QUANTILES) for step in range(1, CURVE_QUANTILES))
+    sketch = f"approx_percentile(probability, {shares}, {QUANTILE_ACCURACY}) AS borders"
+    merged = "sort_array(array_distinct(flatten(collect_list(borders)))) AS borders"
+    borders = materialize(aggregate(aggregate(scored, [*keys, "target"], sketch), keys, merged))
+    if borders.count() <= MAX_BROADCAST_CURVES:
+        borders = F.broadcast(borders)
+    placed = with_range(scored.join(borders, keys), "borders", 2 * CURVE_QUANTILES, "probability")
+    cell = "2 * _range - int(get(borders, _range - 1) <=> probability) AS cell"
+    counts = aggregate(placed, [*keys, cell], "min(probability) AS probability", *_CLASS_COUNTS)
+    return running_totals(counts.drop("cell"), keys, "probability", ["good", "bad"])
+
+
 def summarise(
     ranked: DataFrame,
     keys: Sequence[str],

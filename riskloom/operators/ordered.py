@@ -35,6 +35,15 @@ def _windows(keys: Sequence[str], order: str, amounts: Sequence[str]) -> list[st
     ]
 
 
+def with_range(rows: DataFrame, edges: str, most_edges: int, value: str) -> DataFrame:
+    """Add ``_range``, how many of the sorted ``edges`` are at most ``value``, by binary search."""
+    ranged = rows.selectExpr("*", "0 AS _range")
+    for stride in (1 << bit for bit in reversed(range(most_edges.bit_length()))):
+        edge = f"get({edges}, _range + {stride - 1})"
+        ranged = ranged.withColumn("_range", F.expr(f"_range + IF({edge} <= {value}, {stride}, 0)"))
+    return ranged
+
+
 def _cut_large_groups(
     counts: DataFrame, keys: Sequence[str], order: str, n_rows: int, n_ranges: int, largest: float
 ) -> DataFrame | None:
@@ -52,12 +61,7 @@ def _cut_large_groups(
     if not large:
         return None
     edges = sample.x[sample.owner.isin(large)].sort_values().iloc[::SAMPLES_PER_RANGE].unique()
-
-    # A binary search counts the edges at or below each value.
-    ranged = counts.selectExpr("*", "0 AS _range")
-    for stride in (1 << bit for bit in reversed(range(len(edges).bit_length()))):
-        edge = f"get({array(map(number, edges))}, _range + {stride - 1})"
-        ranged = ranged.withColumn("_range", F.expr(f"_range + IF({edge} <= {order}, {stride}, 0)"))
+    ranged = with_range(counts, array(map(number, edges)), len(edges), order)
     is_large = f"{group} IN ({', '.join(map(str, large))})"
     return ranged.withColumn("_range", F.expr(f"IF({is_large}, _range, 0)"))
 

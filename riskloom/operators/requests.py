@@ -42,7 +42,10 @@ def _typed_applicants() -> str:
         value = f"entry.{field}"
         plain = json_string(value) if kind == "string" else json_number(value, allow_quoted=True)
         read.append(f"{plain} AS {field}")
-        narrowed.append(f"{exact_int(value) if kind == 'int' else value} AS {field}")
+        if kind == "int":
+            read.append(f"{value} AS {field}_written")
+            value = exact_int(value, f"{value}_written")
+        narrowed.append(f"{value} AS {field}")
     return _each_entry(_each_entry(_ENTRIES, read), narrowed)
 
 

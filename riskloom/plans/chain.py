@@ -11,18 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.applicant import FIELDS, IS_LABELLED, is_valid
 from riskloom.functions.decisions import RISK_THRESHOLD
-from riskloom.model import BOOSTED, LOGISTIC
+from riskloom.model import BOOSTED, LOGISTIC, BoostingSettings
 from riskloom.operators.alerts import ALERT_THRESHOLD
-from riskloom.operators.encoding import Layout, stored_inputs
+from riskloom.operators.encoding import Layout, LevelRules, stored_inputs
 from riskloom.plans.evaluation import evaluate
-from riskloom.plans.ingestion import ingest
+from riskloom.plans.ingestion import accepted_rows, ingest
 from riskloom.plans.monitoring import monitor
 from riskloom.plans.preparation import prepare
 from riskloom.plans.training import hold_contest
 from riskloom.runtime import output_folder, small_frame
 from riskloom.sources import tables
 from riskloom.sources.editions import Edition, finished_or, new_edition
-from riskloom.sources.raw_files import read_application_lines, read_ingested
+from riskloom.sources.raw_files import read_application_lines
 from riskloom.sources.registry import load_model
 from riskloom.sources.tracking import Experiment
 
@@ -39,7 +39,15 @@ __all__ = [
 class Chain:
     """The stages of one output folder. Each method gives a stage's finished output."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        output_dir: str | None,
+        settings: BoostingSettings = BoostingSettings(),
+        levels: LevelRules = LevelRules(),
+    ):
+        self._settings, self._levels = settings, levels
         self._spark, self._data_dir = spark, data_dir
         self._folder = output_folder(spark, output_dir)
         self._finished: dict[str, Edition] = {}
@@ -50,7 +58,8 @@ class Chain:
         return self._finished[name]
 
     def _applicants(self, split: str) -> DataFrame:
-        return self.prepared().read(split).select("app_id", "target", "applicant.*")
+        own = self.prepared().read_by("sets").where(f"split = '{split}'")
+        return own.select("app_id", "target", "applicant.*")
 
     def ingested(self) -> DataFrame:
         """The typed rows of the raw lines."""
@@ -58,7 +67,7 @@ class Chain:
         def build(folder: str) -> Edition:
             return ingest(read_application_lines(self._spark, self._data_dir), folder)
 
-        return read_ingested(self._spark, self._stage("ingest", build).path)
+        return accepted_rows(self._stage("ingest", build))
 
     def prepared(self) -> Edition:
         """Train and test sets of the valid, labelled rows, with scaler and encoder."""
@@ -77,13 +86,14 @@ class Chain:
             prepared = self.prepared()
             sizes = prepared.read("set_sizes").where("split = 'train'")
             good, bad = sizes.select("n_good", "n_bad").first() or (0, 0)
-            inputs = stored_inputs(prepared.read("scaler"), prepared.read("encoder"))
+            inputs = stored_inputs(prepared.read("scaler"), prepared.read("encoder"), self._levels)
             with new_edition(self._spark, folder) as edition:
                 contest = hold_contest(
                     Experiment.start(self._spark, edition.path),
                     self._applicants("train"),
                     self._applicants("test"),
                     Layout(inputs, good, bad),
+                    self._settings,
                 )
                 results = [
                     (model.name, model.version, area, position == contest.winner)
@@ -126,16 +136,28 @@ def prepare_stage(
     return Chain(spark, data_dir, output_dir).prepared().read("set_sizes")
 
 
-def train_stage(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def train_stage(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    settings: BoostingSettings = BoostingSettings(),
+    levels: LevelRules = LevelRules(),
+) -> DataFrame:
     """Stage 3: train, log and register both models; return their test results."""
-    return Chain(spark, data_dir, output_dir).trained().read("results")
+    return Chain(spark, data_dir, output_dir, settings, levels).trained().read("results")
 
 
 def evaluate_stage(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    settings: BoostingSettings = BoostingSettings(),
+    levels: LevelRules = LevelRules(),
 ) -> DataFrame:
     """Stage 4: evaluate and explain the registered boosted model; return the class report."""
-    return Chain(spark, data_dir, output_dir).evaluated().read("report")
+    return Chain(spark, data_dir, output_dir, settings, levels).evaluated().read("report")
 
 
 def monitor_stage(
@@ -146,10 +168,15 @@ def monitor_stage(
 
 
 def run_all_stages(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    settings: BoostingSettings = BoostingSettings(),
+    levels: LevelRules = LevelRules(),
 ) -> DataFrame:
     """Ingest, prepare, train, evaluate and monitor in turn; return one row that sums it all up."""
-    chain = Chain(spark, data_dir, output_dir)
+    chain = Chain(spark, data_dir, output_dir, settings, levels)
     n_ingested = chain.ingested().count()
     sizes = {row.split: row.n_rows for row in chain.prepared().read("set_sizes").collect()}
     results = {row.model_name: row for row in chain.trained().read("results").collect()}

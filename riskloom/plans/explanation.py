@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.functions.applicant import FIELDS
 from riskloom.functions.decisions import RISK_THRESHOLD
 from riskloom.functions.sql import number
 from riskloom.model import BOOSTED, LOGISTIC, SEED
@@ -18,6 +19,7 @@ __all__ = [
     "attribution_waterfall",
     "decline_reasons",
     "linear_attributions",
+    "score_shift_causes",
     "tree_attributions",
 ]
 
@@ -101,9 +103,9 @@ def attribution_summary(
 ) -> DataFrame:
     """For the leading features, every applicant's contribution beside how high the value is."""
     explainer = _explainer(spark, data_dir, model_name, registry_dir)
-    rows = tables.valid_arrivals(spark, data_dir)
-    ranking = attribution.rank_features(rows, explainer)
-    return attribution.summary_points(rows, explainer, ranking, top)
+    explained = attribution.explain_once(tables.valid_arrivals(spark, data_dir), explainer)
+    ranking = attribution.rank_explained(explained, explainer.model)
+    return attribution.summary_points(explained, explainer.model, ranking, top)
 
 
 def attribution_waterfall(
@@ -133,3 +135,30 @@ def decline_reasons(
     explainer = _explainer(spark, data_dir, model_name, registry_dir)
     rows = tables.valid_arrivals(spark, data_dir)
     return attribution.reasons_for_decline(rows, explainer, threshold, top)
+
+
+def score_shift_causes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    registry_dir: str | None = None,
+    model_name: str = BOOSTED,
+) -> DataFrame:
+    """Split each production month's change in mean margin, against the history, among the fields.
+
+    A field can drift without moving the score. Its ``shift`` says how far it did, towards bad.
+    """
+    explainer = _explainer(spark, data_dir, model_name, registry_dir)
+    history = tables.valid_history(spark, data_dir).selectExpr(*FIELDS, "date(NULL) AS month")
+    production = tables.valid_arrivals(spark, data_dir, [tables.MONTH]).drop("app_id")
+    means = attribution.mean_contributions(history.unionByName(production), explainer, "month")
+    # The windows hold one row per month, or per field.
+    baseline = "max(IF(month IS NULL, contribution, NULL)) OVER (PARTITION BY field)"
+    shifts = means.selectExpr(
+        "month", "field", "n AS n_current", f"contribution - {baseline} AS shift"
+    )
+    return shifts.where("month IS NOT NULL AND shift IS NOT NULL").selectExpr(
+        "*",
+        "row_number() OVER (PARTITION BY month ORDER BY abs(shift) DESC, field) AS rank",
+        "sum(shift) OVER (PARTITION BY month) AS margin_shift",
+    )

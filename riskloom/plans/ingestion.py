@@ -6,7 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.ingest import check_lines, rejected_lines, typed_rows
+from riskloom.functions.applicant import FIELDS
+from riskloom.operators.ingest import check_lines, rejected_lines, typed_or_rejected
 from riskloom.runtime import in_parallel
 from riskloom.sources.editions import Edition, finished_or, new_edition
 from riskloom.sources.raw_files import read_application_lines, read_ingested, write_ingested
@@ -16,14 +17,20 @@ __all__ = ["ingest_raw_lines", "ingest_rejects"]
 log = logging.getLogger(__name__)
 
 
+def accepted_rows(edition: Edition) -> DataFrame:
+    """The typed applications of an ingest, from Parquet, which splits and needs no parsing."""
+    return edition.read("lines").where("accepted").select("line_id", *FIELDS, "target")
+
+
 def ingest(lines: DataFrame, output_dir: str) -> Edition:
-    """Store the well-formed lines as CSV, and the others as ``rejects`` beside it."""
-    checked, saved = check_lines(lines), Observation()
-    rows = typed_rows(checked).observe(saved, F.count("*").alias("rows"))
+    """Parse all ``lines`` once; store the well-formed ones as CSV and the others as ``rejects``."""
+    saved = Observation()
     with new_edition(lines.sparkSession, output_dir) as edition:
+        edition.write(lines=typed_or_rejected(check_lines(lines)))
+        rows = accepted_rows(edition).observe(saved, F.count("*").alias("rows"))
         writes = [
             partial(write_ingested, rows, edition.path),
-            partial(edition.write, rejects=rejected_lines(checked)),
+            partial(edition.write, rejects=rejected_lines(edition.read("lines"))),
         ]
         in_parallel(lines.sparkSession, writes)
     log.info("Saved %d applications", saved.get["rows"])

@@ -4,17 +4,18 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.functions.applicant import DERIVED_FIELDS, FIELDS, IS_LABELLED
 from riskloom.functions.inputs import input_value
-from riskloom.functions.sql import aggregate, array
+from riskloom.functions.sql import array
 from riskloom.model import BOOSTED, SEED
 from riskloom.operators import encoding, sampling
 from riskloom.operators.labels import standing_verdicts, upsert_labels
-from riskloom.runtime import materialize
+from riskloom.runtime import in_parallel, materialize, small_frame
 from riskloom.sources import tables
-from riskloom.sources.editions import Edition, finished_or, publish
+from riskloom.sources.editions import Edition, finished_or, new_edition, publish
 from riskloom.sources.registry import load_model
 
 __all__ = [
@@ -33,6 +34,21 @@ __all__ = [
 
 log = logging.getLogger(__name__)
 
+SPLITS = ("train", "test")
+
+
+def _set_sizes(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
+    rows = [(split, counts[f"{split}_0"], counts[f"{split}_1"]) for split in SPLITS]
+    sizes = small_frame(spark, rows, "split string, n_good bigint, n_bad bigint")
+    return sizes.where("n_good + n_bad > 0").selectExpr(
+        "split",
+        "n_good + n_bad AS n_rows",
+        "n_good",
+        "n_bad",
+        "n_good / (n_good + n_bad) AS good_share",
+        "n_bad / (n_good + n_bad) AS bad_share",
+    )
+
 
 def prepare(
     labelled: DataFrame,
@@ -41,33 +57,22 @@ def prepare(
     seed: int = SEED,
     keep: Sequence[str] = (),
 ) -> Edition:
-    """Split labelled rows and store ``train`` and ``test``, encoded by what ``train`` holds.
+    """Split labelled rows and store both ``sets`` by ``split``, encoded by what 'train' holds.
 
     Both sets have the same columns in the same order, those in ``keep`` among them. Beside them
     go ``scaler``, ``encoder``, ``feature_list`` and ``set_sizes``.
     """
+    spark = labelled.sparkSession
     rows = sampling.with_split(labelled, test_share=test_share, seed=seed)
-    sizes = aggregate(
-        rows,
-        ["split"],
-        "count(*) AS n_rows",
-        "count_if(target = 0) AS n_good",
-        "count_if(target = 1) AS n_bad",
-        "avg(1 - target) AS good_share",
-        "avg(target) AS bad_share",
-    )
     scaler, encoder = encoding.fit_scaler_and_encoder(rows.where("split = 'train'"))
     encoded = encoding.encode(rows, scaler, encoder, ["split", "target", *keep]).drop("unseen")
-    edition = publish(
-        labelled.sparkSession,
-        output_dir,
-        train=encoded.where("split = 'train'"),
-        test=encoded.where("split = 'test'"),
-        scaler=scaler,
-        encoder=encoder,
-        feature_list=encoding.feature_list(encoder),
-        set_sizes=sizes,
-    )
+    seen, cells = Observation(), [(split, target) for split in SPLITS for target in (0, 1)]
+    counters = (F.expr(f"count_if(split = '{s}' AND target = {t}) AS {s}_{t}") for s, t in cells)
+    fitted = {"scaler": scaler, "encoder": encoder, "feature_list": encoding.feature_list(encoder)}
+    with new_edition(spark, output_dir) as edition:
+        sets = partial(edition.write_by, "split", sets=encoded.observe(seen, *counters))
+        in_parallel(spark, [sets, partial(edition.write, **fitted)])
+        edition.write(set_sizes=_set_sizes(spark, seen.get))
     for size in edition.read("set_sizes").collect():
         log.info("The %s set has %d rows: %d good and %d bad, shares %.3f and %.3f", *size)
     return edition
@@ -86,7 +91,7 @@ def prepare_features(
     Nothing about the test rows reaches the fit. A rerun replaces the earlier output.
     """
     edition = prepare(tables.labelled_history(spark, data_dir), output_dir, test_share, seed)
-    return edition.read("train").unionByName(edition.read("test"))
+    return edition.read_by("sets")
 
 
 def load_split(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -97,9 +102,8 @@ def load_split(spark: SparkSession, data_dir: str, *, output_dir: str | None = N
     edition = finished_or(
         spark, output_dir, partial(prepare, tables.labelled_history(spark, data_dir))
     )
-    inputs = encoding.stored_inputs(edition.read("scaler"), edition.read("encoder"))
-    both = edition.read("train").unionByName(edition.read("test"))
-    return encoding.feature_matrix(both, inputs, ["app_id", "split", "target"])
+    sets, features = edition.read_by("sets"), edition.read("feature_list")
+    return encoding.feature_matrix(sets, features, ["app_id", "split", "target"])
 
 
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,21 +5,27 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.decisions import DECISION_COLUMNS, RISK_THRESHOLD, decision_columns
-from riskloom.functions.sql import aggregate, text, whole
-from riskloom.model import BOOSTED, SEED, Model
+from riskloom.functions.decisions import (
+    DECISION_COLUMNS,
+    RISK_THRESHOLD,
+    decision_columns,
+    is_declined,
+)
+from riskloom.functions.sql import aggregate, array, text, whole
+from riskloom.model import BOOSTED, SEED, BoostingSettings, Model
 from riskloom.operators import requests, scoring
 from riskloom.operators.attribution import extremes
 from riskloom.operators.boosting import fit_boosted
-from riskloom.operators.encoding import fit_layout
+from riskloom.operators.encoding import LevelRules, fit_layout
 from riskloom.operators.labels import with_labels
 from riskloom.operators.validation import quarantine
 from riskloom.runtime import materialize
 from riskloom.sources import tables
 from riskloom.sources.editions import publish
-from riskloom.sources.registry import ModelNotFound, load_model
+from riskloom.sources.registry import ModelNotFound, load_history, load_model
 
 __all__ = [
+    "decision_audit",
     "extreme_applicants",
     "parse_requests",
     "request_errors",
@@ -35,7 +41,12 @@ log = logging.getLogger(__name__)
 
 
 def model_in_force(
-    spark: SparkSession, data_dir: str, model_name: str, registry_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_name: str,
+    registry_dir: str | None,
+    settings: BoostingSettings,
+    levels: LevelRules,
 ) -> Model:
     """The latest registered version or, failing that, a boosted model trained on the history."""
     try:
@@ -43,7 +54,7 @@ def model_in_force(
     except ModelNotFound as reason:
         log.warning("%s Scoring with a freshly trained model, which has no version.", reason)
         history = tables.training_history(spark, data_dir)
-        return fit_boosted(history, fit_layout(history))
+        return fit_boosted(history, fit_layout(history, levels), settings)
 
 
 def _checked(spark: SparkSession, data_dir: str, endpoint: str | None = None) -> DataFrame:
@@ -79,12 +90,14 @@ def score_single_requests(
     registry_dir: str | None = None,
     model_name: str = BOOSTED,
     threshold: float = RISK_THRESHOLD,
+    settings: BoostingSettings = BoostingSettings(),
+    levels: LevelRules = LevelRules(),
 ) -> DataFrame:
     """Answer each single-applicant request with risk label, probability and 0-1000 score.
 
     Stores the ``responses``, and the ``rejected`` requests with their faults.
     """
-    model = model_in_force(spark, data_dir, model_name, registry_dir)
+    model = model_in_force(spark, data_dir, model_name, registry_dir, settings, levels)
     response = [f"predictions[0].{name} AS {name}" for name in DECISION_COLUMNS]
     checked = _checked(spark, data_dir, requests.SINGLE_ENDPOINT)
     return _respond(checked, model, threshold, output_dir, response)
@@ -98,12 +111,14 @@ def score_batch_requests(
     registry_dir: str | None = None,
     model_name: str = BOOSTED,
     threshold: float = RISK_THRESHOLD,
+    settings: BoostingSettings = BoostingSettings(),
+    levels: LevelRules = LevelRules(),
 ) -> DataFrame:
     """Answer each batch request with its predictions in order, or reject the batch whole.
 
     Stores the ``responses``, and the ``rejected`` requests with their faults.
     """
-    model = model_in_force(spark, data_dir, model_name, registry_dir)
+    model = model_in_force(spark, data_dir, model_name, registry_dir, settings, levels)
     checked = _checked(spark, data_dir, requests.BATCH_ENDPOINT)
     return _respond(checked, model, threshold, output_dir, ["total", "predictions"])
 
@@ -140,12 +155,14 @@ def score_portfolio(
     registry_dir: str | None = None,
     model_name: str = BOOSTED,
     threshold: float = RISK_THRESHOLD,
+    settings: BoostingSettings = BoostingSettings(),
+    levels: LevelRules = LevelRules(),
 ) -> DataFrame:
     """The nightly run: score every valid production application once with the latest model.
 
     Stores the ``scores`` with the model's version, and the invalid rows in ``quarantine``.
     """
-    model = model_in_force(spark, data_dir, model_name, registry_dir)
+    model = model_in_force(spark, data_dir, model_name, registry_dir, settings, levels)
     scored = scoring.score_each_once(tables.valid_deliveries(spark, data_dir), model, ["branch_id"])
     scores = scored.selectExpr(
         "app_id", "branch_id", f"{whole(model.version)} AS version", *decision_columns(threshold)
@@ -207,3 +224,39 @@ def stress_scores(
         tables.valid_arrivals(spark, data_dir), model, mean, deviation, seed
     )
     return stressed.select("app_id", "probability", "shifts", "stressed_probability")
+
+
+def decision_audit(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    registry_dir: str | None = None,
+    model_name: str = BOOSTED,
+    threshold: float = RISK_THRESHOLD,
+) -> DataFrame:
+    """Replay past applications with the version in force at the time, beside today's decision.
+
+    That is the highest version registered by then. The result is stored as ``audit``.
+    """
+    times, models = zip(*load_history(spark, registry_dir or data_dir, model_name))
+    newest_first = " ".join(
+        f"WHEN applied_at >= TIMESTAMP_NTZ'{time}' THEN {position}"
+        for position, time in reversed(list(enumerate(times)))
+    )
+    rows = tables.valid_history(spark, data_dir).selectExpr(
+        "*", f"CASE {newest_first} ELSE -1 END AS in_force"
+    )
+    today = scoring.with_probability(rows, models[-1]).withColumnRenamed("probability", "latest")
+    was_bad, is_bad = is_declined("probability", threshold), is_declined("latest", threshold)
+    audit = scoring.with_chosen_probability(today, models, "in_force").selectExpr(
+        "app_id",
+        f"get({array(whole(model.version) for model in models)}, in_force) AS version",
+        f"get({array(f'{model.run_id}L' for model in models)}, in_force) AS run_id",
+        "probability",
+        decision_columns(threshold)[0],
+        "latest AS latest_probability",
+        f"CASE WHEN in_force < 0 THEN 'no_model' WHEN {was_bad} = {is_bad} THEN 'same' "
+        f"WHEN {is_bad} THEN 'now_bad' ELSE 'now_good' END AS change",
+    )
+    return publish(spark, output_dir, audit=audit).read("audit")

@@ -39,6 +39,20 @@ class Edition:
         frame.write.parquet(table_path(self.path, name))
         self._schemas[name] = frame.schema
 
+    def write_by(self, column: str, **tables: DataFrame) -> None:
+        """Write tables with a subfolder per value of ``column``, which a filter on it selects."""
+        for name, frame in tables.items():
+            frame.write.partitionBy(column).parquet(table_path(self.path, name))
+            self._schemas[name] = frame.schema
+            # Without rows there is no subfolder, so an empty table beside it keeps the columns.
+            frame.limit(0).write.parquet(table_path(self.path, f"{name}_columns"))
+
+    def read_by(self, name: str) -> DataFrame:
+        """Read what :meth:`write_by` wrote, with the columns in their first order."""
+        if name not in self._schemas:
+            self._schemas[name] = self.read(f"{name}_columns").schema
+        return self.read(name).select(self._schemas[name].names)
+
     def read(self, name: str) -> DataFrame:
         """Read one of the edition's tables."""
         reader = self.spark.read

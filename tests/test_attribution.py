@@ -184,3 +184,31 @@ def test_a_linear_model_is_explained_alike_in_tasks_and_in_sql(spark, small):
     in_tasks = explanation.tree_attributions(spark, small, model_name="logistic")
     in_sql = explanation.linear_attributions(spark, small).drop("probability")
     assert_same_rows(rows_of(in_tasks), rows_of(in_sql))
+
+
+def test_a_months_shifts_by_field_add_up_to_its_change_in_mean_margin(spark, small, tmp_path):
+    history = [row for row in support.read_rows(small, "applications") if support.is_valid(row)]
+    as_production = support.make_folder(tmp_path, small, arrivals=history)
+    model, arrivals = load_model(spark, small, "boosted"), support.valid_arrivals(small)
+    field_of = {item.feature: item.field for item in model.inputs}
+    month_of = {i: row["applied_at"].date().replace(day=1) for i, row in arrivals.items()}
+
+    def contributions(folder):
+        listed = explanation.tree_attributions(spark, folder).toArrow().to_pandas()
+        return listed.groupby(["app_id", listed.feature.map(field_of)]).attribution.sum().unstack()
+
+    def mean_margin(rows):
+        return np.mean(
+            [support.margin_of(model, support.input_values(model.inputs, r)) for r in rows]
+        )
+
+    expected = contributions(small).groupby(month_of).mean() - contributions(as_production).mean()
+    causes, baseline = explanation.score_shift_causes(spark, small).collect(), mean_margin(history)
+    assert len(causes) == expected.size
+    for month, shifts in expected.iterrows():
+        own = sorted((row for row in causes if row.month == month), key=lambda row: row.rank)
+        rows = [row for i, row in arrivals.items() if month_of[i] == month]
+        assert {row.field: row.shift for row in own} == pytest.approx(dict(shifts), abs=1e-9)
+        assert own == sorted(own, key=lambda row: (-abs(row.shift), row.field))
+        assert own[0].n_current == len(rows)
+        assert own[0].margin_shift == pytest.approx(mean_margin(rows) - baseline, abs=1e-9)

@@ -165,10 +165,21 @@ def test_the_published_document_holds_the_report_and_can_be_summarised(spark, aw
 
 
 def test_a_drill_flags_exactly_the_shifted_fields(spark, medium):
-    calm, shifted = (
-        by_key(monitoring.drift_drill(spark, medium, size=5000, inject=i).where("drifted"), "field")
-        for i in (False, True)
-    )
-    assert not calm
-    assert shifted.keys() == set(NUMERIC_FEATURES[:5])
-    assert all(math.isclose(row["score"], 1.5, abs_tol=0.1) for row in shifted.values())
+    drill = by_key(monitoring.drift_drill(spark, medium), "scenario", "field")
+    assert len(drill) == 42 and any(row["score"] for (s, _), row in drill.items() if s == "control")
+    for (scenario, field), row in drill.items():
+        is_shifted = scenario == "shifted" and field in NUMERIC_FEATURES[:5]
+        assert (row["is_shifted"], row["drifted"], row["alert"]) == (is_shifted, is_shifted, False)
+        allowed = 0.002 + 7 / math.sqrt(row["n_reference"])
+        assert math.isclose(row["score"], 1.5 * is_shifted, abs_tol=allowed)
+        assert is_shifted or math.isclose(row["score"], drill["control", field]["score"])
+    calm = monitoring.drift_drill(spark, medium, size=5000, inject=False)
+    assert {(row.scenario, row.drifted) for row in calm.collect()} == {("control", False)}
+
+
+def test_tails_of_a_whole_array_agree_with_closed_forms():
+    x = np.array([0, 1e-9, 0.3, 1, 2.99, 3, 3.01, 4, 9, 35, 200])
+    erfc = np.array([math.erfc(math.sqrt(value / 2)) for value in x])
+    closed = [erfc, np.exp(-x / 2), np.exp(-x / 2) * (1 + x / 2)]
+    found = tails.chi_square_tail(np.tile(x, 3), np.repeat([1, 2, 4], len(x)))
+    assert found == pytest.approx(np.concatenate(closed), rel=1e-12, abs=0)

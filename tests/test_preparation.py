@@ -56,11 +56,12 @@ def test_thousands_of_free_text_levels_are_encoded_whole(spark, tmp_path):
 
 
 def test_free_text_levels_stop_training_until_rare_ones_are_left_out(spark):
-    notes = ({"purpose": f"note {i}"} for i in range(encoding.MAX_MODEL_LEVELS))
+    notes = ({"purpose": f"note {i}"} for i in range(encoding.LevelRules().max_levels))
     rows = table_frame(spark, "applications", history(*notes, *[{}, {"purpose": "A42"}] * 2))
     with pytest.raises(TooManyRows, match="min_level_rows"):
         encoding.fit_layout(rows)
-    assert encoding.fit_layout(rows, min_level_rows=2).inputs[8].feature == "purpose_A42"
+    common = encoding.LevelRules(min_level_rows=2)
+    assert encoding.fit_layout(rows, common).inputs[8].feature == "purpose_A42"
 
 
 def test_prepared_sets_are_encoded_by_the_training_rows_alone(spark, awkward):
@@ -89,7 +90,7 @@ def test_loaded_sets_line_up_with_the_feature_list_of_the_latest_run(spark, smal
     rerun = preparation.prepare_features(spark, small, output_dir=output, seed=7)
     prepared = by_key(rerun, "app_id")
     stored = latest_edition(spark, output)
-    assert stored.read("train").schema == stored.read("test").schema
+    assert stored.read_by("sets").columns == rerun.columns
     names = [row.feature for row in sorted(stored.read("feature_list").collect())]
     loaded = by_key(preparation.load_split(spark, small, output_dir=output), "app_id")
     assert loaded.keys() == prepared.keys()
@@ -98,6 +99,17 @@ def test_loaded_sets_line_up_with_the_feature_list_of_the_latest_run(spark, smal
         assert (loaded[app_id]["split"], loaded[app_id]["features"]) == (row["split"], expected)
 
 
+def test_sets_with_thousands_of_free_text_levels_load_whole(spark, tmp_path):
+    folder = make_folder(tmp_path, applications=history(*({"job": f"j{i}"} for i in range(6000))))
+    loaded = preparation.load_split(spark, folder).selectExpr(
+        "split", "size(features) AS width", "array_position(slice(features, 9, 4799), 1D) AS job"
+    )
+    rows = loaded.collect()
+    assert {row.width for row in rows} == {8 + 4799 + 3}
+    assert sorted(row.job for row in rows if row.split == "train") == list(range(4800))
+    assert {row.job for row in rows if row.split == "test"} == {0}
+
+
 def test_merging_the_same_outcomes_again_changes_no_stored_row(spark, awkward, tmp_path):
     output = str(tmp_path)
     preparation.merge_outcomes(spark, awkward, output_dir=output)

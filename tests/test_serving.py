@@ -11,7 +11,7 @@ from riskloom.runtime import small_frame
 from riskloom.sources.editions import latest_edition
 from riskloom.sources.registry import load_model
 from tests import support
-from tests.support import APPLICANT, by_key, make_folder, rows_of
+from tests.support import APPLICANT, QUICK, by_key, make_folder, rows_of
 
 SINGLE, BATCH = "/predict", "/predict/batch"
 MALFORMED = [(-1, "body", "malformed")]
@@ -147,7 +147,7 @@ def test_model_and_threshold_are_options_and_a_rerun_replaces_the_scores(spark,
 
 
 def test_without_a_registry_a_fresh_model_scores(spark, small, tmp_path, caplog):
-    scores = serving.score_portfolio(spark, small, registry_dir=str(tmp_path))
+    scores = serving.score_portfolio(spark, small, registry_dir=str(tmp_path), settings=QUICK)
     assert scores.where("version IS NULL").count() == len(support.valid_arrivals(small))
     assert "freshly trained" in caplog.text
 
@@ -181,3 +181,42 @@ def test_stress_shifts_are_normal_repeatable_and_applied_exactly(spark, small, a
     assert np.corrcoef(draws.T) == pytest.approx(np.eye(5), abs=4 * error)
     among_other_rows = rows_of(serving.stress_scores(spark, small))
     assert all(row == stressed[row["app_id"]] for row in among_other_rows)
+
+
+def test_the_audit_replays_each_application_with_the_version_of_its_time(spark, small, tmp_path):
+    versions = [
+        r for r in support.read_rows(small, "model_versions") if r["model_name"] == "boosted"
+    ]
+    models = {
+        row["version"]: load_model(spark, small, "boosted", row["version"]) for row in versions
+    }
+    rows = [row for row in support.read_rows(small, "applications") if support.is_valid(row)][:400]
+    for row, version in zip(rows, versions):
+        row["applied_at"] = version["registered_at"]
+    rows[-1]["applied_at"] = datetime(2001, 1, 1)
+    audit = serving.decision_audit(spark, make_folder(tmp_path, small, applications=rows))
+    expected = []
+    for row in rows:
+        known = [v["version"] for v in versions if v["registered_at"] <= row["applied_at"]]
+        then, latest = [None] * 4, support.probability_of(models[max(models)], row)
+        change = "no_model"
+        if known:
+            probability = support.probability_of(models[max(known)], row)
+            label, now = ("bad" if p >= 0.5 else "good" for p in (probability, latest))
+            then = max(known), models[max(known)].run_id, probability, label
+            change = "same" if label == now else f"now_{now}"
+        expected.append(dict(zip(audit.columns, [row["app_id"], *then, latest, change])))
+    support.assert_same_rows(rows_of(audit), expected)
+    assert {row["change"] for row in expected} == {"no_model", "same", "now_bad", "now_good"}
+
+
+@pytest.mark.parametrize(
+    ("written", "age"),
+    [("41.0", 41), ("4.1e1", 41), ('"41.00"', 41), ("41.00000000000000001", None)]
+    + [('"41.000000000000000000000000000000000000000001"', None)],
+)
+def test_a_fraction_too_small_for_a_double_is_still_no_int(spark, tmp_path, written, age):
+    body = json.dumps(APPLICANT).replace('"age": 41', f'"age": {written}')
+    request = {"request_id": 1, "endpoint": "/predict", "body": body}
+    parsed = serving.parse_requests(spark, make_folder(tmp_path, score_requests=[request]))
+    assert [row.age for row in parsed.collect()] == ([age] if age else [])
