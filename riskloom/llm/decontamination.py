@@ -54,8 +54,8 @@ class _SizePartition:
         # At such low similarities, bands of a single hash need by far the fewest hashes.
         n_hashes = math.ceil(math.log(MISS_RATE) / math.log1p(-jaccard))
         self._multipliers = mix(np.arange(1, n_hashes + 1, dtype=np.uint64)).astype(np.uint32) | 1
-        short = own.values.astype(np.uint32)
-        minima = np.array([np.minimum.reduceat(short * m, own.offsets[:-1]) for m in self._multipliers])
+        short, starts = own.values.astype(np.uint32), own.offsets[:-1]
+        minima = np.array([np.minimum.reduceat(short * m, starts) for m in self._multipliers])
         keys = (np.arange(n_hashes)[:, None] << 32 | minima).ravel()
         order = np.argsort(keys)
         self._keys, self._items = keys[order], np.tile(members.astype(np.int32), n_hashes)[order]
@@ -81,7 +81,8 @@ class _SizePartition:
         band, window = np.divmod(hits, len(owner))
         keys = band << 32 | minima.take(hits)
         start, stop = (np.searchsorted(self._keys, keys, side) for side in ("left", "right"))
-        return np.repeat(owner[window], stop - start) << 32 | self._items[ranges(start, stop - start)]
+        n_items = stop - start
+        return np.repeat(owner[window], n_items) << 32 | self._items[ranges(start, n_items)]
 
 
 class ContainmentIndex:

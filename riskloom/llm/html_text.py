@@ -165,7 +165,9 @@ def _place_cells(rows: list[list[Element]]) -> list[list[_Cell]]:
             while free_from.get(column, 0) > number:
                 column += 1
             across, down = (
-                min(max(_whole_number(cell, name, 1), 1), MAX_SPAN) for name in ("colspan", "rowspan")
+                min(
+                    max(_whole_number(cell, name, 1), 1), MAX_SPAN
+                ) for name in ("colspan", "rowspan")
             )
             align = cell.style.get("text-align") or cell.attributes.get("align", "").lower()
             placed[number].append(_Cell(column, across, _Flow().lines_of(cell), align))

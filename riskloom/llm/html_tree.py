@@ -15,7 +15,10 @@ MAX_DEPTH = 128
 # The classes of elements of the HTML standard that matter for text.
 VOID = {*"area base br col embed frame hr img input link meta param source track wbr".split()}
 RAW_TEXT = {*"iframe noembed noframes noscript script style textarea title xmp".split()}
-NEVER_SHOWN = RAW_TEXT - {"textarea", "xmp"} | {*"audio canvas datalist rp svg template video".split()}
+NEVER_SHOWN = {
+    *"""audio canvas datalist iframe noembed noframes noscript rp script style svg template title
+    video""".split()
+}
 PREFORMATTED = {"listing", "pre", "textarea", "xmp"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 LISTS = {"dir", "menu", "ol", "ul"}
@@ -170,7 +173,8 @@ def _resolve_references(text: str) -> str:
 
 def parse(html: str) -> Element:
     """The body of a page, without anything that a reader would not see."""
-    html = html.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    html = html.removeprefix("\N{BYTE ORDER MARK}").replace("\0", "")
+    html = html.replace("\r\n", "\n").replace("\r", "\n")
     builder, position = _TreeBuilder(), 0
     while match := _MARKUP.search(html, position):
         if position < match.start():

@@ -99,14 +99,15 @@ def _set_bits(counts: DataFrame) -> pa.Table:
 
 def fit_language_filter(docs: DataFrame, label: str = "lang", text: str = "text") -> LanguageFilter:
     """Learn each language's n-grams from all rows with a label. Repeated rows count each time."""
-    labelled = docs.select(F.col(label).cast("string").alias("name"), whole_text(text).alias("text"))
-    labelled = in_small_batches(labelled.where("name IS NOT NULL"))
+    columns = F.col(label).cast("string").alias("name"), whole_text(text).alias("text")
+    labelled = in_small_batches(docs.select(*columns).where("name IS NOT NULL"))
     sizes = collect_bounded(labelled.groupBy("name").count(), MAX_LANGUAGES, "languages")
     languages = tuple(name for name, _ in sorted(sizes, key=lambda row: (-row[1], row[0])))
     masks = np.zeros((-(-len(languages) // 8), _CELLS), np.uint8)
     if languages:
         number = F.array_position(F.lit(list(languages)), F.col("name")) - 1
-        bits = _set_bits(materialize(_gram_counts(labelled.select(number.alias("language"), "text"))))
+        counts = _gram_counts(labelled.select(number.alias("language"), "text"))
+        bits = _set_bits(materialize(counts))
         masks[bits["line"].to_numpy(), bits["place"].to_numpy()] = bits["mask"].to_numpy()
     fills = np.ravel([np.bincount(line, minlength=256) @ _BITS_OF_BYTE / _CELLS for line in masks])
     return LanguageFilter(languages, masks, fills[: len(languages)] ** _PROBES)

@@ -91,8 +91,8 @@ def write_tokens(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = _locate(folder)
         system.create_dir(path)
-        first_place = TaskContext.get().partitionId() << 24
-        for place, parts in enumerate(_fill_files(tokenized(batches), tokens_per_file), first_place):
+        filled = _fill_files(tokenized(batches), tokens_per_file)
+        for place, parts in enumerate(filled, TaskContext.get().partitionId() << 24):
             doc_ids = np.concatenate([ids for ids, _ in parts])
             tokens = Ragged.joined([tokens for _, tokens in parts])
             name = f"{place:014x}-{uuid.uuid4().hex}.dac"
@@ -135,7 +135,7 @@ def read_tokens(spark: SparkSession, folder: str, packed: bool = False) -> DataF
                 }
             )
 
-    # The listing is tiny next to the work behind it, so the number of tasks is not left to its size.
+    # The listing is tiny next to the work behind it, so its size must not decide the tasks.
     n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     listing = read_manifest(spark, folder).select("file", "start").repartition(n_tasks)
     ids = "binary" if packed else "array<int>"
