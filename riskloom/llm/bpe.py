@@ -13,6 +13,11 @@ from riskloom.llm.ragged import Ragged
 from riskloom.llm.vocabulary import Vocabulary
 
 
+def _spell(labels: Ragged, paths: Ragged) -> list[str]:
+    spelt = labels.take(paths.values.astype(int)).regroup(paths.offsets).to_binary()
+    return [data.decode(errors="replace") for data in spelt.to_pylist()]
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
     """Add ``ids``, the tokens of each whole text, in place of any column of that name.
 
@@ -38,8 +43,18 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> DataFra
 
     def spell(chunks: Iterator[pa.Array]) -> Iterator[list[list[str]]]:
         for lists in map(Ragged.of_lists, chunks):
-            path = lists.where((lists.values >= 0) & (lists.values < n_tokens))
-            spelt = labels.take(path.values.astype(int)).regroup(path.offsets).to_binary()
-            yield [[data.decode(errors="replace") for data in spelt.to_pylist()]]
+            yield [_spell(labels, lists.where((lists.values >= 0) & (lists.values < n_tokens)))]
 
     return annotate(rows, F.col(ids), spell, "decoded string")
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one Python worker per task instead of two."""
+    automaton, splitter = compile_merges(vocabulary), WordSplitter(vocabulary.added)
+
+    def there_and_back(chunks: Iterator[pa.Array]) -> Iterator[tuple]:
+        for paths in map(TextEncoder(splitter, automaton.encode).encode, chunks):
+            yield paths.to_lists(), _spell(automaton.labels, paths)
+
+    schema = "ids array<int>, decoded string"
+    return annotate(docs, whole_text(text), there_and_back, schema, ENCODING_BYTES)

@@ -93,6 +93,7 @@ def test_odd_repeated_and_clashing_rows_round_trip(spark, vocabulary, tokenizer)
     assert [(row["doc_id"], row["ids"], row["decoded"], row["_"]) for row in rows_of(result)] == [
         (doc_id, library_ids(tokenizer, text), text or "", "junk") for doc_id, text in rows
     ]
+    assert bpe.round_trip(docs, vocabulary).collect() == result.collect()
     assert not bpe.decode(bpe.encode(documents(spark, []), vocabulary), vocabulary).collect()
 
 
