@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.frames import stored
+from riskloom.llm.frames import join_back, stored
 
 
 def _lowest_neighbours(links: DataFrame, name: str) -> DataFrame:
@@ -16,12 +16,12 @@ def _lowest_neighbours(links: DataFrame, name: str) -> DataFrame:
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    joined = links.join(_lowest_neighbours(links, "low"), "low", "left")
+    joined = join_back(links, _lowest_neighbours(links, "low"), "low", "left")
     return joined.selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    joined = links.join(_lowest_neighbours(links, "high"), "high")
+    joined = join_back(links, _lowest_neighbours(links, "high"), "high")
     return joined.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 

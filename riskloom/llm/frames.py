@@ -37,7 +37,7 @@ def whole_text(column: str) -> Column:
 
 
 def in_small_batches(rows: DataFrame) -> DataFrame:
-    """The same rows, after limiting the session's Arrow batches unless it has a limit of its own."""
+    """The same rows, after limiting the session's Arrow batches unless it has its own limit."""
     if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
         rows.sparkSession.conf.set(_BATCH_SETTING, BATCH_BYTES)
     return rows
@@ -125,6 +125,16 @@ def stored(frame: DataFrame, path: str | None = None) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def join_back(
+    rows: DataFrame, by_key: DataFrame, keys: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows with an aggregate on its own keys, such that adaptive execution can split hot keys.
+
+    It does that only if both sides come straight from a shuffle, so the aggregate is dealt anew.
+    """
+    return rows.join(by_key.hint("rebalance"), keys, how)
+
+
 def filter_by_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """Semi or anti join wide rows with one column of ids, broadcast if its count allows."""
     is_small = ids.count() <= MAX_BROADCAST_IDS

@@ -6,6 +6,8 @@
    those that they are not yet connected with, and then leave it. A bucket closes when its rest is
    connected. So no link that matters is skipped, yet a large group takes few comparisons a member.
    A pair's sets are shuffled only if their parity bitmaps, a bit per shingle, cannot rule it out.
+4. Between rounds, the sets of large buckets lose their rare shingles to small buckets of their own.
+   A set near a large group but not near enough then has too few left to be compared with any of it.
 
 Shingles are 64-bit hashes, and fingerprints 128 bits.
 """
@@ -20,19 +22,29 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.sql import aggregate
 from riskloom.llm.components import connected_components, with_root
-from riskloom.llm.frames import BLOCK_BYTES, chunks, filter_by_ids, identified_texts, stored
+from riskloom.llm.frames import (
+    BLOCK_BYTES,
+    chunks,
+    filter_by_ids,
+    identified_texts,
+    join_back,
+    stored,
+)
 from riskloom.llm.hashing import SHINGLE_WORDS, as_sets, mix, shingles, word_hashes
 from riskloom.llm.partenum import PartEnum
-from riskloom.llm.ragged import Ragged, offsets_of
+from riskloom.llm.ragged import Ragged, offsets_of, spans
+from riskloom.operators.sampling import uniform_draw
 from riskloom.runtime import materialize
 
-# How many of the commonest shingles are put last in the order of signatures. No result depends on it.
+# So many of the commonest shingles go last in the order of signatures. No result depends on it.
 COMMON_SHINGLES = 1 << 18
 _COMMONNESS_CELLS = 1 << 23
 
 SHINGLES_PER_SHARD = 400_000
+# A signature may be hot if each of its shingles was seen to recur two to the power of this often.
+HOT_COMMONNESS = 9
 
-FIRST_LEADERS = 4
+FIRST_LEADERS = 3
 LEADER_GROWTH = 16
 
 _FINGERPRINT = ["size", "sum", "mixed_sum"]
@@ -81,18 +93,19 @@ def _sign(
 ) -> Iterator[pa.RecordBatch]:
     """The signatures of each block's distinct sets, by shard.
 
-    Common ones, which may be hot, are spread over the negative shards by document.
+    Those that may be hot are spread over the negative shards by document.
     """
     commonness = np.zeros(_COMMONNESS_CELLS, np.uint8)
     commonness[common["cell"].to_numpy()] = np.log2(common["n"].to_numpy())
     for block in chunks(batches, budget=BLOCK_BYTES):
         sets, signed = _shingle_sets(block, width), []
-        for rows in np.array_split(_distinct_sets(_fingerprints(sets)), 1 + len(sets.values) // 20_000):
+        distinct = _distinct_sets(_fingerprints(sets))
+        for rows in (distinct[some] for some in spans(offsets_of(sets.sizes[distinct]), 1 << 14)):
             owner, signature, tier = scheme.signatures(sets.take(rows), commonness)
             signed.append((block["doc_id"].to_numpy()[rows[owner]], signature.view(np.int64), tier))
         doc_id, signature, tier = map(np.concatenate, zip(*signed))
         salt = mix(doc_id.view(np.uint64)).view(np.int64)
-        shard = np.where(tier > 0, ~(salt % n_shards), signature % n_shards)
+        shard = np.where(tier >= HOT_COMMONNESS, ~(salt % n_shards), signature % n_shards)
         yield _by_shard(shard.astype(np.int32), signature=signature, doc_id=doc_id)
 
 
@@ -146,33 +159,76 @@ def _sets_of(rows: DataFrame, ids: DataFrame, width: int) -> DataFrame:
     return stored(filter_by_ids(rows, ids, "left_semi").mapInArrow(listed, _SETS))
 
 
+def _may_link(overlap: str, sizes: str, percent: int) -> str:
+    """This is 100 * intersection >= percent * union, given the sum of the two sizes."""
+    return f"{100 + percent}L * {overlap} >= {percent}L * ({sizes})"
+
+
 def _open_buckets(members: DataFrame, n_leaders: int) -> DataFrame:
     """The members of buckets with several components; which lead, and which stay for later.
 
-    If few enough are outside the largest component, they all lead and the bucket is done.
+    If few enough are outside the largest component, they all lead and the bucket is done. Otherwise
+    some are drawn, beside the one with the fewest rare shingles, which is likely the original.
     """
-    parts = aggregate(members, ["bucket", "root"], "count(*) AS n")
-    buckets = aggregate(parts, ["bucket"], "sum(n) AS total", "max(struct(n, root)) AS main")
+    central = "min(struct(size - shareable AS n_rare, doc_id)) AS central"
+    parts = aggregate(members, ["bucket", "root"], "count(*) AS n", central)
+    buckets = aggregate(
+        parts,
+        ["bucket"],
+        "sum(n) AS total",
+        "max(struct(n, root)) AS main",
+        "min(central) AS central",
+    )
     is_last = f"total - main.n <= {n_leaders}"
-    is_drawn = f"pmod(xxhash64(doc_id, {n_leaders}), {1 << 40}) / {1 << 40} * total < {n_leaders}"
-    return members.join(buckets.where("total > main.n"), "bucket").selectExpr(
-        "bucket",
-        "doc_id",
-        "size",
-        "root",
+    draw = uniform_draw("doc_id", n_leaders, "leader")
+    is_drawn = f"{draw} * total < {n_leaders - 1} OR doc_id = central.doc_id"
+    return join_back(members, buckets.where("total > main.n"), "bucket").selectExpr(
+        *members.columns,
         f"IF({is_last}, root != main.root, {is_drawn}) AS leads",
         f"NOT ({is_last} OR {is_drawn}) AS stays",
     )
 
 
+def _split_off_rare(
+    members: DataFrame, sets: DataFrame, most_holders: int, percent: int
+) -> DataFrame:
+    """Add a bucket for the holders of each rare shingle, and drop who then has no use for the old.
+
+    In the old buckets only those pairs remain to be found that share no rare shingle, so a member's
+    other shingles are all that is ``shareable`` there.
+    """
+    held = filter_by_ids(sets, materialize(members.select("doc_id").distinct()), "left_semi")
+    holder = "struct(doc_id, size(shingles) AS size, xxhash64(shingles) AS variant) AS holder"
+    held = held.selectExpr(holder, "shingles").selectExpr("holder", "explode(shingles) AS shingle")
+    rare = aggregate(held, ["shingle"], "count(*) AS n").where(f"n <= {most_holders}")
+    listed = "sort_array(collect_set(holder)) AS holders"
+    holders = aggregate(join_back(held, rare, "shingle").hint("rebalance"), ["shingle"], listed)
+    holdings = materialize(
+        aggregate(holders, ["holders"], "count(*) AS n").selectExpr(
+            "xxhash64(holders) AS bucket", "size(holders) > 1 AS is_shared", "n", "inline(holders)"
+        )
+    )
+    by_variant = aggregate(holdings, ["doc_id", "size", "variant"], "sum(n) AS n")
+    losses = aggregate(by_variant, ["doc_id", "size"], "min(n) AS n_rare")
+    old = members.join(losses, ["doc_id", "size"], "left").selectExpr(
+        "bucket", "doc_id", "size", "least(shareable, size - n_rare) AS shareable"
+    )
+    smallest = aggregate(members, ["bucket"], "min(size) AS smallest")
+    has_enough = _may_link("shareable", "size + smallest", percent)
+    old = join_back(old, smallest, "bucket").where(has_enough)
+    new = holdings.where("is_shared").select("bucket", "doc_id", "size", "size")
+    return old.drop("smallest").union(new)
+
+
 def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
     return pairs.join(values.toDF("a", "x"), "a").join(values.toDF("b", "y"), "b")
 
 
 def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs of a leader and a member of another component that are similar enough."""
-    leaders = members.where("leads").selectExpr("bucket", "struct(doc_id, size, root) AS leader")
-    may_link = f"100 * least(size, leader.size) >= {percent} * greatest(size, leader.size)"
+    leader = "struct(doc_id, size, shareable, root) AS leader"
+    leaders = members.where("leads").selectExpr("bucket", leader)
+    may_link = _may_link("least(shareable, leader.shareable)", "size + leader.size", percent)
     pairs = (
         members.join(leaders, "bucket")
         .where(f"root != leader.root AND {may_link}")
@@ -191,8 +247,7 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     close = _with_both(pairs, sets.select("doc_id", "parities"))
     close = materialize(close.where(f"{odd_bits} <= most_differences").select("a", "b"))
     needed = filter_by_ids(sets, close.selectExpr("explode(array(a, b)) AS doc_id"), "left_semi")
-    # This is 100 * intersection >= percent * union, with the intersection computed once.
-    is_link = f"{100 + percent}L * size(array_intersect(x, y)) >= {percent}L * (size(x) + size(y))"
+    is_link = _may_link("size(array_intersect(x, y))", "size(x) + size(y)", percent)
     return _with_both(close, needed.select("doc_id", "shingles")).where(is_link).select("a", "b")
 
 
@@ -215,8 +270,9 @@ def jaccard_groups(
     copies = materialize(texts.join(firsts, _FINGERPRINT).select("doc_id", "first", "size"))
 
     members = _bucket_members(rows, survey, scheme, width).join(copies, "doc_id")
-    members = members.selectExpr("bucket", "first AS doc_id", "size", "first AS root").distinct()
-    members = materialize(_open_buckets(materialize(members), FIRST_LEADERS))
+    members = members.selectExpr("bucket", "first AS doc_id", "size").distinct()
+    members = materialize(members.selectExpr("*", "size AS shareable", "doc_id AS root"))
+    members = materialize(_open_buckets(members, FIRST_LEADERS))
     sets = _sets_of(rows, materialize(members.select("doc_id").distinct()), width)
 
     roots, n_leaders = copies.select("doc_id", "first"), FIRST_LEADERS
@@ -225,7 +281,9 @@ def jaccard_groups(
         n_leaders *= LEADER_GROWTH
         if not (staying := members.where("stays")).count():
             break
-        members = materialize(_open_buckets(with_root(staying, roots, "doc_id", "root"), n_leaders))
+        members = _split_off_rare(staying, sets, n_leaders // FIRST_LEADERS, scheme.percent)
+        members = stored(with_root(members, roots, "doc_id", "root"))
+        members = materialize(_open_buckets(members, n_leaders))
     sizes = aggregate(texts, ["doc_id"], "max(size) AS n_shingles", "count(*) AS n_rows")
     return with_root(sizes, roots, "doc_id", "component_id")
 
@@ -240,4 +298,5 @@ def one_of_each_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     if not (repeated := odd.where("doc_id = component_id").select("doc_id")).count():
         return kept
     rows = filter_by_ids(docs, repeated, "left_semi").selectExpr("doc_id", "struct(*) AS row")
-    return kept.union(aggregate(rows, ["doc_id"], "min_by(row, to_json(row)) AS row").select("row.*"))
+    least = aggregate(rows, ["doc_id"], "min_by(row, to_json(row)) AS row")
+    return kept.union(least.select("row.*"))
