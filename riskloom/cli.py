@@ -5,7 +5,7 @@ import dataclasses
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from importlib import import_module
 from typing import get_args
 
@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from riskloom import plans, streaming
 from riskloom.runtime import build_session
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 OPTION_HELP = {
     "alert_threshold": "the share of drifted fields above which the alert fires",
     "applicants": "about how many applicants to explain",
@@ -45,13 +47,14 @@ OPTION_HELP = {
     "subsample": "the share of rows drawn for each tree",
     "test_share": "the share of rows held out",
     "threshold": "the probability from which an applicant counts as bad",
+    "tokenizer_file": "the tokenizer, if not the default one in the folder TOKENIZER_DIR",
     "top": "how many features or fields to list",
     "tracking_dir": "where to log runs and register models",
     "trials": "how many settings to try",
 }
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs() -> Jobs:
     """All batch and streaming jobs by name: whatever their modules list in ``__all__``."""
     modules = (
         import_module(found.name)
@@ -88,11 +91,11 @@ def _gather_groups(options: dict) -> dict:
     return options
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
-    parser = argparse.ArgumentParser("riskloom", description="Credit scoring and drift monitoring.")
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
+    """The parser for the given jobs, by default those of :func:`find_jobs`."""
+    parser = argparse.ArgumentParser("riskloom", description="Run a job on a data folder.")
     commands = parser.add_subparsers(metavar="job", required=True)
-    for name, job in sorted(find_jobs().items()):
+    for name, job in sorted((jobs or find_jobs()).items()):
         purpose = inspect.getdoc(job).replace("``", "'")
         headline = purpose.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=headline, description=purpose)
@@ -106,9 +109,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run the job that the arguments name and print the start of its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, save, show = (options.pop(name) for name in ("job", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)

@@ -9,11 +9,12 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 
 from riskloom.functions.inputs import Block, to_block
@@ -29,6 +30,20 @@ FEWEST_ROWS_PER_TASK = 5_000
 FAN_IN = 16
 
 
+class PickledOnce:
+    """A task function with its fixed arguments, serialised once however many passes send it."""
+
+    def __init__(self, function: Callable, *fixed: object):
+        self._function = partial(function, *fixed)
+        self._pickled = cloudpickle.dumps(self._function)
+
+    def __call__(self, *arguments: object) -> object:
+        return self._function(*arguments)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
 def label_columns(cohorts: Iterable[str]) -> list[str]:
     """The projection that stores a row's ``target`` and which of the given conditions it meets."""
     memberships = (f"({condition}) AS cohort_{index}" for index, condition in enumerate(cohorts))

@@ -82,13 +82,12 @@ class Layout(NamedTuple):
 def _moments(rows: DataFrame, fields: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Per group and numeric field: count, total, variance and extremes of the finite values."""
     values = rows.selectExpr(*keys, *(f"{finite(field_value(f))} AS {f}" for f in fields))
-    figures = (
-        f"struct(count({f}) AS n, sum({f}) AS total, var_pop({f}) AS variance, "
-        f"min({f}) AS low, max({f}) AS high) AS {f}"
+    figures = array(
+        f"struct('{f}' AS field, count({f}) AS n, sum({f}) AS total, var_pop({f}) AS variance, "
+        f"min({f}) AS low, max({f}) AS high)"
         for f in fields
     )
-    by_field = aggregate(values, keys, *figures).unpivot(list(keys), list(fields), "field", "all")
-    return by_field.select(*keys, "field", "all.*")
+    return aggregate(values, keys, f"{figures} AS by_field").selectExpr(*keys, "inline(by_field)")
 
 
 def _level_counts(rows: DataFrame, fields: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:

@@ -10,11 +10,13 @@ from riskloom.model import LOGISTIC, MODEL_NAMES
 from riskloom.operators.metrics import TRACKED_METRICS
 from riskloom.operators.ordered import number_rows, running_totals
 from riskloom.operators.sampling import FOLDS
+from riskloom.runtime import materialize
 
 TRIAL = "trial"
 TRIAL_METRIC = "cv_auc"
 TRACKED_PARAMS = ("learning_rate", "n_estimators", "max_depth", "scale_pos_weight")
 
+_TIE_SALTS = 256
 _IS_FINISHED = "status = 'FINISHED'"
 _IS_FINISHED_MODEL = f"{_IS_FINISHED} AND run_name IN ({texts(MODEL_NAMES)})"
 _IS_FINITE = f"{finite('value')} IS NOT NULL"
@@ -55,18 +57,22 @@ def long_log(runs: DataFrame, run_metrics: DataFrame) -> DataFrame:
 def leaderboard(runs: DataFrame, run_metrics: DataFrame) -> DataFrame:
     """Model runs with parameters and metrics, ranked by ROC area within their experiment."""
     identity = ["run_id", "experiment_id", "run_name", "status"]
-    board = (
+    board = materialize(
         runs.where(f"run_name != '{TRIAL}'")
         .selectExpr(*identity, *map(_param, TRACKED_PARAMS))
         .join(final_metrics(run_metrics, TRACKED_METRICS), "run_id", "left")
     )
     is_ranked = f"{_IS_FINISHED} AND roc_auc IS NOT NULL"
     place = ["experiment_id", "roc_auc"]
-    areas = aggregate(board.where(is_ranked), place, "count(*) AS n")
+    # Runs without a rank stay out of the join, and those of a heavy tie are spread by a salt.
+    salted = board.where(is_ranked).selectExpr("*", f"pmod(hash(run_id), {_TIE_SALTS}) AS salt")
+    areas = aggregate(salted, place, "count(*) AS n", "collect_set(salt) AS salts")
     ranks = running_totals(areas, ["experiment_id"], "roc_auc", ["n"])
-    return board.join(ranks, place, "left").selectExpr(
-        *board.columns, f"IF({is_ranked}, int(1 + n_total - n_before - n), NULL) AS rank"
+    by_salt = ranks.selectExpr("*", "explode(salts) AS salt")
+    ranked = salted.join(by_salt, [*place, "salt"]).selectExpr(
+        *board.columns, "int(1 + n_total - n_before - n) AS rank"
     )
+    return ranked.unionByName(board.where(f"NOT ({is_ranked})"), allowMissingColumns=True)
 
 
 def winning_runs(runs: DataFrame, run_metrics: DataFrame) -> DataFrame:
