@@ -48,7 +48,8 @@ class CellIndex(NamedTuple):
         for half, centroids, rank in zip(np.hsplit(rotated, 2), self.centroids, ranks):
             distances = _distances(half, centroids)
             chosen = np.argsort(distances, axis=1)[:, rank]
-            cells, distance = cells * k + chosen, distance + np.take_along_axis(distances, chosen, 1)
+            cells = cells * k + chosen
+            distance += np.take_along_axis(distances, chosen, 1)
         nearest = np.argsort(distance, axis=1, kind="stable")[:, : self.n_probes]
         return np.take_along_axis(cells, nearest, 1)
 
@@ -60,10 +61,13 @@ class CellIndex(NamedTuple):
 
 def fit_cells(sample: np.ndarray, n_cells: float, cosine: float, recall: float) -> CellIndex:
     """About ``n_cells`` cells, and enough probes for this recall of pairs at exactly ``cosine``."""
-    k = max(1, min(round(math.sqrt(n_cells)), len(sample) // SAMPLE_PER_CENTROID))
-    index = CellIndex(np.array([_k_means(half, k) for half in np.hsplit(sample, 2)]), 1)
+    # The centroids suit their own points too well, so the recall is measured on others.
+    n_aside = min(_TRIAL_PAIRS, len(sample) // 2)
+    aside, fitting = sample[: n_aside or None], sample[n_aside:]
+    k = max(1, min(round(math.sqrt(n_cells)), len(fitting) // SAMPLE_PER_CENTROID))
+    index = CellIndex(np.array([_k_means(half, k) for half in np.hsplit(fitting, 2)]), 1)
     random = np.random.default_rng(SEED)
-    left = random.choice(sample, _TRIAL_PAIRS)
+    left = random.choice(aside, _TRIAL_PAIRS)
     noise = random.standard_normal(left.shape)
     across = unit_vectors(noise - (noise * left).sum(axis=1, keepdims=True) * left)
     right = cosine * left + math.sqrt(1 - cosine**2) * across

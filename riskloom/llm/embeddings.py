@@ -18,7 +18,7 @@ from riskloom.functions.sql import aggregate
 from riskloom.llm import binary_codes
 from riskloom.llm.cells import CellIndex, fit_cells
 from riskloom.llm.components import connected_components, local_roots, with_root
-from riskloom.llm.frames import annotate
+from riskloom.llm.frames import annotate, join_back
 from riskloom.llm.ragged import Ragged
 from riskloom.runtime import collect_bounded, materialize
 
@@ -84,7 +84,7 @@ def _tiles(indexed: DataFrame, per_tile: int) -> DataFrame:
         f"ceil(count(*) / {per_tile}) AS n_across",
         "count(*) AS n",
     )
-    placed = visits.join(blocks.where("n_down > 0 AND n > 1"), _CELL)
+    placed = join_back(visits, blocks.where("n_down > 0 AND n > 1"), _CELL)
     as_visitor = "struct(false AS resides, i AS down, pmod(xxhash64(node), n_across) AS across)"
     as_resident = "struct(true AS resides, pmod(xxhash64(node), n_down) AS down, i AS across)"
     seats = f"""inline(concat(
@@ -190,6 +190,7 @@ def embedding_groups(
     links = members.join(outside, "node", "left").selectExpr(
         "vec_id", "weight - 1 + coalesce(n_outside, 0) AS n"
     )
-    totals = aggregate(links.union(rows.selectExpr("vec_id", "0L")), ["vec_id"], "sum(n) AS n_links")
+    every_id = rows.selectExpr("vec_id", "0L AS n")
+    totals = aggregate(links.union(every_id), ["vec_id"], "sum(n) AS n_links")
     grouped = with_root(totals, roots, "vec_id", "component_id")
     return grouped.selectExpr("*", "vec_id = component_id AS kept")
