@@ -144,12 +144,12 @@ def find_leaks(
     Containment is the share of the item's distinct shingles of ``width`` words that the text has;
     a share equal to ``threshold`` counts. The case of A-Z and ASCII punctuation do not matter. An
     item of fewer words matches only a text of just those words. Null and empty texts, and rows
-    without an id, match nothing. Repeated rows repeat their matches. Other columns are ignored,
-    and an empty table on either side gives no rows.
+    without an id, match nothing. A repeated item counts once, and a repeated document each time.
+    Other columns are ignored, and an empty table on either side gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The containment threshold must be above 0 and at most 1.")
-    rows, items = identified_texts(docs), identified_texts(benchmark, "item_id")
+    rows, items = identified_texts(docs), identified_texts(benchmark, "item_id").distinct()
     # The buckets of an item take as much room as some hundred bytes of its text.
     n_bytes = items.selectExpr("coalesce(sum(octet_length(text) + 500), 1)").first()[0]
     n_blocks = math.ceil(n_bytes / block_bytes)

@@ -13,7 +13,7 @@ def by_all_pairs(docs, items):
         marks = re.compile(f"[{re.escape(string.punctuation)}]")
         return [(i, shingles_of(marks.sub(" ", text or ""))) for i, text in rows if i is not None]
 
-    wanted = [(item_id, own) for item_id, own in sets(items) if own]
+    wanted = [(item_id, own) for item_id, own in sets(set(items)) if own]
     shares = ((d, i, len(held & own) / len(own)) for d, held in sets(docs) for i, own in wanted)
     return sorted(pair for pair in shares if pair[2] >= 0.8)
 
