@@ -4,6 +4,8 @@ Each stage learns from and judges only what the stage before it kept. Its result
 Parquet to the shared folder, so a lost executor costs at most some tasks of one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from riskloom.llm import bpe, decontamination, jaccard, language, toxicity
 from riskloom.llm.frames import keep_where, stored, whole_text
 from riskloom.llm.queries import TOXIC_SCORE, read_corpus_table
 from riskloom.llm.vocabulary import parse_vocabulary, read_tokenizer
-from riskloom.runtime import output_folder
+from riskloom.runtime import build_session, output_folder
 
 # A text in several known languages still has this share of its n-grams in the main one.
 LEAST_LANGUAGE_SCORE = 0.25
@@ -81,3 +83,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output_dir", help="a new folder for the result of every stage")
+    folders = parser.parse_args()
+    run(build_session(), folders.data_dir, folders.output_dir)
