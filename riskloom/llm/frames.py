@@ -135,6 +135,16 @@ def join_back(
     return rows.join(by_key.hint("rebalance"), keys, how)
 
 
+def join_skewed(rows: DataFrame, other: DataFrame, hot_keys: DataFrame) -> DataFrame:
+    """An inner join that leaves the rows of some hot keys in place and shuffles only the rest.
+
+    The caller bounds ``hot_keys`` and the rows that ``other`` has for them, as both are broadcast.
+    """
+    key, hot_keys = hot_keys.columns, F.broadcast(hot_keys)
+    in_place = rows.join(F.broadcast(other.join(hot_keys, key, "left_semi")), key)
+    return in_place.union(rows.join(hot_keys, key, "left_anti").join(other, key))
+
+
 def filter_by_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """Semi or anti join wide rows with one column of ids, broadcast if its count allows."""
     is_small = ids.count() <= MAX_BROADCAST_IDS

@@ -2,12 +2,7 @@
 
 1. A first pass gives every set a fingerprint, which finds the copies, and notes common shingles.
 2. A second pass shuffles signatures, about one per two words, and drops those of only one set.
-3. Sets that share a signature are compared in rounds. In each, a few of a bucket's members meet
-   those that they are not yet connected with, and then leave it. A bucket closes when its rest is
-   connected. So no link that matters is skipped, yet a large group takes few comparisons a member.
-   A pair's sets are shuffled only if their parity bitmaps, a bit per shingle, cannot rule it out.
-4. Between rounds, the sets of large buckets lose their rare shingles to small buckets of their own.
-   A set near a large group but not near enough then has too few left to be compared with any of it.
+3. The sets that share a signature form a bucket, and :mod:`riskloom.llm.buckets` verifies them.
 
 Shingles are 64-bit hashes, and fingerprints 128 bits.
 """
@@ -21,37 +16,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import aggregate
-from riskloom.llm.components import connected_components, with_root
+from riskloom.llm import postings
+from riskloom.llm.buckets import resolve_buckets
+from riskloom.llm.components import with_root
 from riskloom.llm.frames import (
     BLOCK_BYTES,
     chunks,
     filter_by_ids,
     identified_texts,
     join_back,
+    join_skewed,
     stored,
 )
 from riskloom.llm.hashing import SHINGLE_WORDS, as_sets, mix, shingles, word_hashes
 from riskloom.llm.partenum import PartEnum
 from riskloom.llm.ragged import Ragged, offsets_of, spans
-from riskloom.operators.sampling import uniform_draw
 from riskloom.runtime import materialize
 
 # So many of the commonest shingles go last in the order of signatures. No result depends on it.
 COMMON_SHINGLES = 1 << 18
 _COMMONNESS_CELLS = 1 << 23
 
-SHINGLES_PER_SHARD = 400_000
 # A signature may be hot if each of its shingles was seen to recur two to the power of this often.
 HOT_COMMONNESS = 9
 
-FIRST_LEADERS = 3
-LEADER_GROWTH = 16
+# Up to so many buckets, of at least so many members, are merged without shuffling those members.
+HOT_BUCKETS, HOT_MEMBERS = 200_000, 64
 
 _FINGERPRINT = ["size", "sum", "mixed_sum"]
-_SETS = "doc_id long, parities array<long>, shingles array<long>"
 _SURVEY = (
     "doc_id array<long>, size array<long>, sum array<long>, mixed_sum array<long>, "
-    "cell array<int>, n array<int>"
+    "parities array<array<long>>, cell array<int>, n array<int>"
 )
 
 
@@ -65,29 +60,33 @@ def _fingerprints(sets: Ragged) -> np.ndarray:
     return np.array([sets.sizes, *(total.view(np.int64) for total in sums)])
 
 
-def _distinct_sets(fingerprints: np.ndarray) -> np.ndarray:
-    return np.unique(fingerprints, axis=1, return_index=True)[1]
+def _distinct_sets(block: pa.RecordBatch, fingerprints: np.ndarray) -> np.ndarray:
+    """For each distinct set of a block, the row with the least id."""
+    by_id = np.argsort(block["doc_id"].to_numpy())
+    return by_id[np.sort(np.unique(fingerprints[:, by_id], axis=1, return_index=True)[1])]
+
+
+def _parities(sets: Ragged) -> Ragged:
+    """For a power of two of hash classes, whether each set has an odd number of elements in it."""
+    n_bits = np.maximum(1 << np.frexp(sets.sizes)[1].astype(int), 64)
+    starts = offsets_of(n_bits)
+    bit = sets.values.view(int) & np.repeat(n_bits - 1, sets.sizes)
+    counts = np.bincount(bit + np.repeat(starts[:-1], sets.sizes), minlength=starts[-1])
+    return Ragged(np.packbits(counts & 1).view(np.int64), starts // 64)
 
 
 def _survey(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per block: its documents' fingerprints, and the shingles of several different sets."""
+    """A row per block: each document's fingerprint and parities, and the recurring shingles."""
     for block in chunks(batches, budget=BLOCK_BYTES):
         sets = _shingle_sets(block, width)
         fingerprints = _fingerprints(sets)
-        values, n = np.unique(sets.take(_distinct_sets(fingerprints)).values, return_counts=True)
+        distinct = sets.take(_distinct_sets(block, fingerprints))
+        values, n = np.unique(distinct.values, return_counts=True)
         recurring = (values[n > 1] % _COMMONNESS_CELLS).astype(np.int32), n[n > 1].astype(np.int32)
-        lists = block["doc_id"].to_numpy(), *fingerprints, *recurring
+        lists = block["doc_id"], *fingerprints, _parities(sets).to_lists(), *recurring
         yield pa.record_batch([Ragged.of_one(x).to_lists() for x in lists], _SURVEY.split()[::2])
 
 
-def _by_shard(shard: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(shard, kind="stable")
-    shards, starts = np.unique(shard[order], return_index=True)
-    offsets = np.append(starts, len(order))
-    lists = {name: Ragged(values[order], offsets).to_lists() for name, values in columns.items()}
-    return pa.record_batch({"shard": shards} | lists)
-
-
 def _sign(
     scheme: PartEnum, width: int, common: pa.Table, n_shards: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -99,156 +98,55 @@ def _sign(
     commonness[common["cell"].to_numpy()] = np.log2(common["n"].to_numpy())
     for block in chunks(batches, budget=BLOCK_BYTES):
         sets, signed = _shingle_sets(block, width), []
-        distinct = _distinct_sets(_fingerprints(sets))
+        distinct = _distinct_sets(block, _fingerprints(sets))
         for rows in (distinct[some] for some in spans(offsets_of(sets.sizes[distinct]), 1 << 14)):
             owner, signature, tier = scheme.signatures(sets.take(rows), commonness)
             signed.append((block["doc_id"].to_numpy()[rows[owner]], signature.view(np.int64), tier))
         doc_id, signature, tier = map(np.concatenate, zip(*signed))
-        salt = mix(doc_id.view(np.uint64)).view(np.int64)
-        shard = np.where(tier >= HOT_COMMONNESS, ~(salt % n_shards), signature % n_shards)
-        yield _by_shard(shard.astype(np.int32), signature=signature, doc_id=doc_id)
+        salted = ~postings.spread(doc_id, n_shards)
+        shard = np.where(tier >= HOT_COMMONNESS, salted, signature % n_shards)
+        yield postings.by_shard(shard, signature, doc_id)
 
 
 def _shared(shard: pa.Table) -> pa.Table:
     """The signatures of several sets. Those of the very same sets become one bucket."""
-    signature, doc_id = (
-        shard[name].combine_chunks().flatten().to_numpy() for name in ("signature", "doc_id")
-    )
+    signature, doc_id = postings.flatten(shard)
     if shard["shard"][0].as_py() < 0:
         return pa.table({"bucket": signature, "doc_id": doc_id})
-    order = np.argsort(signature)
-    starts = np.flatnonzero(np.diff(signature[order])) + 1
-    holders = Ragged(doc_id[order], np.concatenate([[0], starts, [len(order)]]))
-    holders = holders.take(np.flatnonzero(holders.sizes > 1))
-    buckets = holders.sums(mix(~mix(holders.values.view(np.uint64)))).view(np.int64)
-    buckets, firsts = np.unique(buckets, return_index=True)
-    holders = holders.take(firsts)
-    return pa.table({"bucket": np.repeat(buckets, holders.sizes), "doc_id": holders.values})
+    holders = postings.holders(signature, doc_id)
+    shared = holders.take(np.flatnonzero(holders.sizes > 1))
+    buckets, firsts = np.unique(postings.names(shared), return_index=True)
+    distinct = shared.take(firsts)
+    return pa.table({"bucket": buckets[distinct.owners], "doc_id": distinct.values})
 
 
 def _bucket_members(rows: DataFrame, survey: DataFrame, scheme: PartEnum, width: int) -> DataFrame:
     recurring = aggregate(survey.selectExpr("inline(arrays_zip(cell, n))"), ["cell"], "sum(n) AS n")
     common = recurring.where("n > 2").orderBy(F.desc("n"), "cell").limit(COMMON_SHINGLES).toArrow()
     n_shingles = survey.selectExpr("explode(size) AS size").agg(F.sum("size")).first()[0] or 0
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_shards = max(8 * n_tasks, n_shingles // SHINGLES_PER_SHARD)
-    signed = rows.mapInArrow(
-        partial(_sign, scheme, width, common, n_shards),
-        "shard int, signature array<long>, doc_id array<long>",
-    )
+    n_shards = postings.count_shards(rows.sparkSession, n_shingles // 2)
+    signed = rows.mapInArrow(partial(_sign, scheme, width, common, n_shards), postings.SCHEMA)
     return signed.groupBy("shard").applyInArrow(_shared, "bucket long, doc_id long")
 
 
-def _parities(sets: Ragged) -> Ragged:
-    """For a power of two of hash classes, whether each set has an odd number of elements in it."""
-    n_bits = np.maximum(1 << np.frexp(sets.sizes)[1].astype(int), 64)
-    starts = offsets_of(n_bits)
-    bit = sets.values.view(int) & np.repeat(n_bits - 1, sets.sizes)
-    counts = np.bincount(bit + np.repeat(starts[:-1], sets.sizes), minlength=starts[-1])
-    return Ragged(np.packbits(counts & 1).view(np.int64), starts // 64)
+def _merge_buckets(members: DataFrame) -> DataFrame:
+    """Unite the buckets with the same least member. Near copies share hundreds of signatures."""
+    sizes = aggregate(members, ["bucket"], "count(*) AS total", "min(doc_id) AS least")
+    buckets = stored(sizes.where("total > 1"))
+    largest = buckets.where(f"total >= {HOT_MEMBERS}").orderBy(F.desc("total"), "bucket")
+    hot = materialize(largest.limit(HOT_BUCKETS).select("bucket"))
+    return join_skewed(members, buckets, hot).selectExpr("least AS bucket", "doc_id").distinct()
 
 
-def _sets_of(rows: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+def _sets_of(rows: DataFrame, width: int, ids: DataFrame) -> DataFrame:
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            sets = _shingle_sets(chunk, width)
-            lists = _parities(sets), Ragged(sets.values.view(np.int64), sets.offsets)
-            columns = chunk["doc_id"], *(part.to_lists() for part in lists)
-            yield pa.record_batch(list(columns), _SETS.split()[::2])
-
-    return stored(filter_by_ids(rows, ids, "left_semi").mapInArrow(listed, _SETS))
-
-
-def _may_link(overlap: str, sizes: str, percent: int) -> str:
-    """This is 100 * intersection >= percent * union, given the sum of the two sizes."""
-    return f"{100 + percent}L * {overlap} >= {percent}L * ({sizes})"
-
-
-def _open_buckets(members: DataFrame, n_leaders: int) -> DataFrame:
-    """The members of buckets with several components; which lead, and which stay for later.
-
-    If few enough are outside the largest component, they all lead and the bucket is done. Otherwise
-    some are drawn, beside the one with the fewest rare shingles, which is likely the original.
-    """
-    central = "min(struct(size - shareable AS n_rare, doc_id)) AS central"
-    parts = aggregate(members, ["bucket", "root"], "count(*) AS n", central)
-    buckets = aggregate(
-        parts,
-        ["bucket"],
-        "sum(n) AS total",
-        "max(struct(n, root)) AS main",
-        "min(central) AS central",
-    )
-    is_last = f"total - main.n <= {n_leaders}"
-    draw = uniform_draw("doc_id", n_leaders, "leader")
-    is_drawn = f"{draw} * total < {n_leaders - 1} OR doc_id = central.doc_id"
-    return join_back(members, buckets.where("total > main.n"), "bucket").selectExpr(
-        *members.columns,
-        f"IF({is_last}, root != main.root, {is_drawn}) AS leads",
-        f"NOT ({is_last} OR {is_drawn}) AS stays",
-    )
+            values, offsets = _shingle_sets(chunk, width)
+            held = Ragged(values.view(np.int64), offsets).to_lists()
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "shingles": held})
 
-
-def _split_off_rare(
-    members: DataFrame, sets: DataFrame, most_holders: int, percent: int
-) -> DataFrame:
-    """Add a bucket for the holders of each rare shingle, and drop who then has no use for the old.
-
-    In the old buckets only those pairs remain to be found that share no rare shingle, so a member's
-    other shingles are all that is ``shareable`` there.
-    """
-    held = filter_by_ids(sets, materialize(members.select("doc_id").distinct()), "left_semi")
-    holder = "struct(doc_id, size(shingles) AS size, xxhash64(shingles) AS variant) AS holder"
-    held = held.selectExpr(holder, "shingles").selectExpr("holder", "explode(shingles) AS shingle")
-    rare = aggregate(held, ["shingle"], "count(*) AS n").where(f"n <= {most_holders}")
-    listed = "sort_array(collect_set(holder)) AS holders"
-    holders = aggregate(join_back(held, rare, "shingle").hint("rebalance"), ["shingle"], listed)
-    holdings = materialize(
-        aggregate(holders, ["holders"], "count(*) AS n").selectExpr(
-            "xxhash64(holders) AS bucket", "size(holders) > 1 AS is_shared", "n", "inline(holders)"
-        )
-    )
-    by_variant = aggregate(holdings, ["doc_id", "size", "variant"], "sum(n) AS n")
-    losses = aggregate(by_variant, ["doc_id", "size"], "min(n) AS n_rare")
-    old = members.join(losses, ["doc_id", "size"], "left").selectExpr(
-        "bucket", "doc_id", "size", "least(shareable, size - n_rare) AS shareable"
-    )
-    smallest = aggregate(members, ["bucket"], "min(size) AS smallest")
-    has_enough = _may_link("shareable", "size + smallest", percent)
-    old = join_back(old, smallest, "bucket").where(has_enough)
-    new = holdings.where("is_shared").select("bucket", "doc_id", "size", "size")
-    return old.drop("smallest").union(new)
-
-
-def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    return pairs.join(values.toDF("a", "x"), "a").join(values.toDF("b", "y"), "b")
-
-
-def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs of a leader and a member of another component that are similar enough."""
-    leader = "struct(doc_id, size, shareable, root) AS leader"
-    leaders = members.where("leads").selectExpr("bucket", leader)
-    may_link = _may_link("least(shareable, leader.shareable)", "size + leader.size", percent)
-    pairs = (
-        members.join(leaders, "bucket")
-        .where(f"root != leader.root AND {may_link}")
-        .selectExpr(
-            "least(doc_id, leader.doc_id) AS a",
-            "greatest(doc_id, leader.doc_id) AS b",
-            f"(size + leader.size) * {100 - percent} DIV {100 + percent} AS most_differences",
-        )
-        .distinct()
-    )
-    # Folded to one length, the bitmaps differ in no more bits than the sets do in elements.
-    n_words = "least(size(x), size(y))"
-    folded = f"""aggregate(sequence(i, greatest(size(x), size(y)) - 1, {n_words}), 0L,
-        (word, j) -> word ^ coalesce(get(x, j), 0L) ^ coalesce(get(y, j), 0L))"""
-    odd_bits = f"aggregate(sequence(0, {n_words} - 1), 0L, (n, i) -> n + bit_count({folded}))"
-    close = _with_both(pairs, sets.select("doc_id", "parities"))
-    close = materialize(close.where(f"{odd_bits} <= most_differences").select("a", "b"))
-    needed = filter_by_ids(sets, close.selectExpr("explode(array(a, b)) AS doc_id"), "left_semi")
-    is_link = _may_link("size(array_intersect(x, y))", "size(x) + size(y)", percent)
-    return _with_both(close, needed.select("doc_id", "shingles")).where(is_link).select("a", "b")
+    wanted = filter_by_ids(rows, ids, "left_semi")
+    return stored(wanted.mapInArrow(listed, "doc_id long, shingles array<long>"))
 
 
 def jaccard_groups(
@@ -264,26 +162,19 @@ def jaccard_groups(
     columns are ignored, and no rows give no rows.
     """
     rows = identified_texts(docs)
-    survey = materialize(rows.mapInArrow(partial(_survey, width), _SURVEY))
+    survey = stored(rows.mapInArrow(partial(_survey, width), _SURVEY))
     texts = survey.select(F.inline(F.arrays_zip("doc_id", *_FINGERPRINT)))
     firsts = aggregate(texts.where("size > 0"), _FINGERPRINT, "min(doc_id) AS first")
-    copies = materialize(texts.join(firsts, _FINGERPRINT).select("doc_id", "first", "size"))
-
-    members = _bucket_members(rows, survey, scheme, width).join(copies, "doc_id")
-    members = members.selectExpr("bucket", "first AS doc_id", "size").distinct()
-    members = materialize(members.selectExpr("*", "size AS shareable", "doc_id AS root"))
-    members = materialize(_open_buckets(members, FIRST_LEADERS))
-    sets = _sets_of(rows, materialize(members.select("doc_id").distinct()), width)
-
-    roots, n_leaders = copies.select("doc_id", "first"), FIRST_LEADERS
-    while True:
-        roots = connected_components(roots.union(_links(members, sets, scheme.percent)))
-        n_leaders *= LEADER_GROWTH
-        if not (staying := members.where("stays")).count():
-            break
-        members = _split_off_rare(staying, sets, n_leaders // FIRST_LEADERS, scheme.percent)
-        members = stored(with_root(members, roots, "doc_id", "root"))
-        members = materialize(_open_buckets(members, n_leaders))
+    copies = materialize(join_back(texts, firsts, _FINGERPRINT).select("doc_id", "first", "size"))
+
+    members = _merge_buckets(stored(_bucket_members(rows, survey, scheme, width)))
+    roots = resolve_buckets(
+        members.join(copies, "doc_id").where("doc_id = first").select("bucket", "doc_id", "size"),
+        copies.select("doc_id", "first"),
+        survey.selectExpr("inline(arrays_zip(doc_id, parities))"),
+        partial(_sets_of, rows, width),
+        scheme.percent,
+    )
     sizes = aggregate(texts, ["doc_id"], "max(size) AS n_shingles", "count(*) AS n_rows")
     return with_root(sizes, roots, "doc_id", "component_id")
 

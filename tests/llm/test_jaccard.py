@@ -4,7 +4,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from riskloom.llm import jaccard, queries
+from riskloom.llm import buckets, frames, jaccard, queries
 from riskloom.llm.hashing import mix
 from riskloom.llm.partenum import EMPTY, PartEnum
 from riskloom.llm.ragged import Ragged
@@ -80,7 +80,11 @@ def test_no_documents_give_no_groups(spark):
 
 @pytest.mark.parametrize("percent", [80, 55])
 def test_loose_groups_and_chains_lose_no_link(spark, monkeypatch, percent):
-    monkeypatch.setattr(jaccard, "FIRST_LEADERS", 1)
+    monkeypatch.setattr(buckets, "FIRST_OUTSIDERS", 2)
+    monkeypatch.setattr(buckets, "GROWTH", 5)
+    monkeypatch.setattr(jaccard, "HOT_MEMBERS", 20)
+    monkeypatch.setattr(jaccard, "HOT_COMMONNESS", 5)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_IDS", 10)
     texts = [reworded(prose(i % 3, 120), i, 1 + i % 5) for i in range(240)] + [prose(9, 200)]
     for step in range(40):
         texts.append(reworded(texts[-1], step, 3))
