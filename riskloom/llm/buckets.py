@@ -1,6 +1,6 @@
 """From buckets of sets that may be similar to the exact groups, without pairing a large bucket.
 
-The work goes in rounds. In each, a few leaders of a bucket meet the members that they are not yet
+The work goes in sweeps. In each, a few leaders of a bucket meet the members that they are not yet
 connected with, and then leave it. A bucket closes when its rest is connected. So no link that
 matters is skipped, yet a large group takes only a few comparisons per member.
 
@@ -24,8 +24,8 @@ from riskloom.llm.ragged import Ragged
 from riskloom.operators.sampling import uniform_draw
 from riskloom.runtime import materialize
 
-# In the first round a bucket is finished at once if it has at most this many members outside its
-# largest component. A larger one gets this many leaders. Both numbers grow from round to round.
+# In the first sweep a bucket is finished at once if it has at most this many members outside its
+# largest component. A larger one gets this many leaders. Both numbers grow with every sweep.
 FIRST_OUTSIDERS = 8
 FIRST_LEADERS = 1
 GROWTH = 16
@@ -176,7 +176,7 @@ def resolve_buckets(
     """The :func:`connected_components` of the known links and of all similar pairs in a bucket.
 
     ``members`` has ``bucket``, ``doc_id`` and ``size``. ``fetch_sets`` is asked once, for the
-    ``shingles`` of the ids that their ``parities`` and the first round leave in doubt.
+    ``shingles`` of the ids that their ``parities`` and the first sweep leave in doubt.
     """
     members = members.selectExpr("*", "size AS shareable", "doc_id AS root")
     roots, sets, n_outsiders, n_leaders = known_links, None, FIRST_OUTSIDERS, FIRST_LEADERS
