@@ -3,6 +3,7 @@
 import math
 import os
 from collections import Counter, defaultdict
+from contextlib import suppress
 from pathlib import Path
 
 import duckdb
@@ -10,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -63,12 +65,15 @@ def work_done(spark, action):
     context.listenerBus().waitUntilEmpty()
     work = Counter()
     for number in range(first, context.dagScheduler().nextStageId()):
-        stage = context.statusStore().lastStageAttempt(number)
-        work.update(
-            read=stage.inputRecords(),
-            written=stage.outputRecords(),
-            shuffled=stage.shuffleWriteRecords(),
-        )
+        # A long session forgets the skipped stages first. They did no work.
+        with suppress(Py4JJavaError):
+            stage = context.statusStore().lastStageAttempt(number)
+            work.update(
+                read=stage.inputRecords(),
+                written=stage.outputRecords(),
+                shuffled=stage.shuffleWriteRecords(),
+            )
+    assert work.total()
     return work
 
 
