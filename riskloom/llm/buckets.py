@@ -5,7 +5,7 @@ connected with, and then leave it. A bucket closes when its rest is connected. S
 matters is skipped, yet a large group takes only a few comparisons per member.
 
 Two exact bounds keep the comparisons cheap. Parity bitmaps, a bit per shingle, rule out most pairs
-before their sets are fetched. And between rounds the sets lose their rare shingles to small buckets
+before their sets are fetched. And between sweeps the sets lose their rare shingles to small buckets
 of their own; one that is near a large group, but not near enough, then has too few left to meet it.
 """
 

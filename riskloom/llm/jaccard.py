@@ -44,7 +44,7 @@ HOT_COMMONNESS = 9
 HOT_BUCKETS, HOT_MEMBERS = 200_000, 64
 
 _FINGERPRINT = ["size", "sum", "mixed_sum"]
-_SURVEY = (
+_CENSUS = (
     "doc_id array<long>, size array<long>, sum array<long>, mixed_sum array<long>, "
     "parities array<array<long>>, cell array<int>, n array<int>"
 )
@@ -75,7 +75,7 @@ def _parities(sets: Ragged) -> Ragged:
     return Ragged(np.packbits(counts & 1).view(np.int64), starts // 64)
 
 
-def _survey(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _census(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per block: each document's fingerprint and parities, and the recurring shingles."""
     for block in chunks(batches, budget=BLOCK_BYTES):
         sets = _shingle_sets(block, width)
@@ -84,7 +84,7 @@ def _survey(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         values, n = np.unique(distinct.values, return_counts=True)
         recurring = (values[n > 1] % _COMMONNESS_CELLS).astype(np.int32), n[n > 1].astype(np.int32)
         lists = block["doc_id"], *fingerprints, _parities(sets).to_lists(), *recurring
-        yield pa.record_batch([Ragged.of_one(x).to_lists() for x in lists], _SURVEY.split()[::2])
+        yield pa.record_batch([Ragged.of_one(x).to_lists() for x in lists], _CENSUS.split()[::2])
 
 
 def _sign(
@@ -120,10 +120,10 @@ def _shared(shard: pa.Table) -> pa.Table:
     return pa.table({"bucket": buckets[distinct.owners], "doc_id": distinct.values})
 
 
-def _bucket_members(rows: DataFrame, survey: DataFrame, scheme: PartEnum, width: int) -> DataFrame:
-    recurring = aggregate(survey.selectExpr("inline(arrays_zip(cell, n))"), ["cell"], "sum(n) AS n")
+def _bucket_members(rows: DataFrame, census: DataFrame, scheme: PartEnum, width: int) -> DataFrame:
+    recurring = aggregate(census.selectExpr("inline(arrays_zip(cell, n))"), ["cell"], "sum(n) AS n")
     common = recurring.where("n > 2").orderBy(F.desc("n"), "cell").limit(COMMON_SHINGLES).toArrow()
-    n_shingles = survey.selectExpr("explode(size) AS size").agg(F.sum("size")).first()[0] or 0
+    n_shingles = census.selectExpr("explode(size) AS size").agg(F.sum("size")).first()[0] or 0
     n_shards = postings.count_shards(rows.sparkSession, n_shingles // 2)
     signed = rows.mapInArrow(partial(_sign, scheme, width, common, n_shards), postings.SCHEMA)
     return signed.groupBy("shard").applyInArrow(_shared, "bucket long, doc_id long")
@@ -162,16 +162,16 @@ def jaccard_groups(
     columns are ignored, and no rows give no rows.
     """
     rows = identified_texts(docs)
-    survey = stored(rows.mapInArrow(partial(_survey, width), _SURVEY))
-    texts = survey.select(F.inline(F.arrays_zip("doc_id", *_FINGERPRINT)))
+    census = stored(rows.mapInArrow(partial(_census, width), _CENSUS))
+    texts = census.select(F.inline(F.arrays_zip("doc_id", *_FINGERPRINT)))
     firsts = aggregate(texts.where("size > 0"), _FINGERPRINT, "min(doc_id) AS first")
     copies = materialize(join_back(texts, firsts, _FINGERPRINT).select("doc_id", "first", "size"))
 
-    members = _merge_buckets(stored(_bucket_members(rows, survey, scheme, width)))
+    members = _merge_buckets(stored(_bucket_members(rows, census, scheme, width)))
     roots = resolve_buckets(
         members.join(copies, "doc_id").where("doc_id = first").select("bucket", "doc_id", "size"),
         copies.select("doc_id", "first"),
-        survey.selectExpr("inline(arrays_zip(doc_id, parities))"),
+        census.selectExpr("inline(arrays_zip(doc_id, parities))"),
         partial(_sets_of, rows, width),
         scheme.percent,
     )
