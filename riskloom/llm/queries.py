@@ -20,6 +20,19 @@ from riskloom.llm.vocabulary import parse_vocabulary, read_tokenizer
 from riskloom.runtime import output_folder
 from riskloom.sources.tables import table_path
 
+__all__ = [
+    "benchmark_leaks",
+    "bpe_round_trip",
+    "document_languages",
+    "embedding_duplicates",
+    "language_model_scores",
+    "near_duplicate_groups",
+    "page_texts",
+    "token_files",
+    "toxicity_scores",
+    "url_verdicts",
+]
+
 END_ID = 2
 TOXIC_SCORE = 0.3
 
