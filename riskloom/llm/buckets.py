@@ -22,7 +22,6 @@ from riskloom.llm.components import connected_components, with_root
 from riskloom.llm.frames import filter_by_ids, join_back, stored
 from riskloom.llm.ragged import Ragged
 from riskloom.operators.sampling import uniform_draw
-from riskloom.runtime import materialize
 
 # In the first sweep a bucket is finished at once if it has at most this many members outside its
 # largest component. A larger one gets this many leaders. Both numbers grow with every sweep.
@@ -108,7 +107,7 @@ def _split_off_rare(
     other shingles are all that is ``shareable`` there. An id with several sets loses none.
     """
     held = filter_by_ids(sets, members.select("doc_id"), "left_semi")
-    holdings = materialize(_rare_holdings(held, most_holders))
+    holdings = stored(_rare_holdings(held, most_holders))
     sizes = held.selectExpr("doc_id", "bigint(size(shingles)) AS size")
     losses = aggregate(
         holdings.unionByName(sizes, allowMissingColumns=True),
@@ -117,7 +116,7 @@ def _split_off_rare(
         f"IF(count(size) = 1, sum(IF(bucket = {_UNSHARED}, n, 0)), 0) AS n_unshared",
         "collect_set(size) AS sizes",
     )
-    losses = materialize(with_root(losses, roots, "doc_id", "root"))
+    losses = stored(with_root(losses, roots, "doc_id", "root"))
     columns, left = ("bucket", "doc_id", "size", "root"), "least(shareable, size - n_rare)"
     old = members.drop("root").join(losses, "doc_id")
     old = old.where(_may_link(left, "size + smallest", percent))
@@ -157,7 +156,7 @@ def _close_pairs(members: DataFrame, parities: DataFrame, percent: int) -> DataF
         (word, j) -> word ^ coalesce(get(x, j), 0L) ^ coalesce(get(y, j), 0L))"""
     odd_bits = f"aggregate(sequence(0, {n_words} - 1), 0L, (n, i) -> n + bit_count({folded}))"
     close = _with_both(pairs, parities).where(f"{odd_bits} <= most_differences")
-    return materialize(close.select("a", "b"))
+    return stored(close.select("a", "b"))
 
 
 def _similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -181,10 +180,10 @@ def resolve_buckets(
     members = members.selectExpr("*", "size AS shareable", "doc_id AS root")
     roots, sets, n_outsiders, n_leaders = known_links, None, FIRST_OUTSIDERS, FIRST_LEADERS
     while True:
-        members = stored(_open_buckets(materialize(members), n_outsiders, n_leaders))
+        members = stored(_open_buckets(stored(members), n_outsiders, n_leaders))
         close, staying = _close_pairs(members, parities, percent), members.where("stays")
         if sets is None:
-            sets = fetch_sets(materialize(_ends(close).union(staying.select("doc_id")).distinct()))
+            sets = fetch_sets(stored(_ends(close).union(staying.select("doc_id")).distinct()))
         roots = connected_components(roots.union(_similar_pairs(close, sets, percent)))
         if not staying.count():
             return roots

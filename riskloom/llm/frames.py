@@ -130,9 +130,9 @@ def join_back(
 ) -> DataFrame:
     """Join rows with an aggregate on its own keys, such that adaptive execution can split hot keys.
 
-    It does that only if both sides come straight from a shuffle, so the aggregate is dealt anew.
+    It does that only if both sides come straight from a shuffle, so the aggregate is stored first.
     """
-    return rows.join(by_key.hint("rebalance"), keys, how)
+    return rows.join(stored(by_key), keys, how)
 
 
 def join_skewed(rows: DataFrame, other: DataFrame, hot_keys: DataFrame) -> DataFrame:

@@ -31,7 +31,6 @@ from riskloom.llm.frames import (
 from riskloom.llm.hashing import SHINGLE_WORDS, as_sets, mix, shingles, word_hashes
 from riskloom.llm.partenum import PartEnum
 from riskloom.llm.ragged import Ragged, offsets_of, spans
-from riskloom.runtime import materialize
 
 # So many of the commonest shingles go last in the order of signatures. No result depends on it.
 COMMON_SHINGLES = 1 << 18
@@ -134,7 +133,7 @@ def _merge_buckets(members: DataFrame) -> DataFrame:
     sizes = aggregate(members, ["bucket"], "count(*) AS total", "min(doc_id) AS least")
     buckets = stored(sizes.where("total > 1"))
     largest = buckets.where(f"total >= {HOT_MEMBERS}").orderBy(F.desc("total"), "bucket")
-    hot = materialize(largest.limit(HOT_BUCKETS).select("bucket"))
+    hot = stored(largest.limit(HOT_BUCKETS).select("bucket"))
     return join_skewed(members, buckets, hot).selectExpr("least AS bucket", "doc_id").distinct()
 
 
@@ -165,7 +164,7 @@ def jaccard_groups(
     census = stored(rows.mapInArrow(partial(_census, width), _CENSUS))
     texts = census.select(F.inline(F.arrays_zip("doc_id", *_FINGERPRINT)))
     firsts = aggregate(texts.where("size > 0"), _FINGERPRINT, "min(doc_id) AS first")
-    copies = materialize(join_back(texts, firsts, _FINGERPRINT).select("doc_id", "first", "size"))
+    copies = stored(join_back(texts, firsts, _FINGERPRINT).select("doc_id", "first", "size"))
 
     members = _merge_buckets(stored(_bucket_members(rows, census, scheme, width)))
     roots = resolve_buckets(
@@ -184,7 +183,7 @@ def one_of_each_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
 
     Of several rows with one id the least stays. Only such rows are shuffled to find it.
     """
-    odd = materialize(groups.where("doc_id != component_id OR n_rows > 1"))
+    odd = stored(groups.where("doc_id != component_id OR n_rows > 1"))
     kept = filter_by_ids(docs, odd.select("doc_id"), "left_anti")
     if not (repeated := odd.where("doc_id = component_id").select("doc_id")).count():
         return kept
