@@ -3,7 +3,6 @@
 import re
 import sys
 from collections.abc import Callable, Iterator, Mapping
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,6 @@ _CONTRACTION = re.compile("'s|'t|'re|'ve|'m|'ll|'d")
 _SURROGATES = range(0xD800, 0xE000)
 
 
-@cache
 def _character_kinds() -> np.ndarray:
     """Every code point's kind, by the Unicode version that the tokenizers library follows."""
     kinds = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
