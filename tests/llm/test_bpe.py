@@ -1,5 +1,6 @@
 import hashlib
 import os
+import subprocess
 import sys
 from itertools import batched, product
 
@@ -8,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from riskloom.llm import bpe, presplit, queries
 from riskloom.llm.bpe_automaton import compile_merges
@@ -86,6 +88,11 @@ def test_forgetting_words_changes_no_id(encoder, tokenizer, monkeypatch):
         assert encoder.encode(pa.array([text])).values.tolist() == library_ids(tokenizer, text)
 
 
+def test_the_encoder_loads_where_the_package_is_missing(encoder):
+    script = "import pickle, sys; sys.modules['riskloom'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(encoder), check=True)
+
+
 def test_odd_repeated_and_clashing_rows_round_trip(spark, vocabulary, tokenizer):
     rows = [*enumerate(ODD_TEXTS), (3, "one"), (None, "no id <|endoftext|>")]
     docs = documents(spark, rows, "ids", "DECODED", "_")
