@@ -1,6 +1,7 @@
 """All visible text of web pages, laid out with block spacing, list markers and aligned tables."""
 
 import re
+import string
 from collections.abc import Iterator
 from itertools import accumulate
 from typing import NamedTuple
@@ -21,11 +22,18 @@ _SPACED = {*HEADINGS, *LISTS, "blockquote", "dl", "figure", "hr", "p", "pre", "t
 _OWN_LINE = {*BLOCKS, *CELLS, "caption", "option", "tr"}
 _INDENTED = {"blockquote", "dd"}
 _BLOCK_DISPLAYS = {"block", "flex", "grid", "list-item", "table", "table-row"}
-_KEEPS_SPACES = {"break-spaces", "pre", "pre-line", "pre-wrap"}
+_KEEPS_SPACES = {"break-spaces", "pre", "pre-wrap"}
+_KEEPS_LINES = {*_KEEPS_SPACES, "pre-line"}
+_BULLET = "* "
 _GUTTER = 2
 _WHITE_SPACE = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 
+# The Roman numerals by value.
+_NUMERALS = dict(
+    m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix=9, v=5, iv=4, i=1
+)
+
 
 class _Cell(NamedTuple):
     column: int
@@ -46,6 +54,38 @@ def _whole_number(element: Element, name: str, default: int) -> int:
     return int(match[1]) if match else default
 
 
+def _label(number: int, kind: str) -> str:
+    """A number in the letters or numerals of a list's ``type``, if they can write it."""
+    label = ""
+    if kind in ("a", "A"):
+        while number > 0:
+            number, letter = divmod(number - 1, 26)
+            label = string.ascii_lowercase[letter] + label
+    elif kind in ("i", "I") and 0 < number < 4000:
+        for numeral, value in _NUMERALS.items():
+            times, number = divmod(number, value)
+            label += numeral * times
+    return (label.upper() if kind.isupper() else label) or str(number)
+
+
+class _Markers:
+    """The bullets or numbers of one list's items."""
+
+    def __init__(self, block: Element):
+        self._kind = block.attributes.get("type", "1") if block.tag == "ol" else None
+        self._step = -1 if "reversed" in block.attributes else 1
+        n_items = sum(isinstance(child, Element) and child.tag == "li" for child in block.children)
+        self._next = _whole_number(block, "start", n_items if self._step < 0 else 1)
+
+    def of(self, item: Element) -> str:
+        """The marker of the list's next item."""
+        if self._kind is None:
+            return _BULLET
+        number = _whole_number(item, "value", self._next)
+        self._next = number + self._step
+        return f"{_label(number, self._kind)}. "
+
+
 class _Flow:
     """Lines of text, written from the top down."""
 
@@ -54,8 +94,7 @@ class _Flow:
         self._is_gap_due = False
         # What starts the next line and those after it. They differ while a list marker is due.
         self._lead = self._indent = ""
-        # For each open list the number of its next item, or None if it has bullets.
-        self._counters = []
+        self._open_lists: list[_Markers] = []
 
     def lines_of(self, element: Element) -> list[str]:
         """Lay out the content of an element."""
@@ -80,12 +119,14 @@ class _Flow:
             self._pieces = []
 
     def _text(self, text: str, white_space: str | None) -> None:
-        if white_space in _KEEPS_SPACES:
-            *ended, text = text.split("\n")
-            for line in ended:
-                self._pieces.append(line)
-                self._end_line(even_if_empty=True)
-        else:
+        *ended, last = text.split("\n") if white_space in _KEEPS_LINES else [text]
+        for line in ended:
+            self._extend_line(line, white_space)
+            self._end_line(even_if_empty=True)
+        self._extend_line(last, white_space)
+
+    def _extend_line(self, text: str, white_space: str | None) -> None:
+        if white_space not in _KEEPS_SPACES:
             text = _WHITE_SPACE.sub(" ", text)
             if not self._pieces or self._pieces[-1].endswith(" "):
                 text = text.removeprefix(" ")
@@ -104,14 +145,10 @@ class _Flow:
                 self._content(child, child.children)
 
     def _marker(self, item: Element) -> str:
-        if not self._counters or self._counters[-1] is None:
-            return "* "
-        number = _whole_number(item, "value", self._counters[-1])
-        self._counters[-1] = number + 1
-        return f"{number}. "
+        return self._open_lists[-1].of(item) if self._open_lists else _BULLET
 
     def _block(self, block: Element) -> None:
-        is_spaced = block.tag in _SPACED and not (block.tag in LISTS and self._counters)
+        is_spaced = block.tag in _SPACED and not (block.tag in LISTS and self._open_lists)
         self._end_line()
         self._is_gap_due |= is_spaced
         outer = self._indent
@@ -120,9 +157,9 @@ class _Flow:
         if block.tag == "table":
             self._table(block)
         elif block.tag in LISTS:
-            self._counters.append(_whole_number(block, "start", 1) if block.tag == "ol" else None)
+            self._open_lists.append(_Markers(block))
             self._content(block, block.children)
-            self._counters.pop()
+            self._open_lists.pop()
         else:
             self._content(block, block.children)
         self._end_line()
@@ -164,11 +201,8 @@ def _place_cells(rows: list[list[Element]]) -> list[list[_Cell]]:
         for cell in row:
             while free_from.get(column, 0) > number:
                 column += 1
-            across, down = (
-                min(
-                    max(_whole_number(cell, name, 1), 1), MAX_SPAN
-                ) for name in ("colspan", "rowspan")
-            )
+            across = min(max(_whole_number(cell, "colspan", 1), 1), MAX_SPAN)
+            down = _whole_number(cell, "rowspan", 1) or len(rows)
             align = cell.style.get("text-align") or cell.attributes.get("align", "").lower()
             placed[number].append(_Cell(column, across, _Flow().lines_of(cell), align))
             free_from |= dict.fromkeys(range(column, column + across), number + down)

@@ -1,14 +1,16 @@
 """Builds the tree of a page's visible elements, supplying the tags that HTML lets authors omit.
 
-Any string parses, in time linear in its length. Style sheets and scripts are not applied: what is
-visible follows from the elements, their attributes and their inline styles.
+Any string parses, in time linear in its length. What is visible follows from the elements, their
+attributes and the page's own styles. Nothing is fetched and no script is run.
 """
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from html import unescape
 
+from riskloom.llm.html_style import HIDING, StyleSheet
+
 # Deeper elements hang from their ancestor at this depth, as in browsers. No text is lost.
 MAX_DEPTH = 128
 
@@ -58,16 +60,17 @@ _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.I | re.ASCII) for
 _LONG_REFERENCE = re.compile(r"&#0*+([0-9]{0,8})[0-9]*+(?<=[0-9]{8})")
 
 
+def _attributes(markup: str) -> dict[str, str]:
+    """Of a repeated attribute the first counts."""
+    return {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(markup)[::-1]}
+
+
 class Element:
-    """An element with its attributes, its inline style and its visible children and texts."""
-
-    def __init__(self, tag: str, markup: str = "", parent: "Element | None" = None):
-        self.tag, self.children, self.attributes, self.style = tag, [], {}, {}
-        for name, *values in _ATTRIBUTE.findall(markup):
-            self.attributes.setdefault(name.lower(), "".join(values))
-        if "style" in self.attributes:
-            rules = self.attributes["style"].lower().replace("!important", "").split(";")
-            self.style = {k.strip(): v.strip() for k, _, v in (r.partition(":") for r in rules)}
+    """An element with its attributes, its style and its visible children and texts."""
+
+    def __init__(self, tag: str, markup: str, sheet: StyleSheet, parent: "Element | None" = None):
+        self.tag, self.children, self.attributes = tag, [], _attributes(markup)
+        self.style = sheet.style_of(tag, self.attributes)
         self.visibility = self.style.get("visibility", parent and parent.visibility)
         inherited = "pre" if tag in PREFORMATTED else parent and parent.white_space
         self.white_space = self.style.get("white-space", inherited)
@@ -82,14 +85,15 @@ class Element:
         is_text = isinstance(child, str)
         if self.tag == "details" and "open" not in self.attributes:
             return not is_text and child.tag == "summary" and child._is_displayed()
-        return self.visibility not in ("hidden", "collapse") if is_text else child._is_displayed()
+        return self.visibility not in HIDING["visibility"] if is_text else child._is_displayed()
 
 
 class _TreeBuilder:
     """The open elements, each with the list that takes its content and its nearest block."""
 
-    def __init__(self):
-        self.root = Element("body")
+    def __init__(self, sheet: StyleSheet):
+        # Pages hide their body only until a script has run, so it takes no style.
+        self.root, self._sheet = Element("body", "", StyleSheet()), sheet
         self._open = [(self.root, self.root.children, 0)]
         self._depths = defaultdict(list)
 
@@ -109,7 +113,7 @@ class _TreeBuilder:
 
     def _push(self, tag: str, markup: str = "") -> None:
         parent, siblings, block = self._open[-1]
-        element, depth = Element(tag, markup, parent), len(self._open)
+        element, depth = Element(tag, markup, self._sheet, parent), len(self._open)
         content = element.children
         if parent.shows(element):
             siblings.append(element)
@@ -171,23 +175,47 @@ def _resolve_references(text: str) -> str:
     return unescape(_LONG_REFERENCE.sub(r"&#0\1", text)) if "&" in text else text
 
 
+def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
+    """Each tag's name, whether it is an end tag, its attributes' markup and the text after it.
+
+    The start of the page and comments count as tags without a name.
+    """
+    tag, is_end, markup, position = "", False, "", 0
+    while True:
+        is_raw = tag in RAW_TEXT and not is_end
+        resume = _RAW_TEXT_END[tag].search(html, position).start() if is_raw else position
+        match = _MARKUP.search(html, resume)
+        text = html[position : match and match.start()]
+        is_literal = is_raw and tag != "textarea"
+        yield tag, is_end, markup, text if is_literal else _resolve_references(text)
+        if not match:
+            return
+        position, (slash, tag, markup) = match.end(), match.groups("")
+        tag, is_end = tag.lower(), bool(slash)
+
+
+def _style_sheet(tokens: Iterable[tuple[str, bool, str, str]]) -> StyleSheet:
+    """A sheet holds for the whole page wherever it stands, unless that is in a template."""
+    sheet, n_templates = StyleSheet(), 0
+    for tag, is_end, markup, text in tokens:
+        if tag == "template":
+            n_templates = max(0, n_templates + (-1 if is_end else 1))
+        elif tag == "style" and not is_end and not n_templates:
+            media = _attributes(markup).get("media", "").strip().lower()
+            sheet.add(text, is_conditional=media not in ("", "all", "screen"))
+    return sheet
+
+
 def parse(html: str) -> Element:
     """The body of a page, without anything that a reader would not see."""
     html = html.removeprefix("\N{BYTE ORDER MARK}").replace("\0", "")
-    html = html.replace("\r\n", "\n").replace("\r", "\n")
-    builder, position = _TreeBuilder(), 0
-    while match := _MARKUP.search(html, position):
-        if position < match.start():
-            builder.text(_resolve_references(html[position : match.start()]))
-        position, (is_end, tag, markup) = match.end(), match.groups("")
-        tag = tag.lower()
+    tokens = list(_tokens(html.replace("\r\n", "\n").replace("\r", "\n")))
+    builder = _TreeBuilder(_style_sheet(tokens))
+    for tag, is_end, markup, text in tokens:
         if is_end:
             builder.end(tag)
         elif tag and not (tag == "svg" and markup.endswith("/")):
             builder.start(tag, markup)
-            if tag in RAW_TEXT:
-                raw = html[position : _RAW_TEXT_END[tag].search(html, position).start()]
-                builder.text(_resolve_references(raw) if tag == "textarea" else raw)
-                position += len(raw)
-    builder.text(_resolve_references(html[position:]))
+        if text:
+            builder.text(text)
     return builder.root

@@ -17,6 +17,7 @@ BLOCKS = [
     ("<h1>a<h2>b</h1>c", "a\n\nb\n\nc"),
     ("<b><p>a</b>b</p>", "ab"),
     ("a<pre>\n if x:\r\n\n   y &lt; 1</pre>", "a\n\n if x:\n\n   y < 1"),
+    ("<div style='white-space: pre-line'>a   b\n  c</div>", "a b\nc"),
     ("a<blockquote>b<br>c</blockquote>", "a\n\n  b\n  c"),
     ("<span style='display:block'>a</span>b<div style='display: inline'>c</div>", "a\nbc"),
 ]
@@ -26,6 +27,9 @@ LISTS = [
         "* a\n* b\n  9. c\n     d\n  10. e\n* f",
     ),
     ("<ol><li><p>a<li value=7>b<li hidden>c<li>d</ol>", "1. a\n\n7. b\n8. d"),
+    ("<ol reversed><li>a<li>b<li hidden>c<li>d</ol>", "3. a\n2. b\n1. d"),
+    ("<ol type=a start=26><li>x<li>y<li value=0>z</ol>", "z. x\naa. y\n0. z"),
+    ("<ol type=I start=4><li>x<li value=1994>y<li value=4000>z", "IV. x\nMCMXCIV. y\n4000. z"),
     ("<ul><li></li></ul>after", "after"),
     ("<dl><dt>term<dd>meaning<dt>next</dl>", "term\n  meaning\nnext"),
 ]
@@ -34,6 +38,7 @@ TABLES = [
     ("<table><td>a<td align=right>1<tr><td>b<td align=right>100", "a    1\nb  100"),
     ("<table><tr><td colspan=2>wide one<td>x<tr><td>a<td>b<td>y", "wide one  x\na  b      y"),
     ("<table><tr><td rowspan=2>tall<td>a<tr><td>b</table>", "tall  a\n      b"),
+    ("<table><tr><td rowspan=0>all<td>a" + "<tr><td>b" * 70, "all  a" + "\n     b" * 70),
     ("<table><tr><td>a<br>bbb<td>c<tr><td>中文<td>d", "a     c\nbbb\n中文  d"),
     ("<table><tr><td><table><tr><td>a<td>b</table><td>c</table>", "a  b  c"),
     ("<table><caption>Top<thead><tr><td>a</tr>stray<tbody><tr><td>b</table>", "Top\nstray\na\nb"),
@@ -47,6 +52,39 @@ VISIBILITY = [
     ("<a title='1 > 0' href=x>a</a> &amp;&nbsp;&#x41;&#0000000066; 1 < 2 <b", "a & AB 1 < 2"),
 ]
 
+SHEETS = [
+    (".x { display: none }", "bc"),
+    ("#y, U {color: red; DISPLAY:none}", "a"),
+    (".X, u.x {display: none}", "abc"),
+    ("i.x {display: inline} .x {display: none}", "abc"),
+    (".x {display: none} .z {display: block}", "a\nbc"),
+    ("i {display: none !important} i.x {display: inline}", "bc"),
+    ("u {visibility: hidden}", "abc"),
+    ("u {visibility: hidden !important}", "ab"),
+    ("@import 'a{'; /* b {display: none} */ .x {content: '}'; display: none", "bc"),
+    ("@media print { .x {display: none} } b {display: none}", "ac"),
+    ("nav .x, b:hover, u[title] {display: none}", "abc"),
+    (".x, b {display: none} @media (min-width: 9em) { .z {display: block} }", "ac"),
+    (".x, b {display: none} p > #y {display: inline}", "bc"),
+]
+
+
+@pytest.mark.parametrize(("css", "text"), SHEETS)
+def test_style_sheets_cascade_and_hide_only_what_is_surely_hidden(css, text):
+    body = "<p><i class='x z'>a</i><b id=y>b</b><u style='visibility: visible'>c</u></p>"
+    sheet = f"<style>{css}</style>"
+    assert render(sheet + body) == render(body + sheet) == text
+    for inert in ("<!--{}-->", "<template>{}</template>", "<noscript>{}</noscript>"):
+        assert render(inert.format(sheet) + body) == "abc"
+    assert render(f"<style media=print>{css}</style>{body}") == "abc"
+
+
+# Hostile style sheets, made up for the test.
+@pytest.mark.parametrize("piece", ["{", "}", "a,", "/*", "'", "a ", "b{display:none}", "display:;"])
+def test_broken_style_sheets_take_linear_time(piece):
+    css = piece * 50_000
+    assert render(f"<style>{css}{{{css}}}</style>" + "<i>x</i>" * 5_000) == "x" * 5_000
+
 
 @pytest.mark.parametrize(("html", "text"), BLOCKS + LISTS + TABLES + VISIBILITY)
 def test_pages_laid_out_by_hand(html, text):
