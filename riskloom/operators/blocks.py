@@ -7,6 +7,7 @@ planning and no conversion of rows. Lost blocks are rebuilt from their lineage.
 import gc
 import math
 import pickle
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
@@ -76,15 +77,22 @@ def cached_blocks(
         blocks.unpersist()
 
 
+def _freeze_loaded_modules() -> None:
+    """Exempt what a worker has loaded, once, from its garbage collection after every task.
+
+    Counting the frozen objects would take as long as a small task, so this looks among the others.
+    """
+    if any(tracked is sys.modules for tracked in gc.get_objects()):
+        gc.freeze()
+
+
 def sum_over(
     blocks: RDD, summarise: Callable[[Iterator[Block]], list[np.ndarray]]
 ) -> list[np.ndarray]:
     """One pass: every task turns its blocks into a list of arrays, and the lists are added up."""
 
     def task(part: Iterator[Block]) -> Iterator[list[np.ndarray]]:
-        # A worker collects garbage after every task; this exempts the modules that it has loaded.
-        if not gc.get_freeze_count():
-            gc.freeze()
+        _freeze_loaded_modules()
         yield summarise(part)
 
     depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), FAN_IN)))

@@ -18,16 +18,23 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# Python tasks start sooner over Unix sockets. A cluster's folders can be too long for their paths.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
+
 
 class TooManyRows(ValueError):
     """A table that has to fit into one process is larger than its stated bound."""
 
 
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"
+
+
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start or join a session in UTC. Without ``master``, ``spark-submit`` decides where."""
     builder = SparkSession.builder.appName("riskloom")
     if master:
-        builder = builder.master(master)
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if _is_local(master) else {})
     return builder.config(map=SESSION_SETTINGS | (settings or {})).getOrCreate()
 
 
@@ -38,7 +45,7 @@ def shared_folder(spark: SparkSession) -> str:
     if named and not (in_use and urlparse(named).path in in_use):
         context.setCheckpointDir(named)
     elif not in_use:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="riskloom-"))
     return context.getCheckpointDir()

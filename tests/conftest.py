@@ -26,7 +26,6 @@ ODD_VALUES = [
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.python.unix.domain.socket.enabled": "true",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
