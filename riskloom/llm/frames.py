@@ -118,10 +118,10 @@ def combined(counts: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[
         yield from add_up(held)
 
 
-def stored(frame: DataFrame, path: str | None = None) -> DataFrame:
+def stored(frame: DataFrame, path: str | None = None, codec: str | None = None) -> DataFrame:
     """Write ``frame`` as Parquet, by default in the shared folder, and read it back."""
     path = output_folder(frame.sparkSession, path)
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=codec)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

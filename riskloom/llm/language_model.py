@@ -41,6 +41,9 @@ WORD_CLASSES = 1 << 15
 N_CLASSES = 1 + ENDING_CLASSES + WORD_CLASSES
 FREQUENT_COUNT, FREQUENT_SHARE = 5, 1e-5
 
+# Slots and classes have skewed values but few repeated runs, so they need an entropy coder.
+_CODEC = "zstd"
+
 _BLOCK = (
     "doc_id array<long>, is_training array<boolean>, n_tokens array<long>, slots binary, "
     "word array<string>, n array<long>"
@@ -59,6 +62,15 @@ class Corpus(NamedTuple):
     n_words: int
 
 
+def _to_planes(slots: np.ndarray) -> np.ndarray:
+    """All first bytes of 32-bit numbers, then all second ones, and so on. Zeros then form runs."""
+    return slots.astype("<i4").view(np.uint8).reshape(-1, 4).T.ravel()
+
+
+def _from_planes(planes: pa.Buffer) -> np.ndarray:
+    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.ravel().view("<i4")
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per block: its tokens as slots of its dictionary, and each word's training count."""
     for block in chunks(batches, budget=BLOCK_BYTES):
@@ -69,13 +81,15 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The end of a text is the empty word, which no text can hold.
         words = Ragged(letters, offsets_of(np.insert(ends - starts, offsets[1:], 0)))
         coded, n_tokens = words.to_binary().dictionary_encode(), np.diff(offsets) + 1
-        slots, is_training = coded.indices.to_numpy(), np.array(block["is_training"])
-        counted = slots[np.repeat(is_training, n_tokens)]
-        counts = np.bincount(counted, minlength=len(coded.dictionary))
+        codes, is_training = coded.indices.to_numpy(), np.array(block["is_training"])
+        # The commonest words get the lowest slots, whose high bytes compress away.
+        by_use = np.argsort(-np.bincount(codes), kind="stable")
+        slots, dictionary = np.argsort(by_use)[codes], coded.dictionary.take(by_use)
+        counts = np.bincount(slots[np.repeat(is_training, n_tokens)], minlength=len(dictionary))
         columns = [
             *(Ragged.of_one(x).to_lists() for x in (block["doc_id"], is_training, n_tokens)),
-            Ragged.of_one(slots).to_binary(),
-            *(Ragged.of_one(x).to_lists() for x in (coded.dictionary.cast(pa.string()), counts)),
+            Ragged.of_one(_to_planes(slots)).to_binary(),
+            *(Ragged.of_one(x).to_lists() for x in (dictionary.cast(pa.string()), counts)),
         ]
         yield pa.record_batch(columns, _BLOCK.split()[::2])
 
@@ -106,7 +120,7 @@ def _sequences(class_mass: np.ndarray, block: pa.Table, entries: pa.Table) -> pa
     """A block's texts as classes, each with the sums that follow from its words' counts."""
     entries = entries.sort_by("slot")
     total, word_class = (entries[name].to_numpy() for name in ("total", "class"))
-    slots = np.frombuffer(block["slots"][0].as_buffer(), np.int32)
+    slots = _from_planes(block["slots"][0].as_buffer())
     tokens = Ragged(slots, offsets_of(block["n_tokens"][0].values.to_numpy()))
     by_slot = total > 0, np.log10(total + 1), np.log10((total + 1) / class_mass[word_class])
     columns = [
@@ -130,8 +144,8 @@ def encode_corpus(docs: DataFrame, is_training: Column) -> Corpus:
         whole_text("text").alias("text"),
     )
     numbered = rows.mapInArrow(_blocks, _BLOCK).withColumn("block", F.monotonically_increasing_id())
-    blocks = stored(numbered)
-    slots = stored(_count_words(blocks))
+    blocks = stored(numbered, codec=_CODEC)
+    slots = stored(_count_words(blocks), codec=_CODEC)
     sums = "sum(n) AS n_tokens", "count_if(is_first AND total > 0) AS n_words"
     by_class = aggregate(slots, ["class"], *sums).toArrow().to_pandas().set_index("class")
     n_tokens, n_words = by_class.reindex(range(N_CLASSES), fill_value=0).to_numpy(int).T
@@ -141,8 +155,8 @@ def encode_corpus(docs: DataFrame, is_training: Column) -> Corpus:
 
     entries = slots.select("block", "slot", "total", "class").groupBy("block")
     both = blocks.drop("word", "n").groupBy("block").cogroup(entries)
-    sequences = stored(both.applyInArrow(lambda a, b: _sequences(class_mass, a, b), _SEQUENCE))
-    return Corpus(sequences, n_tokens, int(n_words.sum()))
+    sequences = both.applyInArrow(lambda a, b: _sequences(class_mass, a, b), _SEQUENCE)
+    return Corpus(stored(sequences, codec=_CODEC), n_tokens, int(n_words.sum()))
 
 
 def _classes(column: pa.Array) -> Ragged:
