@@ -4,6 +4,9 @@ A feature is the presence of a hashed n-gram, times the log of how much more oft
 it than clean ones (Wang and Manning, 2012). The penalty so falls lightest on telling n-grams. It is
 partly L1, so that the many chance n-grams of a long text add up to nothing, and a few insults in
 such a text still count in full.
+
+The penalty alone chooses among all buckets. As it leaves most weights at zero, the solver is given
+a working set, which grows until no bucket outside it could lower the penalised loss.
 """
 
 from collections.abc import Iterator
@@ -23,7 +26,7 @@ from riskloom.functions.trees import sigmoid
 from riskloom.llm.frames import annotate, chunks, combined, in_small_batches, stored, whole_text
 from riskloom.llm.hashing import character_grams, fold, letter_table, sorted_distinct
 from riskloom.llm.ragged import Ragged
-from riskloom.runtime import materialize
+from riskloom.runtime import cached, materialize
 
 ORDERS = (3, 4, 5)
 BUCKET_BITS = 22
@@ -32,7 +35,9 @@ BUCKET_BITS = 22
 LETTER_LIKE = "0123456789@$*!"
 
 MAX_EXAMPLES = 100_000
-MAX_FEATURES = 4_096
+
+# So many buckets may enter the working set at first, and twice as many after each fit.
+FIRST_INTAKE = 2_048
 
 
 class ToxicityModel(NamedTuple):
@@ -70,20 +75,23 @@ class _Features:
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label: str = "toxic", max_examples: int = MAX_EXAMPLES
 ) -> DataFrame:
-    """``text`` and ``label`` of at most ``max_examples`` labelled ids, drawn by a hash of the id.
+    """``text`` and ``label`` of at most ``max_examples`` distinct texts, drawn by a hash of the id.
 
-    Labels other than 0 and 1 are ignored; of several labels of one id the higher counts. Only the
-    drawn ids are broadcast, so no text is shuffled.
+    Labels other than 0 and 1 are ignored. Copies of a text count once, with their least id and the
+    highest of their labels. Copies are told by a hash, so only the drawn texts are shuffled.
     """
     usable = labels.select("doc_id", F.col(label).cast("double").alias("label"))
     marks = aggregate(usable.where("label IN (0, 1)"), ["doc_id"], "int(max(label)) AS label")
-    marks = marks.join(docs.select("doc_id"), "doc_id", "left_semi")
-    drawn = marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").drop("doc_id")
+    texts = docs.select("doc_id", "text", F.xxhash64(whole_text("text")).alias("digest"))
+    marks = texts.drop("text").join(marks, "doc_id")
+    distinct = aggregate(marks, ["digest"], "min(doc_id) AS doc_id", "max(label) AS label")
+    drawn = distinct.orderBy(F.xxhash64("doc_id"), "doc_id", "digest").limit(max_examples)
+    examples = texts.join(F.broadcast(drawn), ["doc_id", "digest"])
+    return examples.dropDuplicates(["digest"]).select("text", "label")
 
 
-def _log_count_ratios(examples: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets whose ratio is most surely not zero, in ascending order, and those ratios."""
+def _log_count_ratios(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All buckets that the examples have, in ascending order, and their ratios."""
     letters = letter_table(LETTER_LIKE)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,10 +105,29 @@ def _log_count_ratios(examples: DataFrame, max_features: int) -> tuple[np.ndarra
     smoothed = "1 + sum(n * (key % 2)) AS toxic", "1 + sum(n * (1 - key % 2)) AS clean"
     counts = materialize(aggregate(partial, ["key DIV 2 AS bucket"], *smoothed))
     toxic, clean = counts.selectExpr("coalesce(sum(toxic), 1)", "coalesce(sum(clean), 1)").first()
-    ratios = counts.selectExpr("*", f"ln(toxic / {toxic}) - ln(clean / {clean}) AS ratio")
-    surety = F.expr("abs(ratio) / sqrt(1 / toxic + 1 / clean)")
-    best = ratios.orderBy(surety.desc(), "bucket").limit(max_features).toArrow().sort_by("bucket")
-    return best["bucket"].to_numpy(), best["ratio"].to_numpy()
+    ratios = counts.selectExpr("bucket", f"ln(toxic / {toxic}) - ln(clean / {clean}) AS ratio")
+    table = ratios.toArrow().sort_by("bucket")
+    return table["bucket"].to_numpy(), table["ratio"].to_numpy()
+
+
+def _residual_sums(examples: DataFrame, model: ToxicityModel) -> np.ndarray:
+    """For every bucket, the sum of probability minus label over the examples that have it."""
+    letters = letter_table(LETTER_LIKE)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        features, (weights, sums) = _Features(letters), np.zeros((2, 1 << BUCKET_BITS))
+        weights[model.buckets] = model.ratios * model.coefficients
+        for chunk in chunks(batches):
+            present = features.present(chunk["text"])
+            scores = sigmoid(model.intercept + present.sums(weights[present.values]))
+            residuals = scores - chunk["label"].to_numpy()
+            np.add.at(sums, present.values, np.repeat(residuals, present.sizes))
+        buckets = np.flatnonzero(sums)
+        yield pa.record_batch([buckets, sums[buckets]], ["bucket", "residual"])
+
+    partial = examples.mapInArrow(add_up, "bucket long, residual double")
+    table = aggregate(partial, ["bucket"], "sum(residual) AS residual").toArrow()
+    return np.bincount(table["bucket"].to_numpy(), table["residual"].to_numpy(), 1 << BUCKET_BITS)
 
 
 def _scaled_vectors(examples: DataFrame, buckets: np.ndarray, ratios: np.ndarray) -> DataFrame:
@@ -124,9 +151,19 @@ def _scaled_vectors(examples: DataFrame, buckets: np.ndarray, ratios: np.ndarray
     return examples.mapInArrow(vectorise, schema)
 
 
+def _fit_buckets(
+    examples: DataFrame, buckets: np.ndarray, ratios: np.ndarray, solver: LogisticRegression
+) -> ToxicityModel:
+    n_tasks = examples.sparkSession.sparkContext.defaultParallelism
+    with cached(_scaled_vectors(examples, buckets, ratios)) as vectors:
+        fitted = solver.fit(vectors.coalesce(n_tasks))
+    coefficients = fitted.coefficients.toArray()
+    used = coefficients != 0
+    return ToxicityModel(buckets[used], ratios[used], coefficients[used], fitted.intercept)
+
+
 def fit_toxicity(
     examples: DataFrame,
-    max_features: int = MAX_FEATURES,
     penalty: float = 4.0,
     l1_share: float = 0.5,
     iterations: int = 60,
@@ -139,21 +176,28 @@ def fit_toxicity(
     usable = in_small_batches(examples.where("label IN (0, 1)"))
     examples = stored(usable.select(F.col("label").cast("int"), whole_text("text").alias("text")))
     n_rows, n_toxic = examples.selectExpr("count(*)", "count_if(label = 1)").first()
-    buckets, ratios = _log_count_ratios(examples, max_features)
+    buckets, ratios = _log_count_ratios(examples)
+    share = np.clip(n_toxic / max(n_rows, 1), 1e-12, 1 - 1e-12)
+    model = ToxicityModel(buckets[:0], ratios[:0], ratios[:0], np.log(share / (1 - share)))
     if not (0 < n_toxic < n_rows and len(buckets)):
-        share = np.clip(n_toxic / max(n_rows, 1), 1e-12, 1 - 1e-12)
-        return ToxicityModel(buckets[:0], ratios[:0], ratios[:0], np.log(share / (1 - share)))
-    n_tasks = examples.sparkSession.sparkContext.defaultParallelism
-    vectors = materialize(_scaled_vectors(examples, buckets, ratios)).coalesce(n_tasks)
-    fitted = LogisticRegression(
+        return model
+    solver = LogisticRegression(
         regParam=penalty / n_rows,
         elasticNetParam=l1_share,
         standardization=False,
         maxIter=iterations,
-    ).fit(vectors)
-    coefficients = fitted.coefficients.toArray()
-    used = coefficients != 0
-    return ToxicityModel(buckets[used], ratios[used], coefficients[used], fitted.intercept)
+    )
+    is_working, intake = np.zeros(len(buckets), bool), FIRST_INTAKE
+    while True:
+        # Zero is a bucket's best weight just if the loss is no steeper there than the L1 penalty.
+        slopes = np.where(is_working, 0, np.abs(ratios * _residual_sums(examples, model)[buckets]))
+        if slopes.max() <= penalty * l1_share:
+            return model
+        # Buckets that come near that slope enter as well, which spares further fits.
+        steep = np.flatnonzero(slopes > penalty * l1_share / 2)
+        is_working[steep[np.argsort(-slopes[steep], kind="stable")[:intake]]] = True
+        model = _fit_buckets(examples, buckets[is_working], ratios[is_working], solver)
+        intake *= 2
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:

@@ -1,6 +1,7 @@
 import math
 import zlib
 
+import numpy as np
 import pytest
 
 from riskloom.llm import queries, toxicity
@@ -69,6 +70,35 @@ def test_the_sample_is_bounded_and_takes_usable_labels_of_present_documents(spar
     assert sorted(toxicity.labelled_sample(docs, labels).collect()) == sorted(expected.items())
 
 
+def test_copies_count_once_and_take_one_place_in_the_sample(spark):
+    rows = [*((i, "copy") for i in range(200)), (0, "copy"), (200, "a"), (200, "a"), (201, "b")]
+    labels = small_frame(spark, [(i, int(i == 7)) for i in range(202)], "doc_id long, toxic int")
+    sample = toxicity.labelled_sample(documents(spark, rows), labels, max_examples=3)
+    assert sorted(sample.collect()) == [("a", 0), ("b", 0), ("copy", 1)]
+
+
+def test_insults_are_learnt_when_a_third_of_the_labels_are_copies_of_one_toxic_text(spark):
+    clean = [prose(i, 60) for i in range(260)]
+    toxic = [f"{prose(i + 0.5, 60)} {INSULTS[i % 3]}" for i in range(80)]
+    copied = f"{prose(1, 3_000, 'south')} {prose(2, 3_000, 'east')} {INSULTS[0]}"
+    texts = clean[20:] + toxic[20:] + [copied] * 150
+    marks = [(i, int(i >= 240)) for i in range(len(texts))]
+    labels = small_frame(spark, marks, "doc_id long, toxic int")
+    fitted = toxicity.fit_toxicity(toxicity.labelled_sample(documents(spark, texts), labels))
+    found = scores(spark, fitted, clean[:20] + toxic[:20])
+    assert max(found[:20]) < queries.TOXIC_SCORE <= min(found[20:])
+
+
+def test_every_telling_n_gram_gets_a_weight_however_many_there_are(spark):
+    # Random letters, made up for the test: no two texts share an n-gram.
+    points = np.random.default_rng(0).integers(0x4E00, 0x9000, (800, 4))
+    rows = [("".join(map(chr, word)), i % 2) for i, word in enumerate(points)]
+    fitted = toxicity.fit_toxicity(examples(spark, rows * 10))
+    found = scores(spark, fitted, [text for text, _ in rows])
+    assert len(fitted.buckets) > 7_000
+    assert max(found[::2]) < 0.3 and min(found[1::2]) > 0.7
+
+
 def test_held_out_sample_documents_are_classified_well(spark, medium):
     scored, pairs = by_key(queries.toxicity_scores(spark, medium), "doc_id"), []
     for doc_id, row in scored.items():
