@@ -3,6 +3,8 @@
 One variable-order Markov model is fitted to the allowed URLs and one to the blocked, over UTF-8
 bytes and with Witten-Bell smoothing. The difference of a URL's log-likelihoods per character is
 turned into a probability by a logistic curve, which is fitted on URLs that the models never saw.
+
+No n-gram is dropped for room. Small models travel to the URLs; large ones are joined with them.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,7 +19,15 @@ from pyspark.sql import functions as F
 from riskloom.functions.newton import NewtonSearch, loss_sums
 from riskloom.functions.sql import aggregate, array, text
 from riskloom.functions.trees import sigmoid
-from riskloom.llm.frames import annotate, ascii_lower, chunks, combined, whole_text
+from riskloom.llm.frames import (
+    annotate,
+    ascii_lower,
+    chunks,
+    combined,
+    join_back,
+    stored,
+    whole_text,
+)
 from riskloom.llm.ragged import Ragged, offsets_of
 from riskloom.runtime import materialize
 
@@ -26,8 +36,8 @@ ALLOW, BLOCK = "allow", "block"
 LONGEST_CONTEXT = 5
 # A context is used only if it was seen this often; otherwise the next shorter one predicts alone.
 LEAST_CONTEXT_COUNT = 4
-# The models keep this many of the commonest n-grams. The share of the others goes to the back-off.
-MAX_GRAMS = 500_000
+# Models of up to this many n-grams are held in memory. Larger ones stay in a distributed table.
+GRAMS_IN_MEMORY = 500_000
 
 # One in this many labelled URLs is set aside for the calibration.
 CALIBRATION_FOLDS = 5
@@ -84,6 +94,48 @@ class UrlModel(NamedTuple):
         return grams.sums(np.log(probability)) / grams.sizes
 
 
+class StoredUrlModel(NamedTuple):
+    """A :class:`UrlModel` as tables of ``gram`` and ``share``, and ``context`` and ``claimed``."""
+
+    grams: DataFrame
+    contexts: DataFrame
+    slope: float = 1.0
+    offset: float = 0.0
+
+    def _step_ratios(self, steps: DataFrame) -> DataFrame:
+        """The ``log_ratio`` of each ``step``, the key of a byte after its longest context."""
+        keys = array(
+            f"(step & {256 ** (order + 1) - 1}L) | {kind << _CLASS_SHIFT | order << _ORDER_SHIFT}L"
+            for kind in (0, 1)
+            for order in range(LONGEST_CONTEXT + 1)
+        )
+        asked = steps.selectExpr("step", f"explode({keys}) AS gram").join(self.grams, "gram", "left")
+        known = asked.selectExpr("*", "gram >> 8 AS context").join(self.contexts, "context", "left")
+        by_class = aggregate(
+            known.fillna(0, ["share", "claimed"]),
+            ["step", f"gram >> {_CLASS_SHIFT} AS kind"],
+            """ln(aggregate(sort_array(collect_list(struct(gram, share, claimed))), 1D / 256,
+                (p, g) -> g.share + (1 - g.claimed) * p)) AS log_p""",
+        )
+        return aggregate(by_class, ["step"], "sum((2 * kind - 1) * log_p) AS log_ratio")
+
+    def log_ratios(self, urls: DataFrame) -> DataFrame:
+        """Each distinct ``url`` with its ``log_ratio``, blocked over allowed per character."""
+
+        def longest(column: Iterator[pa.Array]) -> Iterator[list[pa.Array]]:
+            return ([list(_grams(chunk))[-1].to_lists()] for chunk in column)
+
+        numbered = stored(urls.distinct().withColumn("id", F.monotonically_increasing_id()))
+        listed = annotate(numbered, F.col("url"), longest, "steps array<long>")
+        steps = stored(listed.selectExpr("id", "explode(steps) AS step"))
+        scored = join_back(steps, self._step_ratios(steps.select("step").distinct()), "step")
+        means = aggregate(scored, ["id"], "avg(log_ratio) AS log_ratio")
+        return numbered.join(means, "id").select("url", "log_ratio")
+
+
+AnyUrlModel = UrlModel | StoredUrlModel
+
+
 def match_rules(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> DataFrame:
     """Add ``host``, ``path``, and the ``rule`` and ``verdict`` of the longest rule that fits.
 
@@ -110,7 +162,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(list(counted), ["gram", "n"])
 
 
-def _fit_markov_models(examples: DataFrame) -> UrlModel | None:
+def _fit_markov_models(examples: DataFrame) -> AnyUrlModel | None:
     partial = examples.mapInArrow(
         lambda p: combined(_count_grams(p), ["gram"]), "gram long, n long"
     )
@@ -119,17 +171,28 @@ def _fit_markov_models(examples: DataFrame) -> UrlModel | None:
     counts = aggregate(partial, ["gram"], "sum(n) AS n").selectExpr(
         "*", f"sum(n) {context} AS seen", f"count(*) {context} AS followers"
     )
-    kept = counts.where(f"seen >= {LEAST_CONTEXT_COUNT}").orderBy(F.desc("n"), "gram")
-    table = kept.limit(MAX_GRAMS).selectExpr("gram", "n / (seen + followers)").toArrow()
-    grams, shares = (column.to_numpy() for column in table.sort_by("gram").columns)
-    if len(np.unique(grams >> _CLASS_SHIFT)) < 2:
+    used = counts.where(f"seen >= {LEAST_CONTEXT_COUNT}")
+    table = stored(used.selectExpr("gram", "n / (seen + followers) AS share"))
+    sizes = aggregate(table, [f"gram >> {_CLASS_SHIFT} AS kind"], "count(*) AS n").collect()
+    if len(sizes) < 2:
         return None
+    if sum(size.n for size in sizes) > GRAMS_IN_MEMORY:
+        claimed = aggregate(table, ["gram >> 8 AS context"], "sum(share) AS claimed")
+        return StoredUrlModel(table, stored(claimed))
+    grams, shares = (column.to_numpy() for column in table.toArrow().sort_by("gram").columns)
     contexts, starts = np.unique(grams >> 8, return_index=True)
     return UrlModel(grams, shares, contexts, np.add.reduceat(shares, starts))
 
 
-def score_urls(pages: DataFrame, model: UrlModel, url: str = "url") -> DataFrame:
+def score_urls(pages: DataFrame, model: AnyUrlModel, url: str = "url") -> DataFrame:
     """Add ``log_ratio``, blocked over allowed per character, and ``block_probability``."""
+    if isinstance(model, StoredUrlModel):
+        key = "_" * (1 + max(map(len, pages.columns)))
+        ratios = model.log_ratios(pages.select(whole_text(url).alias("url")))
+        keyed = pages.withColumn(key, whole_text(url)).drop("log_ratio")
+        scored = join_back(keyed, ratios.toDF(key, "log_ratio"), key, "left").drop(key)
+        margin = F.col("log_ratio") * float(model.slope) + float(model.offset)
+        return scored.withColumn("block_probability", 1 / (1 + F.exp(-margin)))
 
     def score(urls: Iterator[pa.Array]) -> Iterator[tuple]:
         for chunk in urls:
@@ -139,7 +202,7 @@ def score_urls(pages: DataFrame, model: UrlModel, url: str = "url") -> DataFrame
     return annotate(pages, whole_text(url), score, "log_ratio double, block_probability double")
 
 
-def _calibrate(examples: DataFrame, model: UrlModel) -> UrlModel:
+def _calibrate(examples: DataFrame, model: AnyUrlModel) -> AnyUrlModel:
     """Platt's scaling on a histogram of the ratios, whose bounded range bounds its size."""
     bins = ["round(log_ratio, 3) AS ratio", "int(is_blocked) AS label"]
     histogram = aggregate(score_urls(examples, model), bins, "count(*) AS n").toArrow()
@@ -154,7 +217,7 @@ def _calibrate(examples: DataFrame, model: UrlModel) -> UrlModel:
     return model._replace(slope=search.point[0], offset=search.point[1])
 
 
-def fit_url_model(examples: DataFrame) -> UrlModel | None:
+def fit_url_model(examples: DataFrame) -> AnyUrlModel | None:
     """Fit on all rows of ``url`` and ``is_blocked``; None unless both kinds are there to count.
 
     Copies of a URL all fall on the same side of the split for calibration. If the URLs set aside
