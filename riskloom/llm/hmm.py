@@ -80,6 +80,10 @@ class HiddenMarkovModel(NamedTuple):
 
     def expected_counts(self, sequences: Ragged) -> np.ndarray:
         """A column per state: two lines of entries, a line of moves per state, one per symbol."""
+        return self.expectation(sequences)[0]
+
+    def expectation(self, sequences: Ragged) -> tuple[np.ndarray, float]:
+        """The :meth:`expected_counts`, and the natural log of the likelihood of all windows."""
         n_windows = -(-sequences.sizes // WINDOW)
         skipped = WINDOW * ranges(0, n_windows)
         sizes = np.minimum(np.repeat(sequences.sizes, n_windows) - skipped, WINDOW)
@@ -96,8 +100,9 @@ class HiddenMarkovModel(NamedTuple):
             ahead = emitted * beta / scale
             # From here on, these are the posteriors of the states.
             alpha *= beta
-        seen, _, posteriors, _ = zip(*steps)
+        seen, _, posteriors, scales = zip(*steps)
         entered = [posteriors[0][:, entries == kind].sum(axis=1) for kind in (_STARTS, _CONTINUES)]
         seen, n_symbols = np.concatenate(seen, dtype=int), self.emission.shape[1]
         emitted = np.array([np.bincount(seen, line, n_symbols) for line in np.hstack(posteriors)])
-        return np.vstack([entered, moves * self.transition, emitted.T])
+        counts = np.vstack([entered, moves * self.transition, emitted.T])
+        return counts, np.log(np.concatenate(scales)).sum()

@@ -23,11 +23,13 @@ from riskloom.functions.sql import aggregate, number
 from riskloom.llm.frames import BLOCK_BYTES, annotate, chunks, in_small_batches, stored, whole_text
 from riskloom.llm.hashing import WHITE_SPACE, word_bounds
 from riskloom.llm.hmm import WINDOW, HiddenMarkovModel
-from riskloom.llm.ragged import Ragged, offsets_of
+from riskloom.llm.ragged import Ragged, offsets_of, ranges
 from riskloom.model import SEED
 
 N_STATES = 8
-PASSES = 3
+
+# Training has converged when a pass gains less log-likelihood per token: 0.1% of the perplexity.
+TOLERANCE = 1e-3
 
 # The passes over all texts start from a model that was fitted on this many windows.
 SEED_WINDOWS = 1_000
@@ -164,45 +166,73 @@ def _classes(column: pa.Array) -> Ragged:
     return Ragged(data.view("<u2"), offsets // 2)
 
 
-def baum_welch_pass(sequences: DataFrame, model: HiddenMarkovModel) -> HiddenMarkovModel:
-    """One step of expectation and maximisation, with the counts added up across all partitions."""
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for every window of every sequence."""
+    for chunk in chunks(batches, "classes"):
+        texts = _classes(chunk["classes"])
+        n_windows = -(-texts.sizes // WINDOW)
+        starts = np.repeat(texts.offsets[:-1], n_windows) + WINDOW * ranges(0, n_windows)
+        windows = Ragged(texts.values, np.append(starts, len(texts.values)))
+        yield pa.record_batch([windows.to_binary()], ["classes"])
+
+
+def _measured_pass(
+    sequences: DataFrame, model: HiddenMarkovModel
+) -> tuple[HiddenMarkovModel, float]:
+    """The next model, and the log-likelihood of the sequences' windows under the given one."""
     states = [f"state_{state}" for state in range(len(model.transition))]
-    shape = 2 + len(states) + N_CLASSES, len(states)
+    # The line after the counts carries the log-likelihood.
+    shape = 2 + len(states) + N_CLASSES + 1, len(states)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(shape)
         for chunk in chunks(batches, "classes", budget=1 << 18):
-            counts += model.expected_counts(_classes(chunk["classes"]))
+            expected, likelihood = model.expectation(_classes(chunk["classes"]))
+            counts[:-1] += expected
+            counts[-1, 0] += likelihood
         lines = np.flatnonzero(counts.any(axis=1))
         yield pa.record_batch([lines, *counts[lines].T], ["line", *states])
 
     schema = ", ".join(["line long", *(f"{state} double" for state in states)])
     summed = sequences.select("classes").mapInArrow(count, schema).groupBy("line").sum(*states)
     by_line = summed.toArrow().to_pandas().set_index("line").reindex(range(shape[0]), fill_value=0)
-    return HiddenMarkovModel.from_counts(by_line.to_numpy(float))
+    sums = by_line.to_numpy(float)
+    return HiddenMarkovModel.from_counts(sums[:-1]), sums[-1, 0]
+
+
+def baum_welch_pass(sequences: DataFrame, model: HiddenMarkovModel) -> HiddenMarkovModel:
+    """One step of expectation and maximisation, with the counts added up across all partitions."""
+    return _measured_pass(sequences, model)[0]
 
 
 def train_states(
-    corpus: Corpus, n_states: int = N_STATES, passes: int = PASSES, seed: int = SEED
+    corpus: Corpus, n_states: int = N_STATES, passes: int | None = None, seed: int = SEED
 ) -> HiddenMarkovModel:
-    """Train the latent states in ``passes`` passes over every token of the training texts.
+    """Train the latent states on every token of the training texts until their likelihood settles.
 
-    The first iterations of Baum-Welch only break the symmetry between the states, so the passes
-    start from the better of two models fitted on a small sample. Without training texts, all
-    classes are as likely.
+    If ``passes`` is given, just so many passes are made instead. The first iterations of Baum-Welch
+    only break the symmetry between the states, so the passes start from the better of two models
+    fitted on windows drawn from all positions. Without training texts, all classes are as likely.
     """
     training = corpus.sequences.where("is_training")
     start = partial(HiddenMarkovModel.at_random, corpus.class_tokens, n_states, seed)
     model = start()
-    windows = training.select(F.substring("classes", 1, 2 * WINDOW).alias("classes"))
+    windows = training.select("classes").mapInArrow(_windows, "classes binary")
     sample = windows.orderBy(F.xxhash64("classes", F.lit(seed))).limit(SEED_WINDOWS).toArrow()
     if len(sample):
         drawn = _classes(sample["classes"].unique())
         rivals = (start(odds).fitted(drawn, SEED_ITERATIONS) for odds in SEED_STICKINESS)
         model = max(rivals, key=lambda rival: rival.log10_likelihoods(drawn).sum())
-    for _ in range(passes):
-        model = baum_welch_pass(training, model)
-    return model
+    if passes is not None:
+        for _ in range(passes):
+            model = baum_welch_pass(training, model)
+        return model
+    before, least_gain = -math.inf, TOLERANCE * corpus.class_tokens.sum()
+    while True:
+        model, likelihood = _measured_pass(training, model)
+        if likelihood - before <= least_gain:
+            return model
+        before = likelihood
 
 
 def score_corpus(corpus: Corpus, model: HiddenMarkovModel) -> DataFrame:

@@ -96,6 +96,25 @@ def test_the_states_learn_word_order_which_the_unigram_cannot_see(spark):
     assert turned.score < usual.base_score < usual.score - 10
 
 
+def test_the_start_learns_word_order_that_only_comes_late_in_the_texts(spark):
+    slots = [["a", "the"], ["cat", "dog", "owl"], ["sleeps", "runs"]]
+    draw = np.random.default_rng(0)
+    ends = [[draw.choice(words) for words in slots * 80] for _ in range(60)]
+    texts = [" ".join(["intro"] * hmm.WINDOW + end) for end in [ends[0][::-1], *ends]]
+    turned, usual, *_ = score(documents(spark, texts), "doc_id > 1", passes=0)
+    assert turned.score < usual.score - 50
+
+
+def test_training_goes_on_until_a_further_pass_gains_nothing(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "SEED_ITERATIONS", 0)
+    docs = documents(spark, ["the cat sleeps " * 400] * 50)
+    corpus = language_model.encode_corpus(docs, F.lit(True))
+    sequences = ragged([np.frombuffer(row.classes, "<u2") for row in corpus.sequences.collect()])
+    model = language_model.train_states(corpus)
+    now, then = (m.log10_likelihoods(sequences).sum() for m in (model, model.fitted(sequences, 1)))
+    assert (then - now) * math.log(10) < 1e-3 * len(sequences.values)
+
+
 def test_counts_added_across_partitions_equal_those_of_one_task(spark):
     corpus = language_model.encode_corpus(
         documents(spark, [prose(i, 9 * i) for i in range(40)]), F.lit(True)
