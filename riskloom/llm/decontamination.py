@@ -85,12 +85,12 @@ class _SizePartition:
         return np.repeat(owner[window], n_items) << 32 | self._items[ranges(start, n_items)]
 
 
-class ContainmentIndex:
-    """The shingle sets of some benchmark items, in partitions whose sizes double."""
+class _WidthIndex:
+    """The items' sets of shingles of one width, in partitions whose sizes double."""
 
-    def __init__(self, texts: pa.Array, threshold: float, width: int):
+    def __init__(self, words: Ragged, threshold: float, width: int):
         self._threshold, self._width = threshold, width
-        self._sets = as_sets(self._shingles(texts))
+        self._sets = as_sets(shingles(words, width))
         filled = np.flatnonzero(self._sets.sizes)
         sizes = 1 << np.frexp(self._sets.sizes[filled] - 1)[1]
         self._partitions = [
@@ -98,15 +98,12 @@ class ContainmentIndex:
             for size in np.unique(sizes).tolist()
         ]
 
-    def _shingles(self, texts: pa.Array) -> Ragged:
-        return shingles(word_hashes(texts, _SEPARATORS), self._width)
-
-    def matches(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def matches(self, words: Ragged) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each text that holds items: its number, theirs, and their exact containments."""
-        sequences = self._shingles(texts)
+        sequences = shingles(words, self._width)
         found = [np.zeros(0, int), *(part.candidates(sequences) for part in self._partitions)]
         owners, items = np.divmod(sorted_distinct(np.concatenate(found)), 1 << 32)
-        candidates = Ragged(items, np.searchsorted(owners, np.arange(len(texts) + 1)))
+        candidates = Ragged(items, np.searchsorted(owners, np.arange(len(words.offsets))))
         for text in np.flatnonzero(candidates.sizes):
             held, wanted = np.sort(sequences.row(text)), self._sets.take(candidates.row(text))
             is_held = held.take(np.searchsorted(held, wanted.values), mode="clip") == wanted.values
@@ -115,6 +112,24 @@ class ContainmentIndex:
                 yield text, candidates.row(text)[is_match], shares[is_match]
 
 
+class ContainmentIndex:
+    """Some benchmark items by the width of their shingles: ``width``, or their length if less."""
+
+    def __init__(self, texts: pa.Array, threshold: float, width: int):
+        words = word_hashes(texts, _SEPARATORS)
+        widths, self._indexes = np.minimum(words.sizes, width), []
+        for own in np.unique(widths[widths > 0]).tolist():
+            members = np.flatnonzero(widths == own)
+            self._indexes.append((members, _WidthIndex(words.take(members), threshold, own)))
+
+    def matches(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """By width, for each text that holds items: its number, theirs, and their containments."""
+        words = word_hashes(texts, _SEPARATORS)
+        for members, index in self._indexes:
+            for text, held, shares in index.matches(words):
+                yield text, members[held], shares
+
+
 def _search(rows: DataFrame, items: pa.Table, threshold: float, width: int) -> DataFrame:
     index = ContainmentIndex(items["text"].combine_chunks(), threshold, width)
     item_ids = items["item_id"].to_numpy()
@@ -143,9 +158,9 @@ def find_leaks(
 
     Containment is the share of the item's distinct shingles of ``width`` words that the text has;
     a share equal to ``threshold`` counts. The case of A-Z and ASCII punctuation do not matter. An
-    item of fewer words matches only a text of just those words. Null and empty texts, and rows
-    without an id, match nothing. A repeated item counts once, and a repeated document each time.
-    Other columns are ignored, and an empty table on either side gives no rows.
+    item of fewer words matches wherever a text has all of them in a row. Null and empty texts, and
+    rows without an id, match nothing. A repeated item counts once, and a repeated document each
+    time. Other columns are ignored, and an empty table on either side gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The containment threshold must be above 0 and at most 1.")

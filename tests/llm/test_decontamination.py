@@ -1,20 +1,27 @@
 import re
 import string
+from functools import cache
 
 import pyarrow as pa
 
 from riskloom.llm import decontamination, queries
-from tests.llm.support import ODD_TEXTS, documents, prose, reworded, shingles_of
+from tests.llm.support import ODD_TEXTS, documents, prose, reworded, shingles_of, words_of
 from tests.support import by_key, read_rows
 
 
 def by_all_pairs(docs, items):
-    def sets(rows):
+    def plain(rows):
         marks = re.compile(f"[{re.escape(string.punctuation)}]")
-        return [(i, shingles_of(marks.sub(" ", text or ""))) for i, text in rows if i is not None]
+        return [(i, marks.sub(" ", text or "")) for i, text in rows if i is not None]
 
-    wanted = [(item_id, own) for item_id, own in sets(set(items)) if own]
-    shares = ((d, i, len(held & own) / len(own)) for d, held in sets(docs) for i, own in wanted)
+    sets = cache(shingles_of)
+    widths = [(i, text, min(len(words_of(text)), 5)) for i, text in plain(set(items))]
+    wanted = [(i, sets(text, width), width) for i, text, width in widths if width]
+    shares = (
+        (d, i, len(sets(text, width) & own) / len(own))
+        for d, text in plain(docs)
+        for i, own, width in wanted
+    )
     return sorted(pair for pair in shares if pair[2] >= 0.8)
 
 
@@ -55,7 +62,16 @@ def test_odd_rows_on_both_sides_in_several_blocks(spark):
     assert sorted(leaks.collect()) == by_all_pairs(rows, items)
     kept = decontamination.without_leaks(docs, leaks)
     assert kept.columns == docs.columns
-    assert {row.doc_id for row in kept.collect()} == {None, 0, 1, 2, 5, 6, 7, 8, 13, 14, 15}
+    assert {row.doc_id for row in kept.collect()} == {None, 0, 1, 2, 5, 6, 7, 8, 13, 14}
+
+
+def test_items_shorter_than_a_shingle_are_found_inside_longer_texts(spark):
+    items = ["alpha", "beta gamma", "delta epsilon zeta", "eta theta iota kappa"]
+    filler = prose(0, 200)
+    texts = [t for i in items for t in (f"{i} {filler}", f"{filler} {i}, {filler}", f"{filler} {i}")]
+    others = ["alphabet", "gamma beta", f"delta epsilon {filler} zeta", "eta theta iota", "kappa"]
+    leaks = decontamination.find_leaks(documents(spark, texts + others), benchmark(spark, items))
+    assert sorted(leaks.collect()) == [(i, i // 3, 1.0) for i in range(12)]
 
 
 def test_an_empty_side_gives_no_leaks(spark):
