@@ -1,3 +1,4 @@
+import pickle
 from dataclasses import replace
 
 import numpy as np
@@ -167,3 +168,22 @@ def test_an_interaction_among_many_levels_is_learned(spark):
 def test_faulty_settings_are_refused(faulty):
     with pytest.raises(ValueError):
         BoostingSettings(**faulty)
+
+
+@pytest.fixture
+def passes(monkeypatch):
+    """The sums that each pass of the test's training returns."""
+    returned = []
+
+    def sum_and_note(*arguments):
+        returned.append(blocks.sum_over(*arguments))
+        return returned[-1]
+
+    monkeypatch.setattr(boosting, "sum_over", sum_and_note)
+    return returned
+
+
+def test_only_one_of_two_sibling_leaves_is_summed_from_the_rows(rows, passes):
+    with tuning.stratified_folds(rows) as folds:
+        folds.models(BoostingSettings(n_estimators=1, max_depth=3))
+    assert [max(own.shape[1] for own in sums) for sums in passes] == [1, 1, 2]
