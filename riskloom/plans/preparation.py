@@ -12,8 +12,8 @@ from riskloom.functions.inputs import input_value
 from riskloom.functions.sql import array
 from riskloom.model import BOOSTED, SEED
 from riskloom.operators import encoding, sampling
-from riskloom.operators.labels import standing_verdicts, upsert_labels
-from riskloom.runtime import in_parallel, materialize, small_frame
+from riskloom.operators.labels import match_labels, standing_verdicts, upsert_labels
+from riskloom.runtime import in_parallel, small_frame
 from riskloom.sources import tables
 from riskloom.sources.editions import Edition, finished_or, new_edition, publish
 from riskloom.sources.registry import load_model
@@ -183,11 +183,12 @@ def merge_outcomes(
     Returns ``actions``, the stored record of what this run did to each application.
     """
     verdicts = standing_verdicts(tables.read_table(spark, data_dir, "outcomes"))
+    history = tables.read_table(spark, history_dir or data_dir, "applications")
     merge = partial(
         upsert_labels,
-        tables.read_table(spark, history_dir or data_dir, "applications"),
+        history,
         tables.read_table(spark, data_dir, "arrivals"),
-        materialize(verdicts.select("app_id", "target")),
+        match_labels(history, verdicts.select("app_id", "target")),
     )
     identity = ["app_id", "branch_id", "applied_at"]
     merged = merge([*identity, *FIELDS]).drop("action")

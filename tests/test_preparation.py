@@ -1,10 +1,11 @@
 import math
+from datetime import datetime
 
 import numpy as np
 import pytest
 
 from riskloom.functions.applicant import CODED_FIELDS, NUMERIC_FIELDS
-from riskloom.operators import encoding
+from riskloom.operators import encoding, labels
 from riskloom.plans import preparation
 from riskloom.runtime import TooManyRows
 from riskloom.sources.editions import latest_edition
@@ -119,3 +120,47 @@ def test_merging_the_same_outcomes_again_changes_no_stored_row(spark, awkward, t
     before, after = first.read("applications"), latest_edition(spark, output).read("applications")
     assert set(APPLICANT) < set(after.columns)
     assert before.count() == after.count() and before.exceptAll(after).isEmpty()
+
+
+@pytest.mark.parametrize("most_broadcast", [0, 10])
+def test_a_merge_takes_corrections_and_copies_by_either_route(
+    spark, tmp_path, monkeypatch, most_broadcast
+):
+    monkeypatch.setattr(labels, "MAX_BROADCAST_CORRECTIONS", most_broadcast)
+    monkeypatch.setattr(labels, "MOST_JOINED_COPIES", 3)
+    arrivals = [APPLICANT | {"app_id": i} for i in [0, 1, 10, 10, 11, *[12] * 5, *[13] * 5]]
+    reports = [
+        {"outcome_id": i, "app_id": i, "outcome": 2, "reported_at": datetime(2024, 6, 1)}
+        for i in (0, 1, 2, 10, 12, 99)
+    ]
+    stored = history({}, {}, {"target": None}, {"target": 7})
+    folder = make_folder(tmp_path, applications=stored, arrivals=arrivals, outcomes=reports)
+    actions = preparation.merge_outcomes(spark, folder).select("app_id", "target", "action")
+    assert sorted(actions.collect()) == [
+        (0, 1, "updated"),
+        (1, 1, "kept"),
+        (2, 1, "updated"),
+        (3, 7, "kept"),
+        (10, 1, "inserted"),
+        (12, 1, "inserted"),
+    ]
+
+
+def test_the_history_stays_in_place_when_labels_are_too_many_to_broadcast(
+    spark, small, monkeypatch, capsys
+):
+    publish = preparation.publish
+
+    def explain_and_publish(*arguments, **tables):
+        tables["applications"].explain()
+        return publish(*arguments, **tables)
+
+    monkeypatch.setattr(preparation, "publish", explain_and_publish)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        preparation.merge_outcomes(spark, small)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = capsys.readouterr().out
+    (relabelling,) = (line for line in plan.splitlines() if "LeftOuter" in line)
+    assert "BroadcastHashJoin" in relabelling and "SortMergeJoin" not in plan
