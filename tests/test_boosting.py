@@ -187,3 +187,12 @@ def test_only_one_of_two_sibling_leaves_is_summed_from_the_rows(rows, passes):
     with tuning.stratified_folds(rows) as folds:
         folds.models(BoostingSettings(n_estimators=1, max_depth=3))
     assert [max(own.shape[1] for own in sums) for sums in passes] == [1, 1, 2]
+
+
+def test_cohorts_share_one_copy_of_the_binned_rows(rows, layout):
+    def cached_bytes(n_cohorts):
+        cohorts = {f"pmod(hash(app_id), 20) != {part}": layout for part in range(n_cohorts)}
+        with boosting.training_set(rows, cohorts, BRIEF.max_bins) as training:
+            return len(pickle.dumps(training.blocks.collect()))
+
+    assert cached_bytes(8) < 2 * cached_bytes(1)
