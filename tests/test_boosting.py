@@ -196,3 +196,11 @@ def test_cohorts_share_one_copy_of_the_binned_rows(rows, layout):
             return len(pickle.dumps(training.blocks.collect()))
 
     assert cached_bytes(8) < 2 * cached_bytes(1)
+
+
+def test_tasks_return_sums_only_for_the_inputs_that_a_tree_drew(rows, layout, passes):
+    for share in (1.0, 0.02):
+        settings = BoostingSettings(n_estimators=1, max_depth=1, colsample=share)
+        boosting.fit_boosted(rows, layout, settings)
+    (all_inputs,), (one_input,) = passes
+    assert len(one_input) <= settings.max_bins < len(all_inputs)
