@@ -204,3 +204,10 @@ def test_tasks_return_sums_only_for_the_inputs_that_a_tree_drew(rows, layout, pa
         boosting.fit_boosted(rows, layout, settings)
     (all_inputs,), (one_input,) = passes
     assert len(one_input) <= settings.max_bins < len(all_inputs)
+
+
+def test_a_large_table_is_dealt_out_evenly_to_the_cores(spark, rows, layout, monkeypatch):
+    monkeypatch.setattr(blocks, "DEALT_ROWS_PER_CORE", 1)
+    monkeypatch.setattr(blocks, "FEWEST_ROWS_PER_TASK", 1)
+    with boosting.training_set(rows, {"true": layout}, BRIEF.max_bins) as training:
+        assert training.blocks.getNumPartitions() == spark.sparkContext.defaultParallelism
