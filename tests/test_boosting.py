@@ -1,15 +1,17 @@
 import pickle
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
 
 from riskloom.functions.splits import drawn_inputs, drawn_rows
 from riskloom.model import BoostingSettings
-from riskloom.operators import blocks, boosting, metrics, tuning
+from riskloom.operators import blocks, boosting, logistic, metrics, tuning
 from riskloom.operators.encoding import fit_layout
 from riskloom.operators.sampling import train_and_test
 from riskloom.operators.scoring import with_chosen_probability, with_probability
+from riskloom.plans.training import train_and_register
 from riskloom.sources.tables import training_history
 from tests import support
 from tests.support import APPLICANT, by_key, table_frame
@@ -211,3 +213,18 @@ def test_a_large_table_is_dealt_out_evenly_to_the_cores(spark, rows, layout, mon
     monkeypatch.setattr(blocks, "FEWEST_ROWS_PER_TASK", 1)
     with boosting.training_set(rows, {"true": layout}, BRIEF.max_bins) as training:
         assert training.blocks.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_boosting_has_the_cores_to_itself_in_a_contest(spark, small, tmp_path, monkeypatch):
+    events = []
+
+    def noted(fit, *arguments):
+        events.append("start")
+        model = fit(*arguments)
+        events.append("end")
+        return model
+
+    monkeypatch.setattr(logistic, "fit_logistic", partial(noted, logistic.fit_logistic))
+    monkeypatch.setattr(boosting, "fit_boosted", partial(noted, boosting.fit_boosted))
+    train_and_register(spark, small, tracking_dir=str(tmp_path), settings=support.QUICK)
+    assert events == ["start", "end"] * 2
