@@ -4,6 +4,7 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from riskloom.functions.splits import drawn_inputs, drawn_rows
 from riskloom.model import BoostingSettings
@@ -17,6 +18,7 @@ from tests import support
 from tests.support import APPLICANT, by_key, table_frame
 
 BRIEF = BoostingSettings(n_estimators=14, max_depth=3)
+DEEP = BoostingSettings(n_estimators=3, max_depth=12, min_child_weight=0.2, subsample=1)
 
 
 @pytest.fixture(scope="module")
@@ -228,3 +230,26 @@ def test_boosting_has_the_cores_to_itself_in_a_contest(spark, small, tmp_path, m
     monkeypatch.setattr(boosting, "fit_boosted", partial(noted, boosting.fit_boosted))
     train_and_register(spark, small, tracking_dir=str(tmp_path), settings=support.QUICK)
     assert events == ["start", "end"] * 2
+
+
+def test_rows_reach_their_own_leaves_in_deep_trees(awkward, rows, layout, passes):
+    model = boosting.fit_boosted(rows, layout, DEEP)
+    assert len(passes) == DEEP.n_estimators * DEEP.max_depth
+    for tree, values, g, h in replay(model, awkward):
+        reached = np.array([support.walk(tree, row) for row in values])
+        for node in set(reached):
+            gradient, hessian = g[reached == node].sum(), h[reached == node].sum()
+            assert tree.cover[node] == pytest.approx(hessian, rel=1e-4)
+            assert tree.leaf[node] == pytest.approx(-0.05 * gradient / (hessian + 1), abs=1e-5)
+
+
+def test_a_deep_tree_travels_to_the_tasks_in_a_few_bytes_per_node(rows, layout, monkeypatch):
+    sizes = []
+
+    def weigh_and_sum(cached, summarise):
+        sizes.append(len(cloudpickle.dumps(summarise)))
+        return blocks.sum_over(cached, summarise)
+
+    monkeypatch.setattr(boosting, "sum_over", weigh_and_sum)
+    (tree,) = boosting.fit_boosted(rows, layout, replace(DEEP, n_estimators=1)).trees
+    assert len(tree.leaf) > 200 and max(sizes) - min(sizes) < 5 * len(tree.leaf)
