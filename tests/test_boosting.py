@@ -253,3 +253,33 @@ def test_a_deep_tree_travels_to_the_tasks_in_a_few_bytes_per_node(rows, layout,
     monkeypatch.setattr(boosting, "sum_over", weigh_and_sum)
     (tree,) = boosting.fit_boosted(rows, layout, replace(DEEP, n_estimators=1)).trees
     assert len(tree.leaf) > 200 and max(sizes) - min(sizes) < 5 * len(tree.leaf)
+
+
+@pytest.fixture
+def guessing(monkeypatch):
+    """A switch that makes the trainer guess splits for a table of any size."""
+    return partial(monkeypatch.setattr, boosting, "FEWEST_ROWS_TO_GUESS", 1)
+
+
+def test_guessed_splits_save_passes_and_change_no_tree(rows, layout, passes, guessing, monkeypatch):
+    settings = replace(BRIEF, subsample=1, colsample=1)
+    expected = boosting.fit_boosted(rows, layout, settings)
+    assert len(passes) == 42
+    passes.clear()
+    guessing()
+    assert boosting.fit_boosted(rows, layout, settings) == expected
+    assert len(passes) < 42
+    passes.clear()
+    monkeypatch.setattr(boosting, "SAMPLE_PER_ROOT", layout.n_rows)
+    assert boosting.fit_boosted(rows, layout, settings) == expected
+    assert len(passes) == settings.n_estimators
+
+
+@pytest.mark.parametrize("sampled", [5, 2000])
+def test_folds_get_the_same_deep_trees_from_any_guesses(rows, guessing, monkeypatch, sampled):
+    settings = BoostingSettings(n_estimators=5, max_depth=6, min_child_weight=9)
+    with tuning.stratified_folds(rows) as folds:
+        expected = folds.models(settings)
+        guessing()
+        monkeypatch.setattr(boosting, "MOST_SAMPLED_ROWS", sampled)
+        assert folds.models(settings) == expected
