@@ -283,3 +283,32 @@ def test_folds_get_the_same_deep_trees_from_any_guesses(rows, guessing, monkeypa
         guessing()
         monkeypatch.setattr(boosting, "MOST_SAMPLED_ROWS", sampled)
         assert folds.models(settings) == expected
+
+
+def test_rows_are_shuffled_as_a_few_binned_pieces(rows, layout, monkeypatch):
+    crossing, unpickled = [], blocks._unpickled
+
+    def note_and_unpickle(pickles):
+        crossing.extend(len(row.block) for row in pickles.collect())
+        return unpickled(pickles)
+
+    monkeypatch.setattr(blocks, "_unpickled", note_and_unpickle)
+    monkeypatch.setattr(blocks, "FEWEST_ROWS_PER_TASK", 400)
+    with boosting.training_set(rows.repartition(3), {"true": layout}, BRIEF.max_bins) as training:
+        sizes = training.blocks.map(lambda block: len(block["key"])).collect()
+    assert sum(sizes) == layout.n_rows and max(sizes) < 1.3 * min(sizes)
+    assert len(crossing) == 3 * len(sizes) and sum(crossing) < 24 * layout.n_rows
+
+
+def test_passes_read_no_keys_if_no_rows_are_drawn(rows, layout, monkeypatch):
+    sizes = {}
+
+    def weigh_and_sum(share, cached, summarise):
+        sizes[share] = len(pickle.dumps(cached.collect()))
+        return blocks.sum_over(cached, summarise)
+
+    monkeypatch.setattr(boosting, "PENDING_NODES", 1)
+    for share in (0.8, 1):
+        monkeypatch.setattr(boosting, "sum_over", partial(weigh_and_sum, share))
+        boosting.fit_boosted(rows, layout, BoostingSettings(2, max_depth=1, subsample=share))
+    assert sizes[1] <= sizes[0.8] - 4 * layout.n_rows
