@@ -9,7 +9,7 @@ REJECT_COLUMNS = ("line_id", "file_name", "reason", "n_tokens", "field")
 TALLY_COLUMNS = ("n_lines", "n_rejected", "n_good", "n_bad", "n_unlabelled")
 
 # An empty token and NA stand for null in any field.
-_NULL_TOKENS = "array('', 'NA')"
+_NULL_TOKENS = "('', 'NA')"
 _INTEGER_TOKEN = r"r'^(-?[0-9]+|NA|)\z'"
 _DECIMAL_TOKEN = r"r'^(-?[0-9]+(\.[0-9]+)?|NA|)\z'"
 
@@ -29,11 +29,18 @@ def _is_readable(field: str) -> str:
     return f"({token} RLIKE {_INTEGER_TOKEN} AND ({fits}))"
 
 
-def _typed(field: str) -> str:
-    token = _token(field)
-    if FIELD_TYPES[field] == "string":
-        return f"IF(array_contains({_NULL_TOKENS}, {token}), NULL, {token})"
-    return f"try_cast({token} AS {FIELD_TYPES[field]})"
+def _typed(checked: DataFrame, *keep: str) -> DataFrame:
+    """The columns in ``keep``, then fields and target, which are null for a malformed line.
+
+    Nulls are marked once for all tokens. Done field by field, the generated method grows beyond
+    what the JVM compiles, and runs several times slower.
+    """
+    marked = f"transform(tokens, token -> IF(token IN {_NULL_TOKENS}, NULL, token))"
+    tokens = f"IF(reason IS NULL, {marked}, NULL) AS tokens"
+    fields = (f"try_cast({_token(name)} AS {kind}) AS {name}" for name, kind in FIELD_TYPES.items())
+    return checked.selectExpr("* EXCEPT (tokens)", tokens).selectExpr(
+        *keep, *fields, f"{_TARGET} AS target"
+    )
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -60,18 +67,12 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 def typed_rows(checked: DataFrame) -> DataFrame:
     """The well-formed lines as typed applicants with a 0/1 target."""
-    fields = (f"{_typed(field)} AS {field}" for field in FIELDS)
-    return checked.where("reason IS NULL").selectExpr("line_id", *fields, f"{_TARGET} AS target")
+    return _typed(checked.where("reason IS NULL"), "line_id")
 
 
 def typed_or_rejected(checked: DataFrame) -> DataFrame:
     """The rows of :func:`typed_rows` and of :func:`rejected_lines`, told apart by ``accepted``."""
-    values = {field: _typed(field) for field in FIELDS} | {"target": _TARGET}
-    return checked.selectExpr(
-        "reason IS NULL AS accepted",
-        *REJECT_COLUMNS,
-        *(f"IF(reason IS NULL, {value}, NULL) AS {name}" for name, value in values.items()),
-    )
+    return _typed(checked, "reason IS NULL AS accepted", *REJECT_COLUMNS)
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:

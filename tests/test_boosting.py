@@ -312,3 +312,22 @@ def test_passes_read_no_keys_if_no_rows_are_drawn(rows, layout, monkeypatch):
         monkeypatch.setattr(boosting, "sum_over", partial(weigh_and_sum, share))
         boosting.fit_boosted(rows, layout, BoostingSettings(2, max_depth=1, subsample=share))
     assert sizes[1] <= sizes[0.8] - 4 * layout.n_rows
+
+
+def test_rows_reach_the_trainers_in_two_columns_and_keep_their_types(spark, monkeypatch):
+    made = spark.range(0, 5, 1, 1).selectExpr(
+        "id % 2 = 0 AS flag", "id / 3 AS share", "tinyint(-id) AS tiny", f"{2**63 - 9} + id AS huge"
+    )
+    expected, widths, map_in_arrow = made.toArrow(), [], type(made).mapInArrow
+
+    def note_and_map(frame, *arguments):
+        widths.append(len(frame.columns))
+        return map_in_arrow(frame, *arguments)
+
+    monkeypatch.setattr(type(made), "mapInArrow", note_and_map)
+    with blocks.cached_blocks(made, 5) as cached:
+        (block,) = cached.collect()
+    assert widths == [2] and list(block) == made.columns
+    for name, column in block.items():
+        in_order = column[block["huge"].argsort()]
+        np.testing.assert_array_equal(in_order, expected[name].to_numpy(), strict=True)

@@ -1,10 +1,13 @@
 import logging
 import math
+import re
 
 import pytest
 
+from riskloom.operators.ingest import check_lines, typed_or_rejected
 from riskloom.plans import ingestion
 from riskloom.sources.editions import latest_edition
+from riskloom.sources.raw_files import read_text_lines
 from tests.support import APPLICANT, by_key, make_folder
 
 
@@ -91,3 +94,10 @@ def test_an_unfinished_output_is_redone_and_a_finished_one_kept(spark, tmp_path,
     files = {path: path.stat().st_mtime_ns for path in output.rglob("*")}
     assert ingestion.ingest_raw_lines(spark, folder, output_dir=str(output)).count() == 1
     assert files == {path: path.stat().st_mtime_ns for path in output.rglob("*")}
+
+
+def test_parsing_generates_methods_small_enough_for_the_jvm_to_compile(spark, tmp_path, capsys):
+    (tmp_path / "one.txt").write_text(line())
+    typed_or_rejected(check_lines(read_text_lines(spark, str(tmp_path)))).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
