score_drift: compare months range by range

Symptom: score_drift spent more CPU on ranking the scores than on computing them.
Evidence: On 0.07 GB, 2.9 million almost distinct scores were widened to a column per month, shuffled twice and repeated for each month; that last stage alone took 22 of 58 JVM seconds.
Fix: Send the narrow scores straight to their value ranges and walk each bounded range as arrays, returning a few sums per month. Heavy ties are still added up before the shuffle, and the statistics stay exact.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 854 -> 616 s, shuffle 1.07 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 570 -> 168 MB; at 6 GB of input CPU 5542 -> 2433 s, shuffle 6.38 -> 2.73 GB, spill 5.25 -> 0.00 GB, read 2.87 -> 2.87 GB, longest task 60 -> 24 s, peak JVM execution memory of a task 1040 -> 436 MB; with hot keys, at 1 GB of input CPU 1190 -> 662 s, shuffle 1.07 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 570 -> 168 MB.

@@ -4,18 +4,21 @@ Everything starts from value counts (``field``, ``value`` or ``level``, ``n_refe
 ``n_current``). They add up on the map side, and one pass over them gives all statistics exactly.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
 from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from riskloom.functions.gaps import STEPS_SCHEMA, monthly_steps
 from riskloom.functions.sql import aggregate, day, number, stack, text
 from riskloom.functions.tails import p_value
 from riskloom.model import INPUT_SCHEMA, Input
-from riskloom.operators.ordered import running_totals
+from riskloom.operators.ordered import Ranges, cut_into_ranges, running_totals
 from riskloom.operators.values import CELL, IS_USABLE, SIDES, count_values, fill_grid, with_totals
 from riskloom.runtime import materialize, small_frame
 
@@ -54,38 +57,49 @@ def z_score(hits_a: str, size_a: str, hits_b: str, size_b: str) -> str:
 _LEVEL_Z = z_score("n_reference", "n_reference_total", "n_current", "n_current_total")
 _HAS_BOTH_SIDES = "n_reference_total > 0 AND n_current_total > 0"
 
+# Codes need no order; a hash spreads a field with very many of them over the value ranges.
+_PLACE = "coalesce(value, double(xxhash64(level))) AS place"
+
 
 def _running_counts(counts: DataFrame, group: Sequence[str], currents: Sequence[str]) -> DataFrame:
-    # Codes need no order; a hash spreads a field with very many of them over the value ranges.
     placed = counts.where(IS_USABLE).selectExpr(
-        "* EXCEPT (level)",
-        "coalesce(value, double(xxhash64(level))) AS place",
-        "value * n_reference AS mass",
+        "* EXCEPT (level)", _PLACE, "value * n_reference AS mass"
     )
     return running_totals(placed, group, "place", ["n_reference", "mass", *currents])
 
 
-def _statistics(running: DataFrame, group: Sequence[str]) -> DataFrame:
-    shares = running.where(_HAS_BOTH_SIDES).selectExpr(
+def _steps(running: DataFrame) -> DataFrame:
+    """Add the ``gap`` between the cumulative shares, and each value's ``area`` and ``variance``."""
+    gap = "abs(n_reference_before / n_reference_total - n_current_before / n_current_total)"
+    centred = "(value - mass_total / n_reference_total)"
+    return running.where(_HAS_BOTH_SIDES).selectExpr(
         "*",
-        "n_reference / n_reference_total AS p",
-        "n_current / n_current_total AS q",
-        "abs(n_reference_before / n_reference_total - n_current_before / n_current_total) AS gap",
-        "value - mass_total / n_reference_total AS centred",
+        "value IS NOT NULL AS is_numeric",
+        "1L AS n_values",
+        f"{gap} AS gap",
+        f"{gap} * (value - previous) AS area",
+        f"n_reference / n_reference_total * {centred} * {centred} AS variance",
+    )
+
+
+def _statistics(steps: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Sum up steps, each of which stands for ``n_values`` values with the same counts."""
+    shares = steps.selectExpr(
+        "*", "n_reference / n_reference_total AS p", "n_current / n_current_total AS q"
     )
-    deviation = f"greatest(sqrt(sum(p * centred * centred)), {number(SMALLEST_DEVIATION)})"
-    surplus = "n_current_total * (q - p) * (q - p) / p"
+    deviation = f"greatest(sqrt(sum(variance)), {number(SMALLEST_DEVIATION)})"
+    surplus = "n_values * (n_current_total * (q - p) * (q - p) / p)"
     return aggregate(
         shares,
         group,
-        "sum(n_reference) AS n_reference",
-        "sum(n_current) AS n_current",
-        "count(value) > 0 AS is_numeric",
-        "count_if(p + q > 0) AS n_levels",
-        "count_if(p = 0 AND q > 0) AS n_new",
+        "sum(n_values * n_reference) AS n_reference",
+        "sum(n_values * n_current) AS n_current",
+        "any(is_numeric) AS is_numeric",
+        "sum(IF(p + q > 0, n_values, 0)) AS n_levels",
+        "sum(IF(p = 0 AND q > 0, n_values, 0)) AS n_new",
         "max(gap) AS ks",
-        f"coalesce(sum(gap * (value - previous)), 0D) / {deviation} AS wasserstein",
-        f"sqrt(greatest(sum({divergence_term('p', 'q')}), 0D)) AS jensen_shannon",
+        f"coalesce(sum(area), 0D) / {deviation} AS wasserstein",
+        f"sqrt(greatest(sum(n_values * {divergence_term('p', 'q')}), 0D)) AS jensen_shannon",
         f"sum(CASE WHEN p > 0 THEN {surplus} WHEN q > 0 THEN double('inf') END) AS chi_square",
         f"max(abs({_LEVEL_Z})) AS z",
     )
@@ -97,7 +111,7 @@ def two_sample_statistics(counts: DataFrame, keys: Sequence[str] = ()) -> DataFr
     ``wasserstein`` is normed by the baseline's deviation. It and ``ks`` mean nothing for codes.
     """
     group = [*keys, "field"]
-    return _statistics(_running_counts(counts, group, ["n_current"]), group)
+    return _statistics(_steps(_running_counts(counts, group, ["n_current"])), group)
 
 
 def _with_p_value(statistics: DataFrame, test: str) -> DataFrame:
@@ -181,31 +195,55 @@ def count_inputs(baseline: DataFrame, current: DataFrame, inputs: Sequence[Input
     )
 
 
-def _some_months(counts: DataFrame, months: Sequence[date | None]) -> DataFrame:
-    labels = {f"n_{index}": day(month) for index, month in enumerate(months)}
-    wide = aggregate(
-        counts,
-        CELL,
-        "sum(IF(month IS NULL, n, 0)) AS n_reference",
-        *(f"sum(IF(month = {label}, n, 0)) AS {name}" for name, label in labels.items()),
+def _steps_by_range(ranges: Ranges, months: Mapping[str, date]) -> DataFrame:
+    """:func:`_steps` of every month, a few rows per range instead of one per value and month."""
+
+    def walk(rows: pa.Table, carried: pa.Table) -> pa.Table:
+        return monthly_steps(rows, carried.to_pylist()[0], months)
+
+    counts = ranges.rows.selectExpr(*ranges.within, "place", "month", f"n * {ranges.copies} AS n")
+    # Both sides come from one table; named anew, their columns can be told apart.
+    starts = ranges.carried.toDF(*ranges.carried.columns)
+    left, right = (
+        frame.repartition(ranges.n_tasks, *ranges.within).groupBy(*ranges.within)
+        for frame in (counts, starts)
     )
+    return left.cogroup(right).applyInArrow(walk, from_arrow_schema(STEPS_SCHEMA))
+
+
+def _some_months(counts: DataFrame, months: Sequence[date | None], few_ties: bool) -> DataFrame:
+    named = {f"n_{index}": month for index, month in enumerate(months)}
+    terms = {"n_reference": "IF(month IS NULL, n, 0)"}
+    terms |= {name: f"IF(month = {day(month)}, n, 0)" for name, month in named.items()}
+    if few_ties:
+        placed = counts.where(IS_USABLE).selectExpr("* EXCEPT (level)", _PLACE)
+        amounts = terms | {"mass": f"value * {terms['n_reference']}"}
+        if ranges := cut_into_ranges(placed, ["field"], "place", amounts):
+            return _statistics(_steps_by_range(ranges, named), ["month", "field"])
+    wide = aggregate(counts, CELL, *(f"sum({term}) AS {name}" for name, term in terms.items()))
     by_month = stack(
-        ((label, name, f"{name}_before", f"{name}_total") for name, label in labels.items()),
+        ((day(month), name, f"{name}_before", f"{name}_total") for name, month in named.items()),
         ["month", "n_current", "n_current_before", "n_current_total"],
     )
-    running = _running_counts(wide, ["field"], list(labels)).selectExpr("*", by_month)
-    return _statistics(running, ["month", "field"])
+    running = _running_counts(wide, ["field"], list(named)).selectExpr("*", by_month)
+    return _statistics(_steps(running), ["month", "field"])
 
 
 def monthly_statistics(
-    baseline_counts: DataFrame, monthly_counts: DataFrame, months: Sequence[date]
+    baseline_counts: DataFrame,
+    monthly_counts: DataFrame,
+    months: Sequence[date],
+    *,
+    few_ties: bool = False,
 ) -> DataFrame:
     """:func:`two_sample_statistics` of each month against the baseline, from counts ``n``.
 
     Months are laid side by side as columns, so the baseline is not shuffled once per month.
+    ``few_ties`` is for numbers that hardly repeat, such as unrounded scores. It gives the same
+    statistics from one shuffle, by walking each range of values as arrays.
     """
     counts = baseline_counts.unionByName(monthly_counts, allowMissingColumns=True)
-    if len(months) > MONTHS_SIDE_BY_SIDE:
+    if few_ties or len(months) > MONTHS_SIDE_BY_SIDE:
         counts = materialize(counts)
     groups = batched(months or [None], MONTHS_SIDE_BY_SIDE)
-    return reduce(DataFrame.unionByName, (_some_months(counts, group) for group in groups))
+    return reduce(DataFrame.unionByName, (_some_months(counts, some, few_ties) for some in groups))

@@ -1,18 +1,21 @@
 """Running totals and row numbers that stay exact and parallel when one group is huge."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import aggregate, array, number
-from riskloom.runtime import materialize
+from riskloom.runtime import local_copy, materialize
 
 # A window task gets about this many rows times columns.
 CELLS_PER_RANGE = 1_000_000
 MAX_RANGES = 16_384
 SAMPLES_PER_RANGE = 64
+# Ties that swell a table, or one of its ranges, by this factor are added up before the shuffle.
+MAX_SWELLING = 2
 
 _ROWS_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -106,6 +109,56 @@ def running_totals(
     )
 
 
+class Ranges(NamedTuple):
+    """Rows cut into ranges, which the columns ``within`` name, for ``n_tasks`` tasks.
+
+    A row stands for as many equal ones as the expression ``copies`` says. ``carried`` has the
+    :func:`running_totals` at the start of each range.
+    """
+
+    rows: DataFrame
+    copies: str
+    carried: DataFrame
+    within: list[str]
+    n_tasks: int
+
+
+def cut_into_ranges(
+    rows: DataFrame, keys: Sequence[str], order: str, amounts: Mapping[str, str]
+) -> Ranges | None:
+    """Prepare running totals of the expressions in ``amounts`` without collapsing ties first.
+
+    Where most values are distinct, that would shuffle every row once more, and ties meet in their
+    range anyway. Where they are not, collapsing pays, and the answer is None. ``rows`` is read
+    several times, so it should be stored. There is at least one key, and keys are not null.
+    """
+    distinct = f"approx_count_distinct(xxhash64({', '.join([*keys, order])}))"
+    n_rows, n_values = rows.selectExpr("count(*)", distinct).first()
+    if n_rows >= MAX_SWELLING * n_values:
+        return None
+    rows_per_task = CELLS_PER_RANGE / (len(amounts) + 2)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks, ranged = cores, None
+    if n_rows > rows_per_task:
+        n_tasks = min(max(math.ceil(n_rows / rows_per_task), 2 * cores), MAX_RANGES)
+        ranged = _cut_large_groups(rows, keys, order, n_rows, n_tasks, rows_per_task)
+    ranged, within = (rows, [*keys]) if ranged is None else (ranged, [*keys, "_range"])
+    sums = (f"sum({term}) AS {name}" for name, term in amounts.items())
+    by_range = aggregate(ranged, within, f"max({order}) AS _last", "count(*) AS _size", *sums)
+    carried = running_totals(by_range, keys, "_last", list(amounts)).drop(*amounts)
+
+    # A crowded range holds more than a task's share of the rows, so there are fewer than tasks.
+    most_rows = MAX_SWELLING * max(rows_per_task, n_rows / n_tasks)
+    crowded = carried.where(f"_size > {number(most_rows)}").select(*within)
+    crowded = local_copy(crowded, n_tasks, "crowded ranges")
+    if crowded.isEmpty():
+        return Ranges(ranged, "1", carried, within, n_tasks)
+    inside, outside = (ranged.join(F.broadcast(crowded), within, how) for how in ("semi", "anti"))
+    counted = aggregate(inside, ranged.columns, "count(*) AS _copies")
+    thinned = outside.selectExpr("*", "1L AS _copies").unionByName(counted)
+    return Ranges(thinned, "_copies", carried, within, n_tasks)
+
+
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 0 without gaps, in the order of the given expressions.
 

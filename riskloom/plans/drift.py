@@ -161,6 +161,7 @@ def score_drift(
         melt(baseline, ["1L AS n"], ["probability"]),
         melt(current, ["month", "1L AS n"], ["probability"]),
         [row.month for row in figures.collect()],
+        few_ties=True,
     )
     distances = statistics.selectExpr(
         "month", "wasserstein AS score", f"{drift.is_distant('wasserstein')} AS drifted"
