@@ -63,9 +63,12 @@ _PLACE = "coalesce(value, double(xxhash64(level))) AS place"
 
 def _running_counts(counts: DataFrame, group: Sequence[str], currents: Sequence[str]) -> DataFrame:
     placed = counts.where(IS_USABLE).selectExpr(
-        "* EXCEPT (level)", _PLACE, "value * n_reference AS mass"
+        "* EXCEPT (value, level)", "value IS NULL AS is_code", _PLACE
     )
-    return running_totals(placed, group, "place", ["n_reference", "mass", *currents])
+    # A number is shuffled once, as its place.
+    value = "IF(is_code, NULL, place)"
+    derived = [f"{value} AS value", f"{value} * n_reference AS mass"]
+    return running_totals(placed, group, "place", ["n_reference", "mass", *currents], derived)
 
 
 def _steps(running: DataFrame) -> DataFrame:
