champion_challenger: shuffle codes and scores only once

Symptom: champion_challenger shuffled about eight times the bytes that it read.
Evidence: On 0.04 GB, applications crossed a second time with all their text codes to meet the labels (75 MB), and 5.3 million scores crossed twice (68 and 69 MB) although under 1% of them tied.
Fix: Match the models' levels before the label join, and collapse tied scores in the same shuffle and sort that ranks them. Heavy ties are still added up first, and the labels are not broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1111 -> 891 s, shuffle 2.90 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 403 -> 369 MB; at 6 GB of input CPU 4564 -> 3641 s, shuffle 17.34 -> 10.65 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.45 GB, longest task 19 -> 25 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1080 -> 845 s, shuffle 2.90 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 403 -> 369 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.decisions import RISK_THRESHOLD, is_declined, surprise
 from riskloom.functions.sql import aggregate, array, number, ratio_or_zero, stack
 from riskloom.model import SEED
-from riskloom.operators.ordered import running_totals, with_range
+from riskloom.operators.ordered import cut_into_ranges, running_totals, totals_in_ranges, with_range
 from riskloom.runtime import materialize
 
 TRACKED_METRICS = ("roc_auc", "f1", "precision", "recall", "log_loss")
@@ -29,7 +29,8 @@ MAX_BROADCAST_CURVES = 2_000
 RESAMPLES = 1_000
 RESAMPLED_STRETCHES = 1_024
 
-_CLASS_COUNTS = ("sum(1 - target) AS good", "sum(target) AS bad")
+_CLASSES = {"good": "1 - target", "bad": "target"}
+_CLASS_COUNTS = tuple(f"sum({term}) AS {name}" for name, term in _CLASSES.items())
 
 # Twice the number of good-bad pairs in the right order, ties half. Decimals keep it exact.
 _WINS = "sum(CAST(bad AS decimal(18)) * CAST(2 * good_before + good AS decimal(18)))"
@@ -57,11 +58,19 @@ def _cells(declined: str) -> list[str]:
     ]
 
 
-def rank_scores(scored: DataFrame, keys: Sequence[str], sums: Sequence[str] = ()) -> DataFrame:
+def rank_scores(
+    scored: DataFrame, keys: Sequence[str], sums: Sequence[str] = (), *, few_ties: bool = False
+) -> DataFrame:
     """Per group and distinct probability, the ``good`` and ``bad`` rows with running totals.
 
     The summary and all curves are read off this table. Columns in ``sums`` are added up as well.
+    ``few_ties`` saves a shuffle for groups of stored, unrounded scores without such columns. It
+    changes no result.
     """
+    if few_ties and keys and not sums:
+        needed = scored.select(*keys, "probability", "target")
+        if ranges := cut_into_ranges(needed, keys, "probability", _CLASSES):
+            return totals_in_ranges(ranges, "probability", _CLASSES)
     extra = (f"sum({name}) AS {name}" for name in sums)
     counts = aggregate(scored, [*keys, "probability"], *_CLASS_COUNTS, *extra)
     return running_totals(counts, keys, "probability", ["good", "bad"])
@@ -106,9 +115,15 @@ def summarise(
     ).selectExpr("*", *_BAD_CLASS)
 
 
-def measure(scored: DataFrame, keys: Sequence[str], threshold: float = RISK_THRESHOLD) -> DataFrame:
+def measure(
+    scored: DataFrame,
+    keys: Sequence[str],
+    threshold: float = RISK_THRESHOLD,
+    *,
+    few_ties: bool = False,
+) -> DataFrame:
     """:func:`summarise` straight from scored rows."""
-    return summarise(rank_scores(scored, keys), keys, threshold)
+    return summarise(rank_scores(scored, keys, few_ties=few_ties), keys, threshold)
 
 
 def confusion_counts(scored: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:

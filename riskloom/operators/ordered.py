@@ -19,6 +19,7 @@ MAX_SWELLING = 2
 
 _ROWS_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+_THROUGH_TIES = "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
 
 def _over(keys: Sequence[str], order: str, frame: str = "") -> str:
@@ -166,6 +167,40 @@ def cut_into_ranges(
     return Ranges(thinned, "_copies", carried, within, n_tasks)
 
 
+def totals_in_ranges(ranges: Ranges, order: str, amounts: Mapping[str, str]) -> DataFrame:
+    """Per group and value, the whole-numbered ``amounts`` with their :func:`running_totals`.
+
+    One shuffle and one sort serve both to collapse the ties and to sum along the values.
+    """
+    within = ranges.within
+    # Sorted before the amounts are added, the rows take less memory.
+    dealt = ranges.rows.repartition(ranges.n_tasks, *within).sortWithinPartitions(*within, order)
+    terms = (f"({term}) * {ranges.copies} AS {name}" for name, term in amounts.items())
+    along, through = _over(within, order), _over(within, order, _THROUGH_TIES)
+    summed = dealt.selectExpr(*within, order, *terms).selectExpr(
+        "*",
+        *_windows(within, order, list(amounts)),
+        *(f"sum({name}) {through} AS _{name}_through" for name in amounts),
+        f"rank() {along} = row_number() {along} AS _leads_tie",
+    )
+    local = (
+        summed.where("_leads_tie")
+        .withColumns({name: F.expr(f"_{name}_through - {name}_before") for name in amounts})
+        .drop("_leads_tie", *(f"_{name}_through" for name in amounts))
+    )
+    if "_range" not in within:
+        return local
+    joined = local.alias("own").join(ranges.carried.alias("carried"), within)
+    return joined.selectExpr(
+        *(key for key in within if key != "_range"),
+        order,
+        *amounts,
+        *(f"carried.{name}_before + own.{name}_before AS {name}_before" for name in amounts),
+        *(f"carried.{name}_total" for name in amounts),
+        "coalesce(own.previous, carried.previous) AS previous",
+    )
+
+
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 0 without gaps, in the order of the given expressions.
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType
 
-from riskloom.functions.applicant import NUMERIC_FIELDS
+from riskloom.functions.applicant import CODED_FIELDS, FIELDS, NUMERIC_FEATURES, NUMERIC_FIELDS
 from riskloom.functions.decisions import (
     PROBABILITY_CLIP,
     RISK_THRESHOLD,
@@ -83,15 +83,35 @@ def score_each_once(deliveries: DataFrame, model: Model, keep: Sequence[str] = (
     return scored.dropDuplicates(["app_id"])
 
 
+def _indicators(packing: Packing) -> list[str]:
+    return [name for name in packing.expressions if name not in NUMERIC_FEATURES]
+
+
+def match_levels(rows: DataFrame, models: Sequence[Model], keep: Sequence[str]) -> DataFrame:
+    """``keep`` and all that :func:`all_probabilities` needs, for rows that are shuffled first.
+
+    The codes give way to the models' indicators, unless these are so many as to take more room.
+    """
+    packing = Packing(item for model in models for item in model.inputs)
+    indicators = [f"{packing.expressions[name]} AS {name}" for name in _indicators(packing)]
+    if len(indicators) > len(CODED_FIELDS):
+        return rows.select(*keep, *FIELDS)
+    return rows.selectExpr(*keep, *NUMERIC_FIELDS, *indicators)
+
+
 def all_probabilities(rows: DataFrame, models: Sequence[Model], keep: Sequence[str]) -> DataFrame:
-    """The columns in ``keep`` with ``probabilities``, one from each model in turn."""
+    """The columns in ``keep`` with ``probabilities``, one from each model in turn.
+
+    The rows are applicants, or what :func:`match_levels` left of them for the same models.
+    """
     packing = Packing(item for model in models for item in model.inputs)
+    matched = {name: name for name in _indicators(packing) if name in rows.columns}
 
     def by_every_model(block: Block) -> pa.Array:
         by_model = [margins(model, packing.matrix(model.inputs, block)) for model in models]
         return to_lists(sigmoid(np.array(by_model)))
 
-    probabilities = _per_batch(by_every_model, ArrayType(DoubleType()), packing)
+    probabilities = _per_batch(by_every_model, ArrayType(DoubleType()), packing, **matched)
     return rows.select(*keep, probabilities.alias("probabilities"))
 
 
